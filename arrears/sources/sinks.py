@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import os
+import uuid
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -45,3 +46,27 @@ def export(df: DataFrame, path: str, fmt: str) -> None:
             .option("emptyValue", '""').csv(path)
     else:
         writer.option("encoding", "UTF-8").json(path)
+
+
+def _fs_path(spark: SparkSession, path: str):
+    jvm = spark.sparkContext._jvm
+    p = jvm.org.apache.hadoop.fs.Path(path)
+    return p.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()), p
+
+
+def path_exists(spark: SparkSession, path: str) -> bool:
+    """Whether ``path`` exists on its (possibly remote) file system."""
+    fs, p = _fs_path(spark, path)
+    return bool(fs.exists(p))
+
+
+def remove_staging(spark: SparkSession, path: str) -> None:
+    """Delete a staging folder that the calling job created in this run."""
+    fs, p = _fs_path(spark, path)
+    if fs.exists(p):
+        fs.delete(p, True)
+
+
+def run_path(spark: SparkSession, *parts: str) -> str:
+    """A fresh location for one run's output under the work folder."""
+    return output_path(spark, *parts, uuid.uuid4().hex)
