@@ -70,3 +70,32 @@ def remove_staging(spark: SparkSession, path: str) -> None:
 def run_path(spark: SparkSession, *parts: str) -> str:
     """A fresh location for one run's output under the work folder."""
     return output_path(spark, *parts, uuid.uuid4().hex)
+
+
+def is_directory(spark: SparkSession, path: str) -> bool:
+    fs, p = _fs_path(spark, path)
+    return bool(fs.exists(p) and fs.getFileStatus(p).isDirectory())
+
+
+def append_new_keys(spark: SparkSession, table_path: str, rows: DataFrame, key: str,
+                    partition_col: str) -> DataFrame:
+    """Append the rows of ``rows`` whose ``key`` the table lacks.
+
+    Only the partitions the batch touches are read for the anti-join, and
+    the table is appended to, never rewritten. Replaying a batch (after a
+    restart) appends nothing twice. Returns the touched partition values.
+    """
+    batch = rows.dropDuplicates([key])
+    touched = batch.select(partition_col).distinct()
+    new_rows = batch
+    if path_exists(spark, table_path):
+        existing = (spark.read.parquet(table_path).select(partition_col, key)
+                    .join(touched, partition_col, "left_semi"))
+        new_rows = batch.join(existing, [partition_col, key], "left_anti")
+    new_rows.write.mode("append").partitionBy(partition_col).parquet(table_path)
+    return touched
+
+
+def replace_partitions(df: DataFrame, table_path: str, partition_col: str) -> None:
+    """Overwrite exactly the partitions present in ``df``."""
+    write_table(df, table_path, [partition_col], replace_partitions=True)
