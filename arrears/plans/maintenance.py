@@ -13,7 +13,7 @@ import datetime as dt
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import (ArrayType, IntegerType, LongType, StringType,
+from pyspark.sql.types import (ArrayType, DateType, IntegerType, LongType, StringType,
                                StructField, StructType)
 
 from arrears.operators import ledger as ledger_ops
@@ -30,6 +30,12 @@ def _t(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     return read_table(spark, data_dir, name)
 
 
+def _with_column(schema: StructType, name: str) -> StructType:
+    """A copy of ``schema`` plus a DATE partition column (``add`` would
+    change the shared declared schema in place)."""
+    return StructType(schema.fields + [StructField(name, DateType())])
+
+
 def _store_verdicts(checked: DataFrame, columns: list[str], out: str,
                     partition_by: list[str] | None = None) -> None:
     write_table(checked.filter("accepted").select(*columns), f"{out}/accepted", partition_by)
@@ -120,7 +126,7 @@ def ingest_collection_ledger(spark: SparkSession, data_dir: str,
                 ["load_month"])
     write_table(checked.filter(~F.col("accepted")).select(*columns, "reason"),
                 f"{out}/quarantine")
-    return spark.read.schema(SCHEMAS["collection_transactions"].add("load_month", "date")) \
+    return spark.read.schema(_with_column(SCHEMAS["collection_transactions"], "load_month")) \
         .parquet(f"{out}/table").select(*columns, "load_month")
 
 
@@ -142,8 +148,8 @@ def merge_payment_feed(spark: SparkSession, feed: DataFrame, accounts: DataFrame
     existing = None
     if path_exists(spark, table_path):
         months = batch.select("payment_month").distinct()
-        existing = (spark.read.schema(SCHEMAS["payment_transactions"]
-                                      .add("payment_month", "date")).parquet(table_path)
+        existing = (spark.read.schema(_with_column(SCHEMAS["payment_transactions"],
+                                                   "payment_month")).parquet(table_path)
                     .join(months, "payment_month", "left_semi")
                     .select(*columns, "payment_month"))
     staging = run_path(spark, "staging")
@@ -151,7 +157,7 @@ def merge_payment_feed(spark: SparkSession, feed: DataFrame, accounts: DataFrame
     write_table(spark.read.parquet(staging), table_path, ["payment_month"],
                 replace_partitions=True)
     remove_staging(spark, staging)
-    return spark.read.schema(SCHEMAS["payment_transactions"].add("payment_month", "date")) \
+    return spark.read.schema(_with_column(SCHEMAS["payment_transactions"], "payment_month")) \
         .parquet(table_path).select(*columns)
 
 
