@@ -48,4 +48,4 @@ def sar_text(expr: str) -> str:
     """ar-SA riyal text of a money expression (NULL as 0)."""
     v = f"round(COALESCE(({expr}), 0), 2)"
     return (f"(CASE WHEN {v} < 0 THEN '-' ELSE '' END || translate(format('{{:,.2f}}', abs({v})), "
-            f"'0123456789,.', '٠١٢٣٤٥٦٧٨٩٬٫') || ' ر.س.')")
+            f"'0123456789,.', '٠١٢٣٤٥٦٧٨٩٬٫') || '\u00a0ر.س.')")

@@ -7,6 +7,7 @@ import datetime as dt
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from arrears.functions import sqltext as q
 from arrears.operators import cases as ops
 from arrears.plans.params import MONTH_START, PAGE_SIZE, REPORT_DATE
 from arrears.sources import read_table
@@ -170,3 +171,137 @@ def collector_activity_history(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per collector and day: activities, visits and promises."""
     return ops.collector_activity_history(_t(spark, data_dir, "collection_activities"),
                                           _t(spark, data_dir, "users"))
+
+
+# Reference SQL (DuckDB, tables registered as views by name) stating what
+# the jobs above return with their default parameters.
+
+_DAY_ACTIVITIES = f"""
+    SELECT DISTINCT x.activity_id, x.activity_type, x.activity_result, x.activity_datetime,
+           {q.full_name('c.first_name', 'c.last_name')} AS customer_name,
+           {q.full_name('c.first_name_ar', 'c.last_name_ar')} AS customer_name_ar,
+           {q.full_name('u.first_name', 'u.last_name')} AS collector_name,
+           x.promise_amount, x.notes, x.collector_id
+    FROM collection_activities x
+    JOIN collection_cases k ON k.case_id = x.case_id
+    JOIN customers c ON c.customer_id = k.customer_id
+    JOIN users u ON u.id = x.collector_id
+    WHERE x.activity_datetime >= TIMESTAMP '2025-10-30'
+      AND x.activity_datetime < TIMESTAMP '2025-10-31'"""
+
+_DAY_PAYMENTS = f"""
+    SELECT DISTINCT p.transaction_id, p.payment_amount, {q.sar_text('p.payment_amount')}
+               AS amount_formatted, p.payment_method,
+           {q.full_name('c.first_name', 'c.last_name')} AS customer_name,
+           {q.full_name('c.first_name_ar', 'c.last_name_ar')} AS customer_name_ar,
+           p.receipt_number
+    FROM payment_transactions p
+    JOIN finance_accounts a ON a.account_id = p.account_id
+    JOIN customers c ON c.customer_id = a.customer_id
+    WHERE p.payment_date = DATE '2025-10-30' AND p.transaction_status = 'completed'"""
+
+DAILY_ACTIVITIES_SQL = f"""
+SELECT activity_id, activity_type, activity_result, activity_datetime, customer_name,
+       customer_name_ar, collector_name, promise_amount, notes
+FROM ({_DAY_ACTIVITIES})
+"""
+
+DAILY_PAYMENTS_SQL = _DAY_PAYMENTS
+
+DAILY_SUMMARY_COLLECTOR_SQL = f"""
+WITH a AS (SELECT * FROM ({_DAY_ACTIVITIES}) WHERE collector_id = 1),
+p AS ({_DAY_PAYMENTS})
+SELECT DATE '2025-10-30' AS report_date, '1' AS collector,
+       (SELECT count(*) FROM a) AS total_activities,
+       (SELECT count(*) FROM p) AS total_payments,
+       CAST(COALESCE((SELECT sum(payment_amount) FROM p), 0) AS DECIMAL(28,2))
+           AS total_amount_collected,
+       (SELECT count(*) FROM a WHERE promise_amount > 0) AS promises_to_pay,
+       CAST(COALESCE((SELECT sum(promise_amount) FROM a), 0) AS DECIMAL(28,2))
+           AS total_promise_amount
+"""
+
+DAILY_BREAKDOWN_SQL = f"""
+WITH a AS ({_DAY_ACTIVITIES}), p AS ({_DAY_PAYMENTS}),
+v AS (SELECT 'activity_type' AS dimension, activity_type AS value FROM a
+      UNION ALL SELECT 'activity_result', activity_result FROM a
+      UNION ALL SELECT 'payment_method', payment_method FROM p)
+SELECT dimension, CASE WHEN value IS NULL OR value = '' THEN 'unknown' ELSE value END AS value,
+       count(*) AS count
+FROM v GROUP BY 1, 2
+"""
+
+CASE_WORKLIST_SQL = f"""
+SELECT k.case_id, 'CASE' || lpad(CAST(k.case_id AS VARCHAR), 5, '0') AS case_number,
+       {q.full_name('c.first_name', 'c.last_name')} AS customer_name, c.national_id,
+       c.risk_category, a.product_type, CAST(COALESCE(a.dpd, 0) AS INTEGER) AS dpd, a.bucket,
+       k.case_status, k.priority_level, k.total_outstanding,
+       {q.sar_text('k.total_outstanding')} AS outstanding_formatted, k.created_date,
+       k.last_payment_date, k.last_contact_date, k.next_action_date,
+       CASE WHEN u.id IS NULL THEN 'Unassigned'
+            ELSE {q.full_name('u.first_name', 'u.last_name')} END AS assigned_collector,
+       CAST(COALESCE(DATE '2025-10-30' - k.last_payment_date, 0) AS INTEGER) AS days_overdue
+FROM collection_cases k
+JOIN customers c ON c.customer_id = k.customer_id
+JOIN finance_accounts a ON a.account_id = k.account_id
+LEFT JOIN users u ON u.id = k.assigned_collector_id
+"""
+
+RECENT_PAYMENTS_SQL = f"""
+WITH p AS (
+    SELECT DISTINCT p.* FROM payment_transactions p
+    JOIN finance_accounts a ON a.account_id = p.account_id),
+r AS (
+    SELECT account_id, CAST(row_number() OVER (PARTITION BY account_id
+                ORDER BY payment_date DESC, transaction_id) AS INTEGER) AS rank,
+           transaction_id, payment_date, payment_amount, transaction_status, payment_method,
+           {q.sar_text('payment_amount')} AS amount_formatted
+    FROM p)
+SELECT * FROM r WHERE rank <= 10
+"""
+
+CASE_ACTIVITIES_SQL = f"""
+WITH x AS (SELECT DISTINCT * FROM collection_activities
+           WHERE case_id IN (SELECT case_id FROM collection_cases))
+SELECT x.case_id, CAST(row_number() OVER (PARTITION BY x.case_id
+           ORDER BY x.activity_datetime, x.activity_id) AS INTEGER) AS seq,
+       x.activity_id, x.activity_datetime, x.activity_type, x.activity_result,
+       x.promise_amount, x.promise_date, x.notes,
+       CASE WHEN u.id IS NULL THEN 'Unknown'
+            ELSE {q.full_name('u.first_name', 'u.last_name')} END AS collector_name
+FROM x LEFT JOIN users u ON u.id = x.collector_id
+"""
+
+WORKLIST_SUMMARY_SQL = """
+WITH m AS (
+    SELECT k.* FROM collection_cases k
+    JOIN customers c ON c.customer_id = k.customer_id
+    JOIN finance_accounts a ON a.account_id = k.account_id)
+SELECT case_status, count(*) AS status_cases,
+       CAST(sum(total_outstanding) AS DECIMAL(28,2)) AS status_outstanding,
+       (SELECT count(*) FROM m) AS total_cases,
+       CAST(ceil((SELECT count(*) FROM m) / 20.0) AS BIGINT) AS total_pages
+FROM m GROUP BY case_status
+"""
+
+COLLECTOR_ACTIVITY_HISTORY_SQL = """
+SELECT x.collector_id, CAST(x.activity_datetime AS DATE) AS activity_date,
+       count(*) AS activities, count(*) FILTER (WHERE x.activity_type = 'Visit') AS visits,
+       count(*) FILTER (WHERE x.promise_amount > 0) AS promises_to_pay,
+       CAST(COALESCE(sum(x.promise_amount), 0) AS DECIMAL(28,2)) AS total_promise_amount
+FROM (SELECT DISTINCT * FROM collection_activities) x
+WHERE x.collector_id IN (SELECT id FROM users)
+GROUP BY 1, 2
+"""
+
+REFERENCE_SQL = {
+    "daily_activities": DAILY_ACTIVITIES_SQL,
+    "daily_payments": DAILY_PAYMENTS_SQL,
+    "daily_summary_collector": DAILY_SUMMARY_COLLECTOR_SQL,
+    "daily_breakdown": DAILY_BREAKDOWN_SQL,
+    "case_worklist": CASE_WORKLIST_SQL,
+    "recent_payments": RECENT_PAYMENTS_SQL,
+    "case_activities": CASE_ACTIVITIES_SQL,
+    "worklist_summary": WORKLIST_SUMMARY_SQL,
+    "collector_activity_history": COLLECTOR_ACTIVITY_HISTORY_SQL,
+}

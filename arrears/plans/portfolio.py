@@ -6,6 +6,7 @@ import datetime as dt
 
 from pyspark.sql import DataFrame, SparkSession
 
+from arrears.functions import sqltext as q
 from arrears.operators import portfolio as ops
 from arrears.plans.params import MONTH_START, REPORT_DATE
 from arrears.sources import read_table
@@ -158,3 +159,182 @@ def daily_collections_range(spark: SparkSession, data_dir: str, start: dt.date =
     return ops.daily_collections_range(_t(spark, data_dir, "payment_transactions"),
                                        _t(spark, data_dir, "finance_accounts"),
                                        _t(spark, data_dir, "collection_activities"), start, end)
+
+
+# Reference SQL (DuckDB, tables registered as views by name) stating what
+# the jobs above return with their default parameters.
+
+_PAYMENTS = "(SELECT DISTINCT * FROM payment_transactions)"
+_DELINQUENT = "(SELECT * FROM finance_accounts WHERE account_status = 'Delinquent')"
+
+DELINQUENCY_SUMMARY_SQL = f"""
+WITH c AS (SELECT account_id, count(*) AS n FROM collection_cases
+           WHERE case_status IN ('Active', 'new', 'in_progress') GROUP BY 1)
+SELECT count(*) AS total_accounts,
+       CAST(sum(a.outstanding_amount) AS DECIMAL(28,2)) AS total_outstanding,
+       CAST(COALESCE(sum(c.n), 0) AS BIGINT) AS active_cases,
+       avg(a.dpd) AS avg_dpd,
+       CAST(sum(CASE WHEN a.dpd > 90 THEN a.outstanding_amount ELSE 0 END) AS DECIMAL(28,2))
+           AS npl_amount,
+       {q.money_percent('sum(CASE WHEN a.dpd > 90 THEN a.outstanding_amount ELSE 0 END)',
+                        'sum(a.outstanding_amount)')} AS npl_ratio
+FROM {_DELINQUENT} a LEFT JOIN c ON c.account_id = a.account_id
+"""
+
+DELINQUENCY_SUMMARY_COMPAT_SQL = f"""
+SELECT count(DISTINCT a.account_id) AS total_accounts,
+       CAST(sum(a.outstanding_amount) AS DECIMAL(28,2)) AS total_outstanding,
+       CAST(sum(CASE WHEN c.case_status = 'Active' THEN 1 ELSE 0 END) AS BIGINT) AS active_cases,
+       avg(a.dpd) AS avg_dpd,
+       CAST(sum(CASE WHEN a.dpd > 90 THEN a.outstanding_amount ELSE 0 END) AS DECIMAL(28,2))
+           AS npl_amount,
+       {q.money_percent('sum(CASE WHEN a.dpd > 90 THEN a.outstanding_amount ELSE 0 END)',
+                        'sum(a.outstanding_amount)')} AS npl_ratio
+FROM {_DELINQUENT} a LEFT JOIN collection_cases c ON c.account_id = a.account_id
+"""
+
+DELINQUENCY_BY_BRANCH_SQL = f"""
+WITH c AS (SELECT account_id, count(*) AS n FROM collection_cases
+           WHERE case_status IN ('Active', 'new', 'in_progress') GROUP BY 1)
+SELECT a.branch_code, count(*) AS total_accounts,
+       CAST(sum(a.outstanding_amount) AS DECIMAL(28,2)) AS total_outstanding,
+       CAST(COALESCE(sum(c.n), 0) AS BIGINT) AS active_cases,
+       avg(a.dpd) AS avg_dpd,
+       CAST(sum(CASE WHEN a.dpd > 90 THEN a.outstanding_amount ELSE 0 END) AS DECIMAL(28,2))
+           AS npl_amount,
+       {q.money_percent('sum(CASE WHEN a.dpd > 90 THEN a.outstanding_amount ELSE 0 END)',
+                        'sum(a.outstanding_amount)')} AS npl_ratio
+FROM {_DELINQUENT} a LEFT JOIN c ON c.account_id = a.account_id
+GROUP BY a.branch_code
+"""
+
+RECENT_COLLECTIONS_SQL = f"""
+SELECT CAST(sum(p.payment_amount) AS DECIMAL(28,2)) AS total_collected,
+       count(DISTINCT p.account_id) AS accounts_collected
+FROM {_PAYMENTS} p JOIN finance_accounts a ON a.account_id = p.account_id
+WHERE p.payment_date >= DATE '2025-09-30'
+"""
+
+PROMISE_KEPT_RATE_SQL = f"""
+SELECT count(*) AS total_ptps, count(*) FILTER (WHERE p.kept_flag) AS kept_ptps,
+       {q.count_percent('count(*) FILTER (WHERE p.kept_flag)', 'count(*)')} AS ptp_kept_rate
+FROM promise_to_pay p JOIN finance_accounts a ON a.account_id = p.account_id
+WHERE p.promise_date >= DATE '2025-09-30'
+"""
+
+PORTFOLIO_SUMMARY_SQL = f"""
+WITH d AS (
+    SELECT sum(outstanding_amount) AS o, count(*) AS n,
+           sum(CASE WHEN dpd > 90 THEN outstanding_amount ELSE 0 END) AS npl,
+           sum(dpd) AS dpd_sum, count(dpd) AS dpd_n
+    FROM {_DELINQUENT}),
+p AS (
+    SELECT sum(p.payment_amount) AS c
+    FROM {_PAYMENTS} p JOIN finance_accounts a ON a.account_id = p.account_id
+    WHERE p.payment_date >= DATE '2025-09-30'),
+k AS (
+    SELECT count(*) AS n, count(*) FILTER (WHERE t.kept_flag) AS kept
+    FROM promise_to_pay t JOIN finance_accounts a ON a.account_id = t.account_id
+    WHERE t.promise_date >= DATE '2025-09-30')
+SELECT CAST(COALESCE(d.o, 0) AS DECIMAL(28,2)) AS total_outstanding,
+       CAST(COALESCE(p.c, 0) AS DECIMAL(28,2)) AS total_collected,
+       CASE WHEN COALESCE(d.o, 0) > 0 THEN {q.money_percent('COALESCE(p.c, 0)', 'd.o')}
+            ELSE CAST(0 AS DECIMAL(20,2)) END AS collection_rate,
+       CAST(COALESCE(d.n, 0) AS BIGINT) AS active_accounts,
+       CAST(k.n AS BIGINT) AS promises_to_pay,
+       COALESCE({q.count_percent('k.kept', 'k.n')}, CAST(0 AS DECIMAL(20,2))) AS ptp_kept_rate,
+       CAST(COALESCE(CASE WHEN d.dpd_n > 0 THEN trunc(d.dpd_sum / d.dpd_n) END, 0) AS INTEGER)
+           AS avg_dpd,
+       COALESCE({q.money_percent('d.npl', 'd.o')}, CAST(0 AS DECIMAL(20,2))) AS npl_ratio
+FROM d, p, k
+"""
+
+AGING_BUCKETS_SQL = f"""
+WITH b AS (
+    SELECT CASE WHEN dpd = 0 THEN 'Current' WHEN dpd BETWEEN 1 AND 30 THEN '1-30'
+                WHEN dpd BETWEEN 31 AND 60 THEN '31-60' WHEN dpd BETWEEN 61 AND 90 THEN '61-90'
+                WHEN dpd BETWEEN 91 AND 180 THEN '91-180' ELSE '180+' END AS bucket,
+           outstanding_amount
+    FROM {_DELINQUENT}),
+g AS (SELECT bucket, count(*) AS count, sum(outstanding_amount) AS amount FROM b GROUP BY 1)
+SELECT bucket,
+       CAST(CASE bucket WHEN 'Current' THEN 1 WHEN '1-30' THEN 2 WHEN '31-60' THEN 3
+            WHEN '61-90' THEN 4 WHEN '91-180' THEN 5 ELSE 6 END AS INTEGER) AS bucket_order,
+       count, CAST(amount AS DECIMAL(28,2)) AS amount,
+       {q.money_percent('amount', '(SELECT sum(outstanding_amount) FROM b)')} AS percentage
+FROM g
+"""
+
+PRODUCT_NPF_SQL = f"""
+SELECT product_type AS product,
+       CAST(sum(CASE WHEN dpd > 90 THEN outstanding_amount ELSE 0 END) AS DECIMAL(28,2)) AS amount,
+       {q.money_percent('sum(CASE WHEN dpd > 90 THEN outstanding_amount ELSE 0 END)',
+                        'sum(outstanding_amount)')} AS npf
+FROM finance_accounts GROUP BY product_type
+"""
+
+COLLECTOR_SCORECARD_SQL = f"""
+WITH c AS (SELECT assigned_collector_id AS id, count(*) AS cases,
+                  sum(total_outstanding) AS amount
+           FROM collection_cases GROUP BY 1),
+p AS (SELECT collected_by AS id, sum(payment_amount) AS collected
+      FROM {_PAYMENTS} WHERE payment_date >= DATE '2025-09-30' GROUP BY 1),
+k AS (SELECT collector_id AS id, count(*) AS obtained, count(*) FILTER (WHERE kept_flag) AS kept
+      FROM promise_to_pay WHERE created_date >= DATE '2025-09-30' GROUP BY 1)
+SELECT u.id AS collector_id, {q.full_name('u.first_name', 'u.last_name')} AS name,
+       CAST(COALESCE(c.cases, 0) AS BIGINT) AS cases,
+       CAST(c.amount AS DECIMAL(28,2)) AS assigned_amount,
+       CAST(COALESCE(p.collected, 0) AS DECIMAL(28,2)) AS collected,
+       150000 AS target,
+       CAST(COALESCE(k.obtained, 0) AS BIGINT) AS ptp_obtained,
+       CAST(COALESCE(k.kept, 0) AS BIGINT) AS ptp_kept,
+       {q.count_percent('COALESCE(k.kept, 0)', 'COALESCE(k.obtained, 0)')} AS ptp_rate
+FROM users u LEFT JOIN c ON c.id = u.id LEFT JOIN p ON p.id = u.id LEFT JOIN k ON k.id = u.id
+WHERE u.role = 'collector' AND u.is_active
+"""
+
+DAILY_COLLECTIONS_SQL = f"""
+WITH p AS (
+    SELECT p.* FROM {_PAYMENTS} p JOIN finance_accounts a ON a.account_id = p.account_id
+    WHERE p.payment_date = DATE '2025-10-30'),
+x AS (
+    SELECT DISTINCT activity_id, account_id, activity_type FROM collection_activities
+    WHERE activity_datetime >= TIMESTAMP '2025-10-30' AND activity_datetime < TIMESTAMP '2025-10-31'
+      AND account_id IN (SELECT account_id FROM p))
+SELECT DATE '2025-10-30' AS date, count(DISTINCT account_id) AS accounts,
+       CAST(sum(payment_amount) AS DECIMAL(28,2)) AS collected,
+       (SELECT count(DISTINCT activity_id) FROM x) AS calls,
+       (SELECT count(DISTINCT activity_id) FROM x WHERE activity_type = 'Visit') AS visits,
+       150000 AS target
+FROM p HAVING count(*) > 0
+"""
+
+COLLECTION_TRENDS_SQL = f"""
+WITH s AS (SELECT strftime(d, '%Y-%m-%d') AS date
+           FROM range(DATE '2025-09-30', DATE '2025-10-31', INTERVAL 1 DAY) t(d)),
+p AS (SELECT strftime(p.payment_date, '%Y-%m-%d') AS date, sum(p.payment_amount) AS collected,
+             count(DISTINCT p.account_id) AS accounts
+      FROM {_PAYMENTS} p JOIN finance_accounts a ON a.account_id = p.account_id
+      WHERE p.payment_date >= DATE '2025-09-30' GROUP BY 1),
+k AS (SELECT strftime(t.promise_date, '%Y-%m-%d') AS date, count(*) AS ptp
+      FROM promise_to_pay t JOIN finance_accounts a ON a.account_id = t.account_id
+      WHERE t.promise_date >= DATE '2025-09-30' GROUP BY 1)
+SELECT s.date, CAST(COALESCE(p.collected, 0) AS DECIMAL(28,2)) AS collected,
+       CAST(COALESCE(p.accounts, 0) AS BIGINT) AS accounts,
+       CAST(COALESCE(k.ptp, 0) AS BIGINT) AS ptp, 400000 AS target
+FROM s LEFT JOIN p ON p.date = s.date LEFT JOIN k ON k.date = s.date
+"""
+
+REFERENCE_SQL = {
+    "delinquency_summary": DELINQUENCY_SUMMARY_SQL,
+    "delinquency_summary_compat": DELINQUENCY_SUMMARY_COMPAT_SQL,
+    "delinquency_by_branch": DELINQUENCY_BY_BRANCH_SQL,
+    "recent_collections": RECENT_COLLECTIONS_SQL,
+    "promise_kept_rate": PROMISE_KEPT_RATE_SQL,
+    "portfolio_summary": PORTFOLIO_SUMMARY_SQL,
+    "aging_buckets": AGING_BUCKETS_SQL,
+    "product_npf": PRODUCT_NPF_SQL,
+    "collector_scorecard": COLLECTOR_SCORECARD_SQL,
+    "daily_collections": DAILY_COLLECTIONS_SQL,
+    "collection_trends": COLLECTION_TRENDS_SQL,
+}

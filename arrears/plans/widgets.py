@@ -5,6 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from arrears.functions import sqltext as q
 from arrears.operators import widgets as ops
 from arrears.sources import read_table
 from arrears.sources.sinks import output_path, write_table
@@ -60,3 +61,55 @@ def dashboard_contents(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each dashboard with its widgets in layout order."""
     return ops.dashboard_contents(_t(spark, data_dir, "user_dashboards"),
                                   _t(spark, data_dir, "dashboard_widgets"))
+
+
+# Reference SQL (DuckDB, tables registered as views by name) stating what
+# the jobs above return with their default parameters.
+
+WIDGET_SUMMARY_SQL = f"""
+SELECT count(*) AS total_transactions, CAST(sum(amount) AS DECIMAL(28,2)) AS total_collected,
+       {q.money_mean('amount')} AS avg_transaction,
+       count(DISTINCT customer_id) AS unique_customers
+FROM collection_transactions WHERE status = 'completed'
+"""
+
+WIDGET_TRENDS_SQL = """
+SELECT CAST(date_trunc('month', transaction_date) AS DATE) AS period_date,
+       CAST(sum(amount) AS DECIMAL(28,2)) AS total_collected, count(*) AS transaction_count
+FROM collection_transactions WHERE status = 'completed' GROUP BY 1
+"""
+
+WIDGET_BRANCH_COMPARISON_SQL = """
+WITH f AS (SELECT branch_id, sum(amount) AS total, count(*) AS n
+           FROM collection_transactions WHERE status = 'completed' GROUP BY 1),
+r AS (SELECT CAST(row_number() OVER (ORDER BY f.total DESC NULLS LAST, b.id) AS INTEGER)
+                 AS position,
+             b.id AS branch_id, b.branch_name, b.branch_code,
+             CAST(f.total AS DECIMAL(28,2)) AS total_collected,
+             CAST(COALESCE(f.n, 0) AS BIGINT) AS transaction_count
+      FROM branches b LEFT JOIN f ON f.branch_id = b.id WHERE b.is_active)
+SELECT * FROM r WHERE position <= 10
+"""
+
+DASHBOARD_CATALOG_SQL = """
+SELECT d.id, d.user_id, d.dashboard_name, d.is_default, d.created_at,
+       (SELECT count(*) FROM dashboard_widgets w WHERE w.dashboard_id = d.id) AS widget_count
+FROM user_dashboards d
+"""
+
+DASHBOARD_CONTENTS_SQL = """
+SELECT d.id AS dashboard_id,
+       CAST(CASE WHEN w.id IS NULL THEN 0 ELSE row_number() OVER (PARTITION BY d.id
+            ORDER BY w.position_y NULLS LAST, w.position_x NULLS LAST, w.id) END AS INTEGER)
+           AS widget_seq,
+       w.id AS widget_id, w.widget_type, w.widget_title, w.position_x, w.position_y
+FROM user_dashboards d LEFT JOIN dashboard_widgets w ON w.dashboard_id = d.id
+"""
+
+REFERENCE_SQL = {
+    "widget_summary": WIDGET_SUMMARY_SQL,
+    "widget_trends": WIDGET_TRENDS_SQL,
+    "widget_branch_comparison": WIDGET_BRANCH_COMPARISON_SQL,
+    "dashboard_catalog": DASHBOARD_CATALOG_SQL,
+    "dashboard_contents": DASHBOARD_CONTENTS_SQL,
+}
