@@ -20,8 +20,8 @@ from arrears.operators import ledger as ledger_ops
 from arrears.operators import maintenance as ops
 from arrears.plans.params import RANGE_END, RANGE_START
 from arrears.sources import SCHEMAS, read_table
-from arrears.sources.sinks import (EXPORT_FORMATS, export, path_exists, remove_staging,
-                                   run_path, write_table)
+from arrears.sources.sinks import (EXPORT_FORMATS, export, path_exists, read_export,
+                                   remove_staging, run_path, write_table)
 
 EXPORT_TYPES = ("transactions", "summary", "comparison")
 
@@ -195,10 +195,7 @@ def report_export(spark: SparkSession, data_dir: str, report_type: str = "transa
                                           end or dt.datetime(9999, 12, 31))
     out = out_dir or run_path(spark, "exports", report_type)
     export(df, out, fmt)
-    reader = spark.read.schema(df.schema)
-    if fmt == "csv":
-        return reader.option("header", True).option("encoding", "UTF-8").csv(out)
-    return reader.json(out)
+    return read_export(spark, out, fmt, df.schema)
 
 
 PATCH_FIELDS = {

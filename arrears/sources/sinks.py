@@ -10,6 +10,8 @@ from pyspark.sql import DataFrame, SparkSession
 from arrears.session import work_dir
 
 EXPORT_FORMATS = ("csv", "json")
+# Zone-free timestamps keep all six fractional digits in text exports.
+TIMESTAMP_TEXT = "yyyy-MM-dd HH:mm:ss.SSSSSS"
 
 
 def output_path(spark: SparkSession, *parts: str) -> str:
@@ -40,12 +42,21 @@ def export(df: DataFrame, path: str, fmt: str) -> None:
     """
     if fmt not in EXPORT_FORMATS:
         raise ValueError(f"format must be one of {EXPORT_FORMATS}, not {fmt!r}")
-    writer = df.write.mode("overwrite")
+    writer = df.write.mode("overwrite").option("timestampNTZFormat", TIMESTAMP_TEXT) \
+        .option("encoding", "UTF-8")
     if fmt == "csv":
-        writer.option("header", True).option("encoding", "UTF-8").option("nullValue", "") \
-            .option("emptyValue", '""').csv(path)
+        writer.option("header", True).option("nullValue", "").option("emptyValue", '""').csv(path)
     else:
-        writer.option("encoding", "UTF-8").json(path)
+        writer.json(path)
+
+
+def read_export(spark: SparkSession, path: str, fmt: str, schema) -> DataFrame:
+    """Read an export written by :func:`export` back with its schema."""
+    reader = spark.read.schema(schema).option("timestampNTZFormat", TIMESTAMP_TEXT) \
+        .option("encoding", "UTF-8")
+    if fmt == "csv":
+        return reader.option("header", True).csv(path)
+    return reader.json(path)
 
 
 def _fs_path(spark: SparkSession, path: str):
