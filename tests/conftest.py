@@ -26,6 +26,7 @@ def spark():
     session = build_session("arrears-tests", "local[4]", {
         "spark.sql.shuffle.partitions": "4",
         "spark.ui.showConsoleProgress": "false",
+        "spark.sql.maxMetadataStringLength": "100000",
         "spark.checkpoint.dir": tempfile.mkdtemp(prefix="arrears-tests-"),
     })
     session.sparkContext.setLogLevel("ERROR")
