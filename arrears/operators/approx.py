@@ -16,6 +16,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import IntegerType
 
 from arrears.operators.ledger import completed_rows
+from arrears.sources.tables import drop_copies
 
 LG_K = 14
 
@@ -54,8 +55,8 @@ def daily_paying_accounts(payments: DataFrame, lg_k: int = LG_K) -> DataFrame:
     lets the later grouping by date reuse nothing but a small partial
     aggregate per task.
     """
-    rows = payments.select("payment_date", "transaction_id", "account_id", "payment_amount") \
-        .dropDuplicates(["payment_date", "transaction_id"])
+    rows = drop_copies(payments.select("payment_date", "transaction_id", "account_id",
+                                       "payment_amount"), "transaction_id")
     return rows.groupBy("payment_date").agg(
         F.count(F.lit(1)).alias("payments"), F.sum("payment_amount").alias("collected"),
         approx_distinct("account_id", lg_k).alias("accounts_est"))

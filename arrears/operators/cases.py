@@ -15,6 +15,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import DecimalType, IntegerType, LongType
 
 from arrears.functions import case_number, day_bounds, full_name, sar_text
+from arrears.sources.tables import drop_copies
 
 COMPLETED = "completed"
 MONEY_SUM = DecimalType(28, 2)
@@ -45,9 +46,9 @@ def day_activities(activities: DataFrame, cases: DataFrame, customers: DataFrame
     who = _collector_filter(collector)
     if who is not None:
         rows = rows.filter(F.col("collector_id") == F.lit(who))
-    rows = rows.select("activity_id", "case_id", "collector_id", "activity_type",
-                       "activity_result", "activity_datetime", "promise_amount", "notes") \
-        .dropDuplicates(["activity_id"])
+    rows = drop_copies(rows.select("activity_id", "case_id", "collector_id", "activity_type",
+                                   "activity_result", "activity_datetime", "promise_amount",
+                                   "notes"), "activity_id")
     case_customers = cases.select("case_id", "customer_id")
     names = customers.select(
         "customer_id", full_name("first_name", "last_name").alias("customer_name"),
@@ -71,7 +72,7 @@ def day_payments(payments: DataFrame, accounts: DataFrame, customers: DataFrame,
                             & (F.col("transaction_status") == COMPLETED))
             .select("transaction_id", "account_id", "payment_date", "payment_amount",
                     "payment_method", "receipt_number")
-            .dropDuplicates(["transaction_id"]))
+            .transform(lambda df: drop_copies(df, "transaction_id")))
     names = customers.select(
         "customer_id", full_name("first_name", "last_name").alias("customer_name"),
         full_name("first_name_ar", "last_name_ar").alias("customer_name_ar"))
@@ -310,8 +311,8 @@ def recent_payments(payments: DataFrame, accounts: DataFrame, n: int = 10,
     if account_ids is not None:
         rows = rows.filter(F.col("account_id").isin(account_ids))
         known = known.filter(F.col("account_id").isin(account_ids))
-    rows = rows.join(known, "account_id", "left_semi") \
-        .dropDuplicates(["account_id", "transaction_id"])
+    rows = drop_copies(rows, "transaction_id", "account_id").join(known, "account_id",
+                                                                   "left_semi")
     window = Window.partitionBy("account_id").orderBy(F.col("payment_date").desc_nulls_last(),
                                                       F.col("transaction_id").asc())
     return (rows.withColumn("rank", F.row_number().over(window))
@@ -328,16 +329,19 @@ def case_activities(cases: DataFrame, activities: DataFrame, users: DataFrame) -
     Kept as rows keyed by case rather than one array per case, so a case
     with a very long history is never held by a single task.
     """
-    rows = (activities.select("case_id", "activity_id", "activity_datetime", "activity_type",
-                              "activity_result", "promise_amount", "promise_date", "notes",
-                              "collector_id")
-            .join(cases.select("case_id"), "case_id", "left_semi")
-            .dropDuplicates(["case_id", "activity_id"]))
+    rows = drop_copies(activities.select("case_id", "activity_id", "activity_datetime",
+                                         "activity_type", "activity_result", "promise_amount",
+                                         "promise_date", "notes", "collector_id"),
+                       "activity_id", "case_id").join(cases.select("case_id"), "case_id",
+                                                      "left_semi")
     names = users.select(F.col("id").alias("collector_id"),
                          full_name("first_name", "last_name").alias("collector_name"))
+    # Number within the case-partitioned rows first, then attach names, so
+    # the collector join (skewed towards the dialer) never forces the
+    # history to be shuffled a second time.
     window = Window.partitionBy("case_id").orderBy("activity_datetime", "activity_id")
-    return (rows.join(names, "collector_id", "left")
-            .withColumn("seq", F.row_number().over(window).cast(IntegerType()))
+    return (rows.withColumn("seq", F.row_number().over(window).cast(IntegerType()))
+            .join(names, "collector_id", "left")
             .select("case_id", "seq", "activity_id", "activity_datetime", "activity_type",
                     "activity_result", "promise_amount", "promise_date", "notes",
                     F.coalesce("collector_name", F.lit(UNKNOWN_COLLECTOR))
@@ -363,8 +367,8 @@ def account_detail(cases: DataFrame, customers: DataFrame, accounts: DataFrame,
                               full_name("first_name", "last_name").alias("collector_name"))
     acts = (activities.select("case_id", "activity_id")
             .groupBy("case_id").agg(F.count_distinct("activity_id").alias("activity_count")))
-    pays = (payments.select("account_id", "transaction_id", "payment_date")
-            .dropDuplicates(["account_id", "transaction_id"])
+    pays = (drop_copies(payments.select("account_id", "transaction_id", "payment_date"),
+                        "transaction_id", "account_id")
             .groupBy("account_id")
             .agg(F.least(F.count(F.lit(1)), F.lit(n_payments)).alias("payment_count"),
                  F.max("payment_date").alias("latest_payment_date")))
@@ -391,7 +395,7 @@ def collector_activity_history(activities: DataFrame, users: DataFrame) -> DataF
     rows = (activities.filter(F.col("collector_id").isNotNull())
             .select("activity_id", "collector_id", F.to_date("activity_datetime")
                     .alias("activity_date"), "activity_type", "promise_amount")
-            .dropDuplicates(["activity_id"]))
+            .transform(lambda df: drop_copies(df, "activity_id")))
     daily = rows.groupBy("collector_id", "activity_date").agg(
         F.count(F.lit(1)).alias("activities"),
         F.count(F.when(F.col("activity_type") == "Visit", 1)).alias("visits"),

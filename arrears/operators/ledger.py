@@ -18,6 +18,7 @@ from pyspark.sql.types import DecimalType, IntegerType, LongType
 from arrears.functions import mean_half_up, percent_half_up, ratio_half_up, ts_literal
 from arrears.functions.dates import period_start
 from arrears.functions.text import joined_name
+from arrears.sources.tables import drop_copies
 
 COMPLETED = "completed"
 MONEY_SUM = DecimalType(28, 2)
@@ -367,7 +368,6 @@ def transactions_in_range(ledger: DataFrame, start: dt.datetime | None = None,
     """Completed ledger rows as stored, for export; each id once."""
     if start is None or end is None:
         start = end = None
-    return (completed_rows(ledger, start, end, branch_id)
-            .select("id", "branch_id", "customer_id", "collector_id", "transaction_date",
-                    "amount", "status")
-            .dropDuplicates(["id"]))
+    return drop_copies(completed_rows(ledger, start, end, branch_id)
+                       .select("id", "branch_id", "customer_id", "collector_id",
+                               "transaction_date", "amount", "status"), "id")

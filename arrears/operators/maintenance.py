@@ -16,6 +16,8 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import BooleanType, StringType
 
+from arrears.sources.tables import drop_copies
+
 LEDGER_STATUSES = ["completed", "pending", "failed"]
 PAYMENT_STATUSES = ["completed", "failed", "pending", "reversed"]
 CASE_STATUSES = ["new", "in_progress", "resolved", "closed", "Active"]
@@ -208,7 +210,7 @@ def check_registrations(users: DataFrame) -> DataFrame:
 def check_ledger_rows(ledger: DataFrame, branches: DataFrame) -> DataFrame:
     """Ledger rows: required fields, a known status and a known branch; each
     id once. Accepted rows get ``load_month`` for month partitioning."""
-    rows = ledger.dropDuplicates(["id"]).join(
+    rows = drop_copies(ledger, "id").join(
         _exists(branches.select(F.col("id").alias("branch_id")), "branch_id", "_branch"),
         "branch_id", "left")
     checked = verdict(rows, [
@@ -224,7 +226,7 @@ def check_payment_feed(feed: DataFrame, accounts: DataFrame) -> DataFrame:
     """Payment feed rows, each transaction once: required date, amount and
     status, a known status and a known account. Accepted rows get
     ``payment_month`` for month partitioning."""
-    rows = feed.dropDuplicates(["transaction_id"]).join(
+    rows = drop_copies(feed, "transaction_id").join(
         _exists(accounts, "account_id", "_acct"), "account_id", "left")
     checked = verdict(rows, [
         (F.col("payment_date").isNull() | F.col("payment_amount").isNull()

@@ -19,6 +19,7 @@ from pyspark.sql.types import DecimalType, IntegerType, LongType
 
 from arrears.functions import (day_bounds, dpd_bucket, dpd_bucket_order, full_name,
                                percent_half_up, week_of_year_label)
+from arrears.sources.tables import drop_copies
 
 DELINQUENT = "Delinquent"
 OPEN_CASE_STATUSES = ["Active", "new", "in_progress"]
@@ -57,9 +58,9 @@ def payments_on_accounts(payments: DataFrame, accounts: DataFrame, since: dt.dat
         rows = rows.filter(F.col("payment_date") >= F.lit(since))
     if until is not None:
         rows = rows.filter(F.col("payment_date") <= F.lit(until))
-    rows = rows.select("transaction_id", "account_id", "payment_date", "payment_amount")
-    joined = rows.join(accounts.select("account_id", *extra), "account_id", "inner")
-    return joined.dropDuplicates(["account_id", "transaction_id"])
+    rows = drop_copies(rows.select("transaction_id", "account_id", "payment_date",
+                                   "payment_amount"), "transaction_id", "account_id")
+    return rows.join(accounts.select("account_id", *extra), "account_id", "inner")
 
 
 def promises_on_accounts(promises: DataFrame, accounts: DataFrame, since: dt.date,
@@ -380,7 +381,7 @@ def collector_scorecard(users: DataFrame, cases: DataFrame, payments: DataFrame,
     collected = (payments.filter((F.col("payment_date") >= F.lit(since))
                                  & F.col("collected_by").isNotNull())
                  .select("transaction_id", "collected_by", "payment_amount")
-                 .dropDuplicates(["collected_by", "transaction_id"])
+                 .transform(lambda df: drop_copies(df, "transaction_id"))
                  .groupBy(F.col("collected_by").alias("collector_id"))
                  .agg(F.sum("payment_amount").alias("collected")))
     kept = F.count(F.when(F.col("kept_flag"), 1))
@@ -448,7 +449,7 @@ def daily_collections_range(payments: DataFrame, accounts: DataFrame, activities
                               & (F.col("activity_datetime") < high))
             .select("activity_id", "account_id", F.to_date("activity_datetime").alias("day"),
                     "activity_type")
-            .dropDuplicates(["activity_id"])
+            .transform(lambda df: drop_copies(df, "activity_id"))
             .join(paid, ["account_id", "day"], "left_semi"))
     per_account = acts.groupBy("account_id", "day").agg(
         F.count(F.lit(1)).alias("calls"),

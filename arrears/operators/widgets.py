@@ -112,6 +112,23 @@ def _status_rows(settings: DataFrame, status: str) -> DataFrame:
         F.lit(None).cast(LongType()).alias("transaction_count"))
 
 
+def ledger_day_totals(ledger: DataFrame, start: dt.datetime | None = None,
+                      end: dt.datetime | None = None) -> DataFrame:
+    """Completed ledger rows summed per branch and day: the one aggregate
+    every widget source is derived from."""
+    start, end = _range(start, end)
+    return (completed_rows(ledger, start, end)
+            .groupBy("branch_id", F.to_date("transaction_date").alias("day"))
+            .agg(F.sum("amount").alias("total"), F.count(F.lit(1)).alias("n")))
+
+
+def _rolled_up(days: DataFrame, *keys) -> DataFrame:
+    grouped = days.groupBy(*keys) if keys else days
+    return grouped.agg(F.sum("total").alias("total_collected"),
+                       F.coalesce(F.sum("n"), F.lit(0)).cast(LongType())
+                       .alias("transaction_count"))
+
+
 def evaluate_widgets(widgets: DataFrame, dashboards: DataFrame, ledger: DataFrame,
                      branches: DataFrame, user_id: int | None = None,
                      widget_ids: list[int] | None = None, start: dt.datetime | None = None,
@@ -122,6 +139,11 @@ def evaluate_widgets(widgets: DataFrame, dashboards: DataFrame, ledger: DataFram
     ``not_implemented``), ``row_no`` (1.. in result order, 0 on status
     rows) and the source's ``period_date``, ``branch_code``,
     ``total_collected`` and ``transaction_count`` where it has them.
+
+    The ledger is scanned and aggregated once, per branch and day; the
+    summary, the three trend series and the branch ranking are roll-ups of
+    that aggregate, whose shuffle Spark reuses for all of them. ``branch_id``
+    restricts the summary and trends, never the branch ranking.
     """
     owned = dashboards if user_id is None else dashboards.filter(F.col("user_id") == user_id)
     rows = widgets.join(owned.select(F.col("id").alias("dashboard_id")), "dashboard_id",
@@ -135,9 +157,12 @@ def evaluate_widgets(widgets: DataFrame, dashboards: DataFrame, ledger: DataFram
         F.col("source").isin("summary", "performance_trends", "branch_comparison"),
         F.lit(False))), "not_implemented")
 
-    summary = widget_summary(ledger, start, end, branch_id).select(
+    days = ledger_day_totals(ledger, start, end)
+    scoped = days if branch_id is None else days.filter(F.col("branch_id") == branch_id)
+
+    summary = _rolled_up(scoped).select(
         F.lit("summary").alias("source"), F.lit(1).cast(IntegerType()).alias("row_no"),
-        "total_collected", F.col("total_transactions").alias("transaction_count"))
+        "total_collected", "transaction_count")
     summary_rows = valid.join(summary, "source", "inner").select(
         "widget_id", F.lit("ok").alias("status"), "row_no",
         F.lit(None).cast(DateType()).alias("period_date"),
@@ -146,7 +171,7 @@ def evaluate_widgets(widgets: DataFrame, dashboards: DataFrame, ledger: DataFram
 
     trends = None
     for period in TREND_PERIODS:
-        one = widget_trends(ledger, period, start, end, branch_id).select(
+        one = _rolled_up(scoped, period_start("day", period).alias("period_date")).select(
             F.lit("performance_trends").alias("source"), F.lit(period).alias("period"),
             F.row_number().over(Window.orderBy("period_date")).cast(IntegerType())
             .alias("row_no"), "period_date", "total_collected", "transaction_count")
@@ -156,9 +181,15 @@ def evaluate_widgets(widgets: DataFrame, dashboards: DataFrame, ledger: DataFram
         F.lit(None).cast(StringType()).alias("branch_code"), "total_collected",
         "transaction_count")
 
-    ranked = ranked_active_branches(ledger, branches, start, end).select(
-        F.lit("branch_comparison").alias("source"), F.col("position").alias("row_no"),
-        "branch_code", "total_collected", "transaction_count")
+    active = branches.filter(F.col("is_active")).select(F.col("id").alias("branch_id"),
+                                                        "branch_code")
+    order = [F.col("total_collected").desc_nulls_last(), F.col("branch_id")]
+    ranked = (active.join(_rolled_up(days, "branch_id"), "branch_id", "left")
+              .select(F.lit("branch_comparison").alias("source"),
+                      F.row_number().over(Window.orderBy(*order)).cast(IntegerType())
+                      .alias("row_no"), "branch_code", "total_collected",
+                      F.coalesce("transaction_count", F.lit(0)).cast(LongType())
+                      .alias("transaction_count")))
     branch_rows = (valid.join(ranked, "source", "inner")
                    .filter(F.col("limit").isNull() | (F.col("row_no") <= F.col("limit")))
                    .select("widget_id", F.lit("ok").alias("status"), "row_no",

@@ -96,7 +96,7 @@ def append_new_keys(spark: SparkSession, table_path: str, rows: DataFrame, key:
     the table is appended to, never rewritten. Replaying a batch (after a
     restart) appends nothing twice. Returns the touched partition values.
     """
-    batch = rows.dropDuplicates([key])
+    batch = rows.distinct()
     touched = batch.select(partition_col).distinct()
     new_rows = batch
     if path_exists(spark, table_path):
