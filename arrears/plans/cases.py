@@ -305,3 +305,92 @@ REFERENCE_SQL = {
     "worklist_summary": WORKLIST_SUMMARY_SQL,
     "collector_activity_history": COLLECTOR_ACTIVITY_HISTORY_SQL,
 }
+
+_MATCHES = """
+    SELECT k.*, c.first_name, c.last_name FROM collection_cases k
+    JOIN customers c ON c.customer_id = k.customer_id
+    JOIN finance_accounts a ON a.account_id = k.account_id"""
+
+WORKLIST_SEARCH_SQL = """
+SELECT k.case_id, k.case_status, c.first_name, c.last_name
+FROM collection_cases k
+JOIN customers c ON c.customer_id = k.customer_id
+JOIN finance_accounts a ON a.account_id = k.account_id
+WHERE k.case_status IN ('resolved', 'closed')
+  AND (c.first_name ILIKE '%alh%' OR c.last_name ILIKE '%alh%' OR c.first_name_ar ILIKE '%alh%'
+       OR c.last_name_ar ILIKE '%alh%' OR c.national_id ILIKE '%alh%')
+"""
+
+WORKLIST_PAGE_SQL = f"""
+WITH r AS (SELECT row_number() OVER (ORDER BY total_outstanding ASC NULLS LAST, case_id) AS n,
+                  case_id, total_outstanding FROM ({_MATCHES}))
+SELECT CAST(n - 50 AS INTEGER) AS page_rank, case_id, total_outstanding
+FROM r WHERE n BETWEEN 51 AND 100
+"""
+
+ACCOUNTS_WORKLIST_SQL = f"""
+WITH m AS (SELECT * FROM ({_MATCHES}) WHERE case_status IN ('new', 'in_progress')),
+r AS (SELECT row_number() OVER (ORDER BY created_date DESC NULLS LAST, case_id) AS n, *
+      FROM m),
+t AS (SELECT count(*) AS total FROM m)
+SELECT CAST(r.n AS INTEGER) AS page_rank, r.case_id,
+       'CASE' || lpad(CAST(r.case_id AS VARCHAR), 5, '0') AS case_number, r.created_date,
+       r.case_status, r.total_outstanding, t.total AS total_cases,
+       CAST(ceil(t.total / 20.0) AS BIGINT) AS total_pages,
+       1 < ceil(t.total / 20.0) AS has_next_page, false AS has_prev_page
+FROM r, t WHERE r.n <= 20
+"""
+
+ACCOUNT_DETAIL_SQL = f"""
+WITH x AS (SELECT case_id, count(DISTINCT activity_id) AS n FROM collection_activities
+           GROUP BY 1),
+p AS (SELECT account_id, count(DISTINCT transaction_id) AS n, max(payment_date) AS latest
+      FROM payment_transactions GROUP BY 1)
+SELECT k.case_id, {q.full_name('c.first_name', 'c.last_name')} AS customer_name, k.account_id,
+       CASE WHEN u.id IS NULL THEN 'Unassigned'
+            ELSE {q.full_name('u.first_name', 'u.last_name')} END AS collector_name,
+       CAST(COALESCE(DATE '2025-10-30' - k.last_payment_date, 0) AS INTEGER) AS days_overdue,
+       COALESCE(x.n, 0) AS activity_count, least(COALESCE(p.n, 0), 10) AS payment_count,
+       p.latest AS latest_payment_date
+FROM collection_cases k
+JOIN customers c ON c.customer_id = k.customer_id
+JOIN finance_accounts a ON a.account_id = k.account_id
+LEFT JOIN users u ON u.id = k.assigned_collector_id
+LEFT JOIN x ON x.case_id = k.case_id
+LEFT JOIN p ON p.account_id = k.account_id
+"""
+
+DAILY_SUMMARY_HISTORY_SQL = f"""
+WITH s AS (SELECT CAST(d AS DATE) AS report_date
+           FROM range(DATE '2025-10-01', DATE '2025-10-31', INTERVAL 1 DAY) t(d)),
+a AS (SELECT DISTINCT x.activity_id, CAST(x.activity_datetime AS DATE) AS d, x.promise_amount
+      FROM collection_activities x
+      JOIN collection_cases k ON k.case_id = x.case_id
+      JOIN customers c ON c.customer_id = k.customer_id
+      JOIN users u ON u.id = x.collector_id
+      WHERE x.activity_datetime >= TIMESTAMP '2025-10-01'
+        AND x.activity_datetime < TIMESTAMP '2025-10-31'),
+p AS (SELECT DISTINCT p.transaction_id, p.payment_date AS d, p.payment_amount
+      FROM payment_transactions p
+      JOIN finance_accounts f ON f.account_id = p.account_id
+      JOIN customers c ON c.customer_id = f.customer_id
+      WHERE p.transaction_status = 'completed'
+        AND p.payment_date BETWEEN DATE '2025-10-01' AND DATE '2025-10-30'),
+ag AS (SELECT d, count(*) AS n, count(*) FILTER (WHERE promise_amount > 0) AS promises,
+              sum(promise_amount) AS promised FROM a GROUP BY 1),
+pg AS (SELECT d, count(*) AS n, sum(payment_amount) AS collected FROM p GROUP BY 1)
+SELECT s.report_date, CAST(COALESCE(ag.n, 0) AS BIGINT) AS total_activities,
+       CAST(COALESCE(pg.n, 0) AS BIGINT) AS total_payments,
+       CAST(COALESCE(pg.collected, 0) AS DECIMAL(28,2)) AS total_amount_collected,
+       CAST(COALESCE(ag.promises, 0) AS BIGINT) AS promises_to_pay,
+       CAST(COALESCE(ag.promised, 0) AS DECIMAL(28,2)) AS total_promise_amount
+FROM s LEFT JOIN ag ON ag.d = s.report_date LEFT JOIN pg ON pg.d = s.report_date
+"""
+
+REFERENCE_SQL.update({
+    "worklist_search": WORKLIST_SEARCH_SQL,
+    "worklist_page": WORKLIST_PAGE_SQL,
+    "accounts_worklist": ACCOUNTS_WORKLIST_SQL,
+    "account_detail": ACCOUNT_DETAIL_SQL,
+    "daily_summary_history": DAILY_SUMMARY_HISTORY_SQL,
+})

@@ -313,3 +313,47 @@ REFERENCE_SQL = {
     "branch_stats": BRANCH_STATS_SQL,
     "branch_directory": BRANCH_DIRECTORY_SQL,
 }
+
+TOP_COLLECTORS_BY_MONTH_SQL = """
+WITH f AS (
+    SELECT CAST(month(transaction_date) AS INTEGER) AS month, collector_id AS user_id,
+           CAST(sum(amount) AS DECIMAL(28,2)) AS total_collected, count(*) AS transaction_count
+    FROM collection_transactions
+    WHERE status = 'completed' AND transaction_date >= TIMESTAMP '2024-01-01'
+      AND transaction_date < TIMESTAMP '2025-01-01' AND collector_id IS NOT NULL
+    GROUP BY 1, 2),
+r AS (
+    SELECT f.month, CAST(row_number() OVER (PARTITION BY f.month
+                ORDER BY f.total_collected DESC NULLS LAST, f.user_id) AS INTEGER) AS position,
+           f.user_id, u.first_name || ' ' || u.last_name AS collector_name,
+           f.total_collected, f.transaction_count
+    FROM f JOIN users u ON u.id = f.user_id)
+SELECT * FROM r WHERE position <= 10
+"""
+
+BRANCH_COMPARISON_REGION_SQL = f"""
+WITH f AS (
+    SELECT branch_id, count(*) AS n, CAST(sum(amount) AS DECIMAL(28,2)) AS total,
+           count(DISTINCT CAST(transaction_date AS DATE)) AS days
+    FROM collection_transactions WHERE {_COMPLETED_IN_RANGE} GROUP BY 1)
+SELECT b.id AS branch_id, COALESCE(f.n, 0) AS transaction_count, f.total AS total_collected,
+       CAST(rank() OVER (ORDER BY f.total DESC NULLS LAST) AS INTEGER) AS collection_rank,
+       COALESCE(f.days, 0) AS active_days,
+       {q.exact_ratio(q.cents('f.total'), 'f.days * 100', 2, 28)} AS daily_average
+FROM branches b LEFT JOIN f ON f.branch_id = b.id
+WHERE b.is_active AND b.region = 'Central'
+"""
+
+BRANCH_COMPARISON_COMPAT_SQL = f"""
+WITH f AS (SELECT branch_id, CAST(sum(amount) AS DECIMAL(28,2)) AS total
+           FROM collection_transactions WHERE {_COMPLETED_IN_RANGE} GROUP BY 1)
+SELECT b.id AS branch_id, f.total AS total_collected,
+       CAST(rank() OVER (ORDER BY f.total DESC NULLS FIRST) AS INTEGER) AS collection_rank
+FROM branches b LEFT JOIN f ON f.branch_id = b.id WHERE b.is_active
+"""
+
+REFERENCE_SQL.update({
+    "top_collectors_by_month": TOP_COLLECTORS_BY_MONTH_SQL,
+    "branch_comparison_region": BRANCH_COMPARISON_REGION_SQL,
+    "branch_comparison_compat": BRANCH_COMPARISON_COMPAT_SQL,
+})

@@ -287,3 +287,98 @@ def delete_dashboards(spark: SparkSession, data_dir: str, owner: int, ids: list[
     keys = spark.createDataFrame([(i,) for i in ids], StructType([StructField("id", LongType())]))
     snapshot, kept = ops.delete_rows(boards, keys, "id", scope)
     return _snapshot(spark, "user_dashboards", snapshot, kept, out_dir)
+
+
+# Reference SQL (DuckDB, tables registered as views by name) stating the
+# verdicts the loaders return.
+
+LOAD_PORTFOLIO_SNAPSHOT_SQL = """
+SELECT a.account_id, reason IS NULL AS accepted, reason FROM (
+    SELECT a.account_id,
+           CASE WHEN a.customer_id NOT IN (SELECT customer_id FROM customers
+                                           WHERE customer_id IS NOT NULL)
+                     OR a.customer_id IS NULL THEN 'unknown_customer'
+                WHEN a.branch_code IS NULL OR a.branch_code NOT IN (
+                     SELECT branch_code FROM branches WHERE branch_code IS NOT NULL)
+                     THEN 'unknown_branch'
+                WHEN a.outstanding_amount IS NULL OR a.account_status IS NULL THEN 'required'
+           END AS reason
+    FROM finance_accounts a) a
+"""
+
+LOAD_CASE_REGISTER_SQL = """
+SELECT case_id, reason IS NULL AS accepted, reason FROM (
+    SELECT k.case_id,
+           CASE WHEN a.account_id IS NULL THEN 'unknown_account'
+                WHEN k.customer_id IS DISTINCT FROM a.customer_id THEN 'customer_mismatch'
+                WHEN k.case_status IS NULL OR k.case_status NOT IN
+                     ('new', 'in_progress', 'resolved', 'closed', 'Active') THEN 'status'
+                WHEN k.assigned_collector_id IS NOT NULL AND u.id IS NULL
+                     THEN 'unknown_collector'
+           END AS reason
+    FROM collection_cases k
+    LEFT JOIN finance_accounts a ON a.account_id = k.account_id
+    LEFT JOIN users u ON u.id = k.assigned_collector_id)
+"""
+
+LOAD_DASHBOARDS_SQL = """
+SELECT id, reason IS NULL AS accepted, reason FROM (
+    SELECT d.id,
+           CASE WHEN u.id IS NULL THEN 'unknown_user'
+                WHEN d.dashboard_name IS NULL OR trim(d.dashboard_name) = '' THEN 'required'
+                WHEN d.layout_config IS NOT NULL AND NOT (CASE WHEN json_valid(d.layout_config)
+                     THEN json_type(d.layout_config) = 'OBJECT' ELSE false END) THEN 'layout'
+                WHEN d.is_default AND EXISTS (
+                     SELECT 1 FROM user_dashboards e
+                     WHERE e.user_id = d.user_id AND e.is_default
+                       AND (e.created_at < d.created_at
+                            OR (e.created_at = d.created_at AND e.id < d.id)))
+                     THEN 'extra_default'
+           END AS reason
+    FROM user_dashboards d LEFT JOIN users u ON u.id = d.user_id)
+"""
+
+WIDGET_LOAD_SQL = """
+SELECT id, reason IS NULL AS accepted, reason FROM (
+    SELECT w.id,
+           CASE WHEN COALESCE(trim(w.widget_type), '') = ''
+                     OR COALESCE(trim(w.widget_title), '') = '' THEN 'required'
+                WHEN w.position_x IS NULL OR w.position_y IS NULL OR w.position_x < 0
+                     OR w.position_y < 0 THEN 'position'
+                WHEN w.width IS NULL OR w.width NOT BETWEEN 1 AND 12 THEN 'width'
+                WHEN w.height IS NULL OR w.height NOT BETWEEN 1 AND 10 THEN 'height'
+                WHEN NOT COALESCE(CASE WHEN json_valid(w.config)
+                     THEN json_type(w.config) = 'OBJECT' ELSE false END, false) THEN 'config'
+                WHEN d.id IS NULL THEN 'unknown_dashboard'
+           END AS reason
+    FROM dashboard_widgets w LEFT JOIN user_dashboards d ON d.id = w.dashboard_id)
+"""
+
+LOAD_COLLECTION_TARGETS_SQL = """
+SELECT branch_id, target_year, target_month, target_amount, reason IS NULL AS accepted, reason
+FROM (
+    SELECT t.*,
+           CASE WHEN b.id IS NULL THEN 'unknown_branch'
+                WHEN t.target_month NOT BETWEEN 1 AND 12 OR t.target_year < 2020 THEN 'period'
+                WHEN t.target_amount IS NULL THEN 'required'
+                WHEN count(*) OVER (PARTITION BY t.branch_id, t.target_year, t.target_month) > 1
+                     THEN 'duplicate_key'
+           END AS reason
+    FROM collection_targets t LEFT JOIN branches b ON b.id = t.branch_id)
+"""
+
+INGEST_COLLECTION_LEDGER_SQL = """
+SELECT DISTINCT t.*, CAST(date_trunc('month', t.transaction_date) AS DATE) AS load_month
+FROM collection_transactions t JOIN branches b ON b.id = t.branch_id
+WHERE t.transaction_date IS NOT NULL AND t.amount IS NOT NULL
+  AND t.status IN ('completed', 'pending', 'failed')
+"""
+
+REFERENCE_SQL = {
+    "load_portfolio_snapshot": LOAD_PORTFOLIO_SNAPSHOT_SQL,
+    "load_case_register": LOAD_CASE_REGISTER_SQL,
+    "load_dashboards": LOAD_DASHBOARDS_SQL,
+    "widget_load": WIDGET_LOAD_SQL,
+    "load_collection_targets": LOAD_COLLECTION_TARGETS_SQL,
+    "ingest_collection_ledger": INGEST_COLLECTION_LEDGER_SQL,
+}

@@ -338,3 +338,164 @@ REFERENCE_SQL = {
     "daily_collections": DAILY_COLLECTIONS_SQL,
     "collection_trends": COLLECTION_TRENDS_SQL,
 }
+
+
+def _trend_sql(label: str, start: str) -> str:
+    """Reference SQL of a gap-filled trend series from ``start`` to the
+    report date; ``label`` is a DuckDB expression over a DATE named ``d``."""
+    return f"""
+WITH s AS (SELECT DISTINCT {label} AS date
+           FROM range(DATE '{start}', DATE '2025-10-31', INTERVAL 1 DAY) t(d)),
+pp AS (SELECT p.payment_date AS d, p.payment_amount, p.account_id
+       FROM {_PAYMENTS} p JOIN finance_accounts a ON a.account_id = p.account_id
+       WHERE p.payment_date >= DATE '{start}'),
+c AS (SELECT {label} AS date, sum(payment_amount) AS collected,
+             count(DISTINCT account_id) AS accounts FROM pp GROUP BY 1),
+kk AS (SELECT t.promise_date AS d FROM promise_to_pay t
+       JOIN finance_accounts a ON a.account_id = t.account_id
+       WHERE t.promise_date >= DATE '{start}'),
+k AS (SELECT {label} AS date, count(*) AS ptp FROM kk GROUP BY 1)
+SELECT s.date, CAST(COALESCE(c.collected, 0) AS DECIMAL(28,2)) AS collected,
+       CAST(COALESCE(c.accounts, 0) AS BIGINT) AS accounts,
+       CAST(COALESCE(k.ptp, 0) AS BIGINT) AS ptp, 400000 AS target
+FROM s LEFT JOIN c ON c.date = s.date LEFT JOIN k ON k.date = s.date
+"""
+
+
+COLLECTION_TRENDS_WEEKLY_SQL = _trend_sql(
+    "strftime(d, '%Y') || '-' || lpad(CAST((dayofyear(d) - 1) // 7 + 1 AS VARCHAR), 2, '0')",
+    "2025-08-07")
+COLLECTION_TRENDS_MONTHLY_SQL = _trend_sql("strftime(d, '%Y-%m')", "2024-10-30")
+
+COLLECTION_TRENDS_BY_BRANCH_SQL = f"""
+WITH s AS (SELECT DISTINCT b.branch_code, t.d
+           FROM branches b, range(DATE '2025-09-30', DATE '2025-10-31', INTERVAL 1 DAY) t(d)),
+c AS (SELECT a.branch_code, p.payment_date AS d, sum(p.payment_amount) AS collected,
+             count(DISTINCT p.account_id) AS accounts
+      FROM {_PAYMENTS} p JOIN finance_accounts a ON a.account_id = p.account_id
+      WHERE p.payment_date >= DATE '2025-09-30' GROUP BY 1, 2),
+k AS (SELECT a.branch_code, t.promise_date AS d, count(*) AS ptp
+      FROM promise_to_pay t JOIN finance_accounts a ON a.account_id = t.account_id
+      WHERE t.promise_date >= DATE '2025-09-30' GROUP BY 1, 2)
+SELECT s.branch_code, strftime(s.d, '%Y-%m-%d') AS date,
+       CAST(COALESCE(c.collected, 0) AS DECIMAL(28,2)) AS collected,
+       CAST(COALESCE(c.accounts, 0) AS BIGINT) AS accounts,
+       CAST(COALESCE(k.ptp, 0) AS BIGINT) AS ptp, 400000 AS target
+FROM s LEFT JOIN c ON c.branch_code = s.branch_code AND c.d = s.d
+LEFT JOIN k ON k.branch_code = s.branch_code AND k.d = s.d
+"""
+
+PORTFOLIO_KPIS_BY_BRANCH_SQL = f"""
+WITH codes AS (SELECT DISTINCT branch_code FROM branches),
+d AS (SELECT branch_code, sum(outstanding_amount) AS o, count(*) AS n
+      FROM {_DELINQUENT} GROUP BY 1),
+c AS (SELECT a.branch_code, sum(p.payment_amount) AS c
+      FROM {_PAYMENTS} p JOIN finance_accounts a ON a.account_id = p.account_id
+      WHERE p.payment_date >= DATE '2025-09-30' GROUP BY 1),
+k AS (SELECT a.branch_code, count(*) AS n, count(*) FILTER (WHERE t.kept_flag) AS kept
+      FROM promise_to_pay t JOIN finance_accounts a ON a.account_id = t.account_id
+      WHERE t.promise_date >= DATE '2025-09-30' GROUP BY 1)
+SELECT codes.branch_code, CAST(COALESCE(d.o, 0) AS DECIMAL(28,2)) AS total_outstanding,
+       CAST(COALESCE(d.n, 0) AS BIGINT) AS active_accounts,
+       CAST(COALESCE(c.c, 0) AS DECIMAL(28,2)) AS total_collected,
+       CASE WHEN COALESCE(d.o, 0) > 0 THEN {q.money_percent('COALESCE(c.c, 0)', 'd.o')}
+            ELSE CAST(0 AS DECIMAL(20,2)) END AS collection_rate,
+       CAST(COALESCE(k.n, 0) AS BIGINT) AS promises_to_pay,
+       COALESCE({q.count_percent('k.kept', 'k.n')}, CAST(0 AS DECIMAL(20,2))) AS ptp_kept_rate
+FROM codes LEFT JOIN d ON d.branch_code = codes.branch_code
+LEFT JOIN c ON c.branch_code = codes.branch_code
+LEFT JOIN k ON k.branch_code = codes.branch_code
+"""
+
+AGING_BY_BRANCH_SQL = f"""
+WITH b AS (
+    SELECT branch_code,
+           CASE WHEN dpd = 0 THEN 'Current' WHEN dpd BETWEEN 1 AND 30 THEN '1-30'
+                WHEN dpd BETWEEN 31 AND 60 THEN '31-60' WHEN dpd BETWEEN 61 AND 90 THEN '61-90'
+                WHEN dpd BETWEEN 91 AND 180 THEN '91-180' ELSE '180+' END AS bucket,
+           outstanding_amount
+    FROM {_DELINQUENT}),
+g AS (SELECT branch_code, bucket, count(*) AS count, sum(outstanding_amount) AS amount
+      FROM b GROUP BY 1, 2),
+t AS (SELECT branch_code, sum(outstanding_amount) AS total FROM b GROUP BY 1)
+SELECT g.branch_code, g.bucket, g.count, CAST(g.amount AS DECIMAL(28,2)) AS amount,
+       {q.money_percent('g.amount', 't.total')} AS percentage
+FROM g JOIN t ON t.branch_code IS NOT DISTINCT FROM g.branch_code
+"""
+
+PRODUCT_NPF_BY_BRANCH_SQL = f"""
+SELECT branch_code, product_type AS product,
+       CAST(sum(CASE WHEN dpd > 90 THEN outstanding_amount ELSE 0 END) AS DECIMAL(28,2)) AS amount,
+       {q.money_percent('sum(CASE WHEN dpd > 90 THEN outstanding_amount ELSE 0 END)',
+                        'sum(outstanding_amount)')} AS npf
+FROM finance_accounts GROUP BY branch_code, product_type
+"""
+
+COLLECTOR_SCORECARD_BRANCH_SQL = f"""
+WITH c AS (SELECT assigned_collector_id AS id, count(*) AS cases,
+                  sum(total_outstanding) AS amount
+           FROM collection_cases GROUP BY 1),
+p AS (SELECT collected_by AS id, sum(payment_amount) AS collected
+      FROM {_PAYMENTS} WHERE payment_date >= DATE '2025-09-30' GROUP BY 1),
+k AS (SELECT collector_id AS id, count(*) AS obtained, count(*) FILTER (WHERE kept_flag) AS kept
+      FROM promise_to_pay WHERE created_date >= DATE '2025-09-30' GROUP BY 1)
+SELECT u.id AS collector_id, CAST(COALESCE(c.cases, 0) AS BIGINT) AS cases,
+       CAST(c.amount AS DECIMAL(28,2)) AS assigned_amount,
+       CAST(COALESCE(p.collected, 0) AS DECIMAL(28,2)) AS collected,
+       CAST(COALESCE(k.obtained, 0) AS BIGINT) AS ptp_obtained,
+       CAST(COALESCE(k.kept, 0) AS BIGINT) AS ptp_kept,
+       {q.count_percent('COALESCE(k.kept, 0)', 'COALESCE(k.obtained, 0)')} AS ptp_rate
+FROM users u LEFT JOIN c ON c.id = u.id LEFT JOIN p ON p.id = u.id LEFT JOIN k ON k.id = u.id
+WHERE u.role = 'collector' AND u.is_active AND EXISTS (
+    SELECT 1 FROM collection_cases x JOIN finance_accounts a ON a.account_id = x.account_id
+    WHERE x.assigned_collector_id = u.id AND a.branch_code = 'BR003')
+"""
+
+_DAY_RANGE_PAYMENTS = f"""
+    SELECT p.* FROM {_PAYMENTS} p JOIN finance_accounts a ON a.account_id = p.account_id
+    WHERE p.payment_date BETWEEN DATE '2025-10-01' AND DATE '2025-10-30'"""
+
+DAILY_COLLECTIONS_RANGE_SQL = f"""
+WITH p AS ({_DAY_RANGE_PAYMENTS}),
+x AS (SELECT DISTINCT x.activity_id, x.account_id, CAST(x.activity_datetime AS DATE) AS d,
+             x.activity_type
+      FROM collection_activities x
+      WHERE (x.account_id, CAST(x.activity_datetime AS DATE)) IN
+            (SELECT account_id, payment_date FROM p)),
+xa AS (SELECT d, count(*) AS calls, count(*) FILTER (WHERE activity_type = 'Visit') AS visits
+       FROM x GROUP BY 1)
+SELECT p.payment_date AS date, count(DISTINCT p.account_id) AS accounts,
+       CAST(sum(p.payment_amount) AS DECIMAL(28,2)) AS collected,
+       CAST(COALESCE(max(xa.calls), 0) AS BIGINT) AS calls,
+       CAST(COALESCE(max(xa.visits), 0) AS BIGINT) AS visits, 150000 AS target
+FROM p LEFT JOIN xa ON xa.d = p.payment_date
+GROUP BY p.payment_date
+"""
+
+DAILY_COLLECTIONS_COMPAT_SQL = f"""
+WITH p AS (
+    SELECT p.* FROM {_PAYMENTS} p JOIN finance_accounts a ON a.account_id = p.account_id
+    WHERE p.payment_date = DATE '2025-10-30'),
+x AS (SELECT DISTINCT activity_id, account_id, activity_type FROM collection_activities
+      WHERE activity_datetime >= TIMESTAMP '2025-10-30'
+        AND activity_datetime < TIMESTAMP '2025-10-31')
+SELECT DATE '2025-10-30' AS date, count(DISTINCT p.account_id) AS accounts,
+       CAST(sum(p.payment_amount) AS DECIMAL(28,2)) AS collected,
+       count(DISTINCT x.activity_id) AS calls,
+       count(DISTINCT CASE WHEN x.activity_type = 'Visit' THEN x.activity_id END) AS visits,
+       150000 AS target
+FROM p LEFT JOIN x ON x.account_id = p.account_id
+HAVING count(*) > 0
+"""
+
+REFERENCE_SQL.update({
+    "collection_trends_weekly": COLLECTION_TRENDS_WEEKLY_SQL,
+    "collection_trends_monthly": COLLECTION_TRENDS_MONTHLY_SQL,
+    "collection_trends_by_branch": COLLECTION_TRENDS_BY_BRANCH_SQL,
+    "portfolio_kpis_by_branch": PORTFOLIO_KPIS_BY_BRANCH_SQL,
+    "aging_by_branch": AGING_BY_BRANCH_SQL,
+    "product_npf_by_branch": PRODUCT_NPF_BY_BRANCH_SQL,
+    "collector_scorecard_branch": COLLECTOR_SCORECARD_BRANCH_SQL,
+    "daily_collections_range": DAILY_COLLECTIONS_RANGE_SQL,
+    "daily_collections_compat": DAILY_COLLECTIONS_COMPAT_SQL,
+})
