@@ -269,8 +269,8 @@ def worklist_summary(matches: DataFrame, limit: int = 20, page_rows: DataFrame |
     per_status = scope.groupBy("case_status").agg(
         F.count(F.lit(1)).alias("status_cases"),
         F.sum("total_outstanding").alias("status_outstanding"))
-    totals = matches.agg(F.count(F.lit(1)).alias("total_cases"))
-    return (per_status.crossJoin(totals)
+    total = matches.agg(F.count(F.lit(1))).scalar()
+    return (per_status.withColumn("total_cases", total)
             .select("case_status", "status_cases", "status_outstanding", "total_cases",
                     F.ceil(F.col("total_cases") / F.lit(limit)).cast(LongType())
                     .alias("total_pages")))
@@ -284,9 +284,9 @@ def accounts_worklist(cases: DataFrame, customers: DataFrame, accounts: DataFram
     (match count, page count, next and previous page flags) on each row."""
     matches = worklist_matches(cases, customers, accounts, status, search)
     rows = page_of(matches, sort_by, sort_order, page, limit)
-    totals = matches.agg(F.count(F.lit(1)).alias("total_cases"))
+    total = matches.agg(F.count(F.lit(1))).scalar()
     pages = F.ceil(F.col("total_cases") / F.lit(limit)).cast(LongType())
-    return (rows.crossJoin(totals)
+    return (rows.withColumn("total_cases", total)
             .select("page_rank", "case_id", case_number("case_id").alias("case_number"),
                     "created_date", "case_status", "total_outstanding", "total_cases",
                     pages.alias("total_pages"), (F.lit(page) < pages).alias("has_next_page"),

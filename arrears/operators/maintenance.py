@@ -373,11 +373,11 @@ def set_default(dashboards: DataFrame, patches: DataFrame, owner: int) -> tuple[
         latest[c] = named.withColumn("_r", F.row_number().over(win)).filter("_r = 1") \
             .select("id", F.col(c).alias(f"_new_{c}"), F.col("seq").alias(f"_seq_{c}"))
     promoted = accepted.filter(F.array_contains("fields", "is_default") & F.col("is_default"))
-    last_promotion = promoted.agg(F.max("seq").alias("_promo_seq"))
+    last_promotion = promoted.agg(F.max("seq")).scalar()
     out = dashboards
     for c, frame in latest.items():
         out = out.join(frame, "id", "left")
-    out = out.crossJoin(last_promotion)
+    out = out.withColumn("_promo_seq", last_promotion)
     # A promotion clears the owner's other defaults unless a later patch
     # sets that dashboard's flag again.
     cleared = (F.col("user_id") == owner) & F.col("_promo_seq").isNotNull() & (

@@ -162,7 +162,7 @@ def portfolio_kpis(accounts: DataFrame, cases: DataFrame, payments: DataFrame,
     """The portfolio dashboard row, NULLs as 0.
 
     Three one-row aggregates (delinquency, recent collections, promises)
-    are combined; the mean DPD is truncated to an integer and the
+    are combined into one row; the mean DPD is truncated to an integer and the
     collection rate is payments on all accounts over delinquent outstanding.
     """
     delinquent = delinquent_accounts(accounts, branch).select("account_id", "outstanding_amount",
@@ -180,10 +180,14 @@ def portfolio_kpis(accounts: DataFrame, cases: DataFrame, payments: DataFrame,
                             F.sum("outstanding_amount")).alias("npl_ratio"),
             F.call_function("div", F.sum("dpd"), F.count("dpd")).cast(IntegerType())
             .alias("avg_dpd_int"))
+    # The collection and promise figures are one-row aggregates attached as
+    # scalar subqueries, each planned and run once.
     collected = recent_collections(payments, accounts, as_of, branch).select("total_collected")
-    ptp = promise_kept_rate(promises, accounts, as_of, branch).select("total_ptps",
-                                                                      "ptp_kept_rate")
-    row = summary.crossJoin(collected).crossJoin(ptp)
+    ptp = promise_kept_rate(promises, accounts, as_of, branch).select(
+        F.struct("total_ptps", "ptp_kept_rate"))
+    row = (summary.withColumn("total_collected", collected.scalar())
+           .withColumn("_ptp", ptp.scalar())
+           .select("*", "_ptp.total_ptps", "_ptp.ptp_kept_rate"))
     outstanding = F.coalesce(F.col("total_outstanding"), _zero())
     collected_total = F.coalesce(F.col("total_collected"), _zero())
     rate = F.when(outstanding > 0, percent_half_up(collected_total, outstanding)) \
