@@ -394,3 +394,19 @@ REFERENCE_SQL.update({
     "account_detail": ACCOUNT_DETAIL_SQL,
     "daily_summary_history": DAILY_SUMMARY_HISTORY_SQL,
 })
+
+DAILY_COLLECTION_REPORT_SQL = f"""
+WITH a AS ({_DAY_ACTIVITIES}), p AS ({_DAY_PAYMENTS}),
+s AS (SELECT (SELECT count(*) FROM a) AS total_activities,
+             (SELECT count(*) FROM p) AS total_payments,
+             CAST(COALESCE((SELECT sum(payment_amount) FROM p), 0) AS DECIMAL(28,2)) AS collected,
+             (SELECT count(*) FROM a WHERE promise_amount > 0) AS promises_to_pay,
+             CAST(COALESCE((SELECT sum(promise_amount) FROM a), 0) AS DECIMAL(28,2)) AS promised)
+SELECT DATE '2025-10-30' AS report_date, 'all' AS collector, total_activities, total_payments,
+       collected AS total_amount_collected, promises_to_pay, promised AS total_promise_amount,
+       {q.sar_text('collected')} AS total_amount_formatted,
+       {q.sar_text('promised')} AS total_promise_formatted
+FROM s
+"""
+
+REFERENCE_SQL["daily_collection_report"] = DAILY_COLLECTION_REPORT_SQL

@@ -382,3 +382,61 @@ REFERENCE_SQL = {
     "load_collection_targets": LOAD_COLLECTION_TARGETS_SQL,
     "ingest_collection_ledger": INGEST_COLLECTION_LEDGER_SQL,
 }
+
+INGEST_PAYMENT_FEED_SQL = """
+SELECT DISTINCT p.* FROM payment_transactions p
+JOIN finance_accounts a ON a.account_id = p.account_id
+WHERE p.payment_date IS NOT NULL AND p.payment_amount IS NOT NULL
+  AND p.transaction_status IN ('completed', 'failed', 'pending', 'reversed')
+"""
+
+REPORT_EXPORT_SQL = """
+SELECT DISTINCT id, branch_id, customer_id, collector_id, transaction_date, amount, status
+FROM collection_transactions
+WHERE status = 'completed' AND branch_id = 3
+  AND transaction_date BETWEEN TIMESTAMP '2024-04-01 00:00:00'
+                           AND TIMESTAMP '2024-06-30 23:59:59.999999'
+"""
+
+BRANCH_REGISTRY_LOAD_SQL = """
+WITH r AS (
+    SELECT b.id, trim(b.branch_code) AS code, trim(b.branch_name) AS name,
+           b.manager_id IS NOT NULL AND u.id IS NULL AS bad_manager
+    FROM branches b LEFT JOIN users u ON u.id = b.manager_id),
+e AS (
+    SELECT *, COALESCE(code, '') = '' OR COALESCE(name, '') = '' AS blank,
+           min(CASE WHEN COALESCE(code, '') <> '' AND COALESCE(name, '') <> ''
+                         AND NOT bad_manager THEN id END) OVER (PARTITION BY code) AS first_ok
+    FROM r)
+SELECT id, code AS branch_code, reason IS NULL AS accepted, reason FROM (
+    SELECT id, code, CASE WHEN blank THEN 'required'
+                          WHEN first_ok < id THEN 'duplicate_code'
+                          WHEN bad_manager THEN 'unknown_manager' END AS reason
+    FROM e)
+"""
+
+USER_REGISTRATION_LOAD_SQL = """
+WITH r AS (
+    SELECT id, lower(trim(email)) AS email, trim(first_name) AS f, trim(last_name) AS l, role
+    FROM users),
+c AS (
+    SELECT *, CASE WHEN NOT COALESCE(regexp_full_match(email, '[^@\\s]+@[^@\\s]+\\.[^@\\s]+'),
+                                     false) THEN 'invalid_email'
+                   WHEN COALESCE(f, '') = '' OR COALESCE(l, '') = '' THEN 'required'
+                   WHEN role IS NULL OR role NOT IN ('admin', 'manager', 'collector', 'viewer')
+                        THEN 'invalid_role' END AS base_reason
+    FROM r),
+e AS (SELECT *, min(CASE WHEN base_reason IS NULL THEN id END)
+                    OVER (PARTITION BY email) AS first_ok FROM c)
+SELECT id, email, reason IS NULL AS accepted, reason FROM (
+    SELECT id, email, COALESCE(base_reason,
+                               CASE WHEN first_ok < id THEN 'duplicate_email' END) AS reason
+    FROM e)
+"""
+
+REFERENCE_SQL.update({
+    "ingest_payment_feed": INGEST_PAYMENT_FEED_SQL,
+    "report_export": REPORT_EXPORT_SQL,
+    "branch_registry_load": BRANCH_REGISTRY_LOAD_SQL,
+    "user_registration_load": USER_REGISTRATION_LOAD_SQL,
+})

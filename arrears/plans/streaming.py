@@ -75,3 +75,63 @@ def stream_daily_report(spark: SparkSession, data_dir: str,
         F.col("total_promise_amount").cast(money))
 
 
+
+
+# Reference SQL (DuckDB, tables registered as views by name) stating the
+# tables the streams converge to once the whole input is consumed.
+
+STREAM_ACTIVITY_FEED_SQL = "SELECT DISTINCT * FROM collection_activities"
+
+STREAM_DAILY_ACTIVITY_COUNTS_SQL = """
+SELECT CAST(activity_datetime AS DATE) AS activity_date, collector_id,
+       CASE WHEN activity_type IS NULL OR activity_type = '' THEN 'unknown'
+            ELSE activity_type END AS activity_type,
+       count(DISTINCT activity_id) AS activities
+FROM collection_activities GROUP BY 1, 2, 3
+"""
+
+STREAM_PAYMENT_DAILY_TOTALS_SQL = """
+SELECT payment_date, count(*) AS payments,
+       CAST(sum(payment_amount) AS DECIMAL(28,2)) AS collected,
+       count(DISTINCT account_id) AS accounts
+FROM (SELECT DISTINCT * FROM payment_transactions WHERE transaction_status = 'completed')
+GROUP BY 1
+"""
+
+STREAM_BRANCH_DAILY_COLLECTIONS_SQL = """
+SELECT branch_id, CAST(transaction_date AS DATE) AS transaction_day,
+       count(*) AS transaction_count, CAST(sum(amount) AS DECIMAL(28,2)) AS total_collected
+FROM (SELECT DISTINCT * FROM collection_transactions WHERE status = 'completed')
+GROUP BY 1, 2
+"""
+
+STREAM_DAILY_REPORT_SQL = """
+WITH a AS (SELECT DISTINCT x.activity_id, CAST(x.activity_datetime AS DATE) AS d,
+                  x.promise_amount
+           FROM collection_activities x
+           JOIN collection_cases k ON k.case_id = x.case_id
+           JOIN customers c ON c.customer_id = k.customer_id
+           JOIN users u ON u.id = x.collector_id),
+p AS (SELECT DISTINCT p.transaction_id, p.payment_date AS d, p.payment_amount
+      FROM payment_transactions p
+      JOIN finance_accounts f ON f.account_id = p.account_id
+      JOIN customers c ON c.customer_id = f.customer_id
+      WHERE p.transaction_status = 'completed'),
+ag AS (SELECT d, count(*) AS n, count(*) FILTER (WHERE promise_amount > 0) AS promises,
+              sum(promise_amount) AS promised FROM a GROUP BY 1),
+pg AS (SELECT d, count(*) AS n, sum(payment_amount) AS collected FROM p GROUP BY 1)
+SELECT COALESCE(ag.d, pg.d) AS report_date, CAST(COALESCE(ag.n, 0) AS BIGINT) AS total_activities,
+       CAST(COALESCE(pg.n, 0) AS BIGINT) AS total_payments,
+       CAST(COALESCE(pg.collected, 0) AS DECIMAL(28,2)) AS total_amount_collected,
+       CAST(COALESCE(ag.promises, 0) AS BIGINT) AS promises_to_pay,
+       CAST(COALESCE(ag.promised, 0) AS DECIMAL(28,2)) AS total_promise_amount
+FROM ag FULL OUTER JOIN pg ON pg.d = ag.d
+"""
+
+REFERENCE_SQL = {
+    "stream_activity_feed": STREAM_ACTIVITY_FEED_SQL,
+    "stream_daily_activity_counts": STREAM_DAILY_ACTIVITY_COUNTS_SQL,
+    "stream_payment_daily_totals": STREAM_PAYMENT_DAILY_TOTALS_SQL,
+    "stream_branch_daily_collections": STREAM_BRANCH_DAILY_COLLECTIONS_SQL,
+    "stream_daily_report": STREAM_DAILY_REPORT_SQL,
+}
