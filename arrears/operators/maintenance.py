@@ -393,3 +393,98 @@ def set_default(dashboards: DataFrame, patches: DataFrame, owner: int) -> tuple[
         .otherwise(F.col("layout_config")).alias("layout_config"),
         default.alias("is_default"), "created_at")
     return snapshot, rejected
+
+
+def insert_if_absent(table: DataFrame, rows: DataFrame, key: str | list[str],
+                     order: str | None = None) -> tuple[DataFrame, DataFrame]:
+    """Add rows whose natural key is new; returns ``(next_snapshot, rejected)``.
+
+    A row is rejected as ``exists`` when the table already has its key, and
+    as ``duplicate_key`` when an earlier row of the batch (by ``order``,
+    else by the key columns) has the same key. Running the same batch again
+    inserts nothing more.
+    """
+    keys = [key] if isinstance(key, str) else list(key)
+    order_col = F.col(order) if order else F.monotonically_increasing_id()
+    ranked = rows.withColumn("_pos", order_col).withColumn(
+        "_n", F.row_number().over(Window.partitionBy(*keys).orderBy("_pos")))
+    present = table.select(*keys).distinct().withColumn("_exists", F.lit(True))
+    checked = verdict(ranked.join(present, keys, "left"), [
+        (F.col("_exists").isNotNull(), "exists"),
+        (F.col("_n") > 1, "duplicate_key"),
+    ])
+    accepted = checked.filter("accepted").select(*table.columns)
+    rejected = checked.filter(~F.col("accepted")).select(*rows.columns, "reason")
+    return table.unionByName(accepted), rejected
+
+
+# ---------------------------------------------------------------- rule-based checks
+
+def required(*columns: str) -> tuple[Column, str]:
+    """Fails when any column is NULL or blank after trimming."""
+    failed = None
+    for c in columns:
+        cond = blank(F.col(c).cast("string"))
+        failed = cond if failed is None else failed | cond
+    return failed, "required"
+
+
+def in_range(column: str, low: int | None = None, high: int | None = None,
+             reason: str | None = None) -> tuple[Column, str]:
+    """Fails unless the value is an integer within [low, high] (either end open)."""
+    value = F.col(column).cast("string").try_cast("bigint")
+    ok = value.isNotNull()
+    if low is not None:
+        ok = ok & (value >= low)
+    if high is not None:
+        ok = ok & (value <= high)
+    return ~F.coalesce(ok, F.lit(False)), reason or column
+
+
+def one_of(column: str, values: list[str], reason: str | None = None) -> tuple[Column, str]:
+    """Fails unless the value is one of ``values`` exactly."""
+    return ~F.coalesce(F.col(column).isin(values), F.lit(False)), reason or column
+
+
+def email_shape(column: str, reason: str = "invalid_email") -> tuple[Column, str]:
+    """Fails unless the trimmed, lower-cased value looks like an e-mail."""
+    return ~F.coalesce(normalised_email(F.col(column)).rlike(EMAIL_PATTERN), F.lit(False)), reason
+
+
+def json_object(column: str, reason: str | None = None,
+                allow_null: bool = False) -> tuple[Column, str]:
+    """Fails unless the text is a JSON object (NULL passes with ``allow_null``)."""
+    failed = ~is_json_object(F.col(column))
+    if allow_null:
+        failed = F.col(column).isNotNull() & failed
+    return failed, reason or column
+
+
+def validate_rows(rows: DataFrame, rules: list[tuple[Column, str]],
+                  trim: list[str] | None = None, unique: list[str] | None = None,
+                  parents: list[tuple[str, DataFrame, str]] | None = None) -> DataFrame:
+    """Split incoming rows into accepted and rejected with the first failing
+    reason.
+
+    ``trim`` columns are trimmed first; ``rules`` are (failure condition,
+    reason) pairs such as :func:`required`, :func:`in_range`,
+    :func:`one_of`, :func:`email_shape` and :func:`json_object`;
+    ``parents`` are ``(column, parent_frame, parent_key)`` references
+    checked with a left join (reason ``missing_<column>``); ``unique``
+    columns form a key that fails as ``duplicate_key`` on every row sharing
+    it. Returns ``rows`` plus ``reason`` and ``accepted``.
+    """
+    out = rows
+    for c in trim or []:
+        out = out.withColumn(c, F.trim(c))
+    checks = list(rules)
+    for i, (column, parent, parent_key) in enumerate(parents or []):
+        flag = f"_parent{i}"
+        found = parent.select(F.col(parent_key).alias(column)).filter(
+            F.col(column).isNotNull()).distinct().withColumn(flag, F.lit(True))
+        out = out.join(found, column, "left")
+        checks.append((F.col(column).isNotNull() & F.col(flag).isNull(), f"missing_{column}"))
+    if unique:
+        checks.append((F.count(F.lit(1)).over(Window.partitionBy(*unique)) > 1, "duplicate_key"))
+    checked = verdict(out, checks)
+    return checked.drop(*[f"_parent{i}" for i in range(len(parents or []))])

@@ -151,3 +151,41 @@ def test_export_round_trip_keeps_rows(spark, data_root):
     for fmt in ("csv", "json"):
         got = sorted(jobs.report_export(spark, data_dir, fmt=fmt).collect())
         assert got == want
+
+
+def test_insert_if_absent_rejects_existing_and_repeated_keys(spark):
+    # Made-up incoming branch rows for the test.
+    rows = spark.createDataFrame([
+        (10, "BR010", "New", "Eastern", "Dammam", None, True),
+        (11, "BR001", "Clash", "Central", "Riyadh", None, True),
+        (12, "BR010", "Again", "Eastern", "Khobar", None, True),
+    ], BRANCH_SCHEMA)
+    snapshot, rejected = ops.insert_if_absent(_branches(spark), rows, "branch_code", "id")
+    assert sorted(r.id for r in snapshot.collect()) == [1, 2, 3, 10]
+    assert sorted((r.id, r.reason) for r in rejected.collect()) == [
+        (11, "exists"), (12, "duplicate_key")]
+    again, _ = ops.insert_if_absent(snapshot, rows, "branch_code", "id")
+    assert sorted(again.collect()) == sorted(snapshot.collect())
+
+
+def test_validate_rows_applies_rules_in_order(spark):
+    # Made-up widget rows for the test, including broken ones.
+    rows = spark.createDataFrame([
+        (1, 1, " chart ", 3, 4, '{"a":1}'),
+        (2, 1, "  ", 3, 4, '{"a":1}'),
+        (3, 1, "chart", 13, 4, '{"a":1}'),
+        (4, 9, "chart", 3, 4, '{"a":1}'),
+        (5, 1, "chart", 3, 4, '["a"]'),
+        (5, 1, "chart", 3, 4, '{"a":1}'),
+    ], "id bigint, dashboard_id bigint, widget_type string, width int, height int, config string")
+    boards = spark.createDataFrame([(1,)], "id bigint")
+    got = ops.validate_rows(
+        rows, [ops.required("widget_type"), ops.in_range("width", 1, 12),
+               ops.in_range("height", 1, 10), ops.json_object("config")],
+        trim=["widget_type"], unique=["id", "config"],
+        parents=[("dashboard_id", boards, "id")])
+    result = sorted((r.id, r.config, r.widget_type, r.reason) for r in got.collect())
+    assert result == [(1, '{"a":1}', "chart", None), (2, '{"a":1}', "", "required"),
+                      (3, '{"a":1}', "chart", "width"),
+                      (4, '{"a":1}', "chart", "missing_dashboard_id"),
+                      (5, '["a"]', "chart", "config"), (5, '{"a":1}', "chart", None)]
