@@ -113,3 +113,74 @@ REFERENCE_SQL = {
     "dashboard_catalog": DASHBOARD_CATALOG_SQL,
     "dashboard_contents": DASHBOARD_CONTENTS_SQL,
 }
+
+_WIDGET_CONFIG = """
+    SELECT widget_id, is_object, CASE WHEN is_object THEN raw END AS config FROM (
+        SELECT w.id AS widget_id, w.config AS raw,
+               COALESCE(CASE WHEN json_valid(w.config) THEN json_type(w.config) = 'OBJECT'
+                        END, false) AS is_object
+        FROM dashboard_widgets w WHERE w.dashboard_id IN (SELECT id FROM user_dashboards))"""
+
+EVALUATE_WIDGETS_SQL = f"""
+WITH c AS ({_WIDGET_CONFIG}),
+v AS (
+    SELECT widget_id, json_extract_string(config, '$.dataSource') AS source,
+           CASE WHEN json_extract_string(config, '$.period') IN ('daily', 'weekly', 'monthly')
+                THEN json_extract_string(config, '$.period') ELSE 'monthly' END AS period,
+           list_contains(json_keys(config), 'limit') AS has_limit,
+           json_type(config, '$.limit') AS limit_type,
+           json_extract_string(config, '$.limit') AS limit_text
+    FROM c WHERE COALESCE(is_object, false)),
+l AS (
+    SELECT *, CASE WHEN NOT COALESCE(has_limit, false) THEN 10
+                   WHEN limit_type = 'NULL' THEN NULL
+                   WHEN regexp_full_match(limit_text, '[0-9]+') THEN CAST(limit_text AS BIGINT)
+                   ELSE 10 END AS lim
+    FROM v),
+t AS (SELECT * FROM collection_transactions WHERE status = 'completed'),
+summary AS (SELECT CAST(sum(amount) AS DECIMAL(28,2)) AS total, count(*) AS n FROM t),
+trend AS (
+    SELECT 'daily' AS period, CAST(transaction_date AS DATE) AS period_date,
+           sum(amount) AS total, count(*) AS n FROM t GROUP BY 1, 2
+    UNION ALL
+    SELECT 'weekly', CAST(date_trunc('week', transaction_date) AS DATE), sum(amount), count(*)
+    FROM t GROUP BY 1, 2
+    UNION ALL
+    SELECT 'monthly', CAST(date_trunc('month', transaction_date) AS DATE), sum(amount), count(*)
+    FROM t GROUP BY 1, 2),
+trend_rows AS (
+    SELECT *, row_number() OVER (PARTITION BY period ORDER BY period_date) AS row_no FROM trend),
+ranked AS (
+    SELECT b.branch_code, f.total, COALESCE(f.n, 0) AS n,
+           row_number() OVER (ORDER BY f.total DESC NULLS LAST, b.id) AS row_no
+    FROM branches b
+    LEFT JOIN (SELECT branch_id, sum(amount) AS total, count(*) AS n FROM t GROUP BY 1) f
+           ON f.branch_id = b.id
+    WHERE b.is_active)
+SELECT widget_id, 'invalid_config' AS status, 0 AS row_no, CAST(NULL AS DATE) AS period_date,
+       CAST(NULL AS VARCHAR) AS branch_code, CAST(NULL AS DECIMAL(28,2)) AS total_collected,
+       CAST(NULL AS BIGINT) AS transaction_count
+FROM c WHERE NOT COALESCE(is_object, false)
+UNION ALL
+SELECT widget_id, 'not_implemented', 0, NULL, NULL, NULL, NULL FROM l
+WHERE source IS NULL OR source NOT IN ('summary', 'performance_trends', 'branch_comparison')
+UNION ALL
+SELECT l.widget_id, 'ok', 1, NULL, NULL, s.total, s.n FROM l, summary s
+WHERE l.source = 'summary'
+UNION ALL
+SELECT l.widget_id, 'ok', CAST(r.row_no AS INTEGER), r.period_date, NULL,
+       CAST(r.total AS DECIMAL(28,2)), r.n
+FROM l JOIN trend_rows r ON r.period = l.period WHERE l.source = 'performance_trends'
+UNION ALL
+SELECT l.widget_id, 'ok', CAST(r.row_no AS INTEGER), NULL, r.branch_code,
+       CAST(r.total AS DECIMAL(28,2)), r.n
+FROM l JOIN ranked r ON l.lim IS NULL OR r.row_no <= l.lim
+WHERE l.source = 'branch_comparison'
+"""
+
+REFERENCE_SQL["evaluate_widgets"] = EVALUATE_WIDGETS_SQL
+
+WIDGET_DATA_SQL = EVALUATE_WIDGETS_SQL.replace(
+    "(SELECT id FROM user_dashboards)", "(SELECT id FROM user_dashboards WHERE user_id = 1)")
+
+REFERENCE_SQL["widget_data"] = WIDGET_DATA_SQL
