@@ -295,8 +295,10 @@ def patch_widgets(widgets: DataFrame, dashboards: DataFrame, patches: DataFrame,
 
     Each patch names its ``dashboard_id`` and widget ``id``. Besides the
     generic checks, the dashboard must belong to ``owner``, the widget must
-    sit on that dashboard, and the patched row must keep the widget field
-    rules. Titles are trimmed and configs stored as compact JSON text.
+    sit on that dashboard, and every field the patch names must keep its
+    rule (type and title present, positions >= 0, width 1-12, height 1-10,
+    config a JSON object). Titles are trimmed and configs stored as compact
+    JSON text.
     """
     owned = dashboards.filter(F.col("user_id") == owner).select(
         F.col("id").alias("dashboard_id"), F.lit(True).alias("_board_owned"))
@@ -308,7 +310,12 @@ def patch_widgets(widgets: DataFrame, dashboards: DataFrame, patches: DataFrame,
                             .otherwise(config)))
     rules = [(F.col("_board_owned").isNull(), "not_owned"),
              (~F.col("dashboard_id").eqNullSafe(F.col("_old_dashboard_id")), "not_on_dashboard")]
-    return patch_rows(widgets, prepared, "id", rules + widget_rule_checks("new_"))
+    for (failed, reason), field in zip(widget_rule_checks("new_"), (
+            ["widget_type", "widget_title"], ["position_x", "position_y"], ["width"], ["height"],
+            ["config"])):
+        named = F.arrays_overlap(F.col("fields"), F.array(*[F.lit(f) for f in field]))
+        rules.append((named & failed, reason))
+    return patch_rows(widgets, prepared, "id", rules)
 
 
 def soft_delete(table: DataFrame, keys: DataFrame, key: str = "id",
