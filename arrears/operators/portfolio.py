@@ -485,3 +485,52 @@ def daily_collections(payments: DataFrame, accounts: DataFrame, activities: Data
     """One day's collections row; no row when the day has no payments."""
     return daily_collections_range(payments, accounts, activities, day, day, branch, collector,
                                    target, reference_compat)
+
+
+# ---------------------------------------------------------------- promise follow-through
+
+def promise_followthrough(promises: DataFrame, payments: DataFrame) -> DataFrame:
+    """Check each promise to pay against the completed payments its account
+    received from the day the promise was made to its promised date.
+
+    ``paid_in_window`` sums those payments (each transaction once);
+    ``paid_flag`` is whether it is above 0; ``flag_agrees`` compares that
+    with the stored ``kept_flag`` (NULL where either is unknown).
+
+    No promise is paired with individual payments. Payments are summed per
+    account and day, a running total over each account's days gives the
+    cumulative amount paid up to any day, and each promise reads that total
+    at two probe days (the day before it was made and its promised date):
+    the difference is what was paid in between. Every window partition
+    holds at most one row per calendar day of one account, so an account
+    with a very large share of payments still makes a small partition.
+    """
+    daily = (drop_copies(payments.filter(F.col("transaction_status") == "completed")
+                         .select("transaction_id", "account_id", "payment_date",
+                                 "payment_amount"), "transaction_id")
+             .groupBy("account_id", F.col("payment_date").alias("day"))
+             .agg(F.sum("payment_amount").alias("paid")))
+    dated = promises.filter(F.col("promise_date").isNotNull())
+    probes = (dated.select("account_id", F.date_sub("created_date", 1).alias("day"))
+              .unionByName(dated.select("account_id", F.col("promise_date").alias("day")))
+              .distinct().withColumn("paid", F.lit(None).cast(DecimalType(18, 2))))
+    running = Window.partitionBy("account_id").orderBy("day").rowsBetween(
+        Window.unboundedPreceding, Window.currentRow)
+    cumulative = (daily.unionByName(probes).groupBy("account_id", "day")
+                  .agg(F.sum("paid").alias("paid"))
+                  .select("account_id", "day",
+                          F.coalesce(F.sum("paid").over(running), F.lit(0)).alias("to_date")))
+    before = cumulative.select("account_id", F.col("day").alias("_start"),
+                               F.col("to_date").alias("_before"))
+    upto = cumulative.select("account_id", F.col("day").alias("promise_date"),
+                             F.col("to_date").alias("_upto"))
+    joined = (promises.withColumn("_start", F.date_sub("created_date", 1))
+              .join(before, ["account_id", "_start"], "left")
+              .join(upto, ["account_id", "promise_date"], "left"))
+    paid = F.when(F.col("promise_date").isNotNull(),
+                  (F.col("_upto") - F.col("_before")).cast(MONEY_SUM))
+    paid_flag = paid > 0
+    return joined.select(
+        "ptp_id", "account_id", "collector_id", "created_date", "promise_date", "kept_flag",
+        paid.alias("paid_in_window"), paid_flag.alias("paid_flag"),
+        (F.col("kept_flag") == paid_flag).alias("flag_agrees"))

@@ -499,3 +499,30 @@ REFERENCE_SQL.update({
     "daily_collections_range": DAILY_COLLECTIONS_RANGE_SQL,
     "daily_collections_compat": DAILY_COLLECTIONS_COMPAT_SQL,
 })
+
+
+def promise_followthrough(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each promise to pay checked against the payments made while it was open."""
+    return ops.promise_followthrough(_t(spark, data_dir, "promise_to_pay"),
+                                     _t(spark, data_dir, "payment_transactions"))
+
+
+PROMISE_FOLLOWTHROUGH_SQL = """
+WITH p AS (SELECT DISTINCT * FROM payment_transactions WHERE transaction_status = 'completed')
+SELECT t.ptp_id, t.account_id, t.collector_id, t.created_date, t.promise_date, t.kept_flag,
+       CASE WHEN t.promise_date IS NOT NULL THEN CAST(COALESCE((
+           SELECT sum(p.payment_amount) FROM p
+           WHERE p.account_id = t.account_id AND p.payment_date >= t.created_date
+             AND p.payment_date <= t.promise_date), 0) AS DECIMAL(28,2)) END AS paid_in_window,
+       CASE WHEN t.promise_date IS NOT NULL THEN COALESCE((
+           SELECT sum(p.payment_amount) FROM p
+           WHERE p.account_id = t.account_id AND p.payment_date >= t.created_date
+             AND p.payment_date <= t.promise_date), 0) > 0 END AS paid_flag,
+       t.kept_flag = (CASE WHEN t.promise_date IS NOT NULL THEN COALESCE((
+           SELECT sum(p.payment_amount) FROM p
+           WHERE p.account_id = t.account_id AND p.payment_date >= t.created_date
+             AND p.payment_date <= t.promise_date), 0) > 0 END) AS flag_agrees
+FROM promise_to_pay t
+"""
+
+REFERENCE_SQL["promise_followthrough"] = PROMISE_FOLLOWTHROUGH_SQL
