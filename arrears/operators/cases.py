@@ -263,7 +263,7 @@ def worklist_summary(matches: DataFrame, limit: int = 20, page_rows: DataFrame |
     count and page count on every row.
 
     The status rows cover all matches, or only ``page_rows`` when given
-    (the original per-page figures); the totals always cover all matches.
+    (the legacy per-page figures); the totals always cover all matches.
     """
     scope = matches if page_rows is None else page_rows
     per_status = scope.groupBy("case_status").agg(

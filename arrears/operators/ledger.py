@@ -139,11 +139,11 @@ def quarterly_comparison(ledger: DataFrame, branches: DataFrame, year: int,
 
 def branch_comparison(ledger: DataFrame, branches: DataFrame, start: dt.datetime,
                       end: dt.datetime, region: str | None = None,
-                      reference_compat: bool = False) -> DataFrame:
+                      legacy_figures: bool = False) -> DataFrame:
     """Rank active branches by collections in a range, idle ones included.
 
     Idle branches get zero counts and NULL money and rank last;
-    ``reference_compat`` ranks them first, as the original SQL did. The
+    ``legacy_figures`` ranks them first, as the legacy reports did. The
     ranking window is unpartitioned but runs over one row per branch.
     """
     facts = (completed_rows(ledger, start, end)
@@ -156,7 +156,7 @@ def branch_comparison(ledger: DataFrame, branches: DataFrame, start: dt.datetime
     joined = active.select(F.col("id").alias("branch_id"), "branch_name", "branch_code",
                            "region", "city").join(facts, "branch_id", "left")
     total = F.col("total_collected")
-    order = total.desc_nulls_first() if reference_compat else total.desc_nulls_last()
+    order = total.desc_nulls_first() if legacy_figures else total.desc_nulls_last()
     rank = F.rank().over(Window.orderBy(order))
     return (joined.select(
         "branch_id", "branch_name", "branch_code", "region", "city",

@@ -76,11 +76,11 @@ def _case_counts(cases: DataFrame, statuses: list[str] | None) -> DataFrame:
     return rows.groupBy("account_id").agg(F.count(F.lit(1)).alias("n_cases"))
 
 
-def _delinquency_measures(keys: list[str], reference_compat: bool) -> list[Column]:
+def _delinquency_measures(keys: list[str], legacy_figures: bool) -> list[Column]:
     outstanding = F.col("outstanding_amount")
     dpd = F.col("dpd")
-    if reference_compat:
-        # The original joins each account to its cases, so an account's
+    if legacy_figures:
+        # The legacy reports join each account to its cases, so an account's
         # balance and DPD count once per case (at least once).
         w = F.greatest(F.coalesce(F.col("n_cases"), F.lit(0)), F.lit(1))
         total = F.sum(outstanding * w)
@@ -104,29 +104,29 @@ def _delinquency_measures(keys: list[str], reference_compat: bool) -> list[Colum
 
 
 def _delinquency(accounts: DataFrame, cases: DataFrame, branch: str | None,
-                 reference_compat: bool, keys: list[str]) -> DataFrame:
+                 legacy_figures: bool, keys: list[str]) -> DataFrame:
     base = delinquent_accounts(accounts, branch).select(
         "account_id", "branch_code", "outstanding_amount", "dpd")
     # Aggregate cases to one row per account before joining, so every
     # account's balance counts once however many cases it has.
-    active_statuses = ["Active"] if reference_compat else OPEN_CASE_STATUSES
+    active_statuses = ["Active"] if legacy_figures else OPEN_CASE_STATUSES
     joined = base.join(_case_counts(cases, active_statuses)
                        .withColumnRenamed("n_cases", "n_active"), "account_id", "left")
-    if reference_compat:
+    if legacy_figures:
         joined = joined.join(_case_counts(cases, None), "account_id", "left")
     grouped = joined.groupBy(*keys) if keys else joined
-    return grouped.agg(*_delinquency_measures(keys, reference_compat))
+    return grouped.agg(*_delinquency_measures(keys, legacy_figures))
 
 
 def delinquency_summary(accounts: DataFrame, cases: DataFrame, branch: str | None = None,
-                        reference_compat: bool = False) -> DataFrame:
+                        legacy_figures: bool = False) -> DataFrame:
     """One row over delinquent accounts: count, outstanding, open cases, mean
     DPD, non-performing (DPD > 90) amount and its share of outstanding.
 
-    ``reference_compat`` reproduces the original figures: balances weighted
+    ``legacy_figures`` reproduces the legacy reports' figures: balances weighted
     by case count and only the literal ``'Active'`` status counted.
     """
-    return _delinquency(accounts, cases, branch, reference_compat, [])
+    return _delinquency(accounts, cases, branch, legacy_figures, [])
 
 
 def delinquency_by_branch(accounts: DataFrame, cases: DataFrame) -> DataFrame:
@@ -158,7 +158,7 @@ def promise_kept_rate(promises: DataFrame, accounts: DataFrame, as_of: dt.date,
 
 def portfolio_kpis(accounts: DataFrame, cases: DataFrame, payments: DataFrame,
                    promises: DataFrame, as_of: dt.date, branch: str | None = None,
-                   reference_compat: bool = False) -> DataFrame:
+                   legacy_figures: bool = False) -> DataFrame:
     """The portfolio dashboard row, NULLs as 0.
 
     Three one-row aggregates (delinquency, recent collections, promises)
@@ -167,7 +167,7 @@ def portfolio_kpis(accounts: DataFrame, cases: DataFrame, payments: DataFrame,
     """
     delinquent = delinquent_accounts(accounts, branch).select("account_id", "outstanding_amount",
                                                               "dpd")
-    if reference_compat:
+    if legacy_figures:
         summary = delinquency_summary(accounts, cases, branch, True).select(
             "total_outstanding", "total_accounts", "npl_ratio",
             F.col("avg_dpd").cast(IntegerType()).alias("avg_dpd_int"))
@@ -435,13 +435,13 @@ def product_npf_by_branch(accounts: DataFrame) -> DataFrame:
 def daily_collections_range(payments: DataFrame, accounts: DataFrame, activities: DataFrame,
                             start: dt.date, end: dt.date, branch: str | None = None,
                             collector: int | str | None = None, target: int = DAILY_TARGET,
-                            reference_compat: bool = False) -> DataFrame:
+                            legacy_figures: bool = False) -> DataFrame:
     """Per day with payments: paying accounts, collected amount, and the
     distinct activities (all types, and visits) that day on paying accounts.
 
-    Money counts once per payment; ``reference_compat`` weights each
+    Money counts once per payment; ``legacy_figures`` weights each
     payment by the number of same-day activities on its account (at least
-    one), as the original join did.
+    one), as the legacy reports did.
     """
     if collector is not None and str(collector) != "all":
         payments = payments.filter(F.col("collected_by") == F.lit(int(collector)))
@@ -458,7 +458,7 @@ def daily_collections_range(payments: DataFrame, accounts: DataFrame, activities
     per_account = acts.groupBy("account_id", "day").agg(
         F.count(F.lit(1)).alias("calls"),
         F.count(F.when(F.col("activity_type") == "Visit", 1)).alias("visits"))
-    if reference_compat:
+    if legacy_figures:
         weighted = rows.join(per_account.select("account_id", F.col("day").alias("payment_date"),
                                                 "calls"),
                              ["account_id", "payment_date"], "left")
@@ -481,10 +481,10 @@ def daily_collections_range(payments: DataFrame, accounts: DataFrame, activities
 
 def daily_collections(payments: DataFrame, accounts: DataFrame, activities: DataFrame,
                       day: dt.date, branch: str | None = None, collector: int | str | None = None,
-                      target: int = DAILY_TARGET, reference_compat: bool = False) -> DataFrame:
+                      target: int = DAILY_TARGET, legacy_figures: bool = False) -> DataFrame:
     """One day's collections row; no row when the day has no payments."""
     return daily_collections_range(payments, accounts, activities, day, day, branch, collector,
-                                   target, reference_compat)
+                                   target, legacy_figures)
 
 
 # ---------------------------------------------------------------- promise follow-through

@@ -58,10 +58,10 @@ def branch_comparison_region(spark: SparkSession, data_dir: str,
 def branch_comparison_compat(spark: SparkSession, data_dir: str,
                              start: dt.datetime = RANGE_START,
                              end: dt.datetime = RANGE_END) -> DataFrame:
-    """Branch ranking as the original SQL ranks it: idle branches first."""
+    """Branch ranking as the legacy reports rank it: idle branches first."""
     return ops.branch_comparison(_t(spark, data_dir, "collection_transactions"),
                                  _t(spark, data_dir, "branches"), start, end,
-                                 reference_compat=True).select(
+                                 legacy_figures=True).select(
         "branch_id", "total_collected", "collection_rank")
 
 

@@ -24,10 +24,10 @@ def delinquency_summary(spark: SparkSession, data_dir: str, branch: str | None =
 
 def delinquency_summary_compat(spark: SparkSession, data_dir: str,
                                branch: str | None = None) -> DataFrame:
-    """Delinquency summary with the original per-case weighting."""
+    """Delinquency summary with the legacy per-case weighting."""
     return ops.delinquency_summary(_t(spark, data_dir, "finance_accounts"),
                                    _t(spark, data_dir, "collection_cases"), branch,
-                                   reference_compat=True)
+                                   legacy_figures=True)
 
 
 def delinquency_by_branch(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -146,11 +146,11 @@ def daily_collections(spark: SparkSession, data_dir: str, day: dt.date = REPORT_
 
 def daily_collections_compat(spark: SparkSession, data_dir: str,
                              day: dt.date = REPORT_DATE) -> DataFrame:
-    """One day's collections weighted as the original join counts them."""
+    """One day's collections weighted as the legacy reports count them."""
     return ops.daily_collections(_t(spark, data_dir, "payment_transactions"),
                                  _t(spark, data_dir, "finance_accounts"),
                                  _t(spark, data_dir, "collection_activities"), day,
-                                 reference_compat=True)
+                                 legacy_figures=True)
 
 
 def daily_collections_range(spark: SparkSession, data_dir: str, start: dt.date = MONTH_START,
