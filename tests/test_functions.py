@@ -15,6 +15,7 @@ NBSP = " "
 
 
 def test_sar_text(spark):
+    # Made-up amounts for the test, including NULL and negatives.
     rows = [(Decimal("0.00"),), (None,), (Decimal("-1234.50"),), (Decimal("1234567.89"),),
             (Decimal("999.99"),), (Decimal("-0.01"),)]
     df = spark.createDataFrame(rows, "amount decimal(18,2)")
@@ -24,6 +25,7 @@ def test_sar_text(spark):
 
 
 def test_full_name_skips_null_and_blank_parts(spark):
+    # Made-up names for the test.
     rows = [(" Reem ", None), (None, None), ("A", " B "), ("", "X"), ("نور", "العتيبي")]
     df = spark.createDataFrame(rows, "first string, last string")
     got = [r[0] for r in df.select(full_name("first", "last")).collect()]

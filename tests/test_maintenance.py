@@ -18,6 +18,7 @@ BRANCH_SCHEMA = ("id bigint, branch_code string, branch_name string, region stri
 
 
 def _branches(spark):
+    # Made-up branch rows for the test.
     rows = [(1, "BR001", "Head", "Central", "Riyadh", 7, True),
             (2, "BR002", "Malaz", "Central", "Riyadh", None, True),
             (3, "BR003", "Corniche", "Western", "Jeddah", 2, False)]
@@ -130,6 +131,7 @@ def test_payment_feed_merge_is_idempotent(spark, data_root):
 
 
 def test_target_duplicates_all_fail(spark):
+    # Made-up target rows for the test, including broken ones.
     targets = spark.createDataFrame(
         [(1, 2024, 1, 5.0), (1, 2024, 1, 6.0), (1, 2024, 13, 1.0), (9, 2024, 2, 1.0),
          (1, 2019, 2, 1.0), (1, 2024, 3, None), (1, 2024, 4, 0.0)],
