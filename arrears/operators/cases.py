@@ -269,8 +269,13 @@ def worklist_summary(matches: DataFrame, limit: int = 20, page_rows: DataFrame |
     per_status = scope.groupBy("case_status").agg(
         F.count(F.lit(1)).alias("status_cases"),
         F.sum("total_outstanding").alias("status_outstanding"))
-    total = matches.agg(F.count(F.lit(1))).scalar()
-    return (per_status.withColumn("total_cases", total)
+    if page_rows is None:
+        # The status rows partition all matches: their sum is the total, over
+        # a handful of aggregated rows, with no second pass over the cases.
+        total = F.sum("status_cases").over(Window.partitionBy())
+    else:
+        total = matches.agg(F.count(F.lit(1))).scalar()
+    return (per_status.withColumn("total_cases", total.cast(LongType()))
             .select("case_status", "status_cases", "status_outstanding", "total_cases",
                     F.ceil(F.col("total_cases") / F.lit(limit)).cast(LongType())
                     .alias("total_pages")))
