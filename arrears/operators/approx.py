@@ -60,3 +60,24 @@ def daily_paying_accounts(payments: DataFrame, lg_k: int = LG_K) -> DataFrame:
     return rows.groupBy("payment_date").agg(
         F.count(F.lit(1)).alias("payments"), F.sum("payment_amount").alias("collected"),
         approx_distinct("account_id", lg_k).alias("accounts_est"))
+
+
+def monthly_customer_sketches(ledger: DataFrame, lg_k: int = LG_K) -> DataFrame:
+    """Per branch and month of completed rows: the exact row count and a
+    HyperLogLog sketch of the paying customers, for storing once and
+    merging into any longer period later."""
+    return (completed_rows(ledger)
+            .groupBy("branch_id", F.year("transaction_date").cast(IntegerType()).alias("year"),
+                     F.month("transaction_date").cast(IntegerType()).alias("month"))
+            .agg(F.count(F.lit(1)).alias("transaction_count"),
+                 F.hll_sketch_agg(F.col("customer_id"), lg_k).alias("customers_sketch")))
+
+
+def quarterly_unique_customers(sketches: DataFrame) -> DataFrame:
+    """Roll monthly sketches up to quarters: exact counts add up, customer
+    sketches are unioned (a customer paying in two months counts once)."""
+    quarter = (F.call_function("div", F.col("month") - 1, F.lit(3)) + 1).cast(IntegerType())
+    return (sketches.groupBy("branch_id", "year", quarter.alias("quarter"))
+            .agg(F.sum("transaction_count").alias("transaction_count"),
+                 F.hll_sketch_estimate(F.hll_union_agg("customers_sketch"))
+                 .alias("unique_customers_est")))

@@ -21,3 +21,10 @@ def approx_ledger_summary(spark: SparkSession, data_dir: str) -> DataFrame:
 def approx_daily_paying_accounts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Estimated distinct paying accounts per day over all payments."""
     return ops.daily_paying_accounts(read_table(spark, data_dir, "payment_transactions"))
+
+
+def approx_quarterly_unique_customers(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Estimated distinct paying customers per branch and quarter, merged
+    from monthly customer sketches."""
+    ledger = read_table(spark, data_dir, "collection_transactions")
+    return ops.quarterly_unique_customers(ops.monthly_customer_sketches(ledger))

@@ -53,3 +53,16 @@ def test_ledger_summary_estimate(spark, data_root):
     assert _within(row.unique_customers_est, exact[2])
     assert _within(row.active_branches_est, exact[3])
     assert _within(row.active_collectors_est, exact[4])
+
+
+def test_quarters_merged_from_monthly_sketches(spark, data_root):
+    data_dir = os.path.join(data_root, "sf0.01")
+    got = approx.approx_quarterly_unique_customers(spark, data_dir)
+    exact = (read_table(spark, data_dir, "collection_transactions")
+             .filter(F.col("status") == "completed")
+             .groupBy("branch_id", F.year("transaction_date").alias("year"),
+                      F.quarter("transaction_date").alias("quarter"))
+             .agg(F.count(F.lit(1)).alias("n"), F.count_distinct("customer_id").alias("d")))
+    rows = got.join(exact, ["branch_id", "year", "quarter"]).collect()
+    assert len(rows) == got.count() == exact.count()
+    assert all(r.n == r.transaction_count and _within(r.unique_customers_est, r.d) for r in rows)
