@@ -1,6 +1,8 @@
 """Streaming jobs: run each feed until it has caught up, then return the
 maintained table. Passing the same ``out_dir`` again resumes from the
-checkpoint there; by default each run starts a fresh folder."""
+checkpoint there; by default each run starts a fresh folder.
+``partition_unit`` ("month" or "day") sets the partition grain of the
+maintained tables; choose "day" when a month of history is large."""
 
 from __future__ import annotations
 
@@ -15,42 +17,49 @@ from arrears.streaming import feeds
 
 
 def stream_activity_feed(spark: SparkSession, data_dir: str,
-                         out_dir: str | None = None) -> DataFrame:
+                         out_dir: str | None = None,
+                         partition_unit: str = "month") -> DataFrame:
     """Append-only activity table fed by the activity stream, each id once."""
     out = out_dir or run_path(spark, "streams", "activity_feed")
     table = feeds.ingest_activities(spark, feeds.table_stream(spark, data_dir,
-                                                              "collection_activities"), out)
+                                                              "collection_activities"), out,
+                                    partition_unit)
     return spark.read.parquet(table).select(*SCHEMAS["collection_activities"].fieldNames())
 
 
 def stream_daily_activity_counts(spark: SparkSession, data_dir: str,
-                                 out_dir: str | None = None) -> DataFrame:
+                                 out_dir: str | None = None,
+                                 partition_unit: str = "month") -> DataFrame:
     """Running per-day, per-collector activity counts by type."""
     out = out_dir or run_path(spark, "streams", "activity_counts")
     table = feeds.stream_activity_counts(
-        spark, feeds.table_stream(spark, data_dir, "collection_activities"), out)
+        spark, feeds.table_stream(spark, data_dir, "collection_activities"), out,
+        partition_unit)
     return spark.read.parquet(table).select(
         F.col("activity_date").cast("date"), F.col("collector_id").cast(LongType()),
         "activity_type", F.col("activities").cast(LongType()))
 
 
 def stream_payment_daily_totals(spark: SparkSession, data_dir: str,
-                                out_dir: str | None = None) -> DataFrame:
+                                out_dir: str | None = None,
+                                partition_unit: str = "month") -> DataFrame:
     """Running daily totals of completed payments."""
     out = out_dir or run_path(spark, "streams", "payment_totals")
     table = feeds.stream_payment_totals(
-        spark, feeds.table_stream(spark, data_dir, "payment_transactions"), out)
+        spark, feeds.table_stream(spark, data_dir, "payment_transactions"), out, partition_unit)
     return spark.read.parquet(table).select(
         F.col("payment_date").cast("date"), F.col("payments").cast(LongType()),
         F.col("collected").cast(DecimalType(28, 2)), F.col("accounts").cast(LongType()))
 
 
 def stream_branch_daily_collections(spark: SparkSession, data_dir: str,
-                                    out_dir: str | None = None) -> DataFrame:
+                                    out_dir: str | None = None,
+                                    partition_unit: str = "month") -> DataFrame:
     """Running per-branch daily collected amounts from the ledger stream."""
     out = out_dir or run_path(spark, "streams", "branch_collections")
     table = feeds.stream_branch_collections(
-        spark, feeds.table_stream(spark, data_dir, "collection_transactions"), out)
+        spark, feeds.table_stream(spark, data_dir, "collection_transactions"), out,
+        partition_unit)
     return spark.read.parquet(table).select(
         F.col("branch_id").cast(LongType()), F.col("transaction_day").cast("date"),
         F.col("transaction_count").cast(LongType()),
@@ -58,7 +67,7 @@ def stream_branch_daily_collections(spark: SparkSession, data_dir: str,
 
 
 def stream_daily_report(spark: SparkSession, data_dir: str,
-                        out_dir: str | None = None) -> DataFrame:
+                        out_dir: str | None = None, partition_unit: str = "month") -> DataFrame:
     """The daily summary row of every day, kept current from both feeds."""
     out = out_dir or run_path(spark, "streams", "daily_report")
     feed = feeds.feed_envelope(feeds.table_stream(spark, data_dir, "collection_activities"),
@@ -66,7 +75,7 @@ def stream_daily_report(spark: SparkSession, data_dir: str,
     table = feeds.stream_daily_report(
         spark, feed, read_table(spark, data_dir, "collection_cases"),
         read_table(spark, data_dir, "customers"), read_table(spark, data_dir, "users"),
-        read_table(spark, data_dir, "finance_accounts"), out)
+        read_table(spark, data_dir, "finance_accounts"), out, partition_unit)
     money = DecimalType(28, 2)
     return spark.read.parquet(table).select(
         F.col("report_date").cast("date"), F.col("total_activities").cast(LongType()),

@@ -45,21 +45,29 @@ def activity_day(df: DataFrame) -> DataFrame:
     return df.withColumn("activity_date", F.to_date("activity_datetime"))
 
 
-def with_month(df: DataFrame, day: str) -> DataFrame:
-    """Add ``month``, the partition of the stream tables: a micro-batch
-    rewrites only the months it touches, and month partitions keep the file
-    count low while still pruning reads to the touched part of history."""
-    return df.withColumn("month", F.trunc(F.col(day), "month"))
+PARTITION_UNITS = ("month", "day")
 
 
-def ingest_activities(spark: SparkSession, stream: DataFrame, out_dir: str) -> str:
+def with_part(df: DataFrame, day: str, unit: str = "month") -> DataFrame:
+    """Add ``part``, the partition of the stream tables: a micro-batch
+    appends to and recomputes only the partitions it touches. Month
+    partitions keep the file count low for moderate volumes; at high volume
+    day partitions bound each micro-batch's re-read to the touched days."""
+    if unit not in PARTITION_UNITS:
+        raise ValueError(f"unit must be one of {PARTITION_UNITS}")
+    part = F.trunc(F.col(day), "month") if unit == "month" else F.col(day)
+    return df.withColumn("part", part)
+
+
+def ingest_activities(spark: SparkSession, stream: DataFrame, out_dir: str,
+                      unit: str = "month") -> str:
     """Append each new activity once to ``<out_dir>/table``, partitioned by
     activity day; returns the table path."""
     table = os.path.join(out_dir, "table")
 
     def handle(batch: DataFrame, batch_id: int) -> None:
-        append_new_keys(spark, table, with_month(activity_day(batch), "activity_date"),
-                        "activity_id", "month")
+        append_new_keys(spark, table, with_part(activity_day(batch), "activity_date", unit),
+                        "activity_id", "part")
 
     run_until_caught_up(stream, handle, os.path.join(out_dir, "checkpoint"))
     return table
@@ -76,19 +84,20 @@ def activity_counts(rows: DataFrame) -> DataFrame:
         F.count_distinct("activity_id").alias("activities"))
 
 
-def stream_activity_counts(spark: SparkSession, stream: DataFrame, out_dir: str) -> str:
+def stream_activity_counts(spark: SparkSession, stream: DataFrame, out_dir: str,
+                           unit: str = "month") -> str:
     """Maintain per-day, per-collector, per-type activity counts; returns the
     counts table path (partitioned by day)."""
     seen = os.path.join(out_dir, "activities")
     counts = os.path.join(out_dir, "counts")
 
     def handle(batch: DataFrame, batch_id: int) -> None:
-        rows = with_month(activity_day(batch), "activity_date").select(
-            "activity_id", "activity_date", "month", "collector_id", "activity_type")
-        touched = append_new_keys(spark, seen, rows, "activity_id", "month")
-        month_rows = spark.read.parquet(seen).join(touched, "month", "left_semi")
-        replace_partitions(with_month(activity_counts(month_rows), "activity_date"), counts,
-                           "month")
+        rows = with_part(activity_day(batch), "activity_date", unit).select(
+            "activity_id", "activity_date", "part", "collector_id", "activity_type")
+        touched = append_new_keys(spark, seen, rows, "activity_id", "part")
+        touched_rows = spark.read.parquet(seen).join(touched, "part", "left_semi")
+        replace_partitions(with_part(activity_counts(touched_rows), "activity_date", unit),
+                           counts, "part")
 
     run_until_caught_up(stream, handle, os.path.join(out_dir, "checkpoint"))
     return counts
@@ -101,18 +110,20 @@ def payment_totals(rows: DataFrame) -> DataFrame:
         F.count_distinct("account_id").alias("accounts"))
 
 
-def stream_payment_totals(spark: SparkSession, stream: DataFrame, out_dir: str) -> str:
+def stream_payment_totals(spark: SparkSession, stream: DataFrame, out_dir: str,
+                          unit: str = "month") -> str:
     """Maintain daily totals of completed payments; returns the totals path."""
     seen = os.path.join(out_dir, "payments")
     totals = os.path.join(out_dir, "totals")
 
     def handle(batch: DataFrame, batch_id: int) -> None:
-        rows = with_month(batch.filter(F.col("transaction_status") == "completed").select(
-            "transaction_id", "payment_date", "account_id", "payment_amount"), "payment_date")
-        touched = append_new_keys(spark, seen, rows, "transaction_id", "month")
-        month_rows = spark.read.parquet(seen).join(touched, "month", "left_semi")
-        replace_partitions(with_month(payment_totals(month_rows), "payment_date"), totals,
-                           "month")
+        rows = with_part(batch.filter(F.col("transaction_status") == "completed").select(
+            "transaction_id", "payment_date", "account_id", "payment_amount"), "payment_date",
+            unit)
+        touched = append_new_keys(spark, seen, rows, "transaction_id", "part")
+        touched_rows = spark.read.parquet(seen).join(touched, "part", "left_semi")
+        replace_partitions(with_part(payment_totals(touched_rows), "payment_date", unit), totals,
+                           "part")
 
     run_until_caught_up(stream, handle, os.path.join(out_dir, "checkpoint"))
     return totals
@@ -124,19 +135,20 @@ def branch_day_totals(rows: DataFrame) -> DataFrame:
              F.sum("amount").alias("total_collected"))
 
 
-def stream_branch_collections(spark: SparkSession, stream: DataFrame, out_dir: str) -> str:
+def stream_branch_collections(spark: SparkSession, stream: DataFrame, out_dir: str,
+                              unit: str = "month") -> str:
     """Maintain per-branch daily collected amounts from the ledger."""
     seen = os.path.join(out_dir, "ledger")
     totals = os.path.join(out_dir, "totals")
 
     def handle(batch: DataFrame, batch_id: int) -> None:
-        rows = with_month(batch.select("id", "branch_id", "status", "amount",
+        rows = with_part(batch.select("id", "branch_id", "status", "amount",
                                        F.to_date("transaction_date").alias("transaction_day")),
-                          "transaction_day")
-        touched = append_new_keys(spark, seen, rows, "id", "month")
-        month_rows = spark.read.parquet(seen).join(touched, "month", "left_semi")
-        replace_partitions(with_month(branch_day_totals(month_rows), "transaction_day"), totals,
-                           "month")
+                         "transaction_day", unit)
+        touched = append_new_keys(spark, seen, rows, "id", "part")
+        touched_rows = spark.read.parquet(seen).join(touched, "part", "left_semi")
+        replace_partitions(with_part(branch_day_totals(touched_rows), "transaction_day", unit),
+                           totals, "part")
 
     run_until_caught_up(stream, handle, os.path.join(out_dir, "checkpoint"))
     return totals
@@ -181,7 +193,7 @@ def feed_envelope(activities: DataFrame, payments: DataFrame) -> DataFrame:
 
 def stream_daily_report(spark: SparkSession, feed: DataFrame, cases: DataFrame,
                         customers: DataFrame, users: DataFrame, accounts: DataFrame,
-                        out_dir: str) -> str:
+                        out_dir: str, unit: str = "month") -> str:
     """Keep the daily summary row of every touched day current while both
     feeds stream in; returns the report table path (partitioned by day).
 
@@ -198,31 +210,31 @@ def stream_daily_report(spark: SparkSession, feed: DataFrame, cases: DataFrame,
         customers.select("customer_id"), "customer_id", "left_semi")
 
     def handle(batch: DataFrame, batch_id: int) -> None:
-        acts = with_month(batch.filter(F.col("kind") == "activity")
+        acts = with_part(batch.filter(F.col("kind") == "activity")
                           .join(case_customers.select("case_id"), "case_id", "left_semi")
                           .join(known_users, "collector_id", "left_semi")
-                          .select("id", "day", "promise_amount"), "day")
-        pays = with_month(batch.filter((F.col("kind") == "payment")
+                          .select("id", "day", "promise_amount"), "day", unit)
+        pays = with_part(batch.filter((F.col("kind") == "payment")
                                        & (F.col("transaction_status") == "completed"))
                           .join(account_customers.select("account_id"), "account_id",
                                 "left_semi")
-                          .select("id", "day", "payment_amount"), "day")
-        months = append_new_keys(spark, acts_path, acts, "id", "month").unionByName(
-            append_new_keys(spark, pays_path, pays, "id", "month")).distinct()
-        month_acts = _read_if_present(spark, acts_path, "promise_amount", months)
-        month_pays = _read_if_present(spark, pays_path, "payment_amount", months)
-        replace_partitions(with_month(report_day_rows(month_acts, month_pays), "report_date"),
-                           report, "month")
+                          .select("id", "day", "payment_amount"), "day", unit)
+        parts = append_new_keys(spark, acts_path, acts, "id", "part").unionByName(
+            append_new_keys(spark, pays_path, pays, "id", "part")).distinct()
+        touched_acts = _read_if_present(spark, acts_path, "promise_amount", parts)
+        touched_pays = _read_if_present(spark, pays_path, "payment_amount", parts)
+        replace_partitions(with_part(report_day_rows(touched_acts, touched_pays), "report_date",
+                                     unit), report, "part")
 
     run_until_caught_up(feed, handle, os.path.join(out_dir, "checkpoint"))
     return report
 
 
 def _read_if_present(spark: SparkSession, path: str, amount: str,
-                     months: DataFrame) -> DataFrame:
-    """Rows of the touched months from a de-duplication table, or an empty
-    frame when nothing has been stored there yet."""
+                     parts: DataFrame) -> DataFrame:
+    """Rows of the touched partitions from a de-duplication table, or an
+    empty frame when nothing has been stored there yet."""
     if path_exists(spark, path):
-        return (spark.read.parquet(path).join(months, "month", "left_semi")
+        return (spark.read.parquet(path).join(parts, "part", "left_semi")
                 .select("id", "day", amount))
     return spark.createDataFrame([], f"id bigint, day date, {amount} decimal(18,2)")

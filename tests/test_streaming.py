@@ -99,3 +99,10 @@ def test_daily_report_stream_equals_daily_summaries(spark, data_root):
     batch = case_jobs.daily_summary_history(spark, src, start, end).filter(
         (F.col("total_activities") > 0) | (F.col("total_payments") > 0))
     assert sorted(window.collect()) == sorted(batch.collect())
+
+
+def test_day_partitions_give_the_same_totals(spark, data_root):
+    src = os.path.join(data_root, "odd")
+    by_month = streaming.stream_payment_daily_totals(spark, src)
+    by_day = streaming.stream_payment_daily_totals(spark, src, partition_unit="day")
+    assert sorted(by_month.collect()) == sorted(by_day.collect())
