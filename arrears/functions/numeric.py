@@ -21,7 +21,8 @@ def ratio_half_up(num: Column, den: Column, scale: int, factor: int = 1,
     scaled = num * F.lit(factor * 10 ** scale)
     magnitude = F.call_function("div", F.abs(scaled) * 2 + F.abs(den), F.abs(den) * 2)
     signed = F.when((scaled < 0) != (den < 0), -magnitude).otherwise(magnitude)
-    value = (signed.cast(DecimalType(38, 0)) / F.lit(10 ** scale)).cast(DecimalType(precision, scale))
+    value = (signed.cast(DecimalType(38, 0)) / F.lit(10 ** scale)) \
+        .cast(DecimalType(precision, scale))
     return F.when(den != 0, value)
 
 

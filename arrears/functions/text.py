@@ -16,7 +16,8 @@ SAR_SUFFIX = " ر.س."
 def full_name(first: Column | str, last: Column | str) -> Column:
     """Display name: each part trimmed, joined by one space, NULL or empty
     parts skipped; empty text when both are missing."""
-    parts = [F.nullif(F.trim(F.col(c) if isinstance(c, str) else c), F.lit("")) for c in (first, last)]
+    parts = [F.nullif(F.trim(F.col(c) if isinstance(c, str) else c), F.lit(""))
+             for c in (first, last)]
     return F.concat_ws(" ", *parts)
 
 

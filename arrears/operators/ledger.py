@@ -69,7 +69,8 @@ def _distinct_targets(targets: DataFrame) -> DataFrame:
     """One row per branch, month and distinct target amount (NULL as 0)."""
     return targets.select(
         "branch_id", F.col("target_year").alias("year"), F.col("target_month").alias("month"),
-        F.coalesce(F.col("target_amount"), F.lit(0).cast(DecimalType(18, 2))).alias("target_amount"),
+        F.coalesce(F.col("target_amount"), F.lit(0).cast(DecimalType(18, 2)))
+        .alias("target_amount"),
     ).distinct()
 
 

@@ -177,7 +177,8 @@ def check_branch_creates(branches: DataFrame, users: DataFrame) -> DataFrame:
     """Branch creation in ascending id: trimmed text fields, then required
     code and name, the first row per exact trimmed code, a known manager."""
     rows = branches.select(
-        "id", F.trim("branch_code").alias("branch_code"), F.trim("branch_name").alias("branch_name"),
+        "id", F.trim("branch_code").alias("branch_code"),
+        F.trim("branch_name").alias("branch_name"),
         F.trim("region").alias("region"), F.trim("city").alias("city"), "manager_id", "is_active")
     rows = rows.join(_exists(users.select(F.col("id").alias("manager_id")), "manager_id",
                              "_manager"), "manager_id", "left")
@@ -354,7 +355,8 @@ def upsert(table: DataFrame | None, batch: DataFrame, key: str) -> DataFrame:
     return table.join(batch.select(key), key, "left_anti").unionByName(batch)
 
 
-def set_default(dashboards: DataFrame, patches: DataFrame, owner: int) -> tuple[DataFrame, DataFrame]:
+def set_default(dashboards: DataFrame, patches: DataFrame,
+                owner: int) -> tuple[DataFrame, DataFrame]:
     """Apply ordered dashboard patches for one owner.
 
     ``patches`` holds ``seq`` (application order), ``id``, ``fields`` and
