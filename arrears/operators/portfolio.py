@@ -534,3 +534,48 @@ def promise_followthrough(promises: DataFrame, payments: DataFrame) -> DataFrame
         "ptp_id", "account_id", "collector_id", "created_date", "promise_date", "kept_flag",
         paid.alias("paid_in_window"), paid_flag.alias("paid_flag"),
         (F.col("kept_flag") == paid_flag).alias("flag_agrees"))
+
+
+def collector_monthly_performance(users: DataFrame, payments: DataFrame, promises: DataFrame,
+                                  activities: DataFrame) -> DataFrame:
+    """Per collector (a users row) and calendar month with any activity:
+    completed payments collected (each transaction once), promises obtained
+    (by creation month) and kept, activities and visits (each activity once).
+
+    Each fact is aggregated per collector and month on its own, so the
+    automated dialer's share is combined map-side, and the three small
+    aggregates are then joined on (collector, month).
+    """
+    month = "month"
+    pay = (drop_copies(payments.filter((F.col("transaction_status") == "completed")
+                                       & F.col("collected_by").isNotNull())
+                       .select("transaction_id", "collected_by", "payment_date",
+                               "payment_amount"), "transaction_id")
+           .groupBy(F.col("collected_by").alias("collector_id"),
+                    F.trunc("payment_date", "month").alias(month))
+           .agg(F.count(F.lit(1)).alias("payments"),
+                F.sum("payment_amount").alias("collected")))
+    ptp = (promises.filter(F.col("collector_id").isNotNull())
+           .groupBy("collector_id", F.trunc("created_date", "month").alias(month))
+           .agg(F.count(F.lit(1)).alias("ptp_obtained"),
+                F.count(F.when(F.col("kept_flag"), 1)).alias("ptp_kept")))
+    acts = (drop_copies(activities.filter(F.col("collector_id").isNotNull())
+                        .select("activity_id", "collector_id", "activity_datetime",
+                                "activity_type"), "activity_id")
+            .groupBy("collector_id",
+                     F.trunc(F.to_date("activity_datetime"), "month").alias(month))
+            .agg(F.count(F.lit(1)).alias("activities"),
+                 F.count(F.when(F.col("activity_type") == "Visit", 1)).alias("visits")))
+    keys = ["collector_id", month]
+    joined = (pay.join(ptp, keys, "full").join(acts, keys, "full")
+              .join(users.select(F.col("id").alias("collector_id")), "collector_id", "left_semi"))
+    zero = F.lit(0).cast(LongType())
+    return joined.select(
+        "collector_id", F.col(month).alias("month_start"),
+        F.coalesce("payments", zero).alias("payments"),
+        F.coalesce(F.col("collected"), _zero()).alias("collected"),
+        F.coalesce("ptp_obtained", zero).alias("ptp_obtained"),
+        F.coalesce("ptp_kept", zero).alias("ptp_kept"),
+        percent_half_up(F.col("ptp_kept"), F.col("ptp_obtained")).alias("ptp_rate"),
+        F.coalesce("activities", zero).alias("activities"),
+        F.coalesce("visits", zero).alias("visits"))

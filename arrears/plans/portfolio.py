@@ -526,3 +526,45 @@ FROM promise_to_pay t
 """
 
 REFERENCE_SQL["promise_followthrough"] = PROMISE_FOLLOWTHROUGH_SQL
+
+
+def collector_monthly_performance(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per collector and month: collections, promises and activities."""
+    return ops.collector_monthly_performance(_t(spark, data_dir, "users"),
+                                             _t(spark, data_dir, "payment_transactions"),
+                                             _t(spark, data_dir, "promise_to_pay"),
+                                             _t(spark, data_dir, "collection_activities"))
+
+
+COLLECTOR_MONTHLY_PERFORMANCE_SQL = f"""
+WITH pay AS (
+    SELECT collected_by AS collector_id, CAST(date_trunc('month', payment_date) AS DATE) AS m,
+           count(*) AS payments, sum(payment_amount) AS collected
+    FROM {_PAYMENTS} WHERE transaction_status = 'completed' AND collected_by IS NOT NULL
+    GROUP BY 1, 2),
+ptp AS (
+    SELECT collector_id, CAST(date_trunc('month', created_date) AS DATE) AS m,
+           count(*) AS obtained, count(*) FILTER (WHERE kept_flag) AS kept
+    FROM promise_to_pay WHERE collector_id IS NOT NULL GROUP BY 1, 2),
+act AS (
+    SELECT collector_id, CAST(date_trunc('month', activity_datetime) AS DATE) AS m,
+           count(*) AS activities, count(*) FILTER (WHERE activity_type = 'Visit') AS visits
+    FROM (SELECT DISTINCT * FROM collection_activities) WHERE collector_id IS NOT NULL
+    GROUP BY 1, 2),
+k AS (SELECT collector_id, m FROM pay UNION SELECT collector_id, m FROM ptp
+      UNION SELECT collector_id, m FROM act)
+SELECT k.collector_id, k.m AS month_start, CAST(COALESCE(pay.payments, 0) AS BIGINT) AS payments,
+       CAST(COALESCE(pay.collected, 0) AS DECIMAL(28,2)) AS collected,
+       CAST(COALESCE(ptp.obtained, 0) AS BIGINT) AS ptp_obtained,
+       CAST(COALESCE(ptp.kept, 0) AS BIGINT) AS ptp_kept,
+       {q.count_percent('ptp.kept', 'ptp.obtained')} AS ptp_rate,
+       CAST(COALESCE(act.activities, 0) AS BIGINT) AS activities,
+       CAST(COALESCE(act.visits, 0) AS BIGINT) AS visits
+FROM k
+LEFT JOIN pay ON pay.collector_id = k.collector_id AND pay.m = k.m
+LEFT JOIN ptp ON ptp.collector_id = k.collector_id AND ptp.m = k.m
+LEFT JOIN act ON act.collector_id = k.collector_id AND act.m = k.m
+WHERE k.collector_id IN (SELECT id FROM users)
+"""
+
+REFERENCE_SQL["collector_monthly_performance"] = COLLECTOR_MONTHLY_PERFORMANCE_SQL
