@@ -306,9 +306,13 @@ def recent_payments(payments: DataFrame, accounts: DataFrame, n: int = 10,
     """The latest ``n`` payments of every account (any status), newest
     first, ties by lower transaction id.
 
-    The join, the de-duplication and the ranking window all key on
-    ``account_id``, so they share one shuffle; the rank filter is planned
-    as a window group limit that trims each account map-side.
+    The per-account top ``n`` is taken first, with ``dense_rank`` so that
+    copies of one payment share a rank: planned as a window group limit,
+    every task keeps at most ``n`` distinct payments per account before the
+    shuffle, so an account with a very large share of payments still sends
+    only a few rows per task. Copies are then dropped and accounts that do
+    not exist are left out (a per-account condition, so it commutes with
+    the per-account top ``n``).
     """
     rows = payments.select("transaction_id", "account_id", "payment_date", "payment_amount",
                            "transaction_status", "payment_method")
@@ -316,37 +320,45 @@ def recent_payments(payments: DataFrame, accounts: DataFrame, n: int = 10,
     if account_ids is not None:
         rows = rows.filter(F.col("account_id").isin(account_ids))
         known = known.filter(F.col("account_id").isin(account_ids))
-    rows = drop_copies(rows, "transaction_id", "account_id").join(known, "account_id",
-                                                                   "left_semi")
     window = Window.partitionBy("account_id").orderBy(F.col("payment_date").desc_nulls_last(),
                                                       F.col("transaction_id").asc())
-    return (rows.withColumn("rank", F.row_number().over(window))
-            .filter(F.col("rank") <= n)
-            .select("account_id", F.col("rank").cast(IntegerType()), "transaction_id",
-                    "payment_date", "payment_amount", "transaction_status", "payment_method",
-                    sar_text("payment_amount").alias("amount_formatted")))
+    top = (rows.withColumn("rank", F.dense_rank().over(window))
+           .filter(F.col("rank") <= n)
+           .transform(lambda df: drop_copies(df, "transaction_id"))
+           .join(known, "account_id", "left_semi"))
+    return top.select("account_id", F.col("rank").cast(IntegerType()), "transaction_id",
+                      "payment_date", "payment_amount", "transaction_status", "payment_method",
+                      sar_text("payment_amount").alias("amount_formatted"))
 
 
 def case_activities(cases: DataFrame, activities: DataFrame, users: DataFrame) -> DataFrame:
     """Every case's activity history in time order (``seq`` 1, 2, ...),
     each with its collector's name or ``Unknown``.
 
-    Kept as rows keyed by case rather than one array per case, so a case
-    with a very long history is never held by a single task.
+    Kept as rows keyed by case rather than one array per case. The
+    numbering is split so that no task holds a whole case: rows are counted
+    per case and day, a running total over each case's days (one row per
+    day) gives every day its offset, and rows are numbered within their
+    (case, day) and shifted by that offset.
     """
-    rows = drop_copies(activities.select("case_id", "activity_id", "activity_datetime",
-                                         "activity_type", "activity_result", "promise_amount",
-                                         "promise_date", "notes", "collector_id"),
-                       "activity_id", "case_id").join(cases.select("case_id"), "case_id",
-                                                      "left_semi")
+    rows = (drop_copies(activities.select("case_id", "activity_id", "activity_datetime",
+                                          "activity_type", "activity_result", "promise_amount",
+                                          "promise_date", "notes", "collector_id"),
+                        "activity_id")
+            .join(cases.select("case_id"), "case_id", "left_semi")
+            .withColumn("_day", F.to_date("activity_datetime")))
+    earlier_days = Window.partitionBy("case_id").orderBy("_day").rowsBetween(
+        Window.unboundedPreceding, -1)
+    offsets = (rows.groupBy("case_id", "_day").agg(F.count(F.lit(1)).alias("_n"))
+               .select("case_id", "_day",
+                       F.coalesce(F.sum("_n").over(earlier_days), F.lit(0)).alias("_offset")))
+    within_day = Window.partitionBy("case_id", "_day").orderBy("activity_datetime",
+                                                               "activity_id")
+    numbered = rows.join(offsets, ["case_id", "_day"], "inner").withColumn(
+        "seq", (F.col("_offset") + F.row_number().over(within_day)).cast(IntegerType()))
     names = users.select(F.col("id").alias("collector_id"),
                          full_name("first_name", "last_name").alias("collector_name"))
-    # Number within the case-partitioned rows first, then attach names, so
-    # the collector join (skewed towards the dialer) never forces the
-    # history to be shuffled a second time.
-    window = Window.partitionBy("case_id").orderBy("activity_datetime", "activity_id")
-    return (rows.withColumn("seq", F.row_number().over(window).cast(IntegerType()))
-            .join(names, "collector_id", "left")
+    return (numbered.join(names, "collector_id", "left")
             .select("case_id", "seq", "activity_id", "activity_datetime", "activity_type",
                     "activity_result", "promise_amount", "promise_date", "notes",
                     F.coalesce("collector_name", F.lit(UNKNOWN_COLLECTOR))
@@ -373,7 +385,7 @@ def account_detail(cases: DataFrame, customers: DataFrame, accounts: DataFrame,
     acts = (activities.select("case_id", "activity_id")
             .groupBy("case_id").agg(F.count_distinct("activity_id").alias("activity_count")))
     pays = (drop_copies(payments.select("account_id", "transaction_id", "payment_date"),
-                        "transaction_id", "account_id")
+                        "transaction_id")
             .groupBy("account_id")
             .agg(F.least(F.count(F.lit(1)), F.lit(n_payments)).alias("payment_count"),
                  F.max("payment_date").alias("latest_payment_date")))

@@ -82,16 +82,20 @@ def check_targets(targets: DataFrame, branches: DataFrame) -> DataFrame:
     2020, missing amount, or a branch-month given more than once (every
     such row fails). A zero target is accepted."""
     key = ["branch_id", "target_year", "target_month"]
-    dup = F.count(F.lit(1)).over(Window.partitionBy(*key)) > 1
-    rows = targets.join(_exists(branches.select(F.col("id").alias("branch_id")), "branch_id",
-                                "_branch"), "branch_id", "left")
+    # Rows per key by aggregation (combined map-side), joined back: no task
+    # ever holds all rows of one key.
+    per_key = targets.groupBy(*key).agg(F.count(F.lit(1)).alias("_rows"))
+    dup = F.col("_rows") > 1
+    rows = (targets.join(per_key, key, "left")
+            .join(_exists(branches.select(F.col("id").alias("branch_id")), "branch_id",
+                          "_branch"), "branch_id", "left"))
     return verdict(rows, [
         (F.col("_branch").isNull(), "unknown_branch"),
         (~F.col("target_month").between(1, 12) | (F.col("target_year") < 2020)
          | F.col("target_month").isNull() | F.col("target_year").isNull(), "period"),
         (F.col("target_amount").isNull(), "required"),
         (dup, "duplicate_key"),
-    ]).drop("_branch")
+    ]).drop("_branch", "_rows")
 
 
 def check_cases(cases: DataFrame, accounts: DataFrame, users: DataFrame) -> DataFrame:
@@ -116,15 +120,20 @@ def check_dashboards(dashboards: DataFrame, users: DataFrame) -> DataFrame:
     """Per dashboard: unknown owner, blank name, layout that is not a JSON
     object (NULL is fine), or a second default for one user (the earliest
     default by creation time, then id, is the one kept)."""
-    defaults = Window.partitionBy("user_id", "is_default").orderBy("created_at", "id")
-    rows = dashboards.join(_exists(users.select(F.col("id").alias("user_id")), "user_id",
-                                   "_user"), "user_id", "left")
+    # Each user's earliest default (by creation time, then id) by aggregation.
+    first_default = (dashboards.filter(F.col("is_default"))
+                     .groupBy("user_id")
+                     .agg(F.min(F.struct("created_at", "id")).alias("_first")))
+    rows = (dashboards.join(first_default, "user_id", "left")
+            .join(_exists(users.select(F.col("id").alias("user_id")), "user_id", "_user"),
+                  "user_id", "left"))
     return verdict(rows, [
         (F.col("_user").isNull(), "unknown_user"),
         (blank(F.col("dashboard_name")), "required"),
         (F.col("layout_config").isNotNull() & ~is_json_object(F.col("layout_config")), "layout"),
-        (F.col("is_default") & (F.row_number().over(defaults) > 1), "extra_default"),
-    ]).drop("_user")
+        (F.col("is_default") & (F.struct("created_at", "id") > F.col("_first")),
+         "extra_default"),
+    ]).drop("_user", "_first")
 
 
 def widget_rule_checks(prefix: str = "") -> list[tuple[Column, str]]:
@@ -166,11 +175,18 @@ def first_accepted_per_key(df: DataFrame, key: Column, order: str,
     before = first_failure(checks_before)
     after = first_failure(checks_after)
     eligible = before.isNull() & after.isNull()
-    first_ok = F.min(F.when(eligible, F.col(order))).over(Window.partitionBy(key))
-    is_dup = first_ok.isNotNull() & (first_ok < F.col(order))
+    # The first eligible position per key, by aggregation (combined
+    # map-side) and joined back, so a key shared by very many rows is never
+    # gathered into one task.
+    marked = df.withColumn("_key", key).withColumn("_eligible", eligible)
+    firsts = (marked.filter("_eligible").groupBy("_key")
+              .agg(F.min(order).alias("_first_ok")))
+    joined = marked.join(firsts, "_key", "left")
+    is_dup = F.col("_first_ok").isNotNull() & (F.col("_first_ok") < F.col(order))
     reason = F.when(before.isNotNull(), before).when(is_dup, F.lit(duplicate_reason)) \
         .otherwise(after)
-    return df.withColumn("reason", reason).withColumn("accepted", F.col("reason").isNull())
+    return (joined.withColumn("reason", reason).withColumn("accepted", F.col("reason").isNull())
+            .drop("_key", "_eligible", "_first_ok"))
 
 
 def check_branch_creates(branches: DataFrame, users: DataFrame) -> DataFrame:
@@ -275,11 +291,13 @@ def patch_rows(table: DataFrame, patches: DataFrame, key: str,
         (F.col("_owned").isNull(), "not_owned"),
     ] + list(rules or [])
     # A key with several otherwise valid patches is ambiguous: all of its
-    # patches are rejected.
-    valid_n = F.count(F.when(F.col("_reason").isNull(), 1)).over(Window.partitionBy(key))
-    checked = (joined.withColumn("_reason", first_failure(checks))
-               .withColumn("reason", F.coalesce(F.col("_reason"),
-                                                F.when(valid_n > 1, F.lit("ambiguous"))))
+    # patches are rejected. Valid patches are counted per key by aggregation.
+    first_pass = joined.withColumn("_reason", first_failure(checks))
+    valid_n = (first_pass.filter(F.col("_reason").isNull()).groupBy(key)
+               .agg(F.count(F.lit(1)).alias("_valid_n")))
+    checked = (first_pass.join(valid_n, key, "left")
+               .withColumn("reason", F.coalesce(F.col("_reason"), F.when(
+                   F.col("_valid_n") > 1, F.lit("ambiguous"))))
                .withColumn("accepted", F.col("reason").isNull()))
     accepted = checked.filter("accepted").select(key, "fields", *[f"new_{c}" for c in columns])
     rejected = checked.filter(~F.col("accepted")).select(key, "fields", "reason")

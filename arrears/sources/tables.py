@@ -29,23 +29,19 @@ def read_tables(spark: SparkSession, data_dir: str, *names: str) -> dict[str, Da
     return {name: read_table(spark, data_dir, name) for name in names}
 
 
-def drop_copies(df: DataFrame, key: str, cluster_by: str | None = None) -> DataFrame:
+def drop_copies(df: DataFrame, key: str) -> DataFrame:
     """Drop repeated deliveries of a row.
 
     Rows sharing ``key`` are identical copies, so a DISTINCT over the
     projected columns (which must include ``key``) removes exactly the
-    copies. It runs as a hash aggregate keyed by the row, without
-    ``first()`` buffers over long text columns. Callers filter and project
+    copies. It runs as a hash aggregate keyed by the whole row with a
+    map-side partial step: each task collapses its own copies before the
+    shuffle, so even an id delivered a huge number of times sends one row
+    per task, and the shuffle spreads rows by their full content rather than
+    by a possibly hot account, case or collector. Callers filter and project
     first, so filters still reach the scan and the shuffle carries only
     surviving rows and columns.
-
-    With ``cluster_by`` the rows are hash-partitioned by that column first,
-    so the DISTINCT and a following join, aggregate or window keyed by it
-    share one shuffle. Never cluster by a hot key (such as the automated
-    dialer's collector id): without it the shuffle spreads by whole row.
     """
     if key not in df.columns:
         raise ValueError(f"the projection must keep the key column {key!r}")
-    if cluster_by is not None:
-        df = df.repartition(cluster_by)
     return df.distinct()
