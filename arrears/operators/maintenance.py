@@ -433,12 +433,13 @@ def insert_if_absent(table: DataFrame, rows: DataFrame, key: str | list[str],
     """
     keys = [key] if isinstance(key, str) else list(key)
     order_col = F.col(order) if order else F.monotonically_increasing_id()
-    ranked = rows.withColumn("_pos", order_col).withColumn(
-        "_n", F.row_number().over(Window.partitionBy(*keys).orderBy("_pos")))
+    positioned = rows.withColumn("_pos", order_col)
+    # The first position per key by aggregation, joined back.
+    firsts = positioned.groupBy(*keys).agg(F.min("_pos").alias("_first"))
     present = table.select(*keys).distinct().withColumn("_exists", F.lit(True))
-    checked = verdict(ranked.join(present, keys, "left"), [
+    checked = verdict(positioned.join(firsts, keys, "left").join(present, keys, "left"), [
         (F.col("_exists").isNotNull(), "exists"),
-        (F.col("_n") > 1, "duplicate_key"),
+        (F.col("_pos") > F.col("_first"), "duplicate_key"),
     ])
     accepted = checked.filter("accepted").select(*table.columns)
     rejected = checked.filter(~F.col("accepted")).select(*rows.columns, "reason")
@@ -512,6 +513,8 @@ def validate_rows(rows: DataFrame, rules: list[tuple[Column, str]],
         out = out.join(found, column, "left")
         checks.append((F.col(column).isNotNull() & F.col(flag).isNull(), f"missing_{column}"))
     if unique:
-        checks.append((F.count(F.lit(1)).over(Window.partitionBy(*unique)) > 1, "duplicate_key"))
+        per_key = out.groupBy(*unique).agg(F.count(F.lit(1)).alias("_key_rows"))
+        out = out.join(per_key, unique, "left")
+        checks.append((F.col("_key_rows") > 1, "duplicate_key"))
     checked = verdict(out, checks)
-    return checked.drop(*[f"_parent{i}" for i in range(len(parents or []))])
+    return checked.drop("_key_rows", *[f"_parent{i}" for i in range(len(parents or []))])
