@@ -341,15 +341,23 @@ def case_activities(cases: DataFrame, activities: DataFrame, users: DataFrame) -
     day) gives every day its offset, and rows are numbered within their
     (case, day) and shifted by that offset.
     """
+    known = cases.select("case_id")
     rows = (drop_copies(activities.select("case_id", "activity_id", "activity_datetime",
                                           "activity_type", "activity_result", "promise_amount",
                                           "promise_date", "notes", "collector_id"),
                         "activity_id")
-            .join(cases.select("case_id"), "case_id", "left_semi")
+            .join(known, "case_id", "left_semi")
             .withColumn("_day", F.to_date("activity_datetime")))
+    # Day counts come from three narrow columns (distinct ids), not from the
+    # wide de-duplicated rows.
     earlier_days = Window.partitionBy("case_id").orderBy("_day").rowsBetween(
         Window.unboundedPreceding, -1)
-    offsets = (rows.groupBy("case_id", "_day").agg(F.count(F.lit(1)).alias("_n"))
+    day_counts = (activities.select("case_id", "activity_id",
+                                    F.to_date("activity_datetime").alias("_day"))
+                  .join(known, "case_id", "left_semi")
+                  .groupBy("case_id", "_day")
+                  .agg(F.count_distinct("activity_id").alias("_n")))
+    offsets = (day_counts
                .select("case_id", "_day",
                        F.coalesce(F.sum("_n").over(earlier_days), F.lit(0)).alias("_offset")))
     within_day = Window.partitionBy("case_id", "_day").orderBy("activity_datetime",
