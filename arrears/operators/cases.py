@@ -428,3 +428,23 @@ def collector_activity_history(activities: DataFrame, users: DataFrame) -> DataF
         F.coalesce(F.sum("promise_amount"), _zero()).alias("total_promise_amount"))
     known = users.select(F.col("id").alias("collector_id"))
     return daily.join(known, "collector_id", "left_semi")
+
+
+def latest_payment_lists(recent: DataFrame) -> DataFrame:
+    """Nest :func:`recent_payments` rows into one array per account, newest
+    first. Each list holds at most ``n`` entries, so no group grows with
+    the data."""
+    item = F.struct("rank", "transaction_id", "payment_date", "payment_amount",
+                    "amount_formatted", "transaction_status", "payment_method")
+    return recent.groupBy("account_id").agg(
+        F.array_sort(F.collect_list(item)).alias("payments"))
+
+
+def breakdown_maps(breakdown: DataFrame) -> DataFrame:
+    """The daily breakdown as one row of value-to-count maps, one map per
+    dimension, built from the aggregated breakdown rows (one entry per
+    distinct value)."""
+    return (breakdown.groupBy("dimension")
+            .agg(F.map_from_entries(F.collect_list(F.struct("value", "count"))).alias("counts"))
+            .groupBy().pivot("dimension", ["activity_type", "activity_result", "payment_method"])
+            .agg(F.first("counts")))

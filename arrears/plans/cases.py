@@ -160,11 +160,26 @@ def case_activities(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def account_detail(spark: SparkSession, data_dir: str, as_of: dt.date = REPORT_DATE,
-                   case_ids: list[int] | None = None) -> DataFrame:
-    """Account detail per case: names, days overdue, activity and payment counts."""
-    return ops.account_detail(*_worklist_inputs(spark, data_dir), _t(spark, data_dir, "users"),
-                              _t(spark, data_dir, "collection_activities"),
-                              _t(spark, data_dir, "payment_transactions"), as_of, case_ids)
+                   case_ids: list[int] | None = None, out_dir: str | None = None) -> DataFrame:
+    """Account detail per case: names, days overdue, activity and payment counts.
+
+    With ``out_dir`` the detail behind it is stored there as well: each
+    selected case's activity history as rows in time order (``activities``)
+    and each of their accounts' latest ten payments as one nested list
+    (``payments``, newest first).
+    """
+    cases, customers, accounts = _worklist_inputs(spark, data_dir)
+    activities = _t(spark, data_dir, "collection_activities")
+    payments = _t(spark, data_dir, "payment_transactions")
+    users = _t(spark, data_dir, "users")
+    if out_dir is not None:
+        chosen = cases if case_ids is None else cases.filter(F.col("case_id").isin(case_ids))
+        write_table(ops.case_activities(chosen, activities, users), f"{out_dir}/activities")
+        mine = accounts.join(chosen.select("account_id"), "account_id", "left_semi")
+        write_table(ops.latest_payment_lists(ops.recent_payments(payments, mine)),
+                    f"{out_dir}/payments")
+    return ops.account_detail(cases, customers, accounts, users, activities, payments, as_of,
+                              case_ids)
 
 
 def collector_activity_history(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -97,3 +97,40 @@ def test_promise_followthrough_exact_under_skew(spark):
         want = sum((r[3] for r in unique.values() if r[1] == account and made <= r[2] <= due),
                    Decimal("0.00"))
         assert got[pid] == want, (pid, got[pid], want)
+
+
+def test_latest_payment_lists_are_bounded_and_ordered(spark):
+    rows = _skewed_payments(random.Random(2))
+    payments = spark.createDataFrame(rows, PAYMENT_SCHEMA)
+    accounts = spark.createDataFrame([(1,), (2,), (3,)], "account_id bigint")
+    lists = ops.latest_payment_lists(ops.recent_payments(payments, accounts, 10)).collect()
+    for row in lists:
+        ranks = [p.rank for p in row.payments]
+        assert ranks == list(range(1, len(ranks) + 1)) and len(ranks) <= 10
+
+
+def test_breakdown_maps(spark):
+    # Made-up breakdown rows for the test.
+    breakdown = spark.createDataFrame(
+        [("activity_type", "Call", 3), ("activity_type", "unknown", 1),
+         ("activity_result", "contacted", 4), ("payment_method", "cash", 2)],
+        "dimension string, value string, count bigint")
+    row = ops.breakdown_maps(breakdown).collect()[0]
+    assert row.activity_type == {"Call": 3, "unknown": 1}
+    assert row.activity_result == {"contacted": 4} and row.payment_method == {"cash": 2}
+
+
+def test_account_detail_stores_nested_parts(spark, data_root):
+    import os
+    import tempfile
+
+    from arrears.plans import cases as jobs
+    out = tempfile.mkdtemp(prefix="detail-")
+    data_dir = os.path.join(data_root, "odd")
+    flat = jobs.account_detail(spark, data_dir, case_ids=[1, 2, 3], out_dir=out).collect()
+    acts = spark.read.parquet(f"{out}/activities").collect()
+    lists = {r.account_id: r.payments for r in spark.read.parquet(f"{out}/payments").collect()}
+    assert {r.case_id for r in acts} <= {1, 2, 3}
+    for r in flat:
+        assert r.activity_count == sum(1 for a in acts if a.case_id == r.case_id)
+        assert r.payment_count == len(lists.get(r.account_id, []))
