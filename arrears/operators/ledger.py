@@ -372,3 +372,37 @@ def transactions_in_range(ledger: DataFrame, start: dt.datetime | None = None,
     return drop_copies(completed_rows(ledger, start, end, branch_id)
                        .select("id", "branch_id", "customer_id", "collector_id",
                                "transaction_date", "amount", "status"), "id")
+
+
+def branch_target_attainment(ledger: DataFrame, branches: DataFrame, targets: DataFrame,
+                             year: int) -> DataFrame:
+    """Year-to-date collections against year-to-date targets, per branch and
+    month of ``year``.
+
+    Every branch row gets all twelve months (from a per-branch sequence, not
+    a join with a calendar). Monthly completed totals and monthly targets
+    (the largest amount where a month has several, 0 if none) are summed
+    cumulatively over the branch's months; ``attainment`` is YTD collected
+    over YTD target × 100, half-up to 2 places, NULL while the YTD target
+    is 0. The running windows see twelve rows per branch.
+    """
+    monthly = (year_range(completed_rows(ledger), year)
+               .groupBy("branch_id", F.month("transaction_date").alias("month"))
+               .agg(F.sum("amount").alias("collected")))
+    goals = (targets.filter(F.col("target_year") == year)
+             .groupBy("branch_id", F.col("target_month").alias("month"))
+             .agg(F.max("target_amount").alias("target")))
+    grid = branches.select(F.col("id").alias("branch_id"),
+                           F.explode(F.sequence(F.lit(1), F.lit(12))).alias("month"))
+    ytd = Window.partitionBy("branch_id").orderBy("month").rowsBetween(
+        Window.unboundedPreceding, Window.currentRow)
+    rows = (grid.join(monthly, ["branch_id", "month"], "left")
+            .join(goals, ["branch_id", "month"], "left")
+            .withColumn("collected", F.coalesce(F.col("collected"), zero_money()))
+            .withColumn("target", F.coalesce(F.col("target"), F.lit(0)).cast(MONEY_SUM))
+            .withColumn("ytd_collected", F.sum("collected").over(ytd).cast(MONEY_SUM))
+            .withColumn("ytd_target", F.sum("target").over(ytd).cast(MONEY_SUM)))
+    return rows.select(
+        "branch_id", F.col("month").cast(IntegerType()), "collected", "target",
+        "ytd_collected", "ytd_target",
+        percent_half_up(F.col("ytd_collected"), F.col("ytd_target")).alias("attainment"))

@@ -18,7 +18,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import DecimalType, IntegerType, LongType
 
 from arrears.functions import (day_bounds, dpd_bucket, dpd_bucket_order, full_name,
-                               percent_half_up, week_of_year_label)
+                               percent_half_up, ratio_half_up, week_of_year_label)
 from arrears.sources.tables import drop_copies
 
 DELINQUENT = "Delinquent"
@@ -579,3 +579,29 @@ def collector_monthly_performance(users: DataFrame, payments: DataFrame, promise
         percent_half_up(F.col("ptp_kept"), F.col("ptp_obtained")).alias("ptp_rate"),
         F.coalesce("activities", zero).alias("activities"),
         F.coalesce("visits", zero).alias("visits"))
+
+
+def collector_workload(cases: DataFrame, users: DataFrame, as_of: dt.date) -> DataFrame:
+    """Per assigned collector (a users row): open cases (``Active``, ``new``
+    or ``in_progress``), their outstanding, how many have a next action
+    date before ``as_of`` (overdue follow-ups), and the mean days since last
+    contact (half-up to 2 places, over cases with a contact date).
+
+    Cases are aggregated per collector first (combined map-side, so a
+    collector holding a large share of cases costs no more), then joined
+    to the users.
+    """
+    open_cases = cases.filter(F.col("case_status").isin(OPEN_CASE_STATUSES)
+                              & F.col("assigned_collector_id").isNotNull())
+    since_contact = F.datediff(F.lit(as_of), F.col("last_contact_date"))
+    per_collector = open_cases.groupBy(F.col("assigned_collector_id").alias("collector_id")).agg(
+        F.count(F.lit(1)).alias("open_cases"),
+        F.sum("total_outstanding").cast(MONEY_SUM).alias("open_outstanding"),
+        F.count(F.when(F.col("next_action_date") < F.lit(as_of), 1)).alias("overdue_actions"),
+        ratio_half_up(F.sum(since_contact), F.count(since_contact), 2)
+        .alias("avg_days_since_contact"))
+    people = users.select(F.col("id").alias("collector_id"),
+                          full_name("first_name", "last_name").alias("name"))
+    return per_collector.join(people, "collector_id", "inner").select(
+        "collector_id", "name", "open_cases", "open_outstanding", "overdue_actions",
+        "avg_days_since_contact")

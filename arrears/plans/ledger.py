@@ -357,3 +357,37 @@ REFERENCE_SQL.update({
     "branch_comparison_region": BRANCH_COMPARISON_REGION_SQL,
     "branch_comparison_compat": BRANCH_COMPARISON_COMPAT_SQL,
 })
+
+
+def branch_target_attainment(spark: SparkSession, data_dir: str,
+                             year: int = REPORT_YEAR) -> DataFrame:
+    """Year-to-date collections against year-to-date targets per branch and month."""
+    return ops.branch_target_attainment(_t(spark, data_dir, "collection_transactions"),
+                                        _t(spark, data_dir, "branches"),
+                                        _t(spark, data_dir, "collection_targets"), year)
+
+
+BRANCH_TARGET_ATTAINMENT_SQL = f"""
+WITH g AS (SELECT b.id AS branch_id, m.month FROM branches b,
+           (SELECT CAST(range AS INTEGER) AS month FROM range(1, 13)) m),
+c AS (SELECT branch_id, CAST(month(transaction_date) AS INTEGER) AS month, sum(amount) AS v
+      FROM collection_transactions
+      WHERE status = 'completed' AND transaction_date >= TIMESTAMP '2024-01-01'
+        AND transaction_date < TIMESTAMP '2025-01-01' GROUP BY 1, 2),
+t AS (SELECT branch_id, target_month AS month, max(target_amount) AS v
+      FROM collection_targets WHERE target_year = 2024 GROUP BY 1, 2),
+r AS (SELECT g.branch_id, g.month, CAST(COALESCE(c.v, 0) AS DECIMAL(28,2)) AS collected,
+             CAST(COALESCE(t.v, 0) AS DECIMAL(28,2)) AS target
+      FROM g LEFT JOIN c ON c.branch_id = g.branch_id AND c.month = g.month
+      LEFT JOIN t ON t.branch_id = g.branch_id AND t.month = g.month),
+y AS (SELECT *, CAST(sum(collected) OVER (PARTITION BY branch_id ORDER BY month)
+                     AS DECIMAL(28,2)) AS ytd_collected,
+             CAST(sum(target) OVER (PARTITION BY branch_id ORDER BY month)
+                  AS DECIMAL(28,2)) AS ytd_target
+      FROM r)
+SELECT branch_id, month, collected, target, ytd_collected, ytd_target,
+       {q.money_percent('ytd_collected', 'ytd_target')} AS attainment
+FROM y
+"""
+
+REFERENCE_SQL["branch_target_attainment"] = BRANCH_TARGET_ATTAINMENT_SQL

@@ -568,3 +568,25 @@ WHERE k.collector_id IN (SELECT id FROM users)
 """
 
 REFERENCE_SQL["collector_monthly_performance"] = COLLECTOR_MONTHLY_PERFORMANCE_SQL
+
+
+def collector_workload(spark: SparkSession, data_dir: str,
+                       as_of: dt.date = REPORT_DATE) -> DataFrame:
+    """Open cases, outstanding and overdue follow-ups per assigned collector."""
+    return ops.collector_workload(_t(spark, data_dir, "collection_cases"),
+                                  _t(spark, data_dir, "users"), as_of)
+
+
+COLLECTOR_WORKLOAD_SQL = f"""
+SELECT k.assigned_collector_id AS collector_id,
+       {q.full_name('u.first_name', 'u.last_name')} AS name, count(*) AS open_cases,
+       CAST(sum(k.total_outstanding) AS DECIMAL(28,2)) AS open_outstanding,
+       count(*) FILTER (WHERE k.next_action_date < DATE '2025-10-30') AS overdue_actions,
+       {q.exact_ratio('sum(DATE ' + "'2025-10-30'" + ' - k.last_contact_date)',
+                      'count(k.last_contact_date)', 2)} AS avg_days_since_contact
+FROM collection_cases k JOIN users u ON u.id = k.assigned_collector_id
+WHERE k.case_status IN ('Active', 'new', 'in_progress')
+GROUP BY k.assigned_collector_id, u.first_name, u.last_name
+"""
+
+REFERENCE_SQL["collector_workload"] = COLLECTOR_WORKLOAD_SQL
