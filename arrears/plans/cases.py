@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import datetime as dt
 
+from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -86,16 +87,24 @@ def daily_collection_report(spark: SparkSession, data_dir: str, day: dt.date = R
     pays = ops.day_payments(_t(spark, data_dir, "payment_transactions"),
                             _t(spark, data_dir, "finance_accounts"),
                             _t(spark, data_dir, "customers"), day)
+    # The day's rows feed four outputs; keep them rather than re-reading
+    # and re-joining the day for each.
+    acts = acts.persist(StorageLevel.MEMORY_AND_DISK)
+    pays = pays.persist(StorageLevel.MEMORY_AND_DISK)
     parts = {
         "activities": acts,
         "payments": pays,
         "breakdown": ops.daily_breakdown(acts, pays),
         "summary": _summary(spark, data_dir, day, collector),
     }
-    for name, df in parts.items():
-        if "report_date" not in df.columns:
-            df = df.withColumn("report_date", F.lit(day))
-        write_table(df, f"{out}/{name}", ["report_date"], replace_partitions=True)
+    try:
+        for name, df in parts.items():
+            if "report_date" not in df.columns:
+                df = df.withColumn("report_date", F.lit(day))
+            write_table(df, f"{out}/{name}", ["report_date"], replace_partitions=True)
+    finally:
+        acts.unpersist()
+        pays.unpersist()
     stored = spark.read.parquet(f"{out}/summary").filter(F.col("report_date") == F.lit(day))
     return stored.select("report_date", "collector", "total_activities", "total_payments",
                          "total_amount_collected", "promises_to_pay", "total_promise_amount",

@@ -11,6 +11,7 @@ from __future__ import annotations
 
 import datetime as dt
 
+from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import (ArrayType, DateType, IntegerType, LongType, StringType,
@@ -38,9 +39,17 @@ def _with_column(schema: StructType, name: str) -> StructType:
 
 def _store_verdicts(checked: DataFrame, columns: list[str], out: str,
                     partition_by: list[str] | None = None) -> None:
-    write_table(checked.filter("accepted").select(*columns), f"{out}/accepted", partition_by)
-    write_table(checked.filter(~F.col("accepted")).select(*columns, "reason"),
-                f"{out}/quarantine")
+    """Write accepted rows and the quarantine. The checked rows are kept
+    (memory, spilling to disk) for the two writes, so the checks and their
+    joins run once; a lost executor only recomputes its own partitions."""
+    checked = checked.persist(StorageLevel.MEMORY_AND_DISK)
+    try:
+        write_table(checked.filter("accepted").select(*columns), f"{out}/accepted",
+                    partition_by)
+        write_table(checked.filter(~F.col("accepted")).select(*columns, "reason"),
+                    f"{out}/quarantine")
+    finally:
+        checked.unpersist()
 
 
 def _verdict_job(spark: SparkSession, checked: DataFrame, table: str, key_cols: list[str],
@@ -122,10 +131,14 @@ def ingest_collection_ledger(spark: SparkSession, data_dir: str,
     checked = ops.check_ledger_rows(_t(spark, data_dir, "collection_transactions"),
                                     _t(spark, data_dir, "branches"))
     columns = SCHEMAS["collection_transactions"].fieldNames()
-    write_table(checked.filter("accepted").select(*columns, "load_month"), f"{out}/table",
-                ["load_month"])
-    write_table(checked.filter(~F.col("accepted")).select(*columns, "reason"),
-                f"{out}/quarantine")
+    checked = checked.persist(StorageLevel.MEMORY_AND_DISK)
+    try:
+        write_table(checked.filter("accepted").select(*columns, "load_month"), f"{out}/table",
+                    ["load_month"])
+        write_table(checked.filter(~F.col("accepted")).select(*columns, "reason"),
+                    f"{out}/quarantine")
+    finally:
+        checked.unpersist()
     return spark.read.schema(_with_column(SCHEMAS["collection_transactions"], "load_month")) \
         .parquet(f"{out}/table").select(*columns, "load_month")
 
@@ -141,7 +154,7 @@ def merge_payment_feed(spark: SparkSession, feed: DataFrame, accounts: DataFrame
     with dynamic partition overwrite, so replaying a batch changes nothing.
     """
     columns = SCHEMAS["payment_transactions"].fieldNames()
-    checked = ops.check_payment_feed(feed, accounts)
+    checked = ops.check_payment_feed(feed, accounts).persist(StorageLevel.MEMORY_AND_DISK)
     batch = checked.filter("accepted").select(*columns, "payment_month")
     write_table(checked.filter(~F.col("accepted")).select(*columns, "reason"),
                 f"{table_path}_quarantine")
@@ -154,6 +167,7 @@ def merge_payment_feed(spark: SparkSession, feed: DataFrame, accounts: DataFrame
                     .select(*columns, "payment_month"))
     staging = run_path(spark, "staging")
     write_table(ops.upsert(existing, batch, "transaction_id"), staging)
+    checked.unpersist()
     write_table(spark.read.parquet(staging), table_path, ["payment_month"],
                 replace_partitions=True)
     remove_staging(spark, staging)
