@@ -131,14 +131,12 @@ def ingest_collection_ledger(spark: SparkSession, data_dir: str,
     checked = ops.check_ledger_rows(_t(spark, data_dir, "collection_transactions"),
                                     _t(spark, data_dir, "branches"))
     columns = SCHEMAS["collection_transactions"].fieldNames()
-    checked = checked.persist(StorageLevel.MEMORY_AND_DISK)
-    try:
-        write_table(checked.filter("accepted").select(*columns, "load_month"), f"{out}/table",
-                    ["load_month"])
-        write_table(checked.filter(~F.col("accepted")).select(*columns, "reason"),
-                    f"{out}/quarantine")
-    finally:
-        checked.unpersist()
+    # Not persisted: the month-partitioned write is cheaper from the
+    # adaptively coalesced plan than from cached partitions.
+    write_table(checked.filter("accepted").select(*columns, "load_month"), f"{out}/table",
+                ["load_month"])
+    write_table(checked.filter(~F.col("accepted")).select(*columns, "reason"),
+                f"{out}/quarantine")
     return spark.read.schema(_with_column(SCHEMAS["collection_transactions"], "load_month")) \
         .parquet(f"{out}/table").select(*columns, "load_month")
 
