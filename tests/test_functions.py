@@ -70,3 +70,27 @@ def test_week_label_counts_blocks_from_new_year(spark):
     df = spark.createDataFrame([(d,) for d in days], "d date")
     got = [r[0] for r in df.select(week_of_year_label(F.col("d"))).collect()]
     assert got == ["2025-01", "2025-01", "2025-02", "2024-53", "2025-44"]
+
+
+def _python_sar(amount):
+    """Plain-Python statement of the riyal text format."""
+    value = Decimal(0) if amount is None else amount
+    text = f"{abs(value):,.2f}".translate(str.maketrans("0123456789,.", "٠١٢٣٤٥٦٧٨٩٬٫"))
+    return ("-" if value < 0 else "") + text + NBSP + "ر.س."
+
+
+def test_sar_text_matches_python_formatting(spark):
+    from hypothesis import given, settings
+    from hypothesis import strategies as st
+
+    samples = []
+
+    @settings(max_examples=300, database=None)
+    @given(st.one_of(st.none(), st.integers(min_value=-10 ** 15, max_value=10 ** 15)))
+    def collect(cents):
+        samples.append(None if cents is None else Decimal(cents) / 100)
+
+    collect()
+    df = spark.createDataFrame([(v,) for v in samples], "amount decimal(18,2)")
+    got = [r[0] for r in df.select(sar_text("amount")).collect()]
+    assert got == [_python_sar(v) for v in samples]
