@@ -262,7 +262,8 @@ def trend_label(day: Column, period: str) -> Column:
     return F.date_format(day, "yyyy-MM-dd")
 
 
-def _day_spine(df: DataFrame, since: dt.date, until: dt.date) -> Column:
+def _day_spine(since: dt.date, until: dt.date) -> Column:
+    """One row per day from ``since`` to ``until`` (a generator, not a join)."""
     return F.explode(F.sequence(F.lit(since), F.lit(until)))
 
 
@@ -279,7 +280,7 @@ def collection_trends(payments: DataFrame, promises: DataFrame, accounts: DataFr
     period, since = _trend_window(period, as_of)
     scoped = branch_accounts(accounts, branch)
     spark = payments.sparkSession
-    spine = (spark.range(1).select(_day_spine(payments, since, as_of).alias("day"))
+    spine = (spark.range(1).select(_day_spine(since, as_of).alias("day"))
              .select(trend_label(F.col("day"), period).alias("date")).distinct())
     collected = (payments_on_accounts(payments, scoped, since)
                  .groupBy(trend_label(F.col("payment_date"), period).alias("date"))
@@ -306,7 +307,7 @@ def collection_trends_by_branch(branches: DataFrame, accounts: DataFrame, paymen
     """
     _, since = _trend_window("daily", as_of)
     spine = (branches.select("branch_code").distinct()
-             .select("branch_code", _day_spine(branches, since, as_of).alias("day")))
+             .select("branch_code", _day_spine(since, as_of).alias("day")))
     collected = (payments_on_accounts(payments, accounts, since, None, "branch_code")
                  .groupBy("branch_code", F.col("payment_date").alias("day"))
                  .agg(F.sum("payment_amount").alias("collected"),

@@ -22,7 +22,9 @@ DEFAULT_BRANCH_LIMIT = 10
 TREND_PERIODS = ("daily", "weekly", "monthly")
 
 
-def _range(start: dt.datetime | None, end: dt.datetime | None):
+def _range(start: dt.datetime | None,
+           end: dt.datetime | None) -> tuple[dt.datetime | None, dt.datetime | None]:
+    """A date range applies only when both ends are given."""
     return (start, end) if start is not None and end is not None else (None, None)
 
 
