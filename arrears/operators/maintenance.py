@@ -7,7 +7,9 @@ snapshots are written to new locations by the jobs.
 
 Checks are plain column expressions evaluated in one pass; references to
 other tables are left joins against de-duplicated key sets; "first row per
-key" decisions use a window partitioned by that key.
+key" and "duplicate key" decisions aggregate per key (combined map-side)
+and join the result back, so a key shared by very many rows never lands in
+one task.
 """
 
 from __future__ import annotations
