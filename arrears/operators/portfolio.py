@@ -3,10 +3,11 @@ promises to pay.
 
 ``branch`` selects accounts by their exact ``branch_code``; ``None`` or
 ``'all'`` means every branch. Payments of any status count here. Payments
-and activities may arrive more than once, so they are de-duplicated by id
-after filtering; joins on ``account_id`` leave the data partitioned by
-account, so de-duplicating on ``(account_id, transaction_id)`` reuses that
-partitioning instead of shuffling again.
+and activities may arrive more than once, so they are de-duplicated after
+filtering, with a whole-row DISTINCT whose map-side step collapses copies
+before the shuffle (see ``arrears.sources.tables.drop_copies``). Facts are
+aggregated per account, branch code, collector or day before they are
+joined, so hot keys are combined map-side.
 """
 
 from __future__ import annotations
