@@ -62,7 +62,7 @@ def with_part(df: DataFrame, day: str, unit: str = "month") -> DataFrame:
 def ingest_activities(spark: SparkSession, stream: DataFrame, out_dir: str,
                       unit: str = "month") -> str:
     """Append each new activity once to ``<out_dir>/table``, partitioned by
-    activity day; returns the table path."""
+    the month (or day) of its activity; returns the table path."""
     table = os.path.join(out_dir, "table")
 
     def handle(batch: DataFrame, batch_id: int) -> None:
@@ -87,7 +87,7 @@ def activity_counts(rows: DataFrame) -> DataFrame:
 def stream_activity_counts(spark: SparkSession, stream: DataFrame, out_dir: str,
                            unit: str = "month") -> str:
     """Maintain per-day, per-collector, per-type activity counts; returns the
-    counts table path (partitioned by day)."""
+    counts table path (partitioned by ``unit``)."""
     seen = os.path.join(out_dir, "activities")
     counts = os.path.join(out_dir, "counts")
 
@@ -195,7 +195,7 @@ def stream_daily_report(spark: SparkSession, feed: DataFrame, cases: DataFrame,
                         customers: DataFrame, users: DataFrame, accounts: DataFrame,
                         out_dir: str, unit: str = "month") -> str:
     """Keep the daily summary row of every touched day current while both
-    feeds stream in; returns the report table path (partitioned by day).
+    feeds stream in; returns the report table path (partitioned by ``unit``).
 
     Activities qualify when their case, its customer and the collector
     exist; payments when completed on an account whose customer exists.
