@@ -149,10 +149,20 @@ def worklist_summary(spark: SparkSession, data_dir: str, status: str = "all",
 
 def accounts_worklist(spark: SparkSession, data_dir: str, status: str = "Active",
                       search: str | None = None, page: int = 1, limit: int = PAGE_SIZE,
-                      sort_by: str = "created_date", sort_order: str = "desc") -> DataFrame:
-    """The worklist entry point: one page plus paging totals."""
-    return ops.accounts_worklist(*_worklist_inputs(spark, data_dir), status, search, page, limit,
-                                 sort_by, sort_order)
+                      sort_by: str = "created_date", sort_order: str = "desc",
+                      out_dir: str | None = None) -> DataFrame:
+    """The worklist entry point: one page plus paging totals.
+
+    With ``out_dir`` the page's own summary (cases and outstanding per
+    status over the page's rows, beside the totals over all matches) is
+    stored there as ``page_summary``.
+    """
+    inputs = _worklist_inputs(spark, data_dir)
+    if out_dir is not None:
+        matches = ops.worklist_matches(*inputs, status, search)
+        page_rows = ops.page_of(matches, sort_by, sort_order, page, limit)
+        write_table(ops.worklist_summary(matches, limit, page_rows), f"{out_dir}/page_summary")
+    return ops.accounts_worklist(*inputs, status, search, page, limit, sort_by, sort_order)
 
 
 def recent_payments(spark: SparkSession, data_dir: str, n: int = 10) -> DataFrame:

@@ -38,14 +38,17 @@ def _with_column(schema: StructType, name: str) -> StructType:
 
 
 def _store_verdicts(checked: DataFrame, columns: list[str], out: str,
-                    partition_by: list[str] | None = None) -> None:
+                    partition_by: list[str] | None = None, append: bool = False) -> None:
     """Write accepted rows and the quarantine. The checked rows are kept
     (memory, spilling to disk) for the two writes, so the checks and their
     joins run once; a lost executor only recomputes its own partitions."""
     checked = checked.persist(StorageLevel.MEMORY_AND_DISK)
     try:
-        write_table(checked.filter("accepted").select(*columns), f"{out}/accepted",
-                    partition_by)
+        accepted = checked.filter("accepted").select(*columns)
+        if append:
+            accepted.write.mode("append").parquet(f"{out}/accepted")
+        else:
+            write_table(accepted, f"{out}/accepted", partition_by)
         write_table(checked.filter(~F.col("accepted")).select(*columns, "reason"),
                     f"{out}/quarantine")
     finally:
@@ -53,9 +56,10 @@ def _store_verdicts(checked: DataFrame, columns: list[str], out: str,
 
 
 def _verdict_job(spark: SparkSession, checked: DataFrame, table: str, key_cols: list[str],
-                 out_dir: str | None, stored: list[str] | None = None) -> DataFrame:
+                 out_dir: str | None, stored: list[str] | None = None,
+                 append: bool = False) -> DataFrame:
     out = out_dir or run_path(spark, "loads", table)
-    _store_verdicts(checked, stored or SCHEMAS[table].fieldNames(), out)
+    _store_verdicts(checked, stored or SCHEMAS[table].fieldNames(), out, append=append)
     return spark.read.parquet(f"{out}/accepted").select(*key_cols).withColumn(
         "accepted", F.lit(True)).withColumn("reason", F.lit(None).cast(StringType())) \
         .unionByName(spark.read.parquet(f"{out}/quarantine").select(
@@ -114,10 +118,18 @@ def user_registration_load(spark: SparkSession, data_dir: str,
 
 
 def widget_load(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
-    """Bulk widget creation checked against field rules and dashboards."""
-    checked = ops.check_widgets(_t(spark, data_dir, "dashboard_widgets"),
-                                _t(spark, data_dir, "user_dashboards"))
-    return _verdict_job(spark, checked, "dashboard_widgets", ["id"], out_dir)
+    """Bulk widget creation checked against field rules and dashboards.
+
+    Accepted widgets are appended to the widget table at
+    ``<out_dir>/accepted``; rejections go to the quarantine with reasons.
+    The returned verdicts cover this batch only.
+    """
+    incoming = _t(spark, data_dir, "dashboard_widgets")
+    checked = ops.check_widgets(incoming, _t(spark, data_dir, "user_dashboards"))
+    out = out_dir or run_path(spark, "loads", "dashboard_widgets")
+    columns = SCHEMAS["dashboard_widgets"].fieldNames()
+    _store_verdicts(checked, columns, out, append=True)
+    return checked.select("id", "accepted", "reason")
 
 
 def ingest_collection_ledger(spark: SparkSession, data_dir: str,

@@ -191,3 +191,23 @@ def test_validate_rows_applies_rules_in_order(spark):
                       (3, '{"a":1}', "chart", "width"),
                       (4, '{"a":1}', "chart", "missing_dashboard_id"),
                       (5, '["a"]', "chart", "config"), (5, '{"a":1}', "chart", None)]
+
+
+def test_widget_load_appends_accepted_widgets(spark, data_root):
+    data_dir = os.path.join(data_root, "odd")
+    out = tempfile.mkdtemp(prefix="widgets-")
+    first = jobs.widget_load(spark, data_dir, out)
+    accepted = first.filter("accepted").count()
+    assert spark.read.parquet(f"{out}/accepted").count() == accepted
+    jobs.widget_load(spark, data_dir, out)
+    assert spark.read.parquet(f"{out}/accepted").count() == 2 * accepted
+
+
+def test_worklist_page_summary_is_stored(spark, data_root):
+    from arrears.plans import cases as case_jobs
+    data_dir = os.path.join(data_root, "sf0.01")
+    out = tempfile.mkdtemp(prefix="worklist-")
+    page = case_jobs.accounts_worklist(spark, data_dir, out_dir=out).collect()
+    summary = spark.read.parquet(f"{out}/page_summary").collect()
+    assert sum(r.status_cases for r in summary) == len(page)
+    assert all(r.total_cases == page[0].total_cases for r in summary)
