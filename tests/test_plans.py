@@ -47,3 +47,15 @@ def test_scans_read_only_needed_columns(spark, data_root):
 def test_recent_payments_uses_window_group_limit(spark, data_root):
     plan = _plan(cases.recent_payments(spark, os.path.join(data_root, "sf0.001")))
     assert "WindowGroupLimit" in plan
+
+
+def test_paging_and_top_k_avoid_a_global_sort(spark, data_root):
+    for job in (cases.worklist_page, ledger.top_branches, ledger.top_collectors):
+        plan = _plan(job(spark, os.path.join(data_root, "sf0.001")))
+        assert "TakeOrderedAndProject" in plan
+
+
+def test_latest_payments_trimmed_before_the_shuffle(spark, data_root):
+    plan = _plan(cases.recent_payments(spark, os.path.join(data_root, "sf0.001")))
+    below_exchange = plan.split("Exchange hashpartitioning(account_id")[1]
+    assert "WindowGroupLimit" in below_exchange
