@@ -107,7 +107,13 @@ def daily_summary_range(activities: DataFrame, cases: DataFrame, customers: Data
     """
     acts = day_activities(activities, cases, customers, users, start, end, collector)
     pays = day_payments(payments, accounts, customers, start, end)
-    spine = payments.sparkSession.range(1).select(
+    return summary_rows(acts, pays, start, end)
+
+
+def summary_rows(acts: DataFrame, pays: DataFrame, start: dt.date, end: dt.date) -> DataFrame:
+    """Zero-filled daily summary rows for [start, end] from already selected
+    day activities (:func:`day_activities`) and payments (:func:`day_payments`)."""
+    spine = pays.sparkSession.range(1).select(
         F.explode(F.sequence(F.lit(start), F.lit(end))).alias("report_date"))
     joined = (spine.join(_activity_day_totals(acts), "report_date", "left")
               .join(_payment_day_totals(pays), "report_date", "left"))
@@ -125,10 +131,18 @@ def daily_summary(activities: DataFrame, cases: DataFrame, customers: DataFrame,
                   collector: int | str | None = None) -> DataFrame:
     """One zero-filled summary row for a day, labelled with the collector
     (or ``all``) and with both amounts also as riyal text."""
+    acts = day_activities(activities, cases, customers, users, day, day, collector)
+    pays = day_payments(payments, accounts, customers, day, day)
+    return labelled_summary(acts, pays, day, collector)
+
+
+def labelled_summary(acts: DataFrame, pays: DataFrame, day: dt.date,
+                     collector: int | str | None = None) -> DataFrame:
+    """The daily summary row from already selected day activities and
+    payments, labelled with the collector (or ``all``)."""
     who = _collector_filter(collector)
     label = "all" if who is None else str(who)
-    row = daily_summary_range(activities, cases, customers, users, payments, accounts, day, day,
-                              collector)
+    row = summary_rows(acts, pays, day, day)
     return row.select(
         "report_date", F.lit(label).alias("collector"), "total_activities", "total_payments",
         "total_amount_collected", "promises_to_pay", "total_promise_amount",

@@ -95,7 +95,7 @@ def daily_collection_report(spark: SparkSession, data_dir: str, day: dt.date = R
         "activities": acts,
         "payments": pays,
         "breakdown": ops.daily_breakdown(acts, pays),
-        "summary": _summary(spark, data_dir, day, collector),
+        "summary": ops.labelled_summary(acts, pays, day, collector),
     }
     try:
         for name, df in parts.items():
