@@ -126,7 +126,7 @@ def ledger_day_totals(ledger: DataFrame, start: dt.datetime | None = None,
 
 def _rolled_up(days: DataFrame, *keys) -> DataFrame:
     grouped = days.groupBy(*keys) if keys else days
-    return grouped.agg(F.sum("total").alias("total_collected"),
+    return grouped.agg(F.sum("total").cast(DecimalType(28, 2)).alias("total_collected"),
                        F.coalesce(F.sum("n"), F.lit(0)).cast(LongType())
                        .alias("transaction_count"))
 
