@@ -34,14 +34,14 @@ def work_dir(spark: SparkSession) -> str:
 
     On a cluster this is ``spark.checkpoint.dir``, which must name shared
     storage. Only when it is unset (local runs and tests) is a fresh local
-    folder created and registered as the checkpoint folder.
+    folder created and registered as the context's checkpoint folder (the
+    setting itself cannot change at run time).
     """
     current = spark.conf.get("spark.checkpoint.dir", None)
     if not current:
-        current = spark.sparkContext._jsc.sc().getCheckpointDir()
-        current = current.get() if current.isDefined() else None
+        registered = spark.sparkContext._jsc.sc().getCheckpointDir()
+        current = registered.get() if registered.isDefined() else None
     if not current:
         current = tempfile.mkdtemp(prefix="arrears-")
-        spark.conf.set("spark.checkpoint.dir", current)
         spark.sparkContext.setCheckpointDir(current)
     return current.rstrip("/")
