@@ -33,12 +33,21 @@ def table_stream(spark: SparkSession, data_dir: str, name: str,
 
 
 def run_until_caught_up(stream: DataFrame, handler: Callable[[DataFrame, int], None],
-                        checkpoint: str) -> None:
-    """Process everything available now, in micro-batches, then stop."""
-    query = (stream.writeStream.foreachBatch(handler)
-             .option("checkpointLocation", checkpoint)
-             .trigger(availableNow=True).start())
+                        checkpoint: str, interval: str | None = None):
+    """Process everything available now, in micro-batches, then stop.
+
+    With ``interval`` (for example ``"1 minute"``) the query keeps running
+    on a processing-time trigger instead and is returned for the caller to
+    manage; the same checkpoint makes either mode resume where the other
+    stopped.
+    """
+    writer = (stream.writeStream.foreachBatch(handler)
+              .option("checkpointLocation", checkpoint))
+    if interval is not None:
+        return writer.trigger(processingTime=interval).start()
+    query = writer.trigger(availableNow=True).start()
     query.awaitTermination()
+    return query
 
 
 def activity_day(df: DataFrame) -> DataFrame:

@@ -106,3 +106,18 @@ def test_day_partitions_give_the_same_totals(spark, data_root):
     by_month = streaming.stream_payment_daily_totals(spark, src)
     by_day = streaming.stream_payment_daily_totals(spark, src, partition_unit="day")
     assert sorted(by_month.collect()) == sorted(by_day.collect())
+
+
+def test_processing_time_trigger_keeps_running_until_stopped(spark, data_root):
+    from arrears.streaming import feeds
+    src = os.path.join(data_root, "odd")
+    out = tempfile.mkdtemp(prefix="running-")
+    stream = feeds.table_stream(spark, src, "collection_activities")
+    seen = []
+    query = feeds.run_until_caught_up(stream, lambda df, i: seen.append(df.count()),
+                                      os.path.join(out, "checkpoint"), interval="1 second")
+    try:
+        query.processAllAvailable()
+        assert query.isActive and sum(seen) > 0
+    finally:
+        query.stop()
