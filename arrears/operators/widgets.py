@@ -134,7 +134,8 @@ def _rolled_up(days: DataFrame, *keys) -> DataFrame:
 def evaluate_widgets(widgets: DataFrame, dashboards: DataFrame, ledger: DataFrame,
                      branches: DataFrame, user_id: int | None = None,
                      widget_ids: list[int] | None = None, start: dt.datetime | None = None,
-                     end: dt.datetime | None = None, branch_id: int | None = None) -> DataFrame:
+                     end: dt.datetime | None = None, branch_id: int | None = None,
+                     day_totals: DataFrame | None = None) -> DataFrame:
     """Evaluate every widget on an existing (optionally the user's) dashboard.
 
     Rows: ``widget_id``, ``status`` (``ok``, ``invalid_config`` or
@@ -146,6 +147,12 @@ def evaluate_widgets(widgets: DataFrame, dashboards: DataFrame, ledger: DataFram
     summary, the three trend series and the branch ranking are roll-ups of
     that aggregate, whose shuffle Spark reuses for all of them. ``branch_id``
     restricts the summary and trends, never the branch ranking.
+
+    ``day_totals`` may supply that aggregate ready-made, such as the table
+    the branch daily-collections stream maintains (``branch_id``,
+    ``transaction_day``, ``transaction_count``, ``total_collected``), so
+    dashboards never rescan the ledger; it covers whole days, so it cannot
+    be combined with a time range.
     """
     owned = dashboards if user_id is None else dashboards.filter(F.col("user_id") == user_id)
     rows = widgets.join(owned.select(F.col("id").alias("dashboard_id")), "dashboard_id",
@@ -159,7 +166,14 @@ def evaluate_widgets(widgets: DataFrame, dashboards: DataFrame, ledger: DataFram
         F.col("source").isin("summary", "performance_trends", "branch_comparison"),
         F.lit(False))), "not_implemented")
 
-    days = ledger_day_totals(ledger, start, end)
+    if day_totals is None:
+        days = ledger_day_totals(ledger, start, end)
+    elif start is not None or end is not None:
+        raise ValueError("precomputed day totals cover whole days; pass no time range")
+    else:
+        days = day_totals.select("branch_id", F.col("transaction_day").alias("day"),
+                                 F.col("total_collected").alias("total"),
+                                 F.col("transaction_count").alias("n"))
     scoped = days if branch_id is None else days.filter(F.col("branch_id") == branch_id)
 
     summary = _rolled_up(scoped).select(

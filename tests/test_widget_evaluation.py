@@ -75,3 +75,16 @@ def test_widgets_follow_their_config(spark, data_root):
                 want = ranked if limit is None else ranked[:limit]
                 assert [(r.row_no, r.branch_code, r.total_collected) for r in rows] == [
                     (b.position, b.branch_code, b.total_collected) for b in want]
+
+
+def test_widgets_from_maintained_day_totals(spark, data_root):
+    from arrears.plans import streaming
+    data_dir = os.path.join(data_root, "odd")
+    totals = streaming.stream_branch_daily_collections(spark, data_dir)
+    tables = {n: read_table(spark, data_dir, n) for n in (
+        "dashboard_widgets", "user_dashboards", "collection_transactions", "branches")}
+    args = (tables["dashboard_widgets"], tables["user_dashboards"],
+            tables["collection_transactions"], tables["branches"])
+    scanned = sorted(ops.evaluate_widgets(*args).collect(), key=str)
+    maintained = sorted(ops.evaluate_widgets(*args, day_totals=totals).collect(), key=str)
+    assert scanned == maintained
