@@ -11,7 +11,7 @@ from __future__ import annotations
 
 import datetime as dt
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import DateType, DecimalType, IntegerType, LongType, StringType
 
@@ -176,41 +176,57 @@ def evaluate_widgets(widgets: DataFrame, dashboards: DataFrame, ledger: DataFram
                                  F.col("transaction_count").alias("n"))
     scoped = days if branch_id is None else days.filter(F.col("branch_id") == branch_id)
 
+    # Each source is a handful of rows (one per period or active branch, not
+    # per ledger row): it becomes one scalar-subquery value, a sorted array,
+    # and every widget takes its part with posexplode. No join pairs widgets
+    # with source rows, so the plan holds no nested-loop or cartesian join.
+    def as_array(df: DataFrame, *fields: str) -> Column:
+        return df.select(F.array_sort(F.collect_list(F.struct(*fields)))).scalar()
+
     summary = _rolled_up(scoped).select(
-        F.lit("summary").alias("source"), F.lit(1).cast(IntegerType()).alias("row_no"),
-        "total_collected", "transaction_count")
-    summary_rows = valid.join(summary, "source", "inner").select(
-        "widget_id", F.lit("ok").alias("status"), "row_no",
+        F.struct("total_collected", "transaction_count")).scalar()
+    summary_rows = valid.filter(F.col("source") == "summary").select(
+        "widget_id", F.lit("ok").alias("status"), F.lit(1).cast(IntegerType()).alias("row_no"),
         F.lit(None).cast(DateType()).alias("period_date"),
-        F.lit(None).cast(StringType()).alias("branch_code"), "total_collected",
-        "transaction_count")
-
-    trends = None
-    for period in TREND_PERIODS:
-        one = _rolled_up(scoped, period_start("day", period).alias("period_date")).select(
-            F.lit("performance_trends").alias("source"), F.lit(period).alias("period"),
-            F.row_number().over(Window.orderBy("period_date")).cast(IntegerType())
-            .alias("row_no"), "period_date", "total_collected", "transaction_count")
-        trends = one if trends is None else trends.unionByName(one)
-    trend_rows = valid.join(trends, ["source", "period"], "inner").select(
-        "widget_id", F.lit("ok").alias("status"), "row_no", "period_date",
-        F.lit(None).cast(StringType()).alias("branch_code"), "total_collected",
-        "transaction_count")
+        F.lit(None).cast(StringType()).alias("branch_code"),
+        summary.getField("total_collected").alias("total_collected"),
+        summary.getField("transaction_count").alias("transaction_count"))
+
+    series = {period: as_array(_rolled_up(scoped, period_start("day", period)
+                                          .alias("period_date")),
+                               "period_date", "total_collected", "transaction_count")
+              for period in TREND_PERIODS}
+    chosen = F.when(F.col("period") == "daily", series["daily"]) \
+        .when(F.col("period") == "weekly", series["weekly"]).otherwise(series["monthly"])
+    trend_rows = (valid.filter(F.col("source") == "performance_trends")
+                  .select("widget_id", F.posexplode(chosen).alias("pos", "item"))
+                  .select("widget_id", F.lit("ok").alias("status"),
+                          (F.col("pos") + 1).cast(IntegerType()).alias("row_no"),
+                          F.col("item.period_date").alias("period_date"),
+                          F.lit(None).cast(StringType()).alias("branch_code"),
+                          F.col("item.total_collected").alias("total_collected"),
+                          F.col("item.transaction_count").alias("transaction_count")))
 
     active = branches.filter(F.col("is_active")).select(F.col("id").alias("branch_id"),
                                                         "branch_code")
     order = [F.col("total_collected").desc_nulls_last(), F.col("branch_id")]
-    ranked = (active.join(_rolled_up(days, "branch_id"), "branch_id", "left")
-              .select(F.lit("branch_comparison").alias("source"),
-                      F.row_number().over(Window.orderBy(*order)).cast(IntegerType())
-                      .alias("row_no"), "branch_code", "total_collected",
-                      F.coalesce("transaction_count", F.lit(0)).cast(LongType())
-                      .alias("transaction_count")))
-    branch_rows = (valid.join(ranked, "source", "inner")
-                   .filter(F.col("limit").isNull() | (F.col("row_no") <= F.col("limit")))
-                   .select("widget_id", F.lit("ok").alias("status"), "row_no",
-                           F.lit(None).cast(DateType()).alias("period_date"), "branch_code",
-                           "total_collected", "transaction_count"))
+    ranked = as_array(
+        active.join(_rolled_up(days, "branch_id"), "branch_id", "left")
+        .select(F.row_number().over(Window.orderBy(*order)).cast(IntegerType()).alias("row_no"),
+                "branch_code", "total_collected",
+                F.coalesce("transaction_count", F.lit(0)).cast(LongType())
+                .alias("transaction_count")),
+        "row_no", "branch_code", "total_collected", "transaction_count")
+    kept = F.when(F.col("limit").isNull(), ranked).otherwise(
+        F.slice(ranked, F.lit(1), F.greatest(F.col("limit"), F.lit(0)).cast(IntegerType())))
+    branch_rows = (valid.filter(F.col("source") == "branch_comparison")
+                   .select("widget_id", F.explode(kept).alias("item"))
+                   .select("widget_id", F.lit("ok").alias("status"),
+                           F.col("item.row_no").alias("row_no"),
+                           F.lit(None).cast(DateType()).alias("period_date"),
+                           F.col("item.branch_code").alias("branch_code"),
+                           F.col("item.total_collected").alias("total_collected"),
+                           F.col("item.transaction_count").alias("transaction_count")))
     return (invalid.unionByName(unknown).unionByName(summary_rows).unionByName(trend_rows)
             .unionByName(branch_rows))
 

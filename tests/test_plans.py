@@ -59,3 +59,25 @@ def test_latest_payments_trimmed_before_the_shuffle(spark, data_root):
     plan = _plan(cases.recent_payments(spark, os.path.join(data_root, "sf0.001")))
     below_exchange = plan.split("Exchange hashpartitioning(account_id")[1]
     assert "WindowGroupLimit" in below_exchange
+
+
+def test_no_cross_joins_or_python_in_any_report(spark, data_root):
+    import inspect
+
+    from arrears.cli import catalog
+    data_dir = os.path.join(data_root, "sf0.001")
+    writers = ("stream_", "load_", "ingest_", "daily_collection_report", "widget_data",
+               "report_export", "_load")
+    checked = 0
+    for name, job in sorted(catalog().items()):
+        params = list(inspect.signature(job).parameters.values())[2:]
+        if any(p.default is inspect.Parameter.empty for p in params):
+            continue
+        if any(name.startswith(w) or name.endswith(w) for w in writers):
+            continue
+        plan = _plan(job(spark, data_dir))
+        for op in ("CartesianProduct", "BroadcastNestedLoopJoin", "BatchEvalPython",
+                   "ArrowEvalPython"):
+            assert op not in plan, (name, op)
+        checked += 1
+    assert checked > 60
