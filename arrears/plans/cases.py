@@ -12,7 +12,7 @@ from arrears.functions import sqltext as q
 from arrears.operators import cases as ops
 from arrears.plans.params import MONTH_START, PAGE_SIZE, REPORT_DATE
 from arrears.sources import read_table
-from arrears.sources.sinks import output_path, write_table
+from arrears.sources.sinks import dataset_path, write_table
 
 
 def _t(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
@@ -82,7 +82,7 @@ def daily_collection_report(spark: SparkSession, data_dir: str, day: dt.date = R
     partitioned by report date so a rerun replaces only that day, and
     returns the stored summary row.
     """
-    out = out_dir or output_path(spark, "daily_collection_report")
+    out = out_dir or dataset_path(spark, "daily_collection_report", data_dir)
     acts = ops.day_activities(*_day_inputs(spark, data_dir), day, None, collector)
     pays = ops.day_payments(_t(spark, data_dir, "payment_transactions"),
                             _t(spark, data_dir, "finance_accounts"),

@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from arrears.functions import sqltext as q
 from arrears.operators import widgets as ops
 from arrears.sources import read_table
-from arrears.sources.sinks import output_path, write_table
+from arrears.sources.sinks import dataset_path, write_table
 
 
 def _t(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
@@ -44,7 +44,7 @@ def widget_data(spark: SparkSession, data_dir: str, user_id: int = 1,
     """Widget data entry point: evaluate one user's widgets and store each
     widget's rows (partitioned by widget) for the dashboard to read."""
     rows = evaluate_widgets(spark, data_dir, user_id)
-    out = out_dir or output_path(spark, "widget_data", f"user_id={user_id}")
+    out = out_dir or f"{dataset_path(spark, 'widget_data', data_dir)}/user_id={user_id}"
     write_table(rows, out, ["widget_id"])
     stored = spark.read.parquet(out)
     return stored.select(F.col("widget_id").cast("bigint"), "status", "row_no", "period_date",

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import hashlib
 import os
 import uuid
 
@@ -78,6 +79,14 @@ def remove_staging(spark: SparkSession, path: str) -> None:
         fs.delete(p, True)
 
 
+def dataset_path(spark: SparkSession, job: str, data_dir: str) -> str:
+    """A stable location for one job's stored results over one data folder:
+    rerunning on the same data replaces them, other data folders never
+    touch them."""
+    key = hashlib.sha1(os.path.abspath(data_dir).encode("utf-8")).hexdigest()[:12]
+    return output_path(spark, job, key)
+
+
 def run_path(spark: SparkSession, *parts: str) -> str:
     """A fresh location for one run's output under the work folder."""
     return output_path(spark, *parts, uuid.uuid4().hex)
