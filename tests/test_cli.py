@@ -26,3 +26,10 @@ def test_run_coerces_dates(spark, data_root, capsys):
     main(["run", "recent_collections", os.path.join(data_root, "sf0.001"), "--param",
           "as_of=2025-10-30"])
     assert "total_collected" in capsys.readouterr().out
+
+
+def test_list_shows_every_job_with_its_summary(capsys):
+    main(["list"])
+    lines = capsys.readouterr().out.strip().splitlines()
+    assert len(lines) == len(catalog())
+    assert any(line.startswith("portfolio_summary") and "Portfolio" in line for line in lines)
