@@ -24,7 +24,9 @@ def approx_daily_paying_accounts(spark: SparkSession, data_dir: str) -> DataFram
 
 
 def approx_quarterly_unique_customers(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Estimated distinct paying customers per branch and quarter, merged
-    from monthly customer sketches."""
+    """Estimated distinct paying customers per branch and quarter.
+
+    Merged from monthly customer sketches instead of rescanning the ledger.
+    """
     ledger = read_table(spark, data_dir, "collection_transactions")
     return ops.quarterly_unique_customers(ops.monthly_customer_sketches(ledger))
