@@ -26,8 +26,10 @@ def _day_inputs(spark: SparkSession, data_dir: str) -> list[DataFrame]:
 
 def daily_activities(spark: SparkSession, data_dir: str, day: dt.date = REPORT_DATE,
                      collector: int | str | None = None) -> DataFrame:
-    """The day's activities with customer names in both scripts and the
-    collector's name."""
+    """The day's activities with customer names and the collector's name.
+
+    Customer names are given in both the Latin and the Arabic columns.
+    """
     return ops.day_activities(*_day_inputs(spark, data_dir), day, None, collector)
 
 

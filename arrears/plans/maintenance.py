@@ -68,8 +68,10 @@ def _verdict_job(spark: SparkSession, checked: DataFrame, table: str, key_cols:
 
 def load_portfolio_snapshot(spark: SparkSession, data_dir: str,
                             out_dir: str | None = None) -> DataFrame:
-    """Check accounts against customers and branch codes; store the accepted
-    snapshot and quarantine the rest."""
+    """Check accounts against customers and branch codes.
+
+    The accepted snapshot is stored and the rest quarantined with reasons.
+    """
     checked = ops.check_accounts(_t(spark, data_dir, "finance_accounts"),
                                  _t(spark, data_dir, "customers"),
                                  _t(spark, data_dir, "branches"))
@@ -197,8 +199,9 @@ def report_export(spark: SparkSession, data_dir: str, report_type: str = "transa
                   fmt: str = "csv", start: dt.datetime | None = RANGE_START,
                   end: dt.datetime | None = RANGE_END, branch_id: int | None = 3,
                   out_dir: str | None = None) -> DataFrame:
-    """Export a ledger report as CSV (with header) or JSON lines and return
-    the exported rows as read back from the folder.
+    """Export a ledger report as CSV or JSON lines; return the rows read back.
+
+    CSV files have a header line.
 
     ``transactions`` are the completed ledger rows; ``summary`` is the
     ledger summary and ``comparison`` the branch ranking. Unknown types

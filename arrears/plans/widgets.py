@@ -41,8 +41,11 @@ def evaluate_widgets(spark: SparkSession, data_dir: str, user_id: int | None = N
 
 def widget_data(spark: SparkSession, data_dir: str, user_id: int = 1,
                 out_dir: str | None = None) -> DataFrame:
-    """Widget data entry point: evaluate one user's widgets and store each
-    widget's rows (partitioned by widget) for the dashboard to read."""
+    """Widget data entry point: evaluate and store one user's widgets.
+
+    Each widget's rows are stored partitioned by widget for the dashboard
+    to read.
+    """
     rows = evaluate_widgets(spark, data_dir, user_id)
     out = out_dir or f"{dataset_path(spark, 'widget_data', data_dir)}/user_id={user_id}"
     write_table(rows, out, ["widget_id"])
