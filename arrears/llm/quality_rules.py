@@ -20,7 +20,7 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from arrears.llm.corpus import SPACES, let, stored, texts_of
+from arrears.llm.corpus import SPACES, let, stored
 
 SYMBOLS = "[#*$%&|<>]"
 MIN_WORDS = 50
@@ -71,31 +71,24 @@ def _repeated_words(words: Column) -> Column:
     return let(F.sort_array(windows), repeated)
 
 
-def measure(docs: DataFrame) -> DataFrame:
-    """One row per document with the counts that the rules use.
-
-    A null text counts as empty: no words, one empty line. Repeated rows each
-    give a row. Columns other than ``doc_id`` and ``text`` are ignored.
-    """
-    text = F.col("text")
+def measures(text: Column) -> Column:
+    """The counts that the rules use, as a struct; a null text counts as empty."""
+    text = F.coalesce(text, F.lit(""))
     lines = F.filter(F.split(text, "\n"), lambda line: line.rlike(r"[^\x20\x09-\x0D]"))
-    split = texts_of(docs).select(
-        "doc_id", "text", F.array_remove(F.split(text, SPACES + "+"), "").alias("words"))
-    counted = split.select(
-        "doc_id",
-        let(F.col("words"), lambda w: F.struct(
-            F.size(w).alias("n_words"),
-            F.char_length(F.array_join(w, "")).alias("word_chars"),
-            _repeated_words(w).alias("n_repeat_words"))).alias("w"),
-        let(lines, lambda x: F.struct(
-            F.size(x).alias("n_lines"),
-            (F.size(x) - F.size(F.array_distinct(x))).alias("n_dup_lines"))).alias("l"),
-        (F.octet_length(text) - F.octet_length(F.regexp_replace(text, SYMBOLS + "+", ""))).alias("n_symbols"),
-        (F.octet_length(text) - F.octet_length(F.regexp_replace(text, "[A-Z]+", ""))).alias("n_capitals"))
-    return counted.select(
-        "doc_id", *(F.col(c).cast("long").alias(c.split(".")[-1]) for c in (
-            "w.n_words", "w.word_chars", "n_symbols", "l.n_dup_lines", "w.n_repeat_words",
-            "l.n_lines", "n_capitals")))
+    words = F.array_remove(F.split(text, SPACES + "+"), "")
+
+    def number(value: Column, name: str) -> Column:
+        return value.cast("long").alias(name)
+
+    def without(pattern: str) -> Column:
+        return F.octet_length(text) - F.octet_length(F.regexp_replace(text, pattern, ""))
+
+    return let(words, lambda w: let(lines, lambda x: F.struct(
+        number(F.size(w), "n_words"), number(F.char_length(F.array_join(w, "")), "word_chars"),
+        number(without(SYMBOLS + "+"), "n_symbols"),
+        number(F.size(x) - F.size(F.array_distinct(x)), "n_dup_lines"),
+        number(_repeated_words(w), "n_repeat_words"),
+        number(F.size(x), "n_lines"), number(without("[A-Z]+"), "n_capitals"))))
 
 
 def base_failed() -> Column:
@@ -150,18 +143,31 @@ def certified_cutoffs(measured: DataFrame, labels: DataFrame, risk: Risk = Risk(
             .groupBy("band", F.col("t.rule").alias("rule")).agg(F.min("t.cutoff").alias("cutoff")))
 
 
-def judge_documents(docs: DataFrame, labels: DataFrame, risk: Risk = Risk()) -> DataFrame:
-    """Measures of every document with ``base_failed`` and ``kept``.
-
-    ``kept`` is false where the base rules fail or a measure exceeds its certified
-    cut-off. An empty table gives an empty result.
-    """
-    measured = stored(measure(docs), "text-measures")
+def judge_rows(docs: DataFrame, labels: DataFrame, carried: Column, risk: Risk = Risk()) -> DataFrame:
+    """``carried``, the measures, ``base_failed`` and ``kept`` for each row of ``docs``."""
+    measured = stored(docs.select(carried.alias("carried"), F.col("doc_id"), measures(F.col("text")).alias("m"))
+                      .select("carried", "doc_id", "m.*"), "text-measures")
     # At most one row for each band and rule, a fixed number.
-    cutoffs = certified_cutoffs(measured, labels, risk).collect()
+    cutoffs = certified_cutoffs(measured.drop("carried"), labels, risk).collect()
     band = band_of(F.col("n_words"), risk.bands)
     above = F.lit(False)
     for row in cutoffs:
         above = above | ((band == row["band"]) & (RULES[row["rule"]] > row["cutoff"]))
     return measured.withColumn("base_failed", base_failed()).withColumn(
         "kept", ~F.col("base_failed") & ~above)
+
+
+def judge_documents(docs: DataFrame, labels: DataFrame, risk: Risk = Risk()) -> DataFrame:
+    """``doc_id``, the measures, ``base_failed`` and ``kept``.
+
+    ``kept`` is false where the base rules fail or a measure exceeds its certified
+    cut-off. One row for each row of ``docs``, so repeated rows repeat; a null text has
+    no words and fails. An empty table gives an empty result. Columns other than
+    ``doc_id`` and ``text`` are ignored.
+    """
+    return judge_rows(docs, labels, F.lit(None).cast("boolean"), risk).drop("carried")
+
+
+def accepted_documents(docs: DataFrame, labels: DataFrame, risk: Risk = Risk()) -> DataFrame:
+    """The rows of ``docs`` that the rules keep, with all their columns."""
+    return judge_rows(docs, labels, F.struct("*"), risk).filter("kept").select("carried.*")

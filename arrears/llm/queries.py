@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from arrears.llm import quality_rules, repeats, secret_scan
+from arrears.llm import near_duplicates, packing, quality_rules, repeats, secret_scan
 from arrears.llm.corpus import read_corpus
 
 
@@ -31,4 +31,15 @@ def document_secrets(spark: SparkSession, data_dir: str) -> DataFrame:
 def document_repeats(spark: SparkSession, data_dir: str) -> DataFrame:
     """What each document loses as passages that occur earlier, and a digest of the rest."""
     return repeats.remove_repeats(read_corpus(spark, data_dir)).select(
-        "doc_id", "n_bytes", "n_removed", "n_spans", F.sha2("kept", 256).alias("kept_sha256"))
+        F.col("carried").alias("doc_id"), "n_bytes", "n_removed", "n_spans", F.sha2("kept", 256).alias("kept_sha256"))
+
+
+def document_near_duplicates(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Fingerprint of every document and the smallest id among its near duplicates."""
+    found = near_duplicates.near_duplicates(read_corpus(spark, data_dir), shingle_words=3, max_bits=3)
+    return found.select("doc_id", F.lpad(F.lower(F.hex("fingerprint")), 16, "0").alias("fingerprint"), "component_id")
+
+
+def document_sequences(spark: SparkSession, data_dir: str) -> DataFrame:
+    """All documents packed into sequences of byte tokens, with an end mark for each."""
+    return packing.pack_documents(read_corpus(spark, data_dir), F.octet_length("text") + 1)

@@ -27,12 +27,14 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 import zstandard
 from pyspark import TaskContext
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import DataType, StructType
 
-from arrears.llm.corpus import stored, texts_of
+from arrears.llm.corpus import stored
 
 DEPTH = 100
 GRAM = 32
@@ -41,12 +43,12 @@ RANGE_ROWS = 1 << 20  # suffixes sorted at a time
 PERIOD, COVER = 7, (1, 2, 4)  # every pair of residues meets COVER after the same step below 7
 NO_ID = -(1 << 63)
 
-BLOCKS = "block long, doc_ids binary, lengths binary, data binary"
+BLOCKS = "block long, doc_ids binary, lengths binary, data binary, rows binary"
 TRACES = "slice long, block long, hashes binary"
 PASSAGES = "slice long, block long, docs binary, starts binary, lengths binary, data binary, ranges binary"
 REPLIES = "block long, hashes binary"
 RANGES = "block long, ranges binary"
-RESULT = "doc_id long, n_bytes long, n_removed long, n_spans long, kept binary"
+COUNTS = "n_bytes long, n_removed long, n_spans long, kept binary"
 
 
 def _table(names: str, *columns: list) -> pa.RecordBatch:
@@ -61,25 +63,36 @@ def _pack_blocks(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     first = TaskContext.get().partitionId() << 32
     made = 0
 
-    def block(rows: list[tuple[int, bytes]]) -> pa.RecordBatch:
+    def block(parts: list[pa.RecordBatch]) -> pa.RecordBatch:
         nonlocal made
-        rows.sort(key=lambda row: row[0])
         made += 1
-        return _table(BLOCKS, [first + made], [np.array([r[0] for r in rows], np.int64).tobytes()],
-                      [np.array([len(r[1]) for r in rows], np.int64).tobytes()],
-                      [zstandard.compress(b"".join(r[1] for r in rows), 1)])
-
-    rows, size = [], 0
+        rows = pa.Table.from_batches(parts)
+        docs = rows["doc_id"].fill_null(NO_ID).to_numpy()
+        order = np.argsort(docs, kind="stable")
+        rows = rows.take(order)
+        texts = [t.as_buffer() for t in rows["text"]]
+        carried = pa.BufferOutputStream()
+        with pa.ipc.new_stream(carried, rows.select(["carried"]).schema) as stream:
+            stream.write_table(rows.select(["carried"]))
+        return _table(BLOCKS, [first + made], [docs[order].tobytes()],
+                      [np.array([t.size for t in texts], np.int64).tobytes()],
+                      [zstandard.compress(b"".join(texts), 1)], [zstandard.compress(carried.getvalue(), 1)])
+
+    parts, size = [], 0
     for batch in batches:
-        for doc, text in zip(batch.column(0).to_pylist(), batch.column(1)):
-            data = text.as_buffer().to_pybytes()
-            rows.append((NO_ID if doc is None else doc, data))
-            size += len(data)
+        ends = np.cumsum(pc.binary_length(batch.column("text")).to_numpy(zero_copy_only=False))
+        done = 0
+        while done < batch.num_rows:
+            before = ends[done - 1] if done else 0
+            upto = min(int(np.searchsorted(ends, before + BLOCK_BYTES - size)) + 1, batch.num_rows)
+            parts.append(batch.slice(done, upto - done))
+            size += int(ends[upto - 1] - before)
+            done = upto
             if size >= BLOCK_BYTES:
-                yield block(rows)
-                rows, size = [], 0
-    if rows:
-        yield block(rows)
+                yield block(parts)
+                parts, size = [], 0
+    if parts:
+        yield block(parts)
 
 
 def _opened(lengths: bytes, data: bytes) -> tuple[np.ndarray, np.ndarray]:
@@ -285,7 +298,7 @@ def _without(whole_characters: bool):
     """Documents of each block without the given ranges."""
     def kept(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            for ids, lengths, packed, ranges in zip(*(c.to_pylist() for c in batch.columns)):
+            for carried, lengths, packed, ranges in zip(*(c.to_pylist() for c in batch.columns)):
                 data, bounds = _opened(lengths, packed)
                 change = np.zeros(len(data) + 1, np.int32)
                 a, b = np.frombuffer(b"".join(ranges or []), np.int64).reshape(-1, 2).T
@@ -299,24 +312,30 @@ def _without(whole_characters: bool):
                 opens[bounds[:-1][bounds[:-1] < len(data)]] |= gone[bounds[:-1][bounds[:-1] < len(data)]]
                 removed, spans = (np.concatenate([[0], np.cumsum(x)])[bounds] for x in (gone, opens))
                 rest, at = data[~gone].tobytes(), bounds - removed
-                docs = np.frombuffer(ids, np.int64).tolist()
-                yield _table(RESULT, [None if d == NO_ID else d for d in docs], np.diff(bounds), np.diff(removed),
-                             np.diff(spans), [rest[x:y] for x, y in zip(at[:-1].tolist(), at[1:].tolist())])
+                counts = _table(COUNTS, np.diff(bounds), np.diff(removed), np.diff(spans),
+                                [rest[x:y] for x, y in zip(at[:-1].tolist(), at[1:].tolist())])
+                rows = pa.ipc.open_stream(zstandard.decompress(carried)).read_all()["carried"].combine_chunks()
+                rows = rows.combine_chunks() if isinstance(rows, pa.ChunkedArray) else rows
+                yield pa.RecordBatch.from_arrays([rows, *counts.columns], names=["carried", *counts.schema.names])
     return kept
 
 
-def remove_repeats(docs: DataFrame, whole_characters: bool = False) -> DataFrame:
-    """``doc_id``, ``n_bytes``, ``n_removed``, ``n_spans`` and ``kept``, the remaining bytes.
+def remove_repeats(docs: DataFrame, carried: Column | None = None, whole_characters: bool = False) -> DataFrame:
+    """``carried``, ``n_bytes``, ``n_removed``, ``n_spans`` and ``kept``, the remaining bytes.
 
-    One row for each row of ``docs``. A null text counts as empty. Rows that share an
-    id are documents of their own: all but one of repeated rows lose their text. Null
-    ids come before all others. ``whole_characters`` also removes the rest of a UTF-8
-    character of which a byte goes, so that ``kept`` stays valid text. Columns other
-    than ``doc_id`` and ``text`` are ignored.
+    One row for each row of ``docs``; ``carried`` (by default the document's id) comes
+    along unchanged. A null text counts as empty. Rows that share an id are documents of
+    their own: all but one of repeated rows lose their text. Null ids come before all
+    others. ``whole_characters`` also removes the rest of a UTF-8 character of which a
+    byte goes, so that ``kept`` stays valid text.
     """
     spark = docs.sparkSession
     slices = 16 * int(spark.conf.get("spark.sql.shuffle.partitions"))
-    blocks = stored(texts_of(docs).mapInArrow(_pack_blocks, BLOCKS), "text-blocks")
+    carried = F.col("doc_id") if carried is None else carried
+    rows = docs.select(F.col("doc_id").cast("long").alias("doc_id"), F.coalesce("text", F.lit("")).alias("text"),
+                       carried.alias("carried"))
+    result = StructType([rows.schema["carried"], *DataType.fromDDL(COUNTS)])
+    blocks = stored(rows.mapInArrow(_pack_blocks, BLOCKS), "text-blocks")
     replies = (blocks.select("block", "lengths", "data").mapInArrow(_trace(slices), TRACES)
                .groupBy("slice").applyInArrow(_shared, REPLIES)
                .groupBy("block").agg(F.collect_list("hashes").alias("replies")))
@@ -325,5 +344,5 @@ def remove_repeats(docs: DataFrame, whole_characters: bool = False) -> DataFrame
     elsewhere = passages.filter("slice is not null").groupBy("slice").applyInArrow(_compare, RANGES)
     ranges = (passages.filter("slice is null").select("block", "ranges").unionByName(elsewhere)
               .groupBy("block").agg(F.collect_list("ranges").alias("ranges")))
-    return (blocks.join(ranges, "block", "left").select("doc_ids", "lengths", "data", "ranges")
-            .mapInArrow(_without(whole_characters), RESULT))
+    return (blocks.join(ranges, "block", "left").select("rows", "lengths", "data", "ranges")
+            .mapInArrow(_without(whole_characters), result))

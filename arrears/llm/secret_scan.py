@@ -117,24 +117,38 @@ def _random_looking(token: Column, rule: Entropy) -> Column:
     ).otherwise(window_entropy(token, TOKEN_CHARS, rule.window) >= rule.text_bits)
 
 
-def find_secrets(docs: DataFrame, rule: Entropy = Entropy()) -> DataFrame:
-    """``doc_id``, ``text`` and ``secrets``: every span as (start, kind, end), in order.
+def secrets_in(text: Column, rule: Entropy = Entropy()) -> Column:
+    """Every secret's span as (start, kind, end), in order; null texts have none.
 
     ``kind`` is a position in ``KINDS``. Matches of one pattern don't overlap;
     those of different patterns may. Entropy spans never overlap pattern spans.
-    A null text counts as empty and has none; repeated rows each give a row;
-    columns other than ``doc_id`` and ``text`` are ignored.
     """
-    text = F.col("text")
-    found = [_named_spans(text, kind) for kind in range(len(PATTERNS))]
+    text = F.coalesce(text, F.lit(""))
     token = (r"(?<![A-Za-z0-9+/_=-])(?=[A-Za-z+/_=-]*+[0-9])"
              rf"[A-Za-z0-9+/_=-]{{{rule.window},}}+")
-    named = texts_of(docs).select("doc_id", "text", F.concat(*found).alias("named"))
-    high = F.filter(_located(text, token, 0), lambda m: (
-        ~F.exists("named", lambda b: (b["start"] < m["end"]) & (b["end"] > m["start"]))
-        & _random_looking(m["token"], rule)))
-    return named.select("doc_id", "text", F.sort_array(F.concat("named", F.transform(high, lambda m: F.struct(
-        m["start"].alias("start"), F.lit(len(PATTERNS)).alias("kind"), m["end"].alias("end")).cast(SPAN)))).alias("secrets"))
+
+    def with_entropy(named: Column) -> Column:
+        high = F.filter(_located(text, token, 0), lambda m: (
+            ~F.exists(named, lambda b: (b["start"] < m["end"]) & (b["end"] > m["start"]))
+            & _random_looking(m["token"], rule)))
+        return F.sort_array(F.concat(named, F.transform(high, lambda m: F.struct(
+            m["start"].alias("start"), F.lit(len(PATTERNS)).alias("kind"), m["end"].alias("end")).cast(SPAN))))
+
+    return let(F.concat(*(_named_spans(text, kind) for kind in range(len(PATTERNS)))), with_entropy)
+
+
+def find_secrets(docs: DataFrame, rule: Entropy = Entropy()) -> DataFrame:
+    """``doc_id`` and ``secrets``, the spans of each whole text.
+
+    One row for each row of ``docs``; columns other than ``doc_id`` and ``text`` are
+    ignored.
+    """
+    return texts_of(docs).select("doc_id", secrets_in(F.col("text"), rule).alias("secrets"))
+
+
+def redact_secrets(docs: DataFrame, rule: Entropy = Entropy()) -> DataFrame:
+    """``docs`` with every secret in ``text`` replaced; null texts stay null."""
+    return docs.withColumn("text", let(secrets_in(F.col("text"), rule), lambda s: redacted(F.col("text"), s)))
 
 
 def count_of(spans: Column, kind: int) -> Column:
