@@ -3,7 +3,6 @@
 from __future__ import annotations
 
 import os
-import uuid
 from collections.abc import Callable
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -30,15 +29,15 @@ def texts_of(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text") ->
                        F.coalesce(F.col(text_col), F.lit("")).alias("text"))
 
 
-def stored(df: DataFrame, label: str) -> DataFrame:
-    """Write ``df`` to the shared work folder and read it back.
+def stored(df: DataFrame) -> DataFrame:
+    """``df`` kept in the shared checkpoint folder, computed once.
 
-    This cuts the lineage: later steps reread the files if an executor is lost.
+    This cuts the lineage: later steps reread the files if an executor is lost. Spark
+    removes them when nothing refers to the result any more, if told to by
+    ``spark.cleaner.referenceTracking.cleanCheckpoints``.
     """
-    spark = df.sparkSession
-    path = f"{work_dir(spark)}/{label}-{uuid.uuid4().hex}"
-    df.write.parquet(path)
-    return spark.read.schema(df.schema).parquet(path)
+    work_dir(df.sparkSession)  # registers a local folder where none is set
+    return df.checkpoint()
 
 
 def let(value: Column, body: Callable[[Column], Column]) -> Column:

@@ -113,22 +113,22 @@ def components(edges: DataFrame) -> DataFrame:
     turn: the first ends stars at once, the second shortens any chain, so the rounds
     grow with the logarithm of the largest component.
     """
-    edges, roots, turn = stored(edges, "links"), None, 0
+    edges, roots, turn = stored(edges), None, 0
     while not edges.isEmpty():
         order = F.xxhash64("v", F.lit(turn)) if turn % 2 else F.col("v")
         both = edges.select(F.col("a").alias("u"), F.explode(F.array("a", "b")).alias("v")).unionAll(
             edges.select(F.col("b").alias("u"), F.explode(F.array("a", "b")).alias("v")))
         joined = stored(both.groupBy("u").agg(F.min(F.struct(order.alias("o"), "v")).alias("least"))
-                        .select("u", F.col("least.v").alias("to")), "joined")
+                        .select("u", F.col("least.v").alias("to")))
         if roots is None:
             roots = joined.select(F.col("u").alias("vertex"), F.col("to").alias("root"))
         else:
             roots = stored(roots.join(joined, F.col("root") == F.col("u"), "left").select(
-                "vertex", F.coalesce("to", "root").alias("root")), "roots")
+                "vertex", F.coalesce("to", "root").alias("root")))
         edges = stored(
             edges.join(joined.select(F.col("u").alias("a"), F.col("to").alias("x")), "a")
             .join(joined.select(F.col("u").alias("b"), F.col("to").alias("y")), "b")
-            .filter("x != y").select(F.least("x", "y").alias("a"), F.greatest("x", "y").alias("b")).distinct(), "links")
+            .filter("x != y").select(F.least("x", "y").alias("a"), F.greatest("x", "y").alias("b")).distinct())
         turn += 1
     if roots is None:
         return edges.select(F.col("a").alias("vertex"), F.col("b").alias("root"))
@@ -143,10 +143,10 @@ def near_duplicates(docs: DataFrame, shingle_words: int = 3, max_bits: int = 3)
     component's smallest, unless it has no other (then null). Columns other than
     ``doc_id`` and ``text`` are ignored.
     """
-    prints = stored(fingerprints(docs, shingle_words), "fingerprints")
+    prints = stored(fingerprints(docs, shingle_words))
     groups = prints.groupBy("fingerprint").agg(F.min("doc_id").alias("least"))
     rooted = stored(groups.join(components(links(prints, max_bits)), F.col("fingerprint") == F.col("vertex"), "left")
-                    .select("fingerprint", "least", F.coalesce("root", "fingerprint").alias("root")), "rooted")
+                    .select("fingerprint", "least", F.coalesce("root", "fingerprint").alias("root")))
     smallest = rooted.groupBy("root").agg(F.min("least").alias("component_id"))
     ids = rooted.join(smallest, "root").select("fingerprint", "component_id")
     return prints.join(ids, "fingerprint").select("doc_id", "fingerprint", "component_id")

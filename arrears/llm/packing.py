@@ -87,7 +87,7 @@ def pack_documents(docs: DataFrame, tokens: Column, bins: Bins = Bins()) -> Data
         docs.select(F.col("doc_id").cast("long").alias("doc_id"), length.alias("n"))
         .select("doc_id", "n", F.explode(F.sequence(F.lit(0).cast("long"), F.col("n") - 1, F.lit(longest).cast("long"))).alias("start"))
         .select("doc_id", "start", F.least(F.lit(longest), F.col("n") - F.col("start")).alias("length"),
-                F.monotonically_increasing_id().alias("row")), "pieces")
+                F.monotonically_increasing_id().alias("row")))
     shards = -(-pieces.count() // bins.shard_pieces)
 
     def packed(table: pa.Table) -> pa.Table:

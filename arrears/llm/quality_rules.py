@@ -146,7 +146,7 @@ def certified_cutoffs(measured: DataFrame, labels: DataFrame, risk: Risk = Risk(
 def judge_rows(docs: DataFrame, labels: DataFrame, carried: Column, risk: Risk = Risk()) -> DataFrame:
     """``carried``, the measures, ``base_failed`` and ``kept`` for each row of ``docs``."""
     measured = stored(docs.select(carried.alias("carried"), F.col("doc_id"), measures(F.col("text")).alias("m"))
-                      .select("carried", "doc_id", "m.*"), "text-measures")
+                      .select("carried", "doc_id", "m.*"))
     # At most one row for each band and rule, a fixed number.
     cutoffs = certified_cutoffs(measured.drop("carried"), labels, risk).collect()
     band = band_of(F.col("n_words"), risk.bands)

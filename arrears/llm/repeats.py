@@ -39,7 +39,8 @@ from arrears.llm.corpus import stored
 DEPTH = 100
 GRAM = 32
 BLOCK_BYTES = 4 << 20
-RANGE_ROWS = 1 << 20  # suffixes sorted at a time
+PART_BYTES = 1 << 18  # hashed at a time
+RANGE_ROWS = 1 << 18  # suffixes sorted at a time
 PERIOD, COVER = 7, (1, 2, 4)  # every pair of residues meets COVER after the same step below 7
 NO_ID = -(1 << 63)
 
@@ -106,11 +107,8 @@ _BYTE_HASH = _RANDOM.integers(0, 1 << 64, 256, np.uint64)
 _STEPS = [(1 << i, _RANDOM.integers(0, 1 << 63, dtype=np.uint64) * np.uint64(2) + np.uint64(1)) for i in range(5)]
 
 
-def anchored_runs(data: np.ndarray, bounds: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-    """Runs of neighbouring windows with one anchor: first start, last start, anchor hash."""
-    none = np.zeros(0, np.int64)
-    if len(data) < DEPTH:
-        return none, none, none.astype(np.uint64)
+def _anchors(data: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Position and hash of the anchor of each window of ``data``."""
     gram = _BYTE_HASH[data]
     for width, factor in _STEPS:  # of 2, 4, ... 32 bytes
         gram = gram[:-width] * factor + gram[width:]
@@ -123,16 +121,36 @@ def anchored_runs(data: np.ndarray, bounds: np.ndarray) -> tuple[np.ndarray, np.
         least = np.minimum(least[:-step], least[step:])
         reach += step
     at = (least & np.uint64(0xFFFFFFFF)).astype(np.int64)
-    whole = np.zeros(len(data) + 1, np.int8)  # windows inside one document
+    return at, gram
+
+
+def anchored_runs(data: np.ndarray, bounds: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """Runs of neighbouring windows with one anchor: first start, last start, anchor hash.
+
+    Windows are inside one document. They are taken PART_BYTES at a time, which may
+    cut a run in two.
+    """
+    change = np.zeros(len(data) + 1, np.int8)
     fits = np.diff(bounds) >= DEPTH
-    np.add.at(whole, bounds[:-1][fits], 1)
-    np.add.at(whole, bounds[1:][fits] - DEPTH + 1, -1)
-    starts = np.flatnonzero(np.cumsum(whole[:-1], dtype=np.int8)[:len(at)])
-    if not len(starts):
-        return none, none, none.astype(np.uint64)
-    new = np.flatnonzero((np.diff(at[starts]) != 0) | (np.diff(starts) != 1)) + 1
-    first, last = np.concatenate([[0], new]), np.concatenate([new, [len(starts)]]) - 1
-    return starts[first], starts[last], gram[at[starts[first]]]
+    np.add.at(change, bounds[:-1][fits], 1)
+    np.add.at(change, bounds[1:][fits] - DEPTH + 1, -1)
+    whole = np.cumsum(change[:-1], dtype=np.int8)
+    runs = [(np.zeros(0, np.int64), np.zeros(0, np.int64), np.zeros(0, np.uint64))]
+    for low in range(0, len(data), PART_BYTES):
+        starts = np.flatnonzero(whole[low:low + PART_BYTES])
+        if len(starts):
+            at, gram = _anchors(data[low:low + PART_BYTES + DEPTH - 1])
+            new = np.flatnonzero((np.diff(at[starts]) != 0) | (np.diff(starts) != 1)) + 1
+            first, last = starts[np.concatenate([[0], new])], starts[np.concatenate([new, [len(starts)]]) - 1]
+            runs.append((first + low, last + low, gram[at[first]]))
+    return tuple(map(np.concatenate, zip(*runs)))
+
+
+def _rows(batches: Iterator[pa.RecordBatch]) -> Iterator[list]:
+    """One row after the other, so that only one block is open at a time."""
+    for batch in batches:
+        for i in range(batch.num_rows):
+            yield [column[i].as_py() for column in batch.columns]
 
 
 def _sliced(hashes: np.ndarray, slices: int) -> Iterator[tuple[int, int, int]]:
@@ -147,12 +165,11 @@ def _sliced(hashes: np.ndarray, slices: int) -> Iterator[tuple[int, int, int]]:
 def _trace(slices: int):
     """Each block's different anchor hashes, by slice."""
     def traces(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            for block, lengths, data in zip(*(batch.column(i).to_pylist() for i in range(3))):
-                hashes = np.unique(anchored_runs(*_opened(lengths, data))[2])
-                rows = [(s, block, hashes[a:b].tobytes()) for s, a, b in _sliced(hashes, slices)]
-                if rows:
-                    yield _table(TRACES, *zip(*rows))
+        for block, lengths, data in _rows(batches):
+            hashes = np.unique(anchored_runs(*_opened(lengths, data))[2])
+            rows = [(s, block, hashes[a:b].tobytes()) for s, a, b in _sliced(hashes, slices)]
+            if rows:
+                yield _table(TRACES, *zip(*rows))
     return traces
 
 
@@ -173,34 +190,33 @@ def _shared(traces: pa.Table) -> pa.Table:
 def _passages(slices: int):
     """Text around anchors that occur again, by slice; and what repeats within a block."""
     def passages(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            for block, ids, lengths, packed, replies in zip(*(c.to_pylist() for c in batch.columns)):
-                data, bounds = _opened(lengths, packed)
-                first, last, hashes = anchored_runs(data, bounds)
-                values, times = np.unique(hashes, return_counts=True)
-                elsewhere = np.frombuffer(b"".join(replies or []), np.uint64)
-                again = np.isin(hashes, np.union1d(values[times > 1], elsewhere))
-                first, last, hashes = first[again], last[again], hashes[again]
-                if not len(first):
-                    continue
-                text, seen, new, copies = data.tobytes(), set(), [], []
-                for i, (a, b) in enumerate(zip(first.tolist(), (last + DEPTH).tolist())):
-                    passage = text[a:b]
-                    if passage in seen:
-                        copies.append((a, b))
-                    else:
-                        seen.add(passage)
-                        new.append(i)
-                if copies:
-                    yield _table(PASSAGES, [None], [block], *[[None]] * 4, [np.array(copies, np.int64).tobytes()])
-                new = np.array(new)[np.argsort(hashes[new], kind="stable")]
-                first, last, hashes = first[new], last[new] + DEPTH, hashes[new]
-                place = np.searchsorted(bounds, first, side="right") - 1
-                docs = np.frombuffer(ids, np.int64)[place]
-                rows = [(s, block, docs[a:b].tobytes(), first[a:b].tobytes(), (last - first)[a:b].tobytes(),
-                         zstandard.compress(b"".join(text[x:y] for x, y in zip(first[a:b].tolist(), last[a:b].tolist())), 1), None)
-                        for s, a, b in _sliced(hashes, slices)]
-                yield _table(PASSAGES, *zip(*rows))
+        for block, ids, lengths, packed, replies in _rows(batches):
+            data, bounds = _opened(lengths, packed)
+            first, last, hashes = anchored_runs(data, bounds)
+            values, times = np.unique(hashes, return_counts=True)
+            elsewhere = np.frombuffer(b"".join(replies or []), np.uint64)
+            again = np.isin(hashes, np.union1d(values[times > 1], elsewhere))
+            first, last, hashes = first[again], last[again], hashes[again]
+            if not len(first):
+                continue
+            text, seen, new, copies = data.tobytes(), set(), [], []
+            for i, (a, b) in enumerate(zip(first.tolist(), (last + DEPTH).tolist())):
+                passage = text[a:b]
+                if passage in seen:
+                    copies.append((a, b))
+                else:
+                    seen.add(passage)
+                    new.append(i)
+            if copies:
+                yield _table(PASSAGES, [None], [block], *[[None]] * 4, [np.array(copies, np.int64).tobytes()])
+            new = np.array(new)[np.argsort(hashes[new], kind="stable")]
+            first, last, hashes = first[new], last[new] + DEPTH, hashes[new]
+            place = np.searchsorted(bounds, first, side="right") - 1
+            docs = np.frombuffer(ids, np.int64)[place]
+            rows = [(s, block, docs[a:b].tobytes(), first[a:b].tobytes(), (last - first)[a:b].tobytes(),
+                     zstandard.compress(b"".join(text[x:y] for x, y in zip(first[a:b].tolist(), last[a:b].tolist())), 1), None)
+                    for s, a, b in _sliced(hashes, slices)]
+            yield _table(PASSAGES, *zip(*rows))
     return passages
 
 
@@ -297,26 +313,25 @@ def _compare(passages: pa.Table) -> pa.Table:
 def _without(whole_characters: bool):
     """Documents of each block without the given ranges."""
     def kept(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            for carried, lengths, packed, ranges in zip(*(c.to_pylist() for c in batch.columns)):
-                data, bounds = _opened(lengths, packed)
-                change = np.zeros(len(data) + 1, np.int32)
-                a, b = np.frombuffer(b"".join(ranges or []), np.int64).reshape(-1, 2).T
-                np.add.at(change, a, 1)
-                np.add.at(change, b, -1)
-                gone = np.cumsum(change[:-1]) > 0
-                if whole_characters and gone.any():
-                    lead = np.flatnonzero((data & 0xC0) != 0x80)
-                    gone = np.repeat(np.logical_or.reduceat(gone, lead), np.diff([*lead, len(data)]))
-                opens = gone & ~np.concatenate([[False], gone[:-1]])
-                opens[bounds[:-1][bounds[:-1] < len(data)]] |= gone[bounds[:-1][bounds[:-1] < len(data)]]
-                removed, spans = (np.concatenate([[0], np.cumsum(x)])[bounds] for x in (gone, opens))
-                rest, at = data[~gone].tobytes(), bounds - removed
-                counts = _table(COUNTS, np.diff(bounds), np.diff(removed), np.diff(spans),
-                                [rest[x:y] for x, y in zip(at[:-1].tolist(), at[1:].tolist())])
-                rows = pa.ipc.open_stream(zstandard.decompress(carried)).read_all()["carried"].combine_chunks()
-                rows = rows.combine_chunks() if isinstance(rows, pa.ChunkedArray) else rows
-                yield pa.RecordBatch.from_arrays([rows, *counts.columns], names=["carried", *counts.schema.names])
+        for carried, lengths, packed, ranges in _rows(batches):
+            data, bounds = _opened(lengths, packed)
+            change = np.zeros(len(data) + 1, np.int32)
+            a, b = np.frombuffer(b"".join(ranges or []), np.int64).reshape(-1, 2).T
+            np.add.at(change, a, 1)
+            np.add.at(change, b, -1)
+            gone = np.cumsum(change[:-1]) > 0
+            if whole_characters and gone.any():
+                lead = np.flatnonzero((data & 0xC0) != 0x80)
+                gone = np.repeat(np.logical_or.reduceat(gone, lead), np.diff([*lead, len(data)]))
+            opens = gone & ~np.concatenate([[False], gone[:-1]])
+            opens[bounds[:-1][bounds[:-1] < len(data)]] |= gone[bounds[:-1][bounds[:-1] < len(data)]]
+            removed, spans = (np.concatenate([[0], np.cumsum(x)])[bounds] for x in (gone, opens))
+            rest, at = data[~gone].tobytes(), bounds - removed
+            counts = _table(COUNTS, np.diff(bounds), np.diff(removed), np.diff(spans),
+                            [rest[x:y] for x, y in zip(at[:-1].tolist(), at[1:].tolist())])
+            rows = pa.ipc.open_stream(zstandard.decompress(carried)).read_all()["carried"].combine_chunks()
+            rows = rows.combine_chunks() if isinstance(rows, pa.ChunkedArray) else rows
+            yield pa.RecordBatch.from_arrays([rows, *counts.columns], names=["carried", *counts.schema.names])
     return kept
 
 
@@ -335,12 +350,12 @@ def remove_repeats(docs: DataFrame, carried: Column | None = None, whole_charact
     rows = docs.select(F.col("doc_id").cast("long").alias("doc_id"), F.coalesce("text", F.lit("")).alias("text"),
                        carried.alias("carried"))
     result = StructType([rows.schema["carried"], *DataType.fromDDL(COUNTS)])
-    blocks = stored(rows.mapInArrow(_pack_blocks, BLOCKS), "text-blocks")
+    blocks = stored(rows.mapInArrow(_pack_blocks, BLOCKS))
     replies = (blocks.select("block", "lengths", "data").mapInArrow(_trace(slices), TRACES)
                .groupBy("slice").applyInArrow(_shared, REPLIES)
                .groupBy("block").agg(F.collect_list("hashes").alias("replies")))
     passages = stored(blocks.join(replies, "block", "left").select("block", "doc_ids", "lengths", "data", "replies")
-                      .mapInArrow(_passages(slices), PASSAGES), "repeated-passages")
+                      .mapInArrow(_passages(slices), PASSAGES))
     elsewhere = passages.filter("slice is not null").groupBy("slice").applyInArrow(_compare, RANGES)
     ranges = (passages.filter("slice is null").select("block", "ranges").unionByName(elsewhere)
               .groupBy("block").agg(F.collect_list("ranges").alias("ranges")))

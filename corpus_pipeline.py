@@ -6,17 +6,19 @@ written as Parquet and read again before the next stage starts.
 
 from __future__ import annotations
 
+import uuid
 from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from arrears.llm.corpus import read_corpus, stored
+from arrears.llm.corpus import read_corpus
 from arrears.llm.near_duplicates import near_duplicates
 from arrears.llm.packing import pack_documents
 from arrears.llm.quality_rules import accepted_documents
 from arrears.llm.repeats import remove_repeats
 from arrears.llm.secret_scan import redact_secrets
+from arrears.session import work_dir
 
 
 def with_length(docs: DataFrame) -> DataFrame:
@@ -69,6 +71,9 @@ STAGES: list[tuple[str, Callable[[SparkSession, DataFrame, str], DataFrame]]] =
 def run(spark: SparkSession, data_dir: str) -> DataFrame:
     """All stages over the ``documents`` table; returns the packed sequences."""
     docs = read_corpus(spark, data_dir)
+    folder = f"{work_dir(spark)}/corpus-{uuid.uuid4().hex}"
     for name, stage in STAGES:
-        docs = stored(stage(spark, docs, data_dir), name.replace(" ", "-"))
+        path = f"{folder}/{name.replace(' ', '_')}"
+        stage(spark, docs, data_dir).write.parquet(path)
+        docs = spark.read.parquet(path)
     return docs
