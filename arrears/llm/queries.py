@@ -2,10 +2,12 @@
 
 from __future__ import annotations
 
+import os
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from arrears.llm import near_duplicates, packing, quality_rules, repeats, secret_scan
+from arrears.llm import near_duplicates, packing, piece_encoding, quality_rules, repeats, secret_scan
 from arrears.llm.corpus import read_corpus
 
 
@@ -43,3 +45,14 @@ def document_near_duplicates(spark: SparkSession, data_dir: str) -> DataFrame:
 def document_sequences(spark: SparkSession, data_dir: str) -> DataFrame:
     """All documents packed into sequences of byte tokens, with an end mark for each."""
     return packing.pack_documents(read_corpus(spark, data_dir), F.octet_length("text") + 1)
+
+
+def document_tokens(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Token count of every document, and digests of its ids and of their decoding.
+
+    The model is ``piece_bpe_32k.model`` in the folder that TOKENIZER_DIR names.
+    """
+    model = os.path.join(os.environ["TOKENIZER_DIR"], "piece_bpe_32k.model")
+    return piece_encoding.encode_documents(read_corpus(spark, data_dir), model).select(
+        "doc_id", "n_tokens", F.sha2("ids", 256).alias("ids_sha256"),
+        F.sha2(F.col("decoded").cast("binary"), 256).alias("decoded_sha256"))
