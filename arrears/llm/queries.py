@@ -7,8 +7,10 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from arrears.llm import near_duplicates, packing, piece_encoding, quality_rules, repeats, secret_scan
+from arrears.llm import (language, near_duplicates, packing, piece_encoding, quality_rules, repeats, secret_scan,
+                         text_quality)
 from arrears.llm.corpus import read_corpus
+from arrears.llm.learning import fold
 
 
 def document_quality_rules(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -56,3 +58,21 @@ def document_tokens(spark: SparkSession, data_dir: str) -> DataFrame:
     return piece_encoding.encode_documents(read_corpus(spark, data_dir), model).select(
         "doc_id", "n_tokens", F.sha2("ids", 256).alias("ids_sha256"),
         F.sha2(F.col("decoded").cast("binary"), 256).alias("decoded_sha256"))
+
+
+def document_languages(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Predicted language of every document; a quarter of them is held out of the training."""
+    docs, held_out = read_corpus(spark, data_dir), fold(F.col("doc_id"), 4) == 2
+    network = language.train(docs.filter(~held_out & F.col("doc_id").isNotNull()))
+    return language.identify(docs, network, F.struct("doc_id", held_out.alias("held_out"))).select(
+        "carried.*", "lang_pred", "score")
+
+
+def document_quality_scores(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Quality score of every document; a fifth of them is held out of the training."""
+    docs, held_out = read_corpus(spark, data_dir), fold(F.col("doc_id"), 5) == 0
+    seen = ~held_out & F.col("doc_id").isNotNull()
+    good = read_corpus(spark, data_dir, "labels").filter(seen & (F.col("quality") == 1))
+    scorer = text_quality.train(docs.filter(seen), good)
+    scores = text_quality.score_texts(docs, scorer, F.struct("doc_id", held_out.alias("held_out")))
+    return scores.select("carried.*", "score", (F.col("score") >= 0.3).cast("int").alias("predicted"))
