@@ -4,11 +4,11 @@ from __future__ import annotations
 
 import os
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from arrears.llm import (language, near_duplicates, packing, piece_encoding, quality_rules, repeats, secret_scan,
-                         text_quality)
+from arrears.llm import (language, near_duplicates, packing, personal_data, piece_encoding, quality_rules, repeats,
+                         secret_scan, text_quality)
 from arrears.llm.corpus import read_corpus
 from arrears.llm.learning import fold
 
@@ -76,3 +76,20 @@ def document_quality_scores(spark: SparkSession, data_dir: str) -> DataFrame:
     scorer = text_quality.train(docs.filter(seen), good)
     scores = text_quality.score_texts(docs, scorer, F.struct("doc_id", held_out.alias("held_out")))
     return scores.select("carried.*", "score", (F.col("score") >= 0.3).cast("int").alias("predicted"))
+
+
+def document_personal_data(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Personal data of every document: counts by kind, a digest of what patterns found, all spans."""
+    found = personal_data.find_personal_data(read_corpus(spark, data_dir))
+    names = F.array(*map(F.lit, personal_data.KINDS))
+
+    def listed(spans: Column) -> Column:
+        return F.array_join(F.transform(spans, lambda s: F.concat_ws(
+            ":", F.get(names, s["kind"]), s["start"].cast("string"), s["end"].cast("string"))), ",")
+
+    def named(kind: int) -> Column:
+        return F.size(F.filter("spans", lambda s: s["named"] & (s["kind"] == kind))).cast("long")
+
+    return found.select("doc_id", *(named(k).alias(f"n_{kind}") for k, kind in enumerate(personal_data.KINDS)),
+                        F.sha2(listed(F.filter("spans", lambda s: s["named"])), 256).alias("base_sha256"),
+                        listed(F.col("spans")).alias("spans"))
