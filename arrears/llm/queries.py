@@ -8,7 +8,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from arrears.llm import (language, near_duplicates, packing, personal_data, piece_encoding, quality_rules, repeats,
-                         secret_scan, text_quality)
+                         secret_scan, text_quality, vector_search)
 from arrears.llm.corpus import read_corpus
 from arrears.llm.learning import fold
 
@@ -93,3 +93,12 @@ def document_personal_data(spark: SparkSession, data_dir: str) -> DataFrame:
     return found.select("doc_id", *(named(k).alias(f"n_{kind}") for k, kind in enumerate(personal_data.KINDS)),
                         F.sha2(listed(F.filter("spans", lambda s: s["named"])), 256).alias("base_sha256"),
                         listed(F.col("spans")).alias("spans"))
+
+
+def embedding_neighbours(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The 5 vectors with the highest integer inner product for every 50th one."""
+    whole = F.transform("embedding", lambda x: F.floor(256 * x.cast("double")).cast("double"))
+    return vector_search.best_partners(
+        read_corpus(spark, data_dir, "embeddings").filter(F.forall("embedding", lambda x: (
+            x.isNotNull() & ~F.isnan(x) & (F.abs(x) < float("inf"))))),
+        whole, F.col("vec_id") % 50 == 0, k=5)
