@@ -3,11 +3,15 @@
 from __future__ import annotations
 
 import os
+import tempfile
+import zipfile
 from collections.abc import Callable
+from pathlib import Path
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+import arrears
 from arrears.session import work_dir
 
 # White space of the word definition: space, tab, line feed, vertical tab,
@@ -15,6 +19,21 @@ from arrears.session import work_dir
 SPACES = r"[\x20\x09-\x0D]"
 
 
+_shipped: set[str] = set()
+
+
+def ship_package(spark: SparkSession) -> None:
+    """Send this library to the executors, whose Python may not have it; once an application."""
+    context = spark.sparkContext
+    if context.applicationId not in _shipped:
+        package = Path(arrears.__file__).parent
+        with zipfile.ZipFile(Path(tempfile.mkdtemp(prefix="arrears-")) / "arrears_package.zip", "w") as archive:
+            for source in sorted(package.rglob("*.py")):
+                archive.write(source, source.relative_to(package.parent))
+        context.addPyFile(archive.filename)
+        _shipped.add(context.applicationId)
+
+
 def read_corpus(spark: SparkSession, data_dir: str, name: str = "documents") -> DataFrame:
     """Read one corpus table through Spark, from any store Spark can open."""
     return spark.read.parquet(os.path.join(data_dir, f"{name}.parquet"))

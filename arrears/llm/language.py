@@ -17,6 +17,7 @@ import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from arrears.llm.corpus import ship_package
 from arrears.llm.learning import descend, drawn, text_parts
 
 WINDOW = 256
@@ -141,6 +142,7 @@ def identify(docs: DataFrame, network: ByteNetwork | None, carried: Column) -> D
     Texts that are null or have no letter are ``und`` with score 0, as is every text
     without a network. Only ``text`` is read for the prediction.
     """
+    ship_package(docs.sparkSession)
     rows = docs.select(carried.alias("carried"), F.coalesce("text", F.lit("")).alias("text"))
     schema = rows.drop("text").schema.add("lang_pred", "string").add("score", "double")
 

@@ -23,7 +23,7 @@ import xxhash
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from arrears.llm.corpus import stored, texts_of
+from arrears.llm.corpus import ship_package, stored, texts_of
 
 BYTES = 8
 POSITION_SETS = [s for s in combinations(range(BYTES), 4) if s[0] ^ s[1] ^ s[2] ^ s[3] == 0]
@@ -56,6 +56,7 @@ def fingerprints(docs: DataFrame, shingle_words: int = 3) -> DataFrame:
                                  np.uint64, batch.num_rows)
             yield pa.RecordBatch.from_arrays([batch.column(0), pa.array(prints.view(np.int64))],
                                              names=["doc_id", "fingerprint"])
+    ship_package(docs.sparkSession)
     return texts_of(docs).mapInArrow(hashed, "doc_id long, fingerprint long")
 
 
@@ -98,6 +99,7 @@ def links(prints: DataFrame, max_bits: int = 3) -> DataFrame:
             found = np.array(pairs, np.uint64).reshape(-1, 2).view(np.int64)
             yield pa.RecordBatch.from_arrays([pa.array(found[:, 0]), pa.array(found[:, 1])], names=["a", "b"])
 
+    ship_package(prints.sparkSession)
     return (prints.select("fingerprint").distinct()
             .select("fingerprint", F.explode(_postings(F.col("fingerprint"))).alias("posting"))
             .groupBy("posting").agg(F.collect_list("fingerprint").alias("members"))

@@ -18,7 +18,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from arrears.llm.corpus import stored
+from arrears.llm.corpus import ship_package, stored
 
 SEQUENCES = ("sequence_id long, capacity long, n_tokens long, "
              "doc_ids array<long>, starts array<long>, lengths array<long>")
@@ -81,6 +81,7 @@ def pack_documents(docs: DataFrame, tokens: Column, bins: Bins = Bins()) -> Data
     in order. Repeated rows are packed as often as they occur; null ids stay null;
     other columns are ignored. No documents give no sequences.
     """
+    ship_package(docs.sparkSession)
     longest = bins.capacities[-1]
     length = F.greatest(F.coalesce(tokens.cast("long"), F.lit(1)), F.lit(1))
     pieces = stored(

@@ -24,7 +24,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from arrears.llm.corpus import texts_of
+from arrears.llm.corpus import ship_package, texts_of
 
 KINDS = ("email", "ip", "card", "phone")
 NONE = len(KINDS)  # the label of other tokens
@@ -84,6 +84,7 @@ class Field:
     spans: list[tuple[int, int, int]]  # document, start, end
     shapes: list[int]
     labels: list[int]  # by the patterns
+    telling: list[bool]  # long enough to point to someone
     near: list[tuple[int, int]]
     again: list[tuple[int, int]]
 
@@ -123,7 +124,8 @@ def grow_field(field: Field, document: int, text: str, named: list[Span]) -> Non
             field.near.append((node - 1, node))
         end_before = m.end()
         key = digits[-7:] if len(digits) >= 7 else token.partition("@")[0].lower()
-        if len(key) >= 5:
+        field.telling.append(len(key) >= 5)
+        if field.telling[-1]:
             if key in last:
                 field.again.append((last[key], node))
             last[key] = node
@@ -133,7 +135,7 @@ def _marked(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple[pa.RecordBatch,
     for whole in batches:
         for low in range(0, whole.num_rows, 1024):
             batch = whole.slice(low, 1024)
-            named, field = [], Field([], [], [], [], [])
+            named, field = [], Field([], [], [], [], [], [])
             for i, text in enumerate(batch.column("text")):
                 text = text.as_py()
                 named.append(named_spans(text) if SIGNAL.search(text) else [])
@@ -194,10 +196,11 @@ def find_personal_data(docs: DataFrame, least_belief: float = 0.5) -> DataFrame:
     """``doc_id`` and ``spans`` of each whole text, in order of kind and start.
 
     A span has its ``kind`` (a position in ``KINDS``), ``start`` and ``end`` (code points,
-    end exclusive) and ``named``: whether a pattern found it. The field adds tokens that no
-    pattern touches and whose label has ``least_belief``. A null text counts as empty;
+    end exclusive) and ``named``: whether a pattern found it. The field adds tokens of 5
+    characters or more that no pattern touches and whose label has ``least_belief``. A null text counts as empty;
     repeated rows each give a row; other columns are ignored.
     """
+    ship_package(docs.sparkSession)
     texts = texts_of(docs)
     # At most one row for each shape or label and label, a fixed number.
     counted = texts.mapInArrow(_count, COUNTS).groupBy("part", "a", "b").agg(F.sum("n").alias("n")).collect()
@@ -209,7 +212,7 @@ def find_personal_data(docs: DataFrame, least_belief: float = 0.5) -> DataFrame:
             spans = [[(*s, True) for s in one] for one in named]
             if field.spans:
                 beliefs = label_beliefs(field, tables)
-                for node in np.flatnonzero((np.array(field.labels) == NONE) & (beliefs[:, :NONE].max(1) >= least_belief)):
+                for node in np.flatnonzero((np.array(field.labels) == NONE) & field.telling & (beliefs[:, :NONE].max(1) >= least_belief)):
                     document, start, end = field.spans[node]
                     spans[document].append((int(beliefs[node, :NONE].argmax()), start, end, False))
             rows = [[dict(zip(("kind", "start", "end", "named"), s)) for s in sorted(one)] for one in spans]

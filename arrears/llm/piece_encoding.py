@@ -24,7 +24,7 @@ import pyarrow as pa
 from pyspark import SparkFiles
 from pyspark.sql import DataFrame
 
-from arrears.llm.corpus import texts_of
+from arrears.llm.corpus import ship_package, texts_of
 
 SPACE = "▁"
 WORD = re.compile(f"{SPACE}*[^{SPACE}]+|{SPACE}+")
@@ -178,6 +178,7 @@ def encode_documents(docs: DataFrame, model_file: str) -> DataFrame:
     rows each give a row; other columns are ignored. The model file is sent to the
     executors.
     """
+    ship_package(docs.sparkSession)
     docs.sparkSession.sparkContext.addFile(model_file)
     name = model_file.rsplit("/", 1)[-1]
 

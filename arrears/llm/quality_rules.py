@@ -28,10 +28,10 @@ MAX_REPEAT_PERCENT = 50
 
 # Measures that the rules compare with their cut-offs.
 RULES = {
-    "symbols_per_word": F.col("n_symbols") / F.greatest("n_words", F.lit(1)),
-    "capital_share": F.col("n_capitals") / F.greatest("word_chars", F.lit(1)),
-    "duplicate_lines": F.col("n_dup_lines") / F.greatest("n_lines", F.lit(1)),
-    "repeated_words": F.col("n_repeat_words") / F.greatest("n_words", F.lit(1)),
+    "symbols_per_word": "n_symbols / greatest(n_words, 1)",
+    "capital_share": "n_capitals / greatest(word_chars, 1)",
+    "duplicate_lines": "n_dup_lines / greatest(n_lines, 1)",
+    "repeated_words": "n_repeat_words / greatest(n_words, 1)",
 }
 
 
@@ -130,7 +130,7 @@ def certified_cutoffs(measured: DataFrame, labels: DataFrame, risk: Risk = Risk(
     good = (labels.groupBy("doc_id").agg(F.min("quality").alias("quality"))
             .filter("quality = 1").select("doc_id"))
     holdout = measured.filter(~base_failed()).join(good, "doc_id", "left_semi")
-    above = [F.count_if(value > cutoff).alias(f"{rule}@{i}")
+    above = [F.count_if(F.expr(value) > cutoff).alias(f"{rule}@{i}")
              for rule, value in RULES.items() for i, cutoff in enumerate(risk.cutoffs)]
     counts = holdout.groupBy(band_of(F.col("n_words"), risk.bands).alias("band")).agg(
         F.count("*").alias("n"), *above)
@@ -152,7 +152,7 @@ def judge_rows(docs: DataFrame, labels: DataFrame, carried: Column, risk: Risk =
     band = band_of(F.col("n_words"), risk.bands)
     above = F.lit(False)
     for row in cutoffs:
-        above = above | ((band == row["band"]) & (RULES[row["rule"]] > row["cutoff"]))
+        above = above | ((band == row["band"]) & (F.expr(RULES[row["rule"]]) > row["cutoff"]))
     return measured.withColumn("base_failed", base_failed()).withColumn(
         "kept", ~F.col("base_failed") & ~above)
 

@@ -34,7 +34,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import DataType, StructType
 
-from arrears.llm.corpus import stored
+from arrears.llm.corpus import ship_package, stored
 
 DEPTH = 100
 GRAM = 32
@@ -345,6 +345,7 @@ def remove_repeats(docs: DataFrame, carried: Column | None = None, whole_charact
     byte goes, so that ``kept`` stays valid text.
     """
     spark = docs.sparkSession
+    ship_package(spark)
     slices = 16 * int(spark.conf.get("spark.sql.shuffle.partitions"))
     carried = F.col("doc_id") if carried is None else carried
     rows = docs.select(F.col("doc_id").cast("long").alias("doc_id"), F.coalesce("text", F.lit("")).alias("text"),

@@ -22,6 +22,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from arrears.llm.corpus import ship_package
 from arrears.llm.learning import descend, drawn, text_parts
 
 # Kinds of bytes; all others are of the first kind.
@@ -128,6 +129,7 @@ def _described(rows: DataFrame) -> DataFrame:
             yield pa.RecordBatch.from_arrays(
                 [batch.column("trusted"), pa.ListArray.from_arrays(np.arange(len(sizes) + 1, dtype=np.int32) * FEATURES, flat)],
                 names=["trusted", "features"])
+    ship_package(rows.sparkSession)
     return rows.mapInArrow(features, "trusted boolean, features array<float>")
 
 
@@ -157,6 +159,7 @@ def score_texts(docs: DataFrame, scorer: Scorer | None, carried: Column) -> Data
     Null texts count as empty. Without a scorer every score is 0.5. Only ``text`` is read
     for the score.
     """
+    ship_package(docs.sparkSession)
     rows = docs.select(carried.alias("carried"), F.coalesce("text", F.lit("")).alias("text"))
 
     def scored(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:

@@ -19,7 +19,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from arrears.llm.corpus import stored
+from arrears.llm.corpus import ship_package, stored
 
 CELLS = "vec_id long, vector array<double>, is_query boolean, cell int, distance double"
 ROUTED = "block long, is_query boolean, vec_id long, vector array<double>"
@@ -86,13 +86,14 @@ def best_partners(vectors: DataFrame, vector: Column, is_query: Column, k: int =
     length than most take no part; rows with the same id and vector count once. Other columns
     are ignored. No vectors give no rows.
     """
+    ship_package(vectors.sparkSession)
     rows = vectors.select(F.col("vec_id").cast("long").alias("vec_id"), vector.alias("vector"), is_query.alias("is_query"))
     finite = F.forall("vector", lambda x: x.isNotNull() & ~F.isnan(x) & (F.abs(x) < float("inf")))
     rows = rows.filter(F.col("vec_id").isNotNull() & F.col("vector").isNotNull() & (F.size("vector") > 0)).filter(finite)
     lengths = rows.groupBy(F.size("vector").alias("n")).count().orderBy(F.desc("count"), "n").limit(1).collect()
     rows = rows.filter(F.size("vector") == (lengths[0]["n"] if lengths else 0)).distinct()
     sample = rows.orderBy(F.xxhash64("vec_id"), "vector").limit(layout.pivots).collect()
-    pivots = np.array([r["vector"] for r in sample], float).reshape(len(sample), -1)
+    pivots = np.array([r["vector"] for r in sample], float).reshape(len(sample), -1 if sample else 1)
 
     def assign(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
