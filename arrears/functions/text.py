@@ -44,3 +44,24 @@ def sar_text(amount: Column | str) -> Column:
     digits = F.translate(F.format_number(F.abs(rounded), 2), LATIN_NUMERALS, ARABIC_NUMERALS)
     sign = F.when(rounded < 0, F.lit("-")).otherwise(F.lit(""))
     return F.concat(sign, digits, F.lit(SAR_SUFFIX))
+
+
+def is_json_object(text: Column) -> Column:
+    """True when the whole text is one JSON object in strict syntax; NULL text is not.
+
+    The parser ignores what follows a complete value, so the text is parsed as
+    the element of an array and as a field's value: text after the object would
+    have to close both.
+    """
+    def parses(before: str, after: str) -> Column:
+        return F.try_parse_json(F.concat(F.lit(before), text, F.lit(after)))
+
+    element = F.schema_of_variant(F.try_variant_get(parses("[", "]"), "$[0]", "variant"))
+    return F.coalesce(element.startswith("OBJECT")
+                      & F.try_variant_get(parses("[", "]"), "$[1]", "variant").isNull()
+                      & parses('{"x":', "}").isNotNull(), F.lit(False))
+
+
+def compact_json(text: Column) -> Column:
+    """JSON text without white space outside strings; keys and numbers stay as written."""
+    return F.regexp_replace(text, r'("(?:[^"\\]|\\.)*+")|\s+', "$1")

@@ -18,6 +18,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import BooleanType, StringType
 
+from arrears.functions.text import compact_json, is_json_object
 from arrears.sources.tables import drop_copies
 
 LEDGER_STATUSES = ["completed", "pending", "failed"]
@@ -53,12 +54,6 @@ def _exists(keys: DataFrame, key: str, flag: str) -> DataFrame:
         .withColumn(flag, F.lit(True))
 
 
-def is_json_object(text: Column) -> Column:
-    """True when the text parses as a JSON object (not an array, scalar or
-    broken text); NULL text is not an object."""
-    return F.coalesce(F.json_object_keys(text).isNotNull(), F.lit(False))
-
-
 def blank(text: Column) -> Column:
     """NULL or empty after trimming."""
     return F.coalesce(F.trim(text) == "", F.lit(True))
@@ -261,7 +256,8 @@ def check_payment_feed(feed: DataFrame, accounts: DataFrame) -> DataFrame:
 
 def patch_rows(table: DataFrame, patches: DataFrame, key: str,
                rules: list[tuple[Column, str]] | None = None,
-               scope: DataFrame | None = None) -> tuple[DataFrame, DataFrame]:
+               scope: DataFrame | None = None,
+               count_all: bool = False) -> tuple[DataFrame, DataFrame]:
     """Apply partial updates; returns ``(next_snapshot, rejected)``.
 
     ``patches`` holds ``key``, ``fields`` (the names a patch sets) and one
@@ -269,7 +265,9 @@ def patch_rows(table: DataFrame, patches: DataFrame, key: str,
     A patch is rejected when it names no field or a column the table does
     not have, when its key is unknown or outside ``scope`` (a frame of
     allowed keys), when it breaks a field rule (checked on the patched row,
-    columns prefixed ``new_``), or when its key is patched more than once.
+    columns prefixed ``new_``), or when its key has another valid patch. With
+    ``count_all`` invalid patches count as well: every patch of a key that is
+    patched more than once is rejected.
     """
     columns = [c for c in table.columns if c != key]
     known = F.array(*[F.lit(c) for c in columns])
@@ -295,7 +293,8 @@ def patch_rows(table: DataFrame, patches: DataFrame, key: str,
     # A key with several otherwise valid patches is ambiguous: all of its
     # patches are rejected. Valid patches are counted per key by aggregation.
     first_pass = joined.withColumn("_reason", first_failure(checks))
-    valid_n = (first_pass.filter(F.col("_reason").isNull()).groupBy(key)
+    counted = first_pass if count_all else first_pass.filter(F.col("_reason").isNull())
+    valid_n = (counted.groupBy(key)
                .agg(F.count(F.lit(1)).alias("_valid_n")))
     checked = (first_pass.join(valid_n, key, "left")
                .withColumn("reason", F.coalesce(F.col("_reason"), F.when(
@@ -327,7 +326,7 @@ def patch_widgets(widgets: DataFrame, dashboards: DataFrame, patches: DataFrame,
     prepared = (patches.join(owned, "dashboard_id", "left")
                 .withColumn("widget_title", F.trim("widget_title"))
                 .withColumn("config", F.when(is_json_object(config),
-                                             F.to_json(F.try_parse_json(config)))
+                                             compact_json(config))
                             .otherwise(config)))
     rules = [(F.col("_board_owned").isNull(), "not_owned"),
              (~F.col("dashboard_id").eqNullSafe(F.col("_old_dashboard_id")), "not_on_dashboard")]
@@ -424,25 +423,28 @@ def set_default(dashboards: DataFrame, patches: DataFrame,
     return snapshot, rejected
 
 
-def insert_if_absent(table: DataFrame, rows: DataFrame, key: str | list[str],
-                     order: str | None = None) -> tuple[DataFrame, DataFrame]:
-    """Add rows whose natural key is new; returns ``(next_snapshot, rejected)``.
-
-    A row is rejected as ``exists`` when the table already has its key, and
-    as ``duplicate_key`` when an earlier row of the batch (by ``order``,
-    else by the key columns) has the same key. Running the same batch again
-    inserts nothing more.
-    """
+def absent_rows(table: DataFrame, rows: DataFrame, key: str | list[str], order: str) -> DataFrame:
+    """``rows`` with a verdict: ``exists`` when the table has the key already,
+    ``duplicate_key`` when an earlier row of the batch (by ``order``) has it."""
     keys = [key] if isinstance(key, str) else list(key)
-    order_col = F.col(order) if order else F.monotonically_increasing_id()
-    positioned = rows.withColumn("_pos", order_col)
+    positioned = rows.withColumn("_pos", F.col(order))
     # The first position per key by aggregation, joined back.
     firsts = positioned.groupBy(*keys).agg(F.min("_pos").alias("_first"))
     present = table.select(*keys).distinct().withColumn("_exists", F.lit(True))
-    checked = verdict(positioned.join(firsts, keys, "left").join(present, keys, "left"), [
+    return verdict(positioned.join(firsts, keys, "left").join(present, keys, "left"), [
         (F.col("_exists").isNotNull(), "exists"),
         (F.col("_pos") > F.col("_first"), "duplicate_key"),
     ])
+
+
+def insert_if_absent(table: DataFrame, rows: DataFrame, key: str | list[str],
+                     order: str) -> tuple[DataFrame, DataFrame]:
+    """Add rows whose natural key is new; returns ``(next_snapshot, rejected)``.
+
+    Rejected rows carry the reasons of :func:`absent_rows`. Running the same
+    batch again inserts nothing more.
+    """
+    checked = absent_rows(table, rows, key, order)
     accepted = checked.filter("accepted").select(*table.columns)
     rejected = checked.filter(~F.col("accepted")).select(*rows.columns, "reason")
     return table.unionByName(accepted), rejected

@@ -88,12 +88,12 @@ def _delinquency_measures(keys: list[str], legacy_figures: bool) -> list[Column]
         npl = F.sum(F.when(dpd > NPL_DPD, outstanding * w).otherwise(F.lit(0)))
         avg_dpd = (F.sum(F.when(dpd.isNotNull(), dpd * w)).cast("double")
                    / F.sum(F.when(dpd.isNotNull(), w)).cast("double"))
-        active = F.sum(F.coalesce(F.col("n_active"), F.lit(0)))
+        active = F.coalesce(F.sum("n_active"), F.lit(0))
     else:
         total = F.sum(outstanding)
         npl = F.sum(F.when(dpd > NPL_DPD, outstanding).otherwise(F.lit(0)))
         avg_dpd = F.avg(dpd)
-        active = F.sum(F.coalesce(F.col("n_active"), F.lit(0)))
+        active = F.coalesce(F.sum("n_active"), F.lit(0))
     return [
         F.count(F.lit(1)).alias("total_accounts"),
         total.cast(MONEY_SUM).alias("total_outstanding"),

@@ -16,9 +16,12 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import DateType, DecimalType, IntegerType, LongType, StringType
 
 from arrears.functions.dates import period_start
+from arrears.functions.text import is_json_object
 from arrears.operators.ledger import completed_rows, core_measures
 
 DEFAULT_BRANCH_LIMIT = 10
+# Stands for limits too long for a number; no source has as many rows.
+MOST_ROWS = 2**31 - 1
 TREND_PERIODS = ("daily", "weekly", "monthly")
 
 
@@ -83,9 +86,7 @@ def widget_branch_comparison(ledger: DataFrame, branches: DataFrame,
 def widget_settings(widgets: DataFrame) -> DataFrame:
     """Parse each widget's config into the fields evaluation needs.
 
-    ``json_object_keys`` is NULL unless the text is a JSON object, which
-    tells an invalid config apart and a JSON ``null`` limit apart from a
-    missing one. The limit is the number (or digits-only text) given, NULL
+    ``json_object_keys`` tells a JSON ``null`` limit apart from a missing one. The limit is the number (or digits-only text) given, NULL
     for JSON null (no limit), and the default when absent or unusable.
     """
     keys = F.json_object_keys("config")
@@ -94,12 +95,12 @@ def widget_settings(widgets: DataFrame) -> DataFrame:
     digits = raw_limit.rlike("^[0-9]+$")
     limit = (F.when(~F.coalesce(has_limit, F.lit(False)), F.lit(DEFAULT_BRANCH_LIMIT))
              .when(raw_limit.isNull(), F.lit(None))
-             .when(digits, raw_limit.cast(LongType()))
+             .when(digits, F.coalesce(raw_limit.try_cast("bigint"), F.lit(MOST_ROWS)))
              .otherwise(F.lit(DEFAULT_BRANCH_LIMIT)))
     period = F.get_json_object("config", "$.period")
     return widgets.select(
         F.col("id").alias("widget_id"),
-        keys.isNotNull().alias("is_object"),
+        is_json_object(F.col("config")).alias("is_object"),
         F.get_json_object("config", "$.dataSource").alias("source"),
         F.when(period.isin(*TREND_PERIODS), period).otherwise(F.lit("monthly")).alias("period"),
         limit.alias("limit"))
@@ -218,7 +219,8 @@ def evaluate_widgets(widgets: DataFrame, dashboards: DataFrame, ledger: DataFram
                 .alias("transaction_count")),
         "row_no", "branch_code", "total_collected", "transaction_count")
     kept = F.when(F.col("limit").isNull(), ranked).otherwise(
-        F.slice(ranked, F.lit(1), F.greatest(F.col("limit"), F.lit(0)).cast(IntegerType())))
+        F.slice(ranked, F.lit(1), F.least(F.greatest(F.col("limit"), F.lit(0)), F.size(ranked))
+                .cast(IntegerType())))
     branch_rows = (valid.filter(F.col("source") == "branch_comparison")
                    .select("widget_id", F.explode(kept).alias("item"))
                    .select("widget_id", F.lit("ok").alias("status"),

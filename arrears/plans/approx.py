@@ -26,7 +26,8 @@ def approx_daily_paying_accounts(spark: SparkSession, data_dir: str) -> DataFram
 def approx_quarterly_unique_customers(spark: SparkSession, data_dir: str) -> DataFrame:
     """Estimated distinct paying customers per branch and quarter.
 
-    Merged from monthly customer sketches instead of rescanning the ledger.
+    Merged from one customer sketch per branch and month, so the ledger is
+    read once and its customers are never shuffled.
     """
     ledger = read_table(spark, data_dir, "collection_transactions")
     return ops.quarterly_unique_customers(ops.monthly_customer_sketches(ledger))

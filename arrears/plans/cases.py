@@ -80,11 +80,12 @@ def daily_collection_report(spark: SparkSession, data_dir: str, day: dt.date = R
     """The daily report entry point.
 
     Stores the day's activity list, payment list, summary row and
-    breakdown under ``out_dir`` (default: the shared work folder),
-    partitioned by report date so a rerun replaces only that day, and
-    returns the stored summary row.
+    breakdown under ``out_dir`` (default: the shared work folder), in a
+    folder for the date and the collector (or ``all``), which a rerun
+    replaces even with nothing to report. Returns the stored summary row.
     """
     out = out_dir or dataset_path(spark, "daily_collection_report", data_dir)
+    folder = f"report_date={day}/scope={'all' if collector is None else collector}"
     acts = ops.day_activities(*_day_inputs(spark, data_dir), day, None, collector)
     pays = ops.day_payments(_t(spark, data_dir, "payment_transactions"),
                             _t(spark, data_dir, "finance_accounts"),
@@ -101,14 +102,11 @@ def daily_collection_report(spark: SparkSession, data_dir: str, day: dt.date = R
     }
     try:
         for name, df in parts.items():
-            if "report_date" not in df.columns:
-                df = df.withColumn("report_date", F.lit(day))
-            write_table(df, f"{out}/{name}", ["report_date"], replace_partitions=True)
+            write_table(df.drop("report_date"), f"{out}/{name}/{folder}")
     finally:
         acts.unpersist()
         pays.unpersist()
-    stored = spark.read.parquet(f"{out}/summary").filter(F.col("report_date") == F.lit(day))
-    return stored.select("report_date", "collector", "total_activities", "total_payments",
+    return spark.read.parquet(f"{out}/summary/{folder}").select(F.lit(day).alias("report_date"), "collector", "total_activities", "total_payments",
                          "total_amount_collected", "promises_to_pay", "total_promise_amount",
                          "total_amount_formatted", "total_promise_formatted")
 
@@ -155,15 +153,15 @@ def accounts_worklist(spark: SparkSession, data_dir: str, status: str = "Active"
                       out_dir: str | None = None) -> DataFrame:
     """The worklist entry point: one page plus paging totals.
 
-    With ``out_dir`` the page's own summary (cases and outstanding per
-    status over the page's rows, beside the totals over all matches) is
-    stored there as ``page_summary``.
+    The page's own summary (cases and outstanding per status over the
+    page's rows, beside the totals over all matches) is stored as
+    ``page_summary`` under ``out_dir`` (default: the shared work folder).
     """
     inputs = _worklist_inputs(spark, data_dir)
-    if out_dir is not None:
-        matches = ops.worklist_matches(*inputs, status, search)
-        page_rows = ops.page_of(matches, sort_by, sort_order, page, limit)
-        write_table(ops.worklist_summary(matches, limit, page_rows), f"{out_dir}/page_summary")
+    out = out_dir or dataset_path(spark, "accounts_worklist", data_dir)
+    matches = ops.worklist_matches(*inputs, status, search)
+    page_rows = ops.page_of(matches, sort_by, sort_order, page, limit)
+    write_table(ops.worklist_summary(matches, limit, page_rows), f"{out}/page_summary")
     return ops.accounts_worklist(*inputs, status, search, page, limit, sort_by, sort_order)
 
 
@@ -184,8 +182,8 @@ def account_detail(spark: SparkSession, data_dir: str, as_of: dt.date = REPORT_D
                    case_ids: list[int] | None = None, out_dir: str | None = None) -> DataFrame:
     """Account detail per case: names, days overdue, activity and payment counts.
 
-    With ``out_dir`` the detail behind it is stored there as well: each
-    selected case's activity history as rows in time order (``activities``)
+    The detail behind it is stored under ``out_dir`` (default: the shared
+    work folder): each selected case's activity history as rows in time order (``activities``)
     and each of their accounts' latest ten payments as one nested list
     (``payments``, newest first).
     """
@@ -193,12 +191,11 @@ def account_detail(spark: SparkSession, data_dir: str, as_of: dt.date = REPORT_D
     activities = _t(spark, data_dir, "collection_activities")
     payments = _t(spark, data_dir, "payment_transactions")
     users = _t(spark, data_dir, "users")
-    if out_dir is not None:
-        chosen = cases if case_ids is None else cases.filter(F.col("case_id").isin(case_ids))
-        write_table(ops.case_activities(chosen, activities, users), f"{out_dir}/activities")
-        mine = accounts.join(chosen.select("account_id"), "account_id", "left_semi")
-        write_table(ops.latest_payment_lists(ops.recent_payments(payments, mine)),
-                    f"{out_dir}/payments")
+    out = out_dir or dataset_path(spark, "account_detail", data_dir)
+    chosen = cases if case_ids is None else cases.filter(F.col("case_id").isin(case_ids))
+    write_table(ops.case_activities(chosen, activities, users), f"{out}/activities")
+    mine = accounts.join(chosen.select("account_id"), "account_id", "left_semi")
+    write_table(ops.latest_payment_lists(ops.recent_payments(payments, mine)), f"{out}/payments")
     return ops.account_detail(cases, customers, accounts, users, activities, payments, as_of,
                               case_ids)
 

@@ -21,7 +21,7 @@ from arrears.operators import ledger as ledger_ops
 from arrears.operators import maintenance as ops
 from arrears.plans.params import RANGE_END, RANGE_START
 from arrears.sources import SCHEMAS, read_table
-from arrears.sources.sinks import (EXPORT_FORMATS, export, path_exists, read_export,
+from arrears.sources.sinks import (EXPORT_FORMATS, export, in_partitions, keep_rejected, path_exists, read_export,
                                    remove_staging, run_path, write_table)
 
 EXPORT_TYPES = ("transactions", "summary", "comparison")
@@ -38,17 +38,13 @@ def _with_column(schema: StructType, name: str) -> StructType:
 
 
 def _store_verdicts(checked: DataFrame, columns: list[str], out: str,
-                    partition_by: list[str] | None = None, append: bool = False) -> None:
+                    partition_by: list[str] | None = None) -> None:
     """Write accepted rows and the quarantine. The checked rows are kept
     (memory, spilling to disk) for the two writes, so the checks and their
     joins run once; a lost executor only recomputes its own partitions."""
     checked = checked.persist(StorageLevel.MEMORY_AND_DISK)
     try:
-        accepted = checked.filter("accepted").select(*columns)
-        if append:
-            accepted.write.mode("append").parquet(f"{out}/accepted")
-        else:
-            write_table(accepted, f"{out}/accepted", partition_by)
+        write_table(checked.filter("accepted").select(*columns), f"{out}/accepted", partition_by)
         write_table(checked.filter(~F.col("accepted")).select(*columns, "reason"),
                     f"{out}/quarantine")
     finally:
@@ -56,10 +52,9 @@ def _store_verdicts(checked: DataFrame, columns: list[str], out: str,
 
 
 def _verdict_job(spark: SparkSession, checked: DataFrame, table: str, key_cols: list[str],
-                 out_dir: str | None, stored: list[str] | None = None,
-                 append: bool = False) -> DataFrame:
+                 out_dir: str | None, stored: list[str] | None = None) -> DataFrame:
     out = out_dir or run_path(spark, "loads", table)
-    _store_verdicts(checked, stored or SCHEMAS[table].fieldNames(), out, append=append)
+    _store_verdicts(checked, stored or SCHEMAS[table].fieldNames(), out)
     return spark.read.parquet(f"{out}/accepted").select(*key_cols).withColumn(
         "accepted", F.lit(True)).withColumn("reason", F.lit(None).cast(StringType())) \
         .unionByName(spark.read.parquet(f"{out}/quarantine").select(
@@ -122,15 +117,21 @@ def user_registration_load(spark: SparkSession, data_dir: str,
 def widget_load(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Bulk widget creation checked against field rules and dashboards.
 
-    Accepted widgets are appended to the widget table at
-    ``<out_dir>/accepted``; rejections go to the quarantine with reasons.
-    The returned verdicts cover this batch only.
+    Accepted widgets whose id is new are appended to the widget table at
+    ``<out_dir>/accepted`` with trimmed type and title; rejections are kept in
+    the quarantine with reasons. The returned verdicts cover this batch only.
     """
     incoming = _t(spark, data_dir, "dashboard_widgets")
     checked = ops.check_widgets(incoming, _t(spark, data_dir, "user_dashboards"))
     out = out_dir or run_path(spark, "loads", "dashboard_widgets")
     columns = SCHEMAS["dashboard_widgets"].fieldNames()
-    _store_verdicts(checked, columns, out, append=True)
+    accepted = checked.filter("accepted").select(*columns).withColumns(
+        {c: F.trim(c) for c in ("widget_type", "widget_title")})
+    present = spark.read.schema(SCHEMAS["dashboard_widgets"]).parquet(f"{out}/accepted") \
+        if path_exists(spark, f"{out}/accepted") else accepted.limit(0)
+    ops.absent_rows(present, accepted, "id", "id").filter("accepted").select(*columns) \
+        .write.mode("append").parquet(f"{out}/accepted")
+    keep_rejected(checked.filter(~F.col("accepted")).select(*columns, "reason"), f"{out}/quarantine")
     return checked.select("id", "accepted", "reason")
 
 
@@ -159,32 +160,41 @@ def merge_payment_feed(spark: SparkSession, feed: DataFrame, accounts: DataFrame
                        table_path: str) -> DataFrame:
     """Upsert a payment feed into the payments table at ``table_path``.
 
-    The feed is de-duplicated and checked; rejected rows go to
-    ``<table_path>_quarantine``. Only the months the feed touches are
-    rewritten: their current rows are merged with the batch (batch rows
-    win by ``transaction_id``) in a staging folder and then swapped in
-    with dynamic partition overwrite, so replaying a batch changes nothing.
+    The feed is de-duplicated and checked; each batch's rejected rows are
+    kept in ``<table_path>_quarantine``. The months that the batch touches, and
+    those that hold earlier versions of its payments, are rewritten: their rows
+    are merged with the batch (batch rows win by ``transaction_id``) in a staging
+    folder and swapped in with dynamic partition overwrite. So a payment whose
+    date moves is stored once, and replaying a batch changes nothing.
     """
     columns = SCHEMAS["payment_transactions"].fieldNames()
+    schema = _with_column(SCHEMAS["payment_transactions"], "payment_month")
     checked = ops.check_payment_feed(feed, accounts).persist(StorageLevel.MEMORY_AND_DISK)
     batch = checked.filter("accepted").select(*columns, "payment_month")
-    write_table(checked.filter(~F.col("accepted")).select(*columns, "reason"),
-                f"{table_path}_quarantine")
-    existing = None
+    keep_rejected(checked.filter(~F.col("accepted")).select(*columns, "reason"),
+                  f"{table_path}_quarantine")
+
+    def months_of(rows: DataFrame) -> set:
+        return {r[0] for r in rows.select("payment_month").distinct().collect()}
+
+    months, existing = months_of(batch), None
     if path_exists(spark, table_path):
-        months = batch.select("payment_month").distinct()
-        existing = (spark.read.schema(_with_column(SCHEMAS["payment_transactions"],
-                                                   "payment_month")).parquet(table_path)
-                    .join(months, "payment_month", "left_semi")
-                    .select(*columns, "payment_month"))
+        table = spark.read.schema(schema).parquet(table_path)
+        # Only ids and months are read here, to find payments whose date moved.
+        months |= months_of(table.select("transaction_id", "payment_month").join(
+            batch.select("transaction_id"), "transaction_id", "left_semi"))
+        existing = table.filter(in_partitions("payment_month", months)).select(
+            *columns, "payment_month")
     staging = run_path(spark, "staging")
     write_table(ops.upsert(existing, batch, "transaction_id"), staging)
     checked.unpersist()
-    write_table(spark.read.parquet(staging), table_path, ["payment_month"],
-                replace_partitions=True)
+    merged = spark.read.schema(schema).parquet(staging)
+    write_table(merged, table_path, ["payment_month"], replace_partitions=True)
+    # A month whose last payment moved away has no rows to replace it with.
+    for month in months - months_of(merged):
+        write_table(merged.limit(0).drop("payment_month"), f"{table_path}/payment_month={month}")
     remove_staging(spark, staging)
-    return spark.read.schema(_with_column(SCHEMAS["payment_transactions"], "payment_month")) \
-        .parquet(table_path).select(*columns)
+    return spark.read.schema(schema).parquet(table_path).select(*columns)
 
 
 def ingest_payment_feed(spark: SparkSession, data_dir: str,
@@ -265,7 +275,7 @@ def patch_branches(spark: SparkSession, data_dir: str, patches: list[dict],
     """Apply partial branch updates; write the next snapshot and rejections."""
     branches = _t(spark, data_dir, "branches")
     snapshot, rejected = ops.patch_rows(branches, patch_frame(spark, "branches", ["id"], patches),
-                                        "id")
+                                        "id", count_all=True)
     return _snapshot(spark, "branches", snapshot, rejected, out_dir)
 
 

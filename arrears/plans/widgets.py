@@ -2,8 +2,9 @@
 
 from __future__ import annotations
 
+import datetime as dt
+
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from arrears.functions import sqltext as q
 from arrears.operators import widgets as ops
@@ -31,27 +32,35 @@ def widget_branch_comparison(spark: SparkSession, data_dir: str, limit: int = 10
                                         _t(spark, data_dir, "branches"), limit=limit)
 
 
-def evaluate_widgets(spark: SparkSession, data_dir: str, user_id: int | None = None) -> DataFrame:
-    """Evaluate every widget on an existing dashboard by its config."""
-    return ops.evaluate_widgets(_t(spark, data_dir, "dashboard_widgets"),
+WIDGET_ROWS = ("widget_id bigint, status string, row_no int, period_date date, "
+               "branch_code string, total_collected decimal(28,2), transaction_count bigint")
+
+
+def evaluate_widgets(spark: SparkSession, data_dir: str, user_id: int | None = None,
+                     start: dt.datetime | None = None, end: dt.datetime | None = None,
+                     branch_id: int | None = None, out_dir: str | None = None) -> DataFrame:
+    """Evaluate every widget on an existing dashboard by its config.
+
+    Each widget's rows are stored partitioned by widget for the dashboard to
+    read, and returned. ``user_id`` limits the widgets, the time range and
+    ``branch_id`` the ledger rows behind them.
+    """
+    rows = ops.evaluate_widgets(_t(spark, data_dir, "dashboard_widgets"),
                                 _t(spark, data_dir, "user_dashboards"),
                                 _t(spark, data_dir, "collection_transactions"),
-                                _t(spark, data_dir, "branches"), user_id)
+                                _t(spark, data_dir, "branches"), user_id, start=start, end=end,
+                                branch_id=branch_id)
+    out = out_dir or (f"{dataset_path(spark, 'widget_data', data_dir)}/"
+                      f"user_id={'all' if user_id is None else user_id}")
+    write_table(rows.repartition("widget_id"), out, ["widget_id"])
+    return spark.read.schema(WIDGET_ROWS).parquet(out)
 
 
 def widget_data(spark: SparkSession, data_dir: str, user_id: int = 1,
-                out_dir: str | None = None) -> DataFrame:
-    """Widget data entry point: evaluate and store one user's widgets.
-
-    Each widget's rows are stored partitioned by widget for the dashboard
-    to read.
-    """
-    rows = evaluate_widgets(spark, data_dir, user_id)
-    out = out_dir or f"{dataset_path(spark, 'widget_data', data_dir)}/user_id={user_id}"
-    write_table(rows, out, ["widget_id"])
-    stored = spark.read.parquet(out)
-    return stored.select(F.col("widget_id").cast("bigint"), "status", "row_no", "period_date",
-                         "branch_code", "total_collected", "transaction_count")
+                start: dt.datetime | None = None, end: dt.datetime | None = None,
+                branch_id: int | None = None, out_dir: str | None = None) -> DataFrame:
+    """Widget data entry point: evaluate and store one user's widgets."""
+    return evaluate_widgets(spark, data_dir, user_id, start, end, branch_id, out_dir)
 
 
 def dashboard_catalog(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import re
 import tempfile
 
 from pyspark.sql import SparkSession
@@ -35,13 +36,17 @@ def work_dir(spark: SparkSession) -> str:
     On a cluster this is ``spark.checkpoint.dir``, which must name shared
     storage. Only when it is unset (local runs and tests) is a fresh local
     folder created and registered as the context's checkpoint folder (the
-    setting itself cannot change at run time).
+    setting itself cannot change at run time). Executors on other machines
+    would not see such a folder, so a cluster without the setting is an error.
     """
     current = spark.conf.get("spark.checkpoint.dir", None)
     if not current:
         registered = spark.sparkContext._jsc.sc().getCheckpointDir()
         current = registered.get() if registered.isDefined() else None
     if not current:
+        master = spark.sparkContext.master
+        if not re.fullmatch(r"local(\[.*\])?", master):
+            raise ValueError(f"spark.checkpoint.dir must name shared storage on {master}")
         current = tempfile.mkdtemp(prefix="arrears-")
         spark.sparkContext.setCheckpointDir(current)
     return current.rstrip("/")

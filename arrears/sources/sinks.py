@@ -5,8 +5,10 @@ from __future__ import annotations
 import hashlib
 import os
 import uuid
+from collections.abc import Iterable
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from arrears.session import work_dir
 
@@ -83,7 +85,8 @@ def dataset_path(spark: SparkSession, job: str, data_dir: str) -> str:
     """A stable location for one job's stored results over one data folder:
     rerunning on the same data replaces them, other data folders never
     touch them."""
-    key = hashlib.sha1(os.path.abspath(data_dir).encode("utf-8")).hexdigest()[:12]
+    fs, p = _fs_path(spark, data_dir)
+    key = hashlib.sha1(fs.makeQualified(p).toString().encode("utf-8")).hexdigest()[:12]
     return output_path(spark, job, key)
 
 
@@ -97,8 +100,26 @@ def is_directory(spark: SparkSession, path: str) -> bool:
     return bool(fs.exists(p) and fs.getFileStatus(p).isDirectory())
 
 
+def keep_rejected(rejected: DataFrame, path: str) -> None:
+    """Store one batch's rejected rows beside those of earlier batches.
+
+    The folder is named by the rows' content, so a repeated batch replaces
+    its own rows only. A batch without rejections stores nothing.
+    """
+    found = rejected.agg(F.count(F.lit(1)), F.bit_xor(F.xxhash64(*rejected.columns))).first()
+    if found[0]:
+        write_table(rejected, f"{path}/batch={found[0]}-{found[1] % (1 << 64):016x}")
+
+
+def in_partitions(partition_col: str, values: Iterable) -> Column:
+    """Literal filter on partition values, which prunes the scan; NULL counts as a value."""
+    values = list(values)
+    known = F.col(partition_col).isin([v for v in values if v is not None])
+    return known | F.col(partition_col).isNull() if None in values else known
+
+
 def append_new_keys(spark: SparkSession, table_path: str, rows: DataFrame, key: str,
-                    partition_col: str) -> DataFrame:
+                    partition_col: str) -> set:
     """Append the rows of ``rows`` whose ``key`` the table lacks.
 
     Only the partitions the batch touches are read for the anti-join, and
@@ -106,12 +127,13 @@ def append_new_keys(spark: SparkSession, table_path: str, rows: DataFrame, key:
     restart) appends nothing twice. Returns the touched partition values.
     """
     batch = rows.distinct()
-    touched = batch.select(partition_col).distinct()
+    touched = {r[0] for r in batch.select(partition_col).distinct().collect()}
     new_rows = batch
     if path_exists(spark, table_path):
         existing = (spark.read.parquet(table_path).select(partition_col, key)
-                    .join(touched, partition_col, "left_semi"))
-        new_rows = batch.join(existing, [partition_col, key], "left_anti")
+                    .filter(in_partitions(partition_col, touched)))
+        new_rows = batch.join(existing, (batch[key] == existing[key])
+                              & batch[partition_col].eqNullSafe(existing[partition_col]), "left_anti")
     new_rows.write.mode("append").partitionBy(partition_col).parquet(table_path)
     return touched
 

@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import DecimalType
 
 from arrears.sources.schemas import SCHEMAS
-from arrears.sources.sinks import (append_new_keys, is_directory, path_exists,
+from arrears.sources.sinks import (append_new_keys, in_partitions, is_directory, path_exists,
                                    replace_partitions)
 from arrears.sources.tables import table_path
 
@@ -104,7 +104,7 @@ def stream_activity_counts(spark: SparkSession, stream: DataFrame, out_dir: str,
         rows = with_part(activity_day(batch), "activity_date", unit).select(
             "activity_id", "activity_date", "part", "collector_id", "activity_type")
         touched = append_new_keys(spark, seen, rows, "activity_id", "part")
-        touched_rows = spark.read.parquet(seen).join(touched, "part", "left_semi")
+        touched_rows = spark.read.parquet(seen).filter(in_partitions("part", touched))
         replace_partitions(with_part(activity_counts(touched_rows), "activity_date", unit),
                            counts, "part")
 
@@ -130,7 +130,7 @@ def stream_payment_totals(spark: SparkSession, stream: DataFrame, out_dir: str,
             "transaction_id", "payment_date", "account_id", "payment_amount"), "payment_date",
             unit)
         touched = append_new_keys(spark, seen, rows, "transaction_id", "part")
-        touched_rows = spark.read.parquet(seen).join(touched, "part", "left_semi")
+        touched_rows = spark.read.parquet(seen).filter(in_partitions("part", touched))
         replace_partitions(with_part(payment_totals(touched_rows), "payment_date", unit), totals,
                            "part")
 
@@ -155,7 +155,7 @@ def stream_branch_collections(spark: SparkSession, stream: DataFrame, out_dir: s
                                        F.to_date("transaction_date").alias("transaction_day")),
                          "transaction_day", unit)
         touched = append_new_keys(spark, seen, rows, "id", "part")
-        touched_rows = spark.read.parquet(seen).join(touched, "part", "left_semi")
+        touched_rows = spark.read.parquet(seen).filter(in_partitions("part", touched))
         replace_partitions(with_part(branch_day_totals(touched_rows), "transaction_day", unit),
                            totals, "part")
 
@@ -228,8 +228,8 @@ def stream_daily_report(spark: SparkSession, feed: DataFrame, cases: DataFrame,
                           .join(account_customers.select("account_id"), "account_id",
                                 "left_semi")
                           .select("id", "day", "payment_amount"), "day", unit)
-        parts = append_new_keys(spark, acts_path, acts, "id", "part").unionByName(
-            append_new_keys(spark, pays_path, pays, "id", "part")).distinct()
+        parts = append_new_keys(spark, acts_path, acts, "id", "part") | \
+            append_new_keys(spark, pays_path, pays, "id", "part")
         touched_acts = _read_if_present(spark, acts_path, "promise_amount", parts)
         touched_pays = _read_if_present(spark, pays_path, "payment_amount", parts)
         replace_partitions(with_part(report_day_rows(touched_acts, touched_pays), "report_date",
@@ -240,10 +240,10 @@ def stream_daily_report(spark: SparkSession, feed: DataFrame, cases: DataFrame,
 
 
 def _read_if_present(spark: SparkSession, path: str, amount: str,
-                     parts: DataFrame) -> DataFrame:
+                     parts: set) -> DataFrame:
     """Rows of the touched partitions from a de-duplication table, or an
     empty frame when nothing has been stored there yet."""
     if path_exists(spark, path):
-        return (spark.read.parquet(path).join(parts, "part", "left_semi")
+        return (spark.read.parquet(path).filter(in_partitions("part", parts))
                 .select("id", "day", amount))
     return spark.createDataFrame([], f"id bigint, day date, {amount} decimal(18,2)")

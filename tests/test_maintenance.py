@@ -193,14 +193,15 @@ def test_validate_rows_applies_rules_in_order(spark):
                       (5, '["a"]', "chart", "config"), (5, '{"a":1}', "chart", None)]
 
 
-def test_widget_load_appends_accepted_widgets(spark, data_root):
+def test_widget_load_adds_each_widget_once(spark, data_root):
     data_dir = os.path.join(data_root, "odd")
     out = tempfile.mkdtemp(prefix="widgets-")
     first = jobs.widget_load(spark, data_dir, out)
     accepted = first.filter("accepted").count()
     assert spark.read.parquet(f"{out}/accepted").count() == accepted
     jobs.widget_load(spark, data_dir, out)
-    assert spark.read.parquet(f"{out}/accepted").count() == 2 * accepted
+    assert spark.read.parquet(f"{out}/accepted").count() == accepted
+    assert spark.read.parquet(f"{out}/accepted").filter("widget_title <> trim(widget_title)").isEmpty()
 
 
 def test_worklist_page_summary_is_stored(spark, data_root):
