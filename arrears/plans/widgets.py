@@ -53,7 +53,7 @@ def evaluate_widgets(spark: SparkSession, data_dir: str, user_id: int | None = N
     out = out_dir or (f"{dataset_path(spark, 'widget_data', data_dir)}/"
                       f"user_id={'all' if user_id is None else user_id}")
     write_table(rows.repartition("widget_id"), out, ["widget_id"])
-    return spark.read.schema(WIDGET_ROWS).parquet(out)
+    return spark.read.schema(WIDGET_ROWS).parquet(out).select(*rows.columns)
 
 
 def widget_data(spark: SparkSession, data_dir: str, user_id: int = 1,
