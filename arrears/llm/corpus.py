@@ -59,6 +59,20 @@ def stored(df: DataFrame) -> DataFrame:
     return df.checkpoint()
 
 
+def stored_by(df: DataFrame, key: str) -> DataFrame:
+    """``stored``, dealt out by ``key``, so that later joins on it leave ``df`` in place.
+
+    Adaptive plans don't tell how their result is dealt out, so this step runs without.
+    """
+    conf = df.sparkSession.conf
+    parts, adaptive = int(conf.get("spark.sql.shuffle.partitions")), conf.get("spark.sql.adaptive.enabled")
+    conf.set("spark.sql.adaptive.enabled", "false")
+    try:
+        return stored(df.repartition(parts, key))
+    finally:
+        conf.set("spark.sql.adaptive.enabled", adaptive)
+
+
 def let(value: Column, body: Callable[[Column], Column]) -> Column:
     """Evaluate ``value`` once and use it several times in ``body``."""
     return F.get(F.transform(F.array(value), body), F.lit(0))

@@ -34,19 +34,20 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import DataType, StructType
 
-from arrears.llm.corpus import ship_package, stored
+from arrears.llm.corpus import ship_package, stored, stored_by
 
 DEPTH = 100
 GRAM = 32
 BLOCK_BYTES = 4 << 20
 PART_BYTES = 1 << 18  # hashed at a time
+SHARES = 8  # of a bucket, compared one after the other
 RANGE_ROWS = 1 << 18  # suffixes sorted at a time
 PERIOD, COVER = 7, (1, 2, 4)  # every pair of residues meets COVER after the same step below 7
 NO_ID = -(1 << 63)
 
 BLOCKS = "block long, doc_ids binary, lengths binary, data binary, rows binary"
 TRACES = "slice long, block long, hashes binary"
-PASSAGES = "slice long, block long, docs binary, starts binary, lengths binary, data binary, ranges binary"
+PASSAGES = "slice long, block long, docs binary, starts binary, lengths binary, data binary, shares binary, ranges binary"
 REPLIES = "block long, hashes binary"
 RANGES = "block long, ranges binary"
 COUNTS = "n_bytes long, n_removed long, n_spans long, kept binary"
@@ -77,7 +78,7 @@ def _pack_blocks(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             stream.write_table(rows.select(["carried"]))
         return _table(BLOCKS, [first + made], [docs[order].tobytes()],
                       [np.array([t.size for t in texts], np.int64).tobytes()],
-                      [zstandard.compress(b"".join(texts), 1)], [zstandard.compress(carried.getvalue(), 1)])
+                      [zstandard.compress(b"".join(texts), 3)], [zstandard.compress(carried.getvalue(), 1)])
 
     parts, size = [], 0
     for batch in batches:
@@ -208,13 +209,14 @@ def _passages(slices: int):
                     seen.add(passage)
                     new.append(i)
             if copies:
-                yield _table(PASSAGES, [None], [block], *[[None]] * 4, [np.array(copies, np.int64).tobytes()])
+                yield _table(PASSAGES, [None], [block], *[[None]] * 5, [np.array(copies, np.int64).tobytes()])
             new = np.array(new)[np.argsort(hashes[new], kind="stable")]
             first, last, hashes = first[new], last[new] + DEPTH, hashes[new]
             place = np.searchsorted(bounds, first, side="right") - 1
             docs = np.frombuffer(ids, np.int64)[place]
             rows = [(s, block, docs[a:b].tobytes(), first[a:b].tobytes(), (last - first)[a:b].tobytes(),
-                     zstandard.compress(b"".join(text[x:y] for x, y in zip(first[a:b].tolist(), last[a:b].tolist())), 1), None)
+                     zstandard.compress(b"".join(text[x:y] for x, y in zip(first[a:b].tolist(), last[a:b].tolist())), 1),
+                     (hashes[a:b] % np.uint64(SHARES)).astype(np.uint8).tobytes(), None)
                     for s, a, b in _sliced(hashes, slices)]
             yield _table(PASSAGES, *zip(*rows))
     return passages
@@ -281,15 +283,20 @@ def _compare(passages: pa.Table) -> pa.Table:
     docs, starts, lengths = (np.concatenate(parts[name]) for name in ("docs", "starts", "lengths"))
     block = np.repeat(blocks, [len(x) for x in parts["docs"]])
     text = b"".join(map(zstandard.decompress, passages["data"].to_pylist()))
+    share = np.frombuffer(b"".join(passages["shares"].to_pylist()), np.uint8)
     ends = np.cumsum(lengths)
-    seen, new, copies = set(), [], []
-    for i in np.lexsort((starts, block, docs)).tolist():  # earliest first
-        passage = text[ends[i] - lengths[i]:ends[i]]
-        (copies if passage in seen else new).append(i)
-        seen.add(passage)
-    copies = np.array(copies, np.int64)
-    found = [(block[copies], starts[copies], starts[copies] + lengths[copies])]
-    if len(new) > 1:
+    order = np.lexsort((starts, block, docs))  # earliest first
+    found = []
+    for number in range(SHARES):  # equal windows are in the same one
+        seen, new, copies = set(), [], []
+        for i in order[share[order] == number].tolist():
+            passage = text[ends[i] - lengths[i]:ends[i]]
+            (copies if passage in seen else new).append(i)
+            seen.add(passage)
+        copies = np.array(copies, np.int64)
+        found.append((block[copies], starts[copies], starts[copies] + lengths[copies]))
+        if len(new) < 2:
+            continue
         new = np.array(new)
         joined = np.frombuffer(b"".join(text[ends[i] - lengths[i]:ends[i]] for i in new), np.uint8)
         windows = lengths[new] - DEPTH + 1
@@ -346,12 +353,13 @@ def remove_repeats(docs: DataFrame, carried: Column | None = None, whole_charact
     """
     spark = docs.sparkSession
     ship_package(spark)
-    slices = 16 * int(spark.conf.get("spark.sql.shuffle.partitions"))
     carried = F.col("doc_id") if carried is None else carried
     rows = docs.select(F.col("doc_id").cast("long").alias("doc_id"), F.coalesce("text", F.lit("")).alias("text"),
                        carried.alias("carried"))
     result = StructType([rows.schema["carried"], *DataType.fromDDL(COUNTS)])
-    blocks = stored(rows.mapInArrow(_pack_blocks, BLOCKS))
+    # Neither join below moves the texts again.
+    blocks = stored_by(rows.mapInArrow(_pack_blocks, BLOCKS), "block")
+    slices = 16 * int(spark.conf.get("spark.sql.shuffle.partitions"))
     replies = (blocks.select("block", "lengths", "data").mapInArrow(_trace(slices), TRACES)
                .groupBy("slice").applyInArrow(_shared, REPLIES)
                .groupBy("block").agg(F.collect_list("hashes").alias("replies")))
