@@ -150,7 +150,7 @@ def labelled_summary(acts: DataFrame, pays: DataFrame, day: dt.date,
         sar_text("total_promise_amount").alias("total_promise_formatted"))
 
 
-def _unknown(value: Column) -> Column:
+def or_unknown(value: Column) -> Column:
     return F.when(value.isNull() | (value == ""), F.lit("unknown")).otherwise(value)
 
 
@@ -162,7 +162,7 @@ def daily_breakdown(day_acts: DataFrame, day_pays: DataFrame) -> DataFrame:
     pays = day_pays.select(F.lit("payment_method").alias("dimension"),
                            F.col("payment_method").alias("value"))
     return (acts.unionByName(pays)
-            .groupBy("dimension", _unknown(F.col("value")).alias("value"))
+            .groupBy("dimension", or_unknown(F.col("value")).alias("value"))
             .agg(F.count(F.lit(1)).alias("count"))
             .orderBy("dimension", F.col("count").desc(), "value"))
 

@@ -221,6 +221,22 @@ def check_registrations(users: DataFrame) -> DataFrame:
         [], "duplicate_email")
 
 
+def add_users(users: DataFrame, new: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """Register new users; returns ``(next_snapshot, rejected)``.
+
+    The rules of :func:`check_registrations` apply, and an address that any existing
+    user has, active or not, is a duplicate. Accepted users are active.
+    """
+    taken = users.select(normalised_email(F.col("email")).alias("email")).distinct() \
+        .withColumn("_taken", F.lit(True))
+    reason = F.coalesce("reason", F.when(F.col("_taken"), F.lit("duplicate_email")))
+    checked = (check_registrations(new.withColumn("is_active", F.lit(True)))
+               .join(taken, "email", "left").withColumn("reason", reason))
+    added = checked.filter(F.col("reason").isNull()).select(*users.columns)
+    return users.unionByName(added), checked.filter(F.col("reason").isNotNull()).select(
+        *users.columns, "reason")
+
+
 def check_ledger_rows(ledger: DataFrame, branches: DataFrame) -> DataFrame:
     """Ledger rows: required fields, a known status and a known branch; each
     id once. Accepted rows get ``load_month`` for month partitioning."""

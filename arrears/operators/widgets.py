@@ -267,3 +267,32 @@ def dashboard_contents(dashboards: DataFrame, widgets: DataFrame, user_id: int |
     seq = F.when(F.col("widget_id").isNull(), F.lit(0)).otherwise(F.row_number().over(order))
     return joined.select("dashboard_id", seq.cast(IntegerType()).alias("widget_seq"),
                          "widget_id", "widget_type", "widget_title", "position_x", "position_y")
+
+
+DATA_ROWS = ("array<struct<row_no:int,period_date:date,branch_code:string,"
+             "total_collected:decimal(28,2),transaction_count:bigint>>")
+
+
+def user_dashboard_view(widgets: DataFrame, dashboards: DataFrame, ledger: DataFrame,
+                        branches: DataFrame, user_id: int, start: dt.datetime | None = None,
+                        end: dt.datetime | None = None, branch_id: int | None = None) -> DataFrame:
+    """One user's dashboards: every widget in layout order with its data rows as an array.
+
+    The range and branch apply as in :func:`evaluate_widgets`. ``data`` is empty for
+    widgets that can't be evaluated or have no rows; a list holds one entry per period or
+    branch, so its length doesn't depend on the number of ledger rows. Dashboards without
+    widgets keep one row with NULL status.
+    """
+    item = F.struct("row_no", "period_date", "branch_code", "total_collected", "transaction_count")
+    results = (evaluate_widgets(widgets, dashboards, ledger, branches, user_id, start=start, end=end,
+                                branch_id=branch_id)
+               .groupBy("widget_id")
+               .agg(F.first("status").alias("status"),
+                    F.array_sort(F.collect_list(F.when(F.col("status") == "ok", item))).alias("data")))
+    names = dashboards.select(F.col("id").alias("dashboard_id"), "dashboard_name")
+    # An evaluated widget without result rows is still fine.
+    status = F.when(F.col("widget_id").isNotNull(), F.coalesce("status", F.lit("ok")))
+    return (dashboard_contents(dashboards, widgets, user_id).join(names, "dashboard_id")
+            .join(results, "widget_id", "left")
+            .select("dashboard_id", "dashboard_name", "widget_seq", "widget_id", "widget_title",
+                    status.alias("status"), F.coalesce("data", F.array().cast(DATA_ROWS)).alias("data")))

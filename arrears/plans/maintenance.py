@@ -270,6 +270,16 @@ def _snapshot(spark: SparkSession, table: str, snapshot: DataFrame, rejected: Da
     return spark.read.schema(SCHEMAS[table]).parquet(f"{out}/snapshot")
 
 
+def add_users(spark: SparkSession, data_dir: str, new: DataFrame,
+              out_dir: str | None = None) -> DataFrame:
+    """Register new users in the user table; write the next snapshot and rejections.
+
+    ``new`` has the columns ``id``, ``email``, ``first_name``, ``last_name`` and ``role``.
+    """
+    snapshot, rejected = ops.add_users(_t(spark, data_dir, "users"), new)
+    return _snapshot(spark, "users", snapshot, rejected, out_dir)
+
+
 def patch_branches(spark: SparkSession, data_dir: str, patches: list[dict],
                    out_dir: str | None = None) -> DataFrame:
     """Apply partial branch updates; write the next snapshot and rejections."""

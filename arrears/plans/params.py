@@ -13,3 +13,4 @@ RANGE_END = dt.datetime(2024, 6, 30, 23, 59, 59, 999999)  # inclusive end (end o
 MONTH_START = dt.date(2025, 10, 1)           # first day of the daily-history reports
 TOP_LIMIT = 10                               # rows of the top-k reports
 PAGE_SIZE = 20                               # worklist page size
+MONTH_END = dt.date(2025, 10, 31)            # date of the month-end close

@@ -8,6 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from arrears.functions import sqltext as q
 from arrears.operators import widgets as ops
+from arrears.plans.params import RANGE_END, RANGE_START
 from arrears.sources import read_table
 from arrears.sources.sinks import dataset_path, write_table
 
@@ -75,6 +76,16 @@ def dashboard_contents(spark: SparkSession, data_dir: str) -> DataFrame:
                                   _t(spark, data_dir, "dashboard_widgets"))
 
 
+def user_dashboard_view(spark: SparkSession, data_dir: str, user_id: int = 1,
+                        start: dt.datetime | None = RANGE_START, end: dt.datetime | None = RANGE_END,
+                        branch_id: int | None = 3) -> DataFrame:
+    """One user's dashboards as they open them, for a time range and a branch."""
+    return ops.user_dashboard_view(_t(spark, data_dir, "dashboard_widgets"),
+                                   _t(spark, data_dir, "user_dashboards"),
+                                   _t(spark, data_dir, "collection_transactions"),
+                                   _t(spark, data_dir, "branches"), user_id, start, end, branch_id)
+
+
 # Reference SQL (DuckDB, tables registered as views by name) stating what
 # the jobs above return with their default parameters.
 

@@ -1,4 +1,4 @@
-"""Declared schemas of the twelve collections tables.
+"""Declared schemas of the collections tables.
 
 Ids are BIGINT, money DECIMAL(18,2), dates DATE and event times
 TIMESTAMP_NTZ (zone-free). Every non-key column is nullable.
@@ -70,6 +70,13 @@ SCHEMAS: dict[str, StructType] = {
         ("widget_title", StringType()), ("position_x", IntegerType()),
         ("position_y", IntegerType()), ("width", IntegerType()), ("height", IntegerType()),
         ("config", StringType()), ("is_visible", BooleanType())),
+    "collectors": _schema(
+        ("collector_id", LongType()), ("employee_name", StringType()), ("is_active", BooleanType())),
+    "collector_performance": _schema(
+        ("collector_id", LongType()), ("performance_date", DateType()), ("target_amount", MONEY)),
+    "finance_account_snapshots": _schema(
+        ("account_id", LongType()), ("snapshot_date", DateType()), ("dpd", IntegerType()),
+        ("outstanding_amount", MONEY), ("account_status", StringType())),
 }
 
 # Primary keys. Activities and payments may be delivered more than once;

@@ -10,7 +10,8 @@ import duckdb
 
 TABLES = ["branches", "collection_targets", "users", "customers", "finance_accounts",
           "collection_cases", "collection_activities", "payment_transactions", "promise_to_pay",
-          "collection_transactions", "user_dashboards", "dashboard_widgets"]
+          "collection_transactions", "user_dashboards", "dashboard_widgets", "collectors",
+          "collector_performance", "finance_account_snapshots"]
 
 
 # DuckDB type names and the Spark types they stand for.
@@ -49,6 +50,8 @@ def _norm(value):
         return value.normalize() if value != 0 else decimal.Decimal(0)
     if isinstance(value, (dt.datetime, dt.date, str, int, bool)) or value is None:
         return value
+    if isinstance(value, dict):
+        return str(sorted(value.items()))
     return str(value)
 
 
