@@ -117,11 +117,18 @@ def _random_looking(token: Column, rule: Entropy) -> Column:
     ).otherwise(window_entropy(token, TOKEN_CHARS, rule.window) >= rule.text_bits)
 
 
+def _covered(match: Column, spans: Column) -> Column:
+    """Whether ``spans``, in order of their starts, leave no character of ``match`` free."""
+    return F.aggregate(spans, match["start"], lambda at, s: (
+        F.when(s["start"] <= at, F.greatest(at, s["end"])).otherwise(at))) >= match["end"]
+
+
 def secrets_in(text: Column, rule: Entropy = Entropy()) -> Column:
     """Every secret's span as (start, kind, end), in order; null texts have none.
 
     ``kind`` is a position in ``KINDS``. Matches of one pattern don't overlap;
-    those of different patterns may. Entropy spans never overlap pattern spans.
+    those of different patterns may. A random-looking token is left out only where
+    pattern spans cover all of it; otherwise its whole span stands beside theirs.
     """
     text = F.coalesce(text, F.lit(""))
     token = (r"(?<![A-Za-z0-9+/_=-])(?=[A-Za-z+/_=-]*+[0-9])"
@@ -129,12 +136,11 @@ def secrets_in(text: Column, rule: Entropy = Entropy()) -> Column:
 
     def with_entropy(named: Column) -> Column:
         high = F.filter(_located(text, token, 0), lambda m: (
-            ~F.exists(named, lambda b: (b["start"] < m["end"]) & (b["end"] > m["start"]))
-            & _random_looking(m["token"], rule)))
+            ~_covered(m, named) & _random_looking(m["token"], rule)))
         return F.sort_array(F.concat(named, F.transform(high, lambda m: F.struct(
             m["start"].alias("start"), F.lit(len(PATTERNS)).alias("kind"), m["end"].alias("end")).cast(SPAN))))
 
-    return let(F.concat(*(_named_spans(text, kind) for kind in range(len(PATTERNS)))), with_entropy)
+    return let(F.sort_array(F.concat(*(_named_spans(text, kind) for kind in range(len(PATTERNS))))), with_entropy)
 
 
 def find_secrets(docs: DataFrame, rule: Entropy = Entropy()) -> DataFrame:

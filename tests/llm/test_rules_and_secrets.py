@@ -75,6 +75,15 @@ def test_secrets_by_pattern_and_entropy(spark):
     assert spans_of(spark, "QZQZQZQZQZQZQZQZQZQZQZ1Z and 2024-01-01-00-00-00-000000") == []
 
 
+def test_partly_named_tokens_are_reported_whole(spark):
+    # Made-up access token: an account number, then random characters.
+    token = "4829175630281746593-Zk3vQ9xT1mLp7RwYb2NcHd5GsJ8fUe4KaV6oXiBq"
+    assert spans_of(spark, f"use {token} now") == [("hex", token[:19]), ("entropy", token)]
+    assert spans_of(spark, f"token={token}") == [("assign", f"token={token}"), ("hex", token[:19])]
+    row = spark.createDataFrame([(1, f"use {token} now")], "doc_id long, text string")
+    assert secret_scan.redact_secrets(row).first().text == "use [SECRET] now"
+
+
 def test_window_entropy(spark):
     token = "aab0c9f3d2aa77e1b4c6"
     def entropy(part: str) -> float:
