@@ -9,8 +9,11 @@ The suffixes that matter are sorted blockwise:
 1. Texts are packed into blocks of a few MB. In each 100-byte window the smallest
    hash of its 32-byte strings is its anchor, so equal windows have equal anchors.
    Blocks exchange anchor hashes; windows whose anchor occurs once can't repeat.
+   A frequent line gives many windows one anchor though their surroundings differ. So
+   for anchors of many blocks, hashes of the whole windows are exchanged as well.
 2. The text around the remaining anchors goes to the bucket of its anchor's hash,
-   once for each block however often it occurs there. Equal windows meet there.
+   once for each block however often it occurs there; windows with a frequent anchor go
+   one by one to the bucket of their own hash. Equal windows meet there.
 3. Each bucket sorts its suffixes to a depth of 100 bytes. The positions whose
    residue modulo 7 lies in a difference cover get ranks first. Suffixes are then
    taken one range of first bytes at a time; long ties are settled by the ranks at
@@ -40,6 +43,7 @@ DEPTH = 100
 GRAM = 32
 BLOCK_BYTES = 4 << 20
 PART_BYTES = 1 << 18  # hashed at a time
+MANY_BLOCKS = 32  # make an anchor frequent
 SHARES = 8  # of a bucket, compared one after the other
 RANGE_ROWS = 1 << 18  # suffixes sorted at a time
 PERIOD, COVER = 7, (1, 2, 4)  # every pair of residues meets COVER after the same step below 7
@@ -48,7 +52,7 @@ NO_ID = -(1 << 63)
 BLOCKS = "block long, doc_ids binary, lengths binary, data binary, rows binary"
 TRACES = "slice long, block long, hashes binary"
 PASSAGES = "slice long, block long, docs binary, starts binary, lengths binary, data binary, shares binary, ranges binary"
-REPLIES = "block long, hashes binary"
+REPLIES = "block long, hashes binary, frequent binary"
 RANGES = "block long, ranges binary"
 COUNTS = "n_bytes long, n_removed long, n_spans long, kept binary"
 
@@ -108,13 +112,39 @@ _BYTE_HASH = _RANDOM.integers(0, 1 << 64, 256, np.uint64)
 _STEPS = [(1 << i, _RANDOM.integers(0, 1 << 63, dtype=np.uint64) * np.uint64(2) + np.uint64(1)) for i in range(5)]
 
 
-def _anchors(data: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    """Position and hash of the anchor of each window of ``data``."""
+def _grams(data: np.ndarray) -> np.ndarray:
+    """Hashes of all strings of GRAM bytes."""
     gram = _BYTE_HASH[data]
     for width, factor in _STEPS:  # of 2, 4, ... 32 bytes
         gram = gram[:-width] * factor + gram[width:]
     gram ^= gram >> np.uint64(32)
     gram *= np.uint64(0x9E3779B97F4A7C15)
+    return gram
+
+
+def window_hashes(data: np.ndarray, starts: np.ndarray) -> np.ndarray:
+    """Hashes of the whole windows at ``starts``, which ascend."""
+    hashes = np.empty(len(starts), np.uint64)
+    for low in range(0, len(data), PART_BYTES):
+        a, b = np.searchsorted(starts, [low, low + PART_BYTES])
+        if b > a:
+            gram, at = _grams(data[low:low + PART_BYTES + DEPTH - 1]), starts[a:b] - low
+            mixed = gram[at]
+            for step in (GRAM, 2 * GRAM, DEPTH - GRAM):
+                mixed = mixed * _STEPS[0][1] + gram[at + step]
+            hashes[a:b] = (mixed ^ (mixed >> np.uint64(32))) * np.uint64(0x9E3779B97F4A7C15)
+    return hashes
+
+
+def _each_window(first: np.ndarray, last: np.ndarray) -> np.ndarray:
+    """All starts of runs of windows."""
+    sizes = last - first + 1
+    return np.arange(sizes.sum()) + np.repeat(first - np.cumsum(sizes) + sizes, sizes)
+
+
+def _anchors(data: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Position and hash of the anchor of each window of ``data``."""
+    gram = _grams(data)
     least = (gram & np.uint64(0xFFFFFFFF00000000)) | np.arange(len(gram), dtype=np.uint64)  # ties: the first
     reach, grams = 1, DEPTH - GRAM + 1
     while reach < grams:
@@ -174,24 +204,37 @@ def _trace(slices: int):
     return traces
 
 
+def _trace_windows(slices: int):
+    """Each block's different hashes of windows with a frequent anchor, by slice."""
+    def traces(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for block, lengths, packed, frequent in _rows(batches):
+            data, bounds = _opened(lengths, packed)
+            first, last, hashes = anchored_runs(data, bounds)
+            chosen = np.isin(hashes, np.frombuffer(b"".join(frequent), np.uint64))
+            windows = np.unique(window_hashes(data, _each_window(first[chosen], last[chosen])))
+            rows = [(s, block, windows[a:b].tobytes()) for s, a, b in _sliced(windows, slices)]
+            if rows:
+                yield _table(TRACES, *zip(*rows))
+    return traces
+
+
 def _shared(traces: pa.Table) -> pa.Table:
-    """The hashes of one slice that several blocks have, for each of these blocks."""
+    """The hashes of one slice that several blocks have, and those of many, for each of these blocks."""
     blocks, parts = traces["block"].to_numpy(), [np.frombuffer(x, np.uint64) for x in traces["hashes"].to_pylist()]
     hashes = np.concatenate(parts)
-    order = np.argsort(hashes, kind="stable")
-    same = np.diff(hashes[order]) == 0
-    found = np.zeros(len(hashes), bool)
-    found[order[1:][same]] = found[order[:-1][same]] = True
+    _, number, times = np.unique(hashes, return_inverse=True, return_counts=True)
+    times = times[number]
     ends = np.cumsum([len(p) for p in parts])
-    rows = [(int(b), part[found[end - len(part):end]].tobytes()) for b, part, end in zip(blocks, parts, ends)]
+    rows = [(int(b), part[t > 1].tobytes(), part[t >= MANY_BLOCKS].tobytes())
+            for b, part, t in zip(blocks, parts, np.split(times, ends[:-1]))]
     rows = [r for r in rows if r[1]]
-    return pa.Table.from_batches([_table(REPLIES, *(zip(*rows) if rows else ([], [])))])
+    return pa.Table.from_batches([_table(REPLIES, *(zip(*rows) if rows else ([], [], [])))])
 
 
 def _passages(slices: int):
     """Text around anchors that occur again, by slice; and what repeats within a block."""
     def passages(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for block, ids, lengths, packed, replies in _rows(batches):
+        for block, ids, lengths, packed, replies, frequent, windows in _rows(batches):
             data, bounds = _opened(lengths, packed)
             first, last, hashes = anchored_runs(data, bounds)
             values, times = np.unique(hashes, return_counts=True)
@@ -210,8 +253,19 @@ def _passages(slices: int):
                     new.append(i)
             if copies:
                 yield _table(PASSAGES, [None], [block], *[[None]] * 5, [np.array(copies, np.int64).tobytes()])
-            new = np.array(new)[np.argsort(hashes[new], kind="stable")]
-            first, last, hashes = first[new], last[new] + DEPTH, hashes[new]
+            first, last, hashes = first[new], last[new], hashes[new]
+            single = np.isin(hashes, np.frombuffer(b"".join(frequent or []), np.uint64))
+            if single.any():
+                starts = _each_window(first[single], last[single])
+                keys = window_hashes(data, starts)
+                values, times = np.unique(keys, return_counts=True)
+                again = np.isin(keys, np.union1d(values[times > 1], np.frombuffer(b"".join(windows or []), np.uint64)))
+                first, last = (np.concatenate([x[~single], starts[again]]) for x in (first, last))
+                hashes = np.concatenate([hashes[~single], keys[again]])
+                if not len(first):
+                    continue
+            order = np.argsort(hashes, kind="stable")
+            first, last, hashes = first[order], last[order] + DEPTH, hashes[order]
             place = np.searchsorted(bounds, first, side="right") - 1
             docs = np.frombuffer(ids, np.int64)[place]
             rows = [(s, block, docs[a:b].tobytes(), first[a:b].tobytes(), (last - first)[a:b].tobytes(),
@@ -357,13 +411,19 @@ def remove_repeats(docs: DataFrame, carried: Column | None = None, whole_charact
     rows = docs.select(F.col("doc_id").cast("long").alias("doc_id"), F.coalesce("text", F.lit("")).alias("text"),
                        carried.alias("carried"))
     result = StructType([rows.schema["carried"], *DataType.fromDDL(COUNTS)])
-    # Neither join below moves the texts again.
+    # None of the joins below moves the texts again.
     blocks = stored_by(rows.mapInArrow(_pack_blocks, BLOCKS), "block")
     slices = 16 * int(spark.conf.get("spark.sql.shuffle.partitions"))
-    replies = (blocks.select("block", "lengths", "data").mapInArrow(_trace(slices), TRACES)
+    replies = stored(blocks.select("block", "lengths", "data").mapInArrow(_trace(slices), TRACES)
+                     .groupBy("slice").applyInArrow(_shared, REPLIES)
+                     .groupBy("block").agg(F.collect_list("hashes").alias("replies"),
+                                           F.collect_list("frequent").alias("frequent")))
+    windows = (blocks.join(replies.filter(F.exists("frequent", lambda x: F.octet_length(x) > 0)), "block")
+               .select("block", "lengths", "data", "frequent").mapInArrow(_trace_windows(slices), TRACES)
                .groupBy("slice").applyInArrow(_shared, REPLIES)
-               .groupBy("block").agg(F.collect_list("hashes").alias("replies")))
-    passages = stored(blocks.join(replies, "block", "left").select("block", "doc_ids", "lengths", "data", "replies")
+               .groupBy("block").agg(F.collect_list("hashes").alias("windows")))
+    passages = stored(blocks.join(replies, "block", "left").join(windows, "block", "left")
+                      .select("block", "doc_ids", "lengths", "data", "replies", "frequent", "windows")
                       .mapInArrow(_passages(slices), PASSAGES))
     elsewhere = passages.filter("slice is not null").groupBy("slice").applyInArrow(_compare, RANGES)
     ranges = (passages.filter("slice is null").select("block", "ranges").unionByName(elsewhere)

@@ -3,10 +3,14 @@
 from __future__ import annotations
 
 import random
+from collections import Counter
 
 import numpy as np
+import pyarrow as pa
+import pyarrow.compute as pc
 import pytest
 import xxhash
+import zstandard
 from pyspark.sql import functions as F
 
 from arrears.llm import near_duplicates, packing, repeats
@@ -39,6 +43,52 @@ def test_repeats_match_brute_force(spark, seed):
     assert removed(docs) == without_repeats([(i, t.encode()) for i, t in enumerate(texts)])
 
 
+def texts_with_a_frequent_line(count: int) -> list[str]:
+    draw = random.Random(8)
+    line = "".join(draw.choices("abcdefgh ", k=95))
+    around = ["".join(draw.choices("klmnopqrst", k=150)) for _ in range(count)]
+    return [x[:75] + line + x[75:] for x in around]
+
+
+def test_a_frequent_line_gathers_few_passages():
+    texts = [t.encode() for t in texts_with_a_frequent_line(40)]
+    opened = [(np.array([len(t)], np.int64).tobytes(), zstandard.compress(t)) for t in texts]
+
+    def shared(traces) -> dict[int, dict]:
+        replies = {}
+        by_slice = pa.Table.from_batches(traces)
+        for number in by_slice["slice"].unique():
+            for row in repeats._shared(by_slice.filter(pc.equal(by_slice["slice"], number))).to_pylist():
+                known = replies.setdefault(row["block"], {"hashes": [], "frequent": []})
+                known["hashes"].append(row["hashes"])
+                known["frequent"].append(row["frequent"])
+        return replies
+
+    def batch(*columns) -> pa.RecordBatch:
+        return pa.RecordBatch.from_arrays([pa.array(c) for c in columns], names=[str(i) for i in range(len(columns))])
+
+    numbers, (lengths, data) = list(range(40)), zip(*opened)
+    replies = shared(repeats._trace(1 << 20)(iter([batch(numbers, lengths, data)])))
+    assert len(replies) == 40
+    frequent = [replies[i]["frequent"] for i in numbers]
+    windows = shared(repeats._trace_windows(1 << 20)(iter([batch(numbers, lengths, data, frequent)])))
+    ids = [np.array([i], np.int64).tobytes() for i in numbers]
+    sent = repeats._passages(1 << 20)(iter([batch(numbers, ids, lengths, data, [replies[i]["hashes"] for i in numbers], frequent,
+                                             [windows.get(i, {"hashes": []})["hashes"] for i in numbers])]))
+    gathered = Counter()
+    for row in (row for rows in sent for row in rows.to_pylist()):
+        gathered[row["slice"]] += len(row["docs"]) // 8
+    assert any(map(any, frequent)) and max(gathered.values(), default=0) < repeats.MANY_BLOCKS
+
+
+def test_repeats_around_a_frequent_line(spark):
+    texts = texts_with_a_frequent_line(40)
+    texts += [texts[3][70:175], texts[5][:171] + "z" * 20, texts[7] * 2]
+    rows = spark.sparkContext.parallelize(list(enumerate(texts)), 43)
+    docs = spark.createDataFrame(rows, "doc_id long, text string")  # a block for each text
+    assert removed(docs) == without_repeats([(i, t.encode()) for i, t in enumerate(texts)])
+
+
 def test_repeats_on_odd_rows(odd_documents, no_documents):
     rows = repeats.remove_repeats(odd_documents, F.struct("doc_id", "kept"), whole_characters=True).collect()
     assert len(rows) == 10
