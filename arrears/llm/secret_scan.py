@@ -1,10 +1,11 @@
 """Finding and removing secrets in texts, with DataFrame expressions only.
 
 Three patterns name secrets by their form: assignments to a telling name, access
-keys and long hexadecimal strings. Beside them, long tokens that mix digits and
-letters are scanned with a sliding window: where the Shannon entropy of a window
-reaches the limit of the token's character class, the token is taken for a secret,
-unless an allow-list says otherwise. Positions count code points; ends are exclusive.
+keys and long hexadecimal strings. Beside them, long tokens are scanned with a
+sliding window: where the Shannon entropy of a window reaches the limit of the token's
+character class, the token is taken for a secret, unless an allow-list says otherwise.
+Tokens without digits are a class of their own: compound words come close to random
+letters in entropy, so those built like words pass. Positions count code points; ends are exclusive.
 """
 
 from __future__ import annotations
@@ -25,6 +26,12 @@ KINDS = (*(p[0] for p in PATTERNS), "entropy")
 TOKEN_CHARS = "ABCDEFGHIJKLMNOPQRSTUVWXYZabcdefghijklmnopqrstuvwxyz0123456789+/_=-"
 HEX_CHARS = "0123456789abcdef"
 
+# What words and names joined by signs or capitals don't have: a short part that is no
+# common word, or many consonants in a row.
+SHORT_WORDS = "Am|An|As|At|Be|By|Db|Do|Go|He|Id|If|In|Io|Is|It|Js|Mc|Me|My|No|Of|Ok|On|Or|So|To|Ui|Up|Us|We"
+UNLIKE_WORDS = (rf"(?!{SHORT_WORDS})[A-Z][a-z](?![a-z])"
+                r"|(?>sch|[b-df-hj-np-tv-xz]){6}|[B-DF-HJ-NP-TV-XZ]{6}(?![a-z])")
+
 SPAN = "struct<start:int,kind:int,end:int>"
 
 
@@ -35,6 +42,7 @@ class Entropy:
     window: int = 20
     hex_bits: float = 3.0
     text_bits: float = 3.9
+    letter_bits: float = 3.3  # without digits
     allowed: tuple[str, ...] = (
         r"^[0-9+/_=-]+$",  # numbers, dates, rules
         r"^[0-9A-Fa-f]{8}(-[0-9A-Fa-f]{4}){3}-[0-9A-Fa-f]{12}$",  # UUIDs name things, they don't open them
@@ -108,13 +116,15 @@ def window_entropy(token: Column, alphabet: str, window: int) -> Column:
 
 
 def _random_looking(token: Column, rule: Entropy) -> Column:
-    allowed = F.lit(False)
+    digits = token.rlike("[0-9]")
+    allowed = ~digits & ~token.rlike(UNLIKE_WORDS)
     for pattern in rule.allowed:
         allowed = allowed | token.rlike(pattern)
     return ~allowed & F.when(
         token.rlike("^([0-9a-f]+|[0-9A-F]+)$"),
         window_entropy(F.lower(token), HEX_CHARS, rule.window) >= rule.hex_bits,
-    ).otherwise(window_entropy(token, TOKEN_CHARS, rule.window) >= rule.text_bits)
+    ).otherwise(window_entropy(token, TOKEN_CHARS, rule.window)
+                >= F.when(digits, rule.text_bits).otherwise(rule.letter_bits))
 
 
 def _covered(match: Column, spans: Column) -> Column:
@@ -131,8 +141,7 @@ def secrets_in(text: Column, rule: Entropy = Entropy()) -> Column:
     pattern spans cover all of it; otherwise its whole span stands beside theirs.
     """
     text = F.coalesce(text, F.lit(""))
-    token = (r"(?<![A-Za-z0-9+/_=-])(?=[A-Za-z+/_=-]*+[0-9])"
-             rf"[A-Za-z0-9+/_=-]{{{rule.window},}}+")
+    token = rf"(?<![A-Za-z0-9+/_=-])[A-Za-z0-9+/_=-]{{{rule.window},}}+"
 
     def with_entropy(named: Column) -> Column:
         high = F.filter(_located(text, token, 0), lambda m: (

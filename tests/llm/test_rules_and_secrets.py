@@ -84,6 +84,14 @@ def test_partly_named_tokens_are_reported_whole(spark):
     assert secret_scan.redact_secrets(row).first().text == "use [SECRET] now"
 
 
+def test_random_letters_are_secrets_and_compound_words_are_not(spark):
+    # Made-up keys without digits.
+    keys = ["ZkvQxTmLpRwYbNcHdGsJ", "qzjxkvwpmbtrhgfdclsn"]
+    words = ["findCustomerByIdAndStatus", "state-of-the-art-equipment", "Donaudampfschifffahrtsgesellschaft",
+             "HTTPSConnectionPoolManager", "src/main/java/org/apache", "--------------------------"]
+    assert spans_of(spark, " ".join(words + keys)) == [("entropy", k) for k in keys]
+
+
 def test_window_entropy(spark):
     token = "aab0c9f3d2aa77e1b4c6"
     def entropy(part: str) -> float:
