@@ -3,7 +3,8 @@
 Patterns find e-mail addresses, IP addresses, payment cards and phone numbers. They miss
 what is written differently the second time: a phone number without its country code, a
 card with a typing error. So every token with a digit or an at sign becomes a node that
-is labelled with one of the kinds or none. Neighbouring tokens share a potential, and so
+is labelled with one of the kinds or none; a number written in groups is one node.
+Neighbouring nodes share a potential, and so
 do distant ones that repeat each other's digits or name; loopy message passing then makes
 a document's labels agree.
 
@@ -39,6 +40,9 @@ PHONE = re.compile(r"\+[0-9][\x20().0-9-]+[0-9]")
 NOT_DIGITS = re.compile("[^0-9]+")
 TOKEN = re.compile(r"(?<!\S)[^\s0-9@]*+[0-9@]\S*")
 EDGES = ".,;:!?()[]{}\"'#$%&*"
+GROUP = re.compile(r"\+?[0-9][0-9().-]*")
+BETWEEN = re.compile(r"\)?\x20{1,2}(?:[.-]\x20)?\(?")  # groups of one number
+WHOLE_NUMBER, LONGEST_PHONE, LONGEST_NUMBER = 10, 15, 19  # digits
 
 Span = tuple[int, int, int]  # kind, start, end
 
@@ -85,6 +89,7 @@ class Field:
     shapes: list[int]
     labels: list[int]  # by the patterns
     telling: list[bool]  # long enough to point to someone
+    numbers: list[bool]  # of 7 digits or more
     near: list[tuple[int, int]]
     again: list[tuple[int, int]]
 
@@ -102,11 +107,22 @@ def shape_of(token: str, digits: int) -> int:
     return shape
 
 
-def grow_field(field: Field, document: int, text: str, named: list[Span]) -> None:
-    """Add a document's tokens; each repetition is linked to the one before it only."""
-    last: dict[str, int] = {}
+@dataclass
+class Token:
+    """Part of a text without its edges; ``owner`` is the named span that it touches."""
+
+    start: int
+    end: int
+    digits: str
+    owner: Span | None
+    beside: bool  # follows the token before it directly
+    joins: bool = False  # may go on with the number before it
+
+
+def tokens_of(text: str, named: list[Span]) -> Iterator[Token]:
+    """Tokens with a digit or an at sign."""
     owners = sorted((start, end, kind) for kind, start, end in named)
-    following, end_before = 0, None
+    following, end_before, last = 0, None, None
     for m in TOKEN.finditer(text):
         token = m[0].strip(EDGES)
         if not token:
@@ -116,26 +132,98 @@ def grow_field(field: Field, document: int, text: str, named: list[Span]) -> Non
         while following < len(owners) and owners[following][1] <= start:
             following += 1
         inside = following < len(owners) and owners[following][0] < end
-        digits, node = NOT_DIGITS.sub("", token), len(field.spans)
+        one = Token(start, end, NOT_DIGITS.sub("", token), owners[following] if inside else None,
+                    end_before is not None and m.start() - end_before <= 1)
+        group = GROUP.fullmatch(token) is not None and token.count(".") < 3
+        one.joins = (group and last is not None and one.owner == last.owner and token[0] != "+"
+                     and BETWEEN.fullmatch(text, last.end, start) is not None)
+        end_before, last = m.end(), one if group else None
+        yield one
+
+
+def numbers_of(run: list[Token], known: dict[str, str]) -> Iterator[list[Token]]:
+    """The groups of a run of digits, number by number.
+
+    A number ends where the run repeats one of ``known``, by its last digits, or where a
+    group is long enough to stand alone. Of what is left, groups with more digits than
+    any number has stay single.
+    """
+    def rest(groups: list[Token]) -> Iterator[list[Token]]:
+        if groups and sum(len(t.digits) for t in groups) <= LONGEST_NUMBER:
+            yield groups
+        else:
+            yield from ([t] for t in groups)
+
+    if run[0].owner:
+        yield run
+        return
+    open_groups: list[Token] = []
+    for token in run:
+        if len(token.digits) >= WHOLE_NUMBER:
+            yield from rest(open_groups)
+            yield [token]
+            open_groups = []
+            continue
+        open_groups.append(token)
+        tail = "".join(t.digits for t in open_groups[-7:])
+        earlier = known.get(tail[-7:]) if len(tail) >= 7 else None
+        if earlier or len(token.digits) >= 7:
+            first, digits = len(open_groups) - 1, token.digits
+            while first > 0:
+                more = open_groups[first - 1].digits + digits
+                if len(more) > LONGEST_PHONE and not (earlier or "").endswith(more):
+                    break
+                if earlier and len(digits) >= 7 and len(earlier) > 7 and not earlier.endswith(more):
+                    break
+                first, digits = first - 1, more
+            yield from rest(open_groups[:first])
+            yield open_groups[first:]
+            open_groups = []
+    yield from rest(open_groups)
+
+
+def grow_field(field: Field, document: int, text: str, named: list[Span]) -> None:
+    """Add a document's tokens and numbers; each repetition is linked to the one before it only."""
+    last: dict[str, int] = {}
+    known: dict[str, str] = {}  # numbers by their last digits
+
+    def add(groups: list[Token]) -> None:
+        start, end, node = groups[0].start, groups[-1].end, len(field.spans)
+        if text[start - 1:start] == "(" and ")" in text[start:end]:
+            start -= 1
+        token, digits = text[start:end], "".join(t.digits for t in groups)
         field.spans.append((document, start, end))
         field.shapes.append(shape_of(token, len(digits)))
-        field.labels.append(owners[following][2] if inside else NONE)
-        if end_before is not None and m.start() - end_before <= 1:
+        field.labels.append(groups[0].owner[2] if groups[0].owner else NONE)
+        if groups[0].beside:
             field.near.append((node - 1, node))
-        end_before = m.end()
         key = digits[-7:] if len(digits) >= 7 else token.partition("@")[0].lower()
         field.telling.append(len(key) >= 5)
+        field.numbers.append(len(digits) >= 7)
         if field.telling[-1]:
             if key in last:
                 field.again.append((last[key], node))
             last[key] = node
+        if len(digits) >= 7:
+            known[key] = max(known.get(key, ""), digits, key=len)
+
+    run: list[Token] = []
+    for token in tokens_of(text, named):
+        if run and not token.joins:
+            for groups in numbers_of(run, known):
+                add(groups)
+            run = []
+        run.append(token)
+    if run:
+        for groups in numbers_of(run, known):
+            add(groups)
 
 
 def _marked(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple[pa.RecordBatch, list[list[Span]], Field]]:
     for whole in batches:
         for low in range(0, whole.num_rows, 1024):
             batch = whole.slice(low, 1024)
-            named, field = [], Field([], [], [], [], [], [])
+            named, field = [], Field([], [], [], [], [], [], [])
             for i, text in enumerate(batch.column("text")):
                 text = text.as_py()
                 named.append(named_spans(text) if SIGNAL.search(text) else [])
@@ -147,9 +235,11 @@ def _marked(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple[pa.RecordBatch,
 def _count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     counts: Counter = Counter()
     for _, _, field in _marked(batches):
-        counts.update(("shape", s, label) for s, label in zip(field.shapes, field.labels))
+        # A number that repeats a named one was missed by the patterns; it doesn't speak for "none".
+        missed = {b for a, b in field.again if field.labels[a] != NONE == field.labels[b] and field.numbers[b]}
+        counts.update(("shape", s, label) for i, (s, label) in enumerate(zip(field.shapes, field.labels)) if i not in missed)
         for part in ("near", "again"):
-            counts.update((part, field.labels[a], field.labels[b]) for a, b in getattr(field, part))
+            counts.update((part, field.labels[a], field.labels[b]) for a, b in getattr(field, part) if not {a, b} & missed)
     rows = [(*key, n) for key, n in counts.items()]
     if rows:
         yield pa.RecordBatch.from_arrays([pa.array(c, t) for c, t in zip(zip(*rows), (pa.string(), pa.int32(), pa.int32(), pa.int64()))],
@@ -196,8 +286,9 @@ def find_personal_data(docs: DataFrame, least_belief: float = 0.5) -> DataFrame:
     """``doc_id`` and ``spans`` of each whole text, in order of kind and start.
 
     A span has its ``kind`` (a position in ``KINDS``), ``start`` and ``end`` (code points,
-    end exclusive) and ``named``: whether a pattern found it. The field adds tokens of 5
-    characters or more that no pattern touches and whose label has ``least_belief``. A null text counts as empty;
+    end exclusive) and ``named``: whether a pattern found it. The field adds tokens and
+    grouped numbers of 5 characters or more that no pattern touches and whose label has
+    ``least_belief``. A null text counts as empty;
     repeated rows each give a row; other columns are ignored.
     """
     ship_package(docs.sparkSession)

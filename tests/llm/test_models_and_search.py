@@ -7,6 +7,7 @@ import random
 import re
 
 import numpy as np
+import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 
@@ -60,6 +61,25 @@ def test_repetition_carries_a_label(spark, no_documents):
     assert personal_data.find_personal_data(no_documents).count() == 0
 
 
+def test_numbers_in_groups_are_found_whole():
+    # Made-up phone and card numbers; the last card has a typing error.
+    texts = [f"call +1 555 010 {1000 + i} or pay with 4111 1111 1111 1111, item {i} of 99, or call +1 555 010 {1000 + i}"
+             for i in range(300)]
+    first = "call +1 555 010 4321 today. "
+    cases = {first + "Later: 555 010 4321 again": "555 010 4321", first + "Later: (555) 010-4321 again": "(555) 010-4321",
+             first + "In 12 30 555 010 4321 2 times": "555 010 4321", first + "Later: 555-010-4321 5 times": "555-010-4321",
+             "pay with 4111 1111 1111 1112 now": "4111 1111 1111 1112"}
+    counts = pa.RecordBatch.from_pydict({"doc_id": list(range(len(texts))), "text": texts})
+    tables = personal_data.potentials([tuple(r.values()) for b in personal_data._count(iter([counts])) for r in b.to_pylist()])
+    for text, want in cases.items():
+        field = personal_data.Field([], [], [], [], [], [], [])
+        personal_data.grow_field(field, 0, text, personal_data.named_spans(text))
+        beliefs = personal_data.label_beliefs(field, tables)
+        found = [text[a:b] for (_, a, b), label, telling, belief in zip(field.spans, field.labels, field.telling, beliefs)
+                 if label == personal_data.NONE and telling and belief[:-1].max() >= 0.5]
+        assert found == [want], text
+
+
 def test_language_on_held_out_rows(spark, data_root):
     rows = queries.document_languages(spark, os.path.join(data_root, "sf0.001"))
     truth = spark.read.parquet(os.path.join(data_root, "sf0.001", "documents.parquet")).select("doc_id", "lang")
