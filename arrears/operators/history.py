@@ -108,20 +108,22 @@ def account_timeline(activities: DataFrame, promises: DataFrame, payments: DataF
     """Every account's events in time order with the amount collected so far.
 
     Numbers and running sums are taken within an account's day and shifted by the totals
-    of its earlier days, so no task holds the whole history of an account.
+    of its earlier days, so no task holds the whole history of an account. Events without
+    a time come last; those without an account are numbered together.
     """
     events = account_events(activities, promises, payments).withColumn(
         "day", F.to_date("event_time"))
-    earlier = (Window.partitionBy("account_id").orderBy("day")
+    earlier = (Window.partitionBy("account_id").orderBy(F.asc_nulls_last("day"))
                .rowsBetween(Window.unboundedPreceding, -1))
     days = (events.groupBy("account_id", "day")
             .agg(F.count(F.lit(1)).alias("n"), F.sum("paid").alias("total"))
-            .select("account_id", "day",
+            .select(F.col("account_id").alias("of_account"), F.col("day").alias("of_day"),
                     F.coalesce(F.sum("n").over(earlier), F.lit(0)).alias("events_before"),
                     F.coalesce(F.sum("total").over(earlier), F.lit(0)).alias("paid_before")))
     within = Window.partitionBy("account_id", "day").orderBy("event_time", "event_type", "event_id")
     so_far = F.sum("paid").over(within.rowsBetween(Window.unboundedPreceding, 0))
-    return events.join(days, ["account_id", "day"]).select(
+    same_day = F.col("account_id").eqNullSafe(F.col("of_account")) & F.col("day").eqNullSafe(F.col("of_day"))
+    return events.join(days, same_day).select(
         "account_id", (F.col("events_before") + F.row_number().over(within)).alias("seq"),
         "event_type", "event_id", "event_time", "detail", "amount", "due_date",
         (F.col("paid_before") + F.coalesce(so_far, F.lit(0))).cast(MONEY_SUM)

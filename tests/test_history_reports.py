@@ -7,6 +7,7 @@ import os
 
 import pytest
 
+from arrears.operators import history as ops
 from arrears.operators import maintenance
 from arrears.plans import history, widgets
 from arrears.sources import SCHEMAS, read_table
@@ -84,3 +85,16 @@ def test_dashboard_view_nests_the_evaluated_rows(spark, data_root, scale):
     assert sorted((r.dashboard_id, r.widget_seq, r.widget_id or 0) for r in view) == sorted(
         (r.dashboard_id, r.widget_seq, r.widget_id or 0) for r in shown)
     assert all([i.row_no for i in r.data] == list(range(1, len(r.data) + 1)) for r in view)
+
+
+def test_timeline_keeps_events_without_account_or_time(spark):
+    activities = spark.createDataFrame([], SCHEMAS["collection_activities"])
+    promises = spark.createDataFrame([], SCHEMAS["promise_to_pay"])
+    rows = [(1, 7, dt.date(2024, 1, 5), 10), (2, 7, None, 20), (3, None, dt.date(2024, 1, 6), 40)]
+    payments = spark.createDataFrame(
+        rows, "transaction_id long, account_id long, payment_date date, payment_amount int").selectExpr(
+        "transaction_id", "account_id", "payment_date", "cast(payment_amount as decimal(18,2)) payment_amount",
+        "'completed' transaction_status")
+    got = {(r.event_id, r.account_id, r.seq, int(r.collected_so_far))
+           for r in ops.account_timeline(activities, promises, payments).collect()}
+    assert got == {(1, 7, 1, 10), (2, 7, 2, 30), (3, None, 1, 40)}
