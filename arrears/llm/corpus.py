@@ -59,16 +59,18 @@ def stored(df: DataFrame) -> DataFrame:
     return df.checkpoint()
 
 
-def stored_by(df: DataFrame, key: str) -> DataFrame:
-    """``stored``, dealt out by ``key``, so that later joins on it leave ``df`` in place.
+def stored_by(df: DataFrame, *keys: str, ordered: bool = False) -> DataFrame:
+    """``stored``, dealt out by ``keys``, so that later joins on them leave ``df`` in place.
 
-    Adaptive plans don't tell how their result is dealt out, so this step runs without.
+    ``ordered`` also sorts each part by them. Adaptive plans don't tell how their result is
+    dealt out, so this step runs without.
     """
     conf = df.sparkSession.conf
     parts, adaptive = int(conf.get("spark.sql.shuffle.partitions")), conf.get("spark.sql.adaptive.enabled")
     conf.set("spark.sql.adaptive.enabled", "false")
     try:
-        return stored(df.repartition(parts, key))
+        dealt = df.repartition(parts, *keys)
+        return stored(dealt.sortWithinPartitions(*keys) if ordered else dealt)
     finally:
         conf.set("spark.sql.adaptive.enabled", adaptive)
 

@@ -7,8 +7,8 @@ import os
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from arrears.llm import (language, near_duplicates, packing, personal_data, piece_encoding, quality_rules, repeats,
-                         secret_scan, text_quality, vector_search)
+from arrears.llm import (language, near_duplicates, packing, personal_data, piece_encoding, quality_rules,
+                         repeated_lines, repeats, secret_scan, text_quality, vector_search)
 from arrears.llm.corpus import read_corpus
 from arrears.llm.learning import fold
 
@@ -38,6 +38,12 @@ def document_repeats(spark: SparkSession, data_dir: str) -> DataFrame:
         F.col("carried").alias("doc_id"), "n_bytes", "n_removed", "n_spans", F.sha2("kept", 256).alias("kept_sha256"))
 
 
+def document_repeated_lines(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How many lines each document loses because an earlier one has them, and a digest of the rest."""
+    return repeated_lines.remove_repeated_lines(read_corpus(spark, data_dir)).select(
+        "doc_id", "n_lines", "n_dropped", F.sha2(F.col("kept").cast("binary"), 256).alias("kept_sha256"))
+
+
 def document_near_duplicates(spark: SparkSession, data_dir: str) -> DataFrame:
     """Fingerprint of every document and the smallest id among its near duplicates."""
     found = near_duplicates.near_duplicates(read_corpus(spark, data_dir), shingle_words=3, max_bits=3)
