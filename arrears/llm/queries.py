@@ -8,7 +8,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from arrears.llm import (language, near_duplicates, packing, personal_data, piece_encoding, quality_rules,
-                         repeated_lines, repeats, secret_scan, text_quality, vector_search)
+                         repeated_lines, repeats, secret_scan, text_quality, vector_search, whitening)
 from arrears.llm.corpus import read_corpus
 from arrears.llm.learning import fold
 
@@ -108,3 +108,14 @@ def embedding_neighbours(spark: SparkSession, data_dir: str) -> DataFrame:
         read_corpus(spark, data_dir, "embeddings").filter(F.forall("embedding", lambda x: (
             x.isNotNull() & ~F.isnan(x) & (F.abs(x) < float("inf"))))),
         whole, F.col("vec_id") % 50 == 0, k=5)
+
+
+def whitened_embeddings(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The 8 leading whitened components of every vector, one row for each."""
+    finite = F.filter("embedding", lambda c: ~F.isnan(c) & (F.abs(c) < float("inf")))
+    whole = F.transform("embedding", lambda c: F.floor(1024 * c.cast("double")) + 100_000)
+    found = whitening.whiten(read_corpus(spark, data_dir, "embeddings"), F.when(F.size(finite) == F.size("embedding"), whole))
+    explained = F.array(*map(F.lit, found.explained)).cast("array<double>")
+    return found.vectors.select("vec_id", F.col("deviation").cast("long"), F.posexplode("whitened").alias("at", "whitened")).select(
+        "vec_id", (F.col("at") + 1).alias("component"), F.lit(found.count).cast("long").alias("n"), "deviation", "whitened",
+        F.get(explained, F.col("at")).alias("explained"), F.lit(found.identity_error).alias("identity_error"))
