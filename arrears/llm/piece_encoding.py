@@ -6,8 +6,8 @@ enters the pairs that the new symbol forms with its neighbours. Characters witho
 piece fall back to their bytes. No piece holds a word start after other characters, so
 words are encoded on their own and remembered.
 
-In every Arrow batch the sentencepiece library encodes the new words too, and where the
-two differ its ids hold.
+In every Arrow batch the sentencepiece library encodes the new words too. The agenda's ids
+hold, and each document tells how many of its words the library encodes otherwise.
 """
 
 from __future__ import annotations
@@ -28,12 +28,12 @@ from arrears.llm.corpus import ship_package, texts_of
 
 SPACE = "▁"
 WORD = re.compile(f"{SPACE}*[^{SPACE}]+|{SPACE}+")
-REMEMBERED = 200_000  # strings at most, beside those of one batch
+REMEMBERED = 1_000_000  # strings at most, beside those of one batch; about 200 bytes each
 SHORT = 48  # characters of strings that are merged together
 UNKNOWN = 1 << 20  # above all symbols; the last below it stands for other characters
 NEVER = 1 << 62
 BATCH = 512  # texts
-ENCODED = "doc_id long, n_tokens long, ids binary, decoded string"
+ENCODED = "doc_id long, n_tokens long, ids binary, decoded string, n_differing long"
 
 
 class PieceEncoder:
@@ -49,6 +49,7 @@ class PieceEncoder:
         self.by_byte = [m.piece_to_id(f"<0x{b:02X}>") for b in range(256)]
         self.by_words = not any(re.search(f"[^{SPACE}]{SPACE}", p) for p in self.ids)
         self.known: dict[str, array] = {}
+        self.differing: set[str] = set()  # strings that the library encodes otherwise
         # For many short strings at once: symbols are pieces and single characters, and
         # each union of two symbols that is a piece has an entry.
         symbols = {p: i for i, p in enumerate(dict.fromkeys([*self.ids, *(c for p in self.ids for c in p)]))}
@@ -135,12 +136,8 @@ class PieceEncoder:
             found[word] = [x for i, one in enumerate(found[word], low) for x in spelt.get(i, [one])]
         return found
 
-    def encode(self, texts: list[str]) -> tuple[list[array], int]:
-        """Ids of whole texts, with begin and end marks, and how many strings differed.
-
-        The library encodes each string that is new to the memory as well; where it
-        disagrees, its ids hold.
-        """
+    def encode(self, texts: list[str]) -> tuple[list[array], list[int]]:
+        """Ids of whole texts, with begin and end marks, and how many strings of each the library encodes otherwise."""
         normal = self.library.normalize(texts)
         parts = [WORD.findall(t) if self.by_words else [t] for t in normal]
         if len(self.known) > REMEMBERED:
@@ -150,11 +147,10 @@ class PieceEncoder:
         merged = (self.merge_many(new[:short]) if short else []) + [self.merge(p) for p in new[short:]]
         # The library puts a word start before each string itself, but not before none.
         expected = self.library.encode([p[1:].replace(SPACE, " ") for p in new], num_threads=1)
-        differed = 0
         for part, own, ids in zip(new, merged, expected):
-            ids = ids or own
-            differed += own != ids
-            self.known[part] = array("I", ids)
+            self.known[part] = array("I", own)
+            if own != ids and part != SPACE:
+                self.differing.add(part)
         encoded, known = [], self.known
         for words in parts:
             ids = array("I", [self.library.bos_id()])
@@ -162,7 +158,7 @@ class PieceEncoder:
                 ids += known[word]
             ids.append(self.library.eos_id())
             encoded.append(ids)
-        return encoded, differed
+        return encoded, [sum(w in self.differing for w in words) if self.differing else 0 for words in parts]
 
 
 @lru_cache(1)
@@ -171,10 +167,11 @@ def _encoder(model_file: str) -> PieceEncoder:
 
 
 def encode_documents(docs: DataFrame, model_file: str) -> DataFrame:
-    """``doc_id``, ``n_tokens``, ``ids`` and ``decoded`` of every whole text.
+    """``doc_id``, ``n_tokens``, ``ids``, ``decoded`` and ``n_differing`` of every whole text.
 
     ``ids`` has begin and end marks and holds little-endian unsigned 32-bit integers;
-    ``decoded`` is the library's decoding of them. A null text counts as empty; repeated
+    ``decoded`` is the library's decoding of them. ``n_differing`` counts the words (0, unless
+    something is wrong) that the library encodes otherwise. A null text counts as empty; repeated
     rows each give a row; other columns are ignored. The model file is sent to the
     executors.
     """
@@ -187,11 +184,11 @@ def encode_documents(docs: DataFrame, model_file: str) -> DataFrame:
         for whole in batches:
             for low in range(0, whole.num_rows, BATCH):
                 batch = whole.slice(low, BATCH)
-                ids, _ = encoder.encode(batch.column(1).to_pylist())
+                ids, differing = encoder.encode(batch.column(1).to_pylist())
                 yield pa.RecordBatch.from_arrays(
                     [batch.column(0), pa.array([len(x) for x in ids], pa.int64()),
                      pa.array([x.tobytes() for x in ids], pa.binary()),
-                     pa.array(encoder.library.decode([x.tolist() for x in ids], num_threads=1), pa.string())],
-                    names=["doc_id", "n_tokens", "ids", "decoded"])
+                     pa.array(encoder.library.decode([x.tolist() for x in ids], num_threads=1), pa.string()),
+                     pa.array(differing, pa.int64())], names=["doc_id", "n_tokens", "ids", "decoded", "n_differing"])
 
     return texts_of(docs).mapInArrow(encoded, ENCODED)

@@ -63,7 +63,7 @@ def document_tokens(spark: SparkSession, data_dir: str) -> DataFrame:
     model = os.path.join(os.environ["TOKENIZER_DIR"], "piece_bpe_32k.model")
     return piece_encoding.encode_documents(read_corpus(spark, data_dir), model).select(
         "doc_id", "n_tokens", F.sha2("ids", 256).alias("ids_sha256"),
-        F.sha2(F.col("decoded").cast("binary"), 256).alias("decoded_sha256"))
+        F.sha2(F.col("decoded").cast("binary"), 256).alias("decoded_sha256"), "n_differing")
 
 
 def document_languages(spark: SparkSession, data_dir: str) -> DataFrame:

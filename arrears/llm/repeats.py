@@ -10,10 +10,12 @@ The suffixes that matter are sorted blockwise:
    hash of its 32-byte strings is its anchor, so equal windows have equal anchors.
    Blocks exchange anchor hashes; windows whose anchor occurs once can't repeat.
    A frequent line gives many windows one anchor though their surroundings differ. So
-   for anchors of many blocks, hashes of the whole windows are exchanged as well.
+   for anchors of many blocks, windows are told apart further: neighbours that lie up to
+   35 bytes apart have 66 bytes in common, and hashes of these are exchanged as well.
 2. The text around the remaining anchors goes to the bucket of its anchor's hash,
-   once for each block however often it occurs there; windows with a frequent anchor go
-   one by one to the bucket of their own hash. Equal windows meet there.
+   once for each block however often it occurs there; around frequent anchors, to the bucket
+   of what its windows have in common. Only where that still stands in thousands of different
+   surroundings, windows go one by one, by their own hash. Equal windows meet in one bucket.
 3. Each bucket sorts its suffixes to a depth of 100 bytes. The positions whose
    residue modulo 7 lies in a difference cover get ranks first. Suffixes are then
    taken one range of first bytes at a time; long ties are settled by the ranks at
@@ -36,6 +38,7 @@ from pyspark import TaskContext
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import DataType, StructType
+from xxhash import xxh64_intdigest as hash_of
 
 from arrears.llm.corpus import ship_package, stored, stored_by
 
@@ -44,6 +47,8 @@ GRAM = 32
 BLOCK_BYTES = 4 << 20
 PART_BYTES = 1 << 18  # hashed at a time
 MANY_BLOCKS = 32  # make an anchor frequent
+STRETCH = 35  # neighbouring windows with a frequent anchor that travel together
+MANY_PASSAGES = 4096  # different ones with the same common bytes are sent window by window
 SHARES = 8  # of a bucket, compared one after the other
 RANGE_ROWS = 1 << 18  # suffixes sorted at a time
 PERIOD, COVER = 7, (1, 2, 4)  # every pair of residues meets COVER after the same step below 7
@@ -53,6 +58,7 @@ BLOCKS = "block long, doc_ids binary, lengths binary, data binary, rows binary"
 TRACES = "slice long, block long, hashes binary"
 PASSAGES = "slice long, block long, docs binary, starts binary, lengths binary, data binary, shares binary, ranges binary"
 REPLIES = "block long, hashes binary, frequent binary"
+STRETCHES = "slice long, block long, hashes binary, passages binary"
 RANGES = "block long, ranges binary"
 COUNTS = "n_bytes long, n_removed long, n_spans long, kept binary"
 
@@ -122,15 +128,15 @@ def _grams(data: np.ndarray) -> np.ndarray:
     return gram
 
 
-def window_hashes(data: np.ndarray, starts: np.ndarray) -> np.ndarray:
-    """Hashes of the whole windows at ``starts``, which ascend."""
+def string_hashes(data: np.ndarray, starts: np.ndarray, size: int = DEPTH) -> np.ndarray:
+    """Hashes of the strings of ``size`` bytes at ``starts``, which ascend."""
     hashes = np.empty(len(starts), np.uint64)
     for low in range(0, len(data), PART_BYTES):
         a, b = np.searchsorted(starts, [low, low + PART_BYTES])
         if b > a:
-            gram, at = _grams(data[low:low + PART_BYTES + DEPTH - 1]), starts[a:b] - low
+            gram, at = _grams(data[low:low + PART_BYTES + size - 1]), starts[a:b] - low
             mixed = gram[at]
-            for step in (GRAM, 2 * GRAM, DEPTH - GRAM):
+            for step in (*range(GRAM, size - GRAM, GRAM), size - GRAM):
                 mixed = mixed * _STEPS[0][1] + gram[at + step]
             hashes[a:b] = (mixed ^ (mixed >> np.uint64(32))) * np.uint64(0x9E3779B97F4A7C15)
     return hashes
@@ -155,8 +161,8 @@ def _anchors(data: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     return at, gram
 
 
-def anchored_runs(data: np.ndarray, bounds: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-    """Runs of neighbouring windows with one anchor: first start, last start, anchor hash.
+def anchored_runs(data: np.ndarray, bounds: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]:
+    """Runs of neighbouring windows with one anchor: first start, last start, anchor's hash and place.
 
     Windows are inside one document. They are taken PART_BYTES at a time, which may
     cut a run in two.
@@ -166,17 +172,33 @@ def anchored_runs(data: np.ndarray, bounds: np.ndarray) -> tuple[np.ndarray, np.
     np.add.at(change, bounds[:-1][fits], 1)
     np.add.at(change, bounds[1:][fits] - DEPTH + 1, -1)
     whole = np.cumsum(change[:-1], dtype=np.int8)
-    runs = [(np.zeros(0, np.int64), np.zeros(0, np.int64), np.zeros(0, np.uint64))]
+    runs = [(np.zeros(0, np.int64), np.zeros(0, np.int64), np.zeros(0, np.uint64), np.zeros(0, np.int64))]
     for low in range(0, len(data), PART_BYTES):
         starts = np.flatnonzero(whole[low:low + PART_BYTES])
         if len(starts):
             at, gram = _anchors(data[low:low + PART_BYTES + DEPTH - 1])
             new = np.flatnonzero((np.diff(at[starts]) != 0) | (np.diff(starts) != 1)) + 1
             first, last = starts[np.concatenate([[0], new])], starts[np.concatenate([new, [len(starts)]]) - 1]
-            runs.append((first + low, last + low, gram[at[first]]))
+            runs.append((first + low, last + low, gram[at[first]], at[first] + low))
     return tuple(map(np.concatenate, zip(*runs)))
 
 
+def stretches(data: np.ndarray, first: np.ndarray, last: np.ndarray, anchor: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """Runs cut by the windows' distance from their anchor: first start, last start, hash of the common bytes.
+
+    Equal windows lie at the same distance from their anchor, so they are in stretches with
+    the same common bytes, whatever else these hold.
+    """
+    parts = []
+    for near in range(0, DEPTH - GRAM + 1, STRETCH):
+        low, high = np.maximum(first, anchor - near - STRETCH + 1), np.minimum(last, anchor - near)
+        some = low <= high
+        parts.append((low[some], high[some], anchor[some] - near))
+    low, high, common = map(np.concatenate, zip(*parts))
+    order = np.argsort(common, kind="stable")
+    return low[order], high[order], string_hashes(data, common[order], DEPTH - STRETCH + 1)
+
+
 def _rows(batches: Iterator[pa.RecordBatch]) -> Iterator[list]:
     """One row after the other, so that only one block is open at a time."""
     for batch in batches:
@@ -204,17 +226,20 @@ def _trace(slices: int):
     return traces
 
 
-def _trace_windows(slices: int):
-    """Each block's different hashes of windows with a frequent anchor, by slice."""
+def _trace_stretches(slices: int):
+    """What the stretches of each block's frequent anchors have in common, by slice; each different one once."""
     def traces(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for block, lengths, packed, frequent in _rows(batches):
             data, bounds = _opened(lengths, packed)
-            first, last, hashes = anchored_runs(data, bounds)
+            first, last, hashes, anchor = anchored_runs(data, bounds)
             chosen = np.isin(hashes, np.frombuffer(b"".join(frequent), np.uint64))
-            windows = np.unique(window_hashes(data, _each_window(first[chosen], last[chosen])))
-            rows = [(s, block, windows[a:b].tobytes()) for s, a, b in _sliced(windows, slices)]
+            first, last, keys = stretches(data, first[chosen], last[chosen], anchor[chosen])
+            text = data.tobytes()
+            passages = np.fromiter((hash_of(text[a:b + DEPTH]) for a, b in zip(first.tolist(), last.tolist())), np.uint64, len(first))
+            keys, passages = np.unique(np.stack([keys, passages], 1), axis=0).T
+            rows = [(s, block, keys[a:b].tobytes(), passages[a:b].tobytes()) for s, a, b in _sliced(keys, slices)]
             if rows:
-                yield _table(TRACES, *zip(*rows))
+                yield _table(STRETCHES, *zip(*rows))
     return traces
 
 
@@ -231,16 +256,30 @@ def _shared(traces: pa.Table) -> pa.Table:
     return pa.Table.from_batches([_table(REPLIES, *(zip(*rows) if rows else ([], [], [])))])
 
 
+def _shared_stretches(traces: pa.Table) -> pa.Table:
+    """The common bytes of one slice that occur again, and those with too many surroundings, by block."""
+    blocks = traces["block"].to_numpy()
+    parts = [np.frombuffer(x, np.uint64) for x in traces["hashes"].to_pylist()]
+    passages = np.frombuffer(b"".join(traces["passages"].to_pylist()), np.uint64)
+    keys, number, times = np.unique(np.concatenate(parts), return_inverse=True, return_counts=True)
+    different = np.unique(np.stack([number.astype(np.uint64), passages], 1), axis=0)[:, 0].astype(np.int64)
+    again, many = times > 1, np.bincount(different, minlength=len(keys)) >= MANY_PASSAGES
+    rows = [(int(b), np.unique(part[again[n]]).tobytes(), np.unique(part[many[n]]).tobytes())
+            for b, part, n in zip(blocks, parts, np.split(number, np.cumsum([len(p) for p in parts])[:-1]))]
+    rows = [r for r in rows if r[1]]
+    return pa.Table.from_batches([_table(REPLIES, *(zip(*rows) if rows else ([], [], [])))])
+
+
 def _passages(slices: int):
     """Text around anchors that occur again, by slice; and what repeats within a block."""
     def passages(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for block, ids, lengths, packed, replies, frequent, windows in _rows(batches):
+        for block, ids, lengths, packed, replies, frequent, common, crowded in _rows(batches):
             data, bounds = _opened(lengths, packed)
-            first, last, hashes = anchored_runs(data, bounds)
+            first, last, hashes, anchor = anchored_runs(data, bounds)
             values, times = np.unique(hashes, return_counts=True)
             elsewhere = np.frombuffer(b"".join(replies or []), np.uint64)
             again = np.isin(hashes, np.union1d(values[times > 1], elsewhere))
-            first, last, hashes = first[again], last[again], hashes[again]
+            first, last, hashes, anchor = first[again], last[again], hashes[again], anchor[again]
             if not len(first):
                 continue
             text, seen, new, copies = data.tobytes(), set(), [], []
@@ -253,15 +292,16 @@ def _passages(slices: int):
                     new.append(i)
             if copies:
                 yield _table(PASSAGES, [None], [block], *[[None]] * 5, [np.array(copies, np.int64).tobytes()])
-            first, last, hashes = first[new], last[new], hashes[new]
-            single = np.isin(hashes, np.frombuffer(b"".join(frequent or []), np.uint64))
-            if single.any():
-                starts = _each_window(first[single], last[single])
-                keys = window_hashes(data, starts)
+            first, last, hashes, anchor = first[new], last[new], hashes[new], anchor[new]
+            often = np.isin(hashes, np.frombuffer(b"".join(frequent or []), np.uint64))
+            if often.any():
+                low, high, keys = stretches(data, first[often], last[often], anchor[often])
                 values, times = np.unique(keys, return_counts=True)
-                again = np.isin(keys, np.union1d(values[times > 1], np.frombuffer(b"".join(windows or []), np.uint64)))
-                first, last = (np.concatenate([x[~single], starts[again]]) for x in (first, last))
-                hashes = np.concatenate([hashes[~single], keys[again]])
+                again = np.isin(keys, np.union1d(values[times > 1], np.frombuffer(b"".join(common or []), np.uint64)))
+                single = again & np.isin(keys, np.frombuffer(b"".join(crowded or []), np.uint64))
+                windows, again = np.sort(_each_window(low[single], high[single])), again & ~single
+                first, last = (np.concatenate([x[~often], y[again], windows]) for x, y in ((first, low), (last, high)))
+                hashes = np.concatenate([hashes[~often], keys[again], string_hashes(data, windows)])
                 if not len(first):
                     continue
             order = np.argsort(hashes, kind="stable")
@@ -418,12 +458,12 @@ def remove_repeats(docs: DataFrame, carried: Column | None = None, whole_charact
                      .groupBy("slice").applyInArrow(_shared, REPLIES)
                      .groupBy("block").agg(F.collect_list("hashes").alias("replies"),
                                            F.collect_list("frequent").alias("frequent")))
-    windows = (blocks.join(replies.filter(F.exists("frequent", lambda x: F.octet_length(x) > 0)), "block")
-               .select("block", "lengths", "data", "frequent").mapInArrow(_trace_windows(slices), TRACES)
-               .groupBy("slice").applyInArrow(_shared, REPLIES)
-               .groupBy("block").agg(F.collect_list("hashes").alias("windows")))
-    passages = stored(blocks.join(replies, "block", "left").join(windows, "block", "left")
-                      .select("block", "doc_ids", "lengths", "data", "replies", "frequent", "windows")
+    common = (blocks.join(replies.filter(F.exists("frequent", lambda x: F.octet_length(x) > 0)), "block")
+              .select("block", "lengths", "data", "frequent").mapInArrow(_trace_stretches(slices), STRETCHES)
+              .groupBy("slice").applyInArrow(_shared_stretches, REPLIES)
+              .groupBy("block").agg(F.collect_list("hashes").alias("common"), F.collect_list("frequent").alias("crowded")))
+    passages = stored(blocks.join(replies, "block", "left").join(common, "block", "left")
+                      .select("block", "doc_ids", "lengths", "data", "replies", "frequent", "common", "crowded")
                       .mapInArrow(_passages(slices), PASSAGES))
     elsewhere = passages.filter("slice is not null").groupBy("slice").applyInArrow(_compare, RANGES)
     ranges = (passages.filter("slice is null").select("block", "ranges").unionByName(elsewhere)

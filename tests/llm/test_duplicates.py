@@ -3,7 +3,7 @@
 from __future__ import annotations
 
 import random
-from collections import Counter
+from collections import Counter, defaultdict
 
 import numpy as np
 import pyarrow as pa
@@ -50,35 +50,68 @@ def texts_with_a_frequent_line(count: int) -> list[str]:
     return [x[:75] + line + x[75:] for x in around]
 
 
-def test_a_frequent_line_gathers_few_passages():
-    texts = [t.encode() for t in texts_with_a_frequent_line(40)]
-    opened = [(np.array([len(t)], np.int64).tobytes(), zstandard.compress(t)) for t in texts]
-
-    def shared(traces) -> dict[int, dict]:
-        replies = {}
+def sent_passages(texts: list[bytes]) -> list[dict]:
+    """What blocks of one text each send to be compared, by the steps of the operator."""
+    def shared(traces, compared) -> dict[int, dict]:
+        replies = defaultdict(lambda: {"hashes": [], "frequent": []})
         by_slice = pa.Table.from_batches(traces)
         for number in by_slice["slice"].unique():
-            for row in repeats._shared(by_slice.filter(pc.equal(by_slice["slice"], number))).to_pylist():
-                known = replies.setdefault(row["block"], {"hashes": [], "frequent": []})
-                known["hashes"].append(row["hashes"])
-                known["frequent"].append(row["frequent"])
+            for row in compared(by_slice.filter(pc.equal(by_slice["slice"], number))).to_pylist():
+                replies[row["block"]]["hashes"].append(row["hashes"])
+                replies[row["block"]]["frequent"].append(row["frequent"])
         return replies
 
     def batch(*columns) -> pa.RecordBatch:
         return pa.RecordBatch.from_arrays([pa.array(c) for c in columns], names=[str(i) for i in range(len(columns))])
 
-    numbers, (lengths, data) = list(range(40)), zip(*opened)
-    replies = shared(repeats._trace(1 << 20)(iter([batch(numbers, lengths, data)])))
-    assert len(replies) == 40
-    frequent = [replies[i]["frequent"] for i in numbers]
-    windows = shared(repeats._trace_windows(1 << 20)(iter([batch(numbers, lengths, data, frequent)])))
-    ids = [np.array([i], np.int64).tobytes() for i in numbers]
-    sent = repeats._passages(1 << 20)(iter([batch(numbers, ids, lengths, data, [replies[i]["hashes"] for i in numbers], frequent,
-                                             [windows.get(i, {"hashes": []})["hashes"] for i in numbers])]))
+    numbers, data = list(range(len(texts))), [zstandard.compress(t) for t in texts]
+    lengths, ids = ([np.array([x], np.int64).tobytes() for x in column] for column in (map(len, texts), numbers))
+    anchors = shared(repeats._trace(1 << 20)(iter([batch(numbers, lengths, data)])), repeats._shared)
+    frequent = [anchors[i]["frequent"] for i in numbers]
+    common = shared(repeats._trace_stretches(1 << 20)(iter([batch(numbers, lengths, data, frequent)])), repeats._shared_stretches)
+    assert len(anchors) == len(texts) and any(map(any, frequent))
+    sent = repeats._passages(1 << 20)(iter([batch(
+        numbers, ids, lengths, data, [anchors[i]["hashes"] for i in numbers], frequent,
+        [common[i]["hashes"] for i in numbers], [common[i]["frequent"] for i in numbers])]))
+    return [row for rows in sent for row in rows.to_pylist()]
+
+
+def test_a_frequent_line_gathers_few_passages(monkeypatch):
+    monkeypatch.setattr(repeats, "MANY_PASSAGES", 32)
     gathered = Counter()
-    for row in (row for rows in sent for row in rows.to_pylist()):
+    for row in sent_passages([t.encode() for t in texts_with_a_frequent_line(40)]):
         gathered[row["slice"]] += len(row["docs"]) // 8
-    assert any(map(any, frequent)) and max(gathered.values(), default=0) < repeats.MANY_BLOCKS
+    assert max(gathered.values(), default=0) < repeats.MANY_BLOCKS
+
+
+def test_windows_of_crowded_passages_meet_again(monkeypatch):
+    monkeypatch.setattr(repeats, "MANY_PASSAGES", 8)
+    texts = [t.encode() for t in texts_with_a_frequent_line(40)]
+    texts += [texts[3][70:175], texts[5][:171] + b"z" * 20, texts[9]]
+    gone, slices = defaultdict(set), defaultdict(list)
+    for row in sent_passages(texts):
+        slices[row["slice"]].append(row)
+    for rows in slices.values():
+        for found in repeats._compare(pa.Table.from_pylist(rows)).to_pylist():
+            for a, b in np.frombuffer(found["ranges"], np.int64).reshape(-1, 2).tolist():
+                gone[found["block"]].update(range(a, b))
+    assert [(i, len(gone[i])) for i in range(len(texts))] == [r[:2] for r in without_repeats(list(enumerate(texts)))]
+
+
+def test_frequent_passages_travel_in_one_piece():
+    draw = random.Random(9)
+    passage = "".join(draw.choices("abcdefgh ", k=2000))
+    sent = sent_passages([("".join(draw.choices("klmnopqrst", k=50)) + passage).encode() for _ in range(40)])
+    size = sum(np.frombuffer(row["lengths"], np.int64).sum() for row in sent)
+    assert 40 * len(passage) < size < 6 * 40 * len(passage)
+
+
+def test_stretches_hold_every_window():
+    data = np.frombuffer("".join(random.Random(2).choices("ab", k=5000)).encode(), np.uint8)
+    first, last, _, anchor = repeats.anchored_runs(data, np.array([0, 2000, 2050, 5000]))
+    low, high, _ = repeats.stretches(data, first, last, anchor)
+    assert sorted(repeats._each_window(low, high)) == sorted(repeats._each_window(first, last)) == [*range(1901), *range(2050, 4901)]
+    assert (high - low).max() < repeats.STRETCH
 
 
 def test_repeats_around_a_frequent_line(spark):
