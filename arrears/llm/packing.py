@@ -21,7 +21,8 @@ from pyspark.sql import functions as F
 from arrears.llm.corpus import ship_package, stored
 
 SEQUENCES = ("sequence_id long, capacity long, n_tokens long, "
-             "doc_ids array<long>, starts array<long>, lengths array<long>")
+             "doc_ids array<long>, starts array<long>, lengths array<long>, tokens binary")
+END = b"\xff"  # no UTF-8 text has this byte
 
 
 @dataclass(frozen=True)
@@ -71,23 +72,30 @@ def best_fit(lengths: list[int], bins: Bins) -> tuple[list[int], list[int]]:
     return best[1], best[2]
 
 
-def pack_documents(docs: DataFrame, tokens: Column, bins: Bins = Bins()) -> DataFrame:
-    """Sequences with the pieces that fill them; every token of every document is in one.
+def byte_tokens(text: Column) -> Column:
+    """A text's UTF-8 bytes and the end mark; null counts as empty."""
+    return F.concat(F.coalesce(text, F.lit("")).cast("binary"), F.lit(END))
 
-    ``tokens`` gives a document's length in tokens (null or below 1: 1, its end mark).
-    Documents longer than the largest capacity are cut into pieces of that length and
-    a rest. Pieces are dealt at random into shards of about ``shard_pieces``, which
-    are packed independently. ``doc_ids``, ``starts`` and ``lengths`` name the pieces
-    in order. Repeated rows are packed as often as they occur; null ids stay null;
-    other columns are ignored. No documents give no sequences.
+
+def pack_documents(docs: DataFrame, tokens: Column, width: int = 1, bins: Bins = Bins()) -> DataFrame:
+    """Sequences of tokens; every token of every document is in one.
+
+    ``tokens`` holds a document's tokens in binary form, ``width`` bytes each; documents
+    for which it is null or empty are in no sequence. Documents longer than the largest
+    capacity are cut into pieces of that length and a rest. Pieces are dealt at random into
+    shards of about ``shard_pieces``, which are packed independently. ``doc_ids``, ``starts``
+    and ``lengths`` (in tokens) name the pieces in order. Repeated rows are packed as often as
+    they occur; null ids stay null; other columns are ignored. No documents give no sequences.
     """
     ship_package(docs.sparkSession)
     longest = bins.capacities[-1]
-    length = F.greatest(F.coalesce(tokens.cast("long"), F.lit(1)), F.lit(1))
+    whole = docs.select(F.col("doc_id").cast("long").alias("doc_id"), tokens.alias("all")).filter(F.octet_length("all") > 0)
+    starts = F.sequence(F.lit(0), F.octet_length("all") - 1, F.lit(longest * width))
+    cut = F.transform(starts, lambda at: F.struct(at.alias("at"), F.substring("all", at + 1, F.lit(longest * width)).alias("tokens")))
     pieces = stored(
-        docs.select(F.col("doc_id").cast("long").alias("doc_id"), length.alias("n"))
-        .select("doc_id", "n", F.explode(F.sequence(F.lit(0).cast("long"), F.col("n") - 1, F.lit(longest).cast("long"))).alias("start"))
-        .select("doc_id", "start", F.least(F.lit(longest), F.col("n") - F.col("start")).alias("length"),
+        whole.select("doc_id", F.explode(cut).alias("piece"))
+        .select("doc_id", (F.col("piece.at") / width).cast("long").alias("start"),
+                (F.octet_length("piece.tokens") / width).cast("long").alias("length"), "piece.tokens",
                 F.monotonically_increasing_id().alias("row")))
     shards = -(-pieces.count() // bins.shard_pieces)
 
@@ -99,10 +107,13 @@ def pack_documents(docs: DataFrame, tokens: Column, bins: Bins = Bins()) -> Data
         ends = np.concatenate([[0], np.cumsum(np.bincount(placed))]).astype(np.int32)
         table = table.take(order).combine_chunks()
         lists = [pa.ListArray.from_arrays(ends, table[c].combine_chunks()) for c in ("doc_id", "start", "length")]
-        tokens_in = np.add.reduceat(table["length"].to_numpy(), ends[:-1])
+        counts = np.add.reduceat(table["length"].to_numpy(), ends[:-1])
+        joined = b"".join(t.as_buffer() for t in table["tokens"])
+        bounds = np.concatenate([[0], np.cumsum(counts * width)]).tolist()
         return pa.Table.from_arrays(
-            [pa.array((shard << 32) + np.arange(len(sizes))), pa.array(sizes, pa.int64()), pa.array(tokens_in), *lists],
-            names=["sequence_id", "capacity", "n_tokens", "doc_ids", "starts", "lengths"])
+            [pa.array((shard << 32) + np.arange(len(sizes))), pa.array(sizes, pa.int64()), pa.array(counts), *lists,
+             pa.array([joined[a:b] for a, b in zip(bounds, bounds[1:])], pa.binary())],
+            names=["sequence_id", "capacity", "n_tokens", "doc_ids", "starts", "lengths", "tokens"])
 
-    return (pieces.select(F.pmod(F.xxhash64("row"), F.lit(max(shards, 1))).alias("shard"), "doc_id", "start", "length")
+    return (pieces.select(F.pmod(F.xxhash64("row"), F.lit(max(shards, 1))).alias("shard"), "doc_id", "start", "length", "tokens")
             .groupBy("shard").applyInArrow(packed, SEQUENCES))

@@ -52,7 +52,7 @@ def document_near_duplicates(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def document_sequences(spark: SparkSession, data_dir: str) -> DataFrame:
     """All documents packed into sequences of byte tokens, with an end mark for each."""
-    return packing.pack_documents(read_corpus(spark, data_dir), F.octet_length("text") + 1)
+    return packing.pack_documents(read_corpus(spark, data_dir), packing.byte_tokens(F.col("text")))
 
 
 def document_tokens(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -13,8 +13,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from arrears.llm.corpus import read_corpus
-from arrears.llm.near_duplicates import near_duplicates
-from arrears.llm.packing import pack_documents
+from arrears.llm.near_duplicates import first_of_near_duplicates
+from arrears.llm.packing import byte_tokens, pack_documents
 from arrears.llm.quality_rules import accepted_documents
 from arrears.llm.repeats import remove_repeats
 from arrears.llm.secret_scan import redact_secrets
@@ -32,13 +32,8 @@ def keep_good_documents(spark: SparkSession, docs: DataFrame, data_dir: str) ->
 
 
 def keep_one_of_near_duplicates(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
-    """The document with the smallest id of each group; one of repeated rows.
-
-    Rows without an id can't be told apart by it and stay.
-    """
-    first = near_duplicates(docs).filter("doc_id = component_id").select("doc_id").distinct()
-    return (docs.join(first, "doc_id", "left_semi").dropDuplicates(["doc_id"])
-            .unionByName(docs.filter("doc_id is null")))
+    """The document with the smallest id of each group; different texts under one id stay apart."""
+    return first_of_near_duplicates(docs, shingle_words=3, max_bits=3)
 
 
 def drop_repeated_passages(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
@@ -56,7 +51,7 @@ def hide_secrets(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFra
 
 def pack_sequences(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
     """Sequences of byte tokens with an end mark after each document."""
-    return pack_documents(docs, F.octet_length("text") + 1)
+    return pack_documents(docs, byte_tokens(F.col("text")))
 
 
 STAGES: list[tuple[str, Callable[[SparkSession, DataFrame, str], DataFrame]]] = [

@@ -170,13 +170,67 @@ def test_near_duplicates_match_all_pairs(odd_documents, no_documents, odd_rows):
     assert near_duplicates.near_duplicates(no_documents).count() == 0
 
 
+def test_crowded_postings_are_split_and_lose_no_link(spark):
+    draw = np.random.default_rng(5)
+    few = draw.integers(0, 1 << 32, 3000, np.uint64)  # the upper four bytes are the same in all
+    near = few[:1500] ^ (np.uint64(1) << draw.integers(0, 32, 1500, np.uint64)) ^ (np.uint64(1) << draw.integers(0, 32, 1500, np.uint64))
+    values = np.unique(np.concatenate([few, near]))
+    prints = spark.createDataFrame([(int(v),) for v in values], "fingerprint long")
+    sizes = [len(r.members) for r in near_duplicates.postings(prints, 200).collect()]
+    assert max(sizes) <= 200
+
+    def groups(crowded: int) -> set[frozenset]:
+        found = defaultdict(set)
+        for r in near_duplicates.components(near_duplicates.links(prints, 3, crowded)).collect():
+            found[r.root].add(r.vertex)
+        return set(map(frozenset, found.values()))
+
+    assert groups(200) == groups(10_000) and len(groups(200)) > 1000
+
+
+def test_one_document_of_each_group_stays(spark):
+    one, other, third = "a b c d e f", "quite another text than that", "and a third text that has no id"
+    rows = [(1, one, "x"), (1, other, "y"), (2, one, "z"), (1, one, "x"), (None, third, "v"), (None, third, "v"), (None, one, "w"), (4, None, "u"), (5, "", "t")]
+    kept = near_duplicates.first_of_near_duplicates(spark.createDataFrame(rows, "doc_id long, text string, carried string"))
+    assert kept.columns == ["doc_id", "text", "carried"]
+    assert sorted(map(tuple, kept.collect()), key=str) == sorted([(1, one, "x"), (1, other, "y"), (None, third, "v"), (4, None, "u")], key=str)
+
+
 def test_packing_places_every_token(odd_documents, no_documents, odd_rows):
     bins = packing.Bins(capacities=(64, 256, 1024), shard_pieces=20)
-    placed = []
-    for row in packing.pack_documents(odd_documents, F.octet_length("text") + 1, bins).collect():
-        assert row.n_tokens == sum(row.lengths) <= row.capacity in bins.capacities
-        assert row.capacity == min(c for c in bins.capacities if c >= row.n_tokens)
-        placed += [(d, s, n) for d, s, n in zip(row.doc_ids, row.starts, row.lengths)]
-    want = [(r[0], s, min(1024, n - s)) for r in odd_rows for n in [len((r[1] or "").encode()) + 1] for s in range(0, n, 1024)]
-    assert sorted(placed, key=str) == sorted(want, key=str)
-    assert packing.pack_documents(no_documents, F.octet_length("text"), bins).count() == 0
+    texts = [(r[0], (r[1] or "").encode() + packing.END) for r in odd_rows]
+    for width in (1, 4):
+        tokens = packing.byte_tokens(F.col("text"))
+        if width == 4:
+            tokens = F.unhex(F.regexp_replace(F.hex(tokens), "(..)", "$1000000"))
+        placed = []
+        for row in packing.pack_documents(odd_documents, tokens, width, bins).collect():
+            assert row.n_tokens == sum(row.lengths) <= row.capacity in bins.capacities
+            assert row.capacity == min(c for c in bins.capacities if c >= row.n_tokens)
+            assert len(row.tokens) == width * row.n_tokens
+            ends = np.cumsum(row.lengths)
+            placed += [(d, s, bytes(row.tokens[width * (e - n):width * e:width])) for d, s, n, e in zip(row.doc_ids, row.starts, row.lengths, ends)]
+        want = [(d, s, text[s:s + 1024]) for d, text in texts for s in range(0, len(text), 1024)]
+        assert sorted(placed, key=str) == sorted(want, key=str)
+    assert packing.pack_documents(no_documents, packing.byte_tokens(F.col("text")), bins=bins).count() == 0
+
+
+@pytest.mark.parametrize("seed", range(20))
+def test_packing_costs_at_most_any_single_opening(seed):
+    draw, bins = random.Random(seed), packing.Bins(capacities=(8, 16, 32))
+    lengths = sorted((draw.randint(1, 32) for _ in range(60)), reverse=True)
+    placed, sizes = packing.best_fit(lengths, bins)
+    cost = sum(map(bins.cost, sizes))
+    for smallest in bins.capacities:  # plain best fit with one way to open bins
+        free, used = [], []
+        for n in lengths:
+            fitting = [i for i, room in enumerate(free) if room >= n]
+            if not fitting:
+                free.append(min((c for c in bins.capacities if c >= max(n, smallest)), key=lambda c: bins.cost(c) / c))
+                used.append(0)
+                fitting = [len(free) - 1]
+            best = min(fitting, key=free.__getitem__)
+            free[best] -= n
+            used[best] += n
+        assert cost <= sum(bins.cost(min(c for c in bins.capacities if c >= u)) for u in used) + 1e-6
+    assert [sum(n for n, p in zip(lengths, placed) if p == b) <= c for b, c in enumerate(sizes)] == [True] * len(sizes)
