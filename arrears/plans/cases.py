@@ -155,10 +155,11 @@ def accounts_worklist(spark: SparkSession, data_dir: str, status: str = "Active"
 
     The page's own summary (cases and outstanding per status over the
     page's rows, beside the totals over all matches) is stored as
-    ``page_summary`` under ``out_dir`` (default: the shared work folder).
+    ``page_summary`` under ``out_dir`` (default: a place of this page's own in the shared work folder).
     """
     inputs = _worklist_inputs(spark, data_dir)
-    out = out_dir or dataset_path(spark, "accounts_worklist", data_dir)
+    out = out_dir or dataset_path(spark, "accounts_worklist", data_dir, status=status, search=search, page=page,
+                                  limit=limit, sort_by=sort_by, sort_order=sort_order)
     matches = ops.worklist_matches(*inputs, status, search)
     page_rows = ops.page_of(matches, sort_by, sort_order, page, limit)
     write_table(ops.worklist_summary(matches, limit, page_rows), f"{out}/page_summary")
@@ -182,8 +183,8 @@ def account_detail(spark: SparkSession, data_dir: str, as_of: dt.date = REPORT_D
                    case_ids: list[int] | None = None, out_dir: str | None = None) -> DataFrame:
     """Account detail per case: names, days overdue, activity and payment counts.
 
-    The detail behind it is stored under ``out_dir`` (default: the shared
-    work folder): each selected case's activity history as rows in time order (``activities``)
+    The detail behind it is stored under ``out_dir`` (default: a place of this
+    selection's own in the shared work folder): each selected case's activity history as rows in time order (``activities``)
     and each of their accounts' latest ten payments as one nested list
     (``payments``, newest first).
     """
@@ -191,7 +192,8 @@ def account_detail(spark: SparkSession, data_dir: str, as_of: dt.date = REPORT_D
     activities = _t(spark, data_dir, "collection_activities")
     payments = _t(spark, data_dir, "payment_transactions")
     users = _t(spark, data_dir, "users")
-    out = out_dir or dataset_path(spark, "account_detail", data_dir)
+    out = out_dir or dataset_path(spark, "account_detail", data_dir,
+                                  case_ids=None if case_ids is None else sorted(set(case_ids)))
     chosen = cases if case_ids is None else cases.filter(F.col("case_id").isin(case_ids))
     write_table(ops.case_activities(chosen, activities, users), f"{out}/activities")
     mine = accounts.join(chosen.select("account_id"), "account_id", "left_semi")

@@ -4,7 +4,8 @@ from __future__ import annotations
 
 import datetime as dt
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from arrears.functions import sqltext as q
 from arrears.operators import widgets as ops
@@ -34,7 +35,12 @@ def widget_branch_comparison(spark: SparkSession, data_dir: str, limit: int = 10
 
 
 WIDGET_ROWS = ("widget_id bigint, status string, row_no int, period_date date, "
-               "branch_code string, total_collected decimal(28,2), transaction_count bigint")
+               "branch_code string, total_collected decimal(28,2), transaction_count bigint, bucket int")
+WIDGET_BUCKETS = 16  # folders that stored widget rows are dealt out to
+
+
+def _bucket(widget_id: Column) -> Column:
+    return F.pmod(widget_id, F.lit(WIDGET_BUCKETS)).cast("int")
 
 
 def evaluate_widgets(spark: SparkSession, data_dir: str, user_id: int | None = None,
@@ -42,21 +48,34 @@ def evaluate_widgets(spark: SparkSession, data_dir: str, user_id: int | None = N
                      branch_id: int | None = None, out_dir: str | None = None) -> DataFrame:
     """Evaluate every widget on an existing dashboard by its config.
 
-    Each widget's rows are stored partitioned by widget for the dashboard to
-    read, and returned. ``user_id`` limits the widgets, the time range and
-    ``branch_id`` the ledger rows behind them.
+    The rows are stored for the dashboard to read (see :func:`stored_widget`) and returned.
+    ``user_id`` limits the widgets, the time range and ``branch_id`` the ledger rows behind
+    them. Each such selection has a folder of its own, unless ``out_dir`` names one.
     """
     rows = ops.evaluate_widgets(_t(spark, data_dir, "dashboard_widgets"),
                                 _t(spark, data_dir, "user_dashboards"),
                                 _t(spark, data_dir, "collection_transactions"),
                                 _t(spark, data_dir, "branches"), user_id, start=start, end=end,
                                 branch_id=branch_id)
-    out = out_dir or (f"{dataset_path(spark, 'widget_data', data_dir)}/"
-                      f"user_id={'all' if user_id is None else user_id}")
-    write_table(rows.repartition("widget_id"), out, ["widget_id"])
+    out = out_dir or widget_folder(spark, data_dir, user_id, start, end, branch_id)
+    dealt = rows.withColumn("bucket", _bucket(F.col("widget_id"))).repartition(WIDGET_BUCKETS, "bucket")
+    write_table(dealt.sortWithinPartitions("bucket", "widget_id", "row_no"), out, ["bucket"])
     return spark.read.schema(WIDGET_ROWS).parquet(out).select(*rows.columns)
 
 
+def widget_folder(spark: SparkSession, data_dir: str, user_id: int | None = None, start: dt.datetime | None = None,
+                  end: dt.datetime | None = None, branch_id: int | None = None) -> str:
+    """Where :func:`evaluate_widgets` stores the rows of a selection."""
+    return dataset_path(spark, "widget_data", data_dir, user_id=user_id, start=start, end=end, branch_id=branch_id)
+
+
+def stored_widget(spark: SparkSession, folder: str, widget_id: int) -> DataFrame:
+    """One widget's stored rows in order; only its bucket is read."""
+    stored = spark.read.schema(WIDGET_ROWS).parquet(folder)
+    return stored.filter((F.col("bucket") == widget_id % WIDGET_BUCKETS) & (F.col("widget_id") == widget_id)).drop(
+        "bucket").orderBy("row_no")
+
+
 def widget_data(spark: SparkSession, data_dir: str, user_id: int = 1,
                 start: dt.datetime | None = None, end: dt.datetime | None = None,
                 branch_id: int | None = None, out_dir: str | None = None) -> DataFrame:

@@ -81,13 +81,16 @@ def remove_staging(spark: SparkSession, path: str) -> None:
         fs.delete(p, True)
 
 
-def dataset_path(spark: SparkSession, job: str, data_dir: str) -> str:
-    """A stable location for one job's stored results over one data folder:
-    rerunning on the same data replaces them, other data folders never
-    touch them."""
+def dataset_path(spark: SparkSession, job: str, data_dir: str, **selection: object) -> str:
+    """A stable location for one job's stored results over one data folder and selection.
+
+    Rerunning with the same data and ``selection`` (filters, pages, ranges) replaces them;
+    other data folders and selections never touch them.
+    """
     fs, p = _fs_path(spark, data_dir)
-    key = hashlib.sha1(fs.makeQualified(p).toString().encode("utf-8")).hexdigest()[:12]
-    return output_path(spark, job, key)
+    folder = fs.makeQualified(p).toString()
+    parts = [folder, repr(sorted(selection.items()))] if selection else [folder]
+    return output_path(spark, job, *(hashlib.sha1(x.encode("utf-8")).hexdigest()[:12] for x in parts))
 
 
 def run_path(spark: SparkSession, *parts: str) -> str:

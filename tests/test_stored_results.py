@@ -59,6 +59,36 @@ def test_widgets_of_nobody_and_a_huge_limit(spark, data_root):
     assert got[1] == (True, 2**31 - 1) and not got[2][0]
 
 
+def test_widgets_of_other_selections_stay_and_one_is_read_alone(spark, data_root):
+    data_dir = os.path.join(data_root, "sf0.001")
+    everything = widgets.evaluate_widgets(spark, data_dir).collect()
+    widgets.evaluate_widgets(spark, data_dir, branch_id=3)
+    widgets.evaluate_widgets(spark, data_dir, start=dt.datetime(2024, 5, 1))
+    folder = widgets.widget_folder(spark, data_dir)
+    one = next(r.widget_id for r in everything if r.status == "ok")
+    stored = widgets.stored_widget(spark, folder, one)
+    assert sorted(map(str, stored.collect())) == sorted(str(r) for r in everything if r.widget_id == one)
+    assert len(stored.inputFiles()) <= widgets.WIDGET_BUCKETS < len({r.widget_id for r in everything})
+    assert "PartitionFilters: [isnotnull(bucket" in stored._jdf.queryExecution().executedPlan().toString()
+
+
+def test_detail_of_one_case_leaves_that_of_all(spark, data_root):
+    data_dir = os.path.join(data_root, "sf0.001")
+    cases.account_detail(spark, data_dir)
+    stored = f"{dataset_path(spark, 'account_detail', data_dir, case_ids=None)}/activities"
+    before = spark.read.parquet(stored).count()
+    cases.account_detail(spark, data_dir, case_ids=[1])
+    assert spark.read.parquet(stored).count() == before > 0
+
+
+def test_pages_of_the_worklist_are_stored_apart(spark, data_root, monkeypatch):
+    written = []
+    monkeypatch.setattr(cases, "write_table", lambda rows, path: written.append(path))
+    for choice in ({}, {"page": 2}, {"status": "Closed"}, {"search": "al"}, {}):
+        cases.accounts_worklist(spark, os.path.join(data_root, "sf0.001"), **choice)
+    assert written[0] == written[-1] and len(set(written)) == 4
+
+
 def test_json_is_parsed_strictly_and_kept(spark):
     texts = {'{"a":1}': True, ' {"b": [1, {"c": "} ]"}]} ': True, "{}": True, "{'a':1}": False, '{"a":1} junk': False,
              '{"a":1},{"b":2}': False, '{"a":1}] []': False, '{"a":1}} {}': False, "[1]": False, "3": False, "": False, '{"a":': False}
