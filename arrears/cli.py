@@ -25,7 +25,7 @@ PLAN_MODULES = ["ledger", "portfolio", "cases", "widgets", "history", "maintenan
 
 
 def catalog() -> dict[str, Callable]:
-    """Every job: public functions of the plan modules taking (spark, data_dir)."""
+    """Every job: public functions of the plan modules from (spark, data_dir) to a table."""
     jobs = {}
     for name in PLAN_MODULES:
         module = importlib.import_module(f"arrears.plans.{name}")
@@ -33,8 +33,8 @@ def catalog() -> dict[str, Callable]:
             own = inspect.isfunction(fn) and fn.__module__ == module.__name__
             if attr.startswith("_") or not own:
                 continue
-            params = list(inspect.signature(fn).parameters)
-            if params[:2] == ["spark", "data_dir"]:
+            signature = inspect.signature(fn)
+            if list(signature.parameters)[:2] == ["spark", "data_dir"] and signature.return_annotation == "DataFrame":
                 jobs[attr] = fn
     return jobs
 

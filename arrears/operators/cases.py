@@ -236,7 +236,8 @@ def days_since(column: str, as_of: dt.date) -> Column:
     return F.coalesce(F.datediff(F.lit(as_of), F.col(column)), F.lit(0)).cast(IntegerType())
 
 
-def _sort_order(sort_by: str, sort_order: str, columns: list[str]) -> list[Column]:
+def sort_keys(sort_by: str, sort_order: str, columns: list[str]) -> list[Column]:
+    """Sort by a column, NULLs last, then by case id; any order but ``asc`` is descending."""
     if sort_by not in columns:
         raise ValueError(f"unknown sort column {sort_by!r}")
     key = F.col(sort_by)
@@ -255,7 +256,7 @@ def page_of(rows: DataFrame, sort_by: str = "created_date", sort_order: str = "d
     """
     if page < 1 or limit < 1:
         raise ValueError("page and limit must be positive")
-    order = _sort_order(sort_by, sort_order, rows.columns)
+    order = sort_keys(sort_by, sort_order, rows.columns)
     offset = (page - 1) * limit
     kept = rows.orderBy(*order).limit(offset + limit).offset(offset)
     return kept.withColumn("page_rank",
@@ -271,13 +272,14 @@ def worklist_page(cases: DataFrame, customers: DataFrame, accounts: DataFrame,
     return page_of(rows, sort_by, sort_order, page, limit)
 
 
-def worklist_summary(matches: DataFrame, limit: int = 20, page_rows: DataFrame | None = None
-                     ) -> DataFrame:
+def worklist_summary(matches: DataFrame | None, limit: int = 20,
+                     page_rows: DataFrame | None = None, total_cases: int | None = None) -> DataFrame:
     """Per case status: cases and summed outstanding, with the total match
     count and page count on every row.
 
     The status rows cover all matches, or only ``page_rows`` when given
     (the legacy per-page figures); the totals always cover all matches.
+    Where ``total_cases`` is known, the matches aren't needed for a page.
     """
     scope = matches if page_rows is None else page_rows
     per_status = scope.groupBy("case_status").agg(
@@ -287,6 +289,8 @@ def worklist_summary(matches: DataFrame, limit: int = 20, page_rows: DataFrame |
         # The status rows partition all matches: their sum is the total, over
         # a handful of aggregated rows, with no second pass over the cases.
         total = F.sum("status_cases").over(Window.partitionBy())
+    elif total_cases is not None:
+        total = F.lit(total_cases)
     else:
         total = matches.agg(F.count(F.lit(1))).scalar()
     return (per_status.withColumn("total_cases", total.cast(LongType()))
@@ -295,22 +299,16 @@ def worklist_summary(matches: DataFrame, limit: int = 20, page_rows: DataFrame |
                     .alias("total_pages")))
 
 
-def accounts_worklist(cases: DataFrame, customers: DataFrame, accounts: DataFrame,
-                      status: str | None = "Active", search: str | None = None, page: int = 1,
-                      limit: int = 20, sort_by: str = "created_date",
-                      sort_order: str = "desc") -> DataFrame:
-    """The worklist entry point: one sorted page with the paging summary
+def accounts_worklist(page_rows: DataFrame, total_cases: int, page: int = 1,
+                      limit: int = 20) -> DataFrame:
+    """The worklist entry point: the rows of one page with the paging summary
     (match count, page count, next and previous page flags) on each row."""
-    matches = worklist_matches(cases, customers, accounts, status, search)
-    rows = page_of(matches, sort_by, sort_order, page, limit)
-    total = matches.agg(F.count(F.lit(1))).scalar()
-    pages = F.ceil(F.col("total_cases") / F.lit(limit)).cast(LongType())
-    return (rows.withColumn("total_cases", total)
-            .select("page_rank", "case_id", case_number("case_id").alias("case_number"),
-                    "created_date", "case_status", "total_outstanding", "total_cases",
-                    pages.alias("total_pages"), (F.lit(page) < pages).alias("has_next_page"),
-                    F.lit(page > 1).alias("has_prev_page"))
-            .orderBy("page_rank"))
+    pages = -(-total_cases // limit)
+    return page_rows.select(
+        "page_rank", "case_id", case_number("case_id").alias("case_number"), "created_date",
+        "case_status", "total_outstanding", F.lit(total_cases).cast(LongType()).alias("total_cases"),
+        F.lit(pages).cast(LongType()).alias("total_pages"), F.lit(page < pages).alias("has_next_page"),
+        F.lit(page > 1).alias("has_prev_page")).orderBy("page_rank")
 
 
 # ---------------------------------------------------------------- detail
@@ -347,7 +345,7 @@ def recent_payments(payments: DataFrame, accounts: DataFrame, n: int = 10,
 
 def case_activities(cases: DataFrame, activities: DataFrame, users: DataFrame) -> DataFrame:
     """Every case's activity history in time order (``seq`` 1, 2, ...),
-    each with its collector's name or ``Unknown``.
+    each with its collector's name or ``Unknown``. Activities without a time come last.
 
     Kept as rows keyed by case rather than one array per case. The
     numbering is split so that no task holds a whole case: rows are counted
@@ -364,7 +362,7 @@ def case_activities(cases: DataFrame, activities: DataFrame, users: DataFrame) -
             .withColumn("_day", F.to_date("activity_datetime")))
     # Day counts come from three narrow columns (distinct ids), not from the
     # wide de-duplicated rows.
-    earlier_days = Window.partitionBy("case_id").orderBy("_day").rowsBetween(
+    earlier_days = Window.partitionBy("case_id").orderBy(F.col("_day").asc_nulls_last()).rowsBetween(
         Window.unboundedPreceding, -1)
     day_counts = (activities.select("case_id", "activity_id",
                                     F.to_date("activity_datetime").alias("_day"))
@@ -372,11 +370,12 @@ def case_activities(cases: DataFrame, activities: DataFrame, users: DataFrame) -
                   .groupBy("case_id", "_day")
                   .agg(F.count_distinct("activity_id").alias("_n")))
     offsets = (day_counts
-               .select("case_id", "_day",
+               .select(F.col("case_id").alias("_case"), F.col("_day").alias("_date"),
                        F.coalesce(F.sum("_n").over(earlier_days), F.lit(0)).alias("_offset")))
     within_day = Window.partitionBy("case_id", "_day").orderBy("activity_datetime",
                                                                "activity_id")
-    numbered = rows.join(offsets, ["case_id", "_day"], "inner").withColumn(
+    same_day = (F.col("case_id") == F.col("_case")) & F.col("_day").eqNullSafe(F.col("_date"))
+    numbered = rows.join(offsets, same_day, "inner").withColumn(
         "seq", (F.col("_offset") + F.row_number().over(within_day)).cast(IntegerType()))
     names = users.select(F.col("id").alias("collector_id"),
                          full_name("first_name", "last_name").alias("collector_name"))
@@ -423,6 +422,21 @@ def account_detail(cases: DataFrame, customers: DataFrame, accounts: DataFrame,
                     "latest_payment_date"))
 
 
+def case_profiles(cases: DataFrame, customers: DataFrame, accounts: DataFrame) -> DataFrame:
+    """Each case (whose customer and account exist) with all fields of its customer and account.
+
+    ``customer`` adds the full names in both scripts, ``account`` the amounts as riyal text.
+    """
+    customer = F.struct(*customers.columns, full_name("first_name", "last_name").alias("name"),
+                        full_name("first_name_ar", "last_name_ar").alias("name_ar"))
+    account = F.struct(*accounts.columns, sar_text("outstanding_amount").alias("outstanding_formatted"),
+                       sar_text("monthly_installment").alias("installment_formatted"))
+    return (cases.withColumn("case_number", case_number("case_id"))
+            .withColumn("total_outstanding_formatted", sar_text("total_outstanding"))
+            .join(customers.select("customer_id", customer.alias("customer")), "customer_id")
+            .join(accounts.select("account_id", account.alias("account")), "account_id"))
+
+
 def collector_activity_history(activities: DataFrame, users: DataFrame) -> DataFrame:
     """Per collector and activity day over the whole history: activities,
     visits, promises obtained and promised amount.

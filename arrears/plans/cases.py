@@ -7,12 +7,17 @@ import datetime as dt
 from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from arrears.functions import sqltext as q
 from arrears.operators import cases as ops
 from arrears.plans.params import MONTH_START, PAGE_SIZE, REPORT_DATE
-from arrears.sources import read_table
-from arrears.sources.sinks import dataset_path, write_table
+from arrears.sources import SCHEMAS, read_table
+from arrears.sources.pages import read_page, write_sorted
+from arrears.sources.sinks import dataset_path, run_path, write_table
+
+WORKLIST = StructType([SCHEMAS["collection_cases"][c] for c in (
+    "case_id", "created_date", "case_status", "total_outstanding")])
 
 
 def _t(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
@@ -129,13 +134,32 @@ def worklist_search(spark: SparkSession, data_dir: str, status: str = "Closed",
         "case_id", "case_status", "first_name", "last_name")
 
 
+def store_worklist(spark: SparkSession, data_dir: str, status: str = "all",
+                   search: str | None = None, sort_by: str = "created_date",
+                   sort_order: str = "desc", out_dir: str | None = None) -> str:
+    """Store the sorted worklist, so that any of its pages can be read alone; return its folder."""
+    matches = ops.worklist_matches(*_worklist_inputs(spark, data_dir), status, search)
+    out = out_dir or run_path(spark, "worklists")
+    write_sorted(matches, out, ops.sort_keys(sort_by, sort_order, matches.columns), WORKLIST.fieldNames())
+    return out
+
+
 def worklist_page(spark: SparkSession, data_dir: str, status: str = "all",
                   search: str | None = None, sort_by: str = "total_outstanding",
-                  sort_order: str = "asc", page: int = 2, limit: int = 50) -> DataFrame:
-    """One sorted page of the worklist."""
-    return ops.worklist_page(*_worklist_inputs(spark, data_dir), status, search, sort_by,
-                             sort_order, page, limit).select(
-        "page_rank", "case_id", "total_outstanding").orderBy("page_rank")
+                  sort_order: str = "asc", page: int = 2, limit: int = 50,
+                  stored: str | None = None) -> DataFrame:
+    """One sorted page of the worklist.
+
+    A single early page is found among the matches directly. To turn many pages, or
+    deep ones, pass the folder of :func:`store_worklist` as ``stored``: its filters and
+    order then hold, and only the rows on the page are read.
+    """
+    if stored:
+        rows = read_page(spark, stored, WORKLIST, page, limit)[0]
+    else:
+        rows = ops.worklist_page(*_worklist_inputs(spark, data_dir), status, search, sort_by,
+                                 sort_order, page, limit)
+    return rows.select("page_rank", "case_id", "total_outstanding").orderBy("page_rank")
 
 
 def worklist_summary(spark: SparkSession, data_dir: str, status: str = "all",
@@ -150,20 +174,23 @@ def worklist_summary(spark: SparkSession, data_dir: str, status: str = "all",
 def accounts_worklist(spark: SparkSession, data_dir: str, status: str = "Active",
                       search: str | None = None, page: int = 1, limit: int = PAGE_SIZE,
                       sort_by: str = "created_date", sort_order: str = "desc",
-                      out_dir: str | None = None) -> DataFrame:
+                      out_dir: str | None = None, stored: str | None = None) -> DataFrame:
     """The worklist entry point: one page plus paging totals.
 
+    The tables are joined once, for the sorted worklist; the page and the totals come from
+    it. Pass the folder of an earlier :func:`store_worklist` as ``stored`` to save that too.
+
     The page's own summary (cases and outstanding per status over the
     page's rows, beside the totals over all matches) is stored as
-    ``page_summary`` under ``out_dir`` (default: a place of this page's own in the shared work folder).
+    ``page_summary`` under ``out_dir`` (default: a place of this page's own in the shared
+    work folder).
     """
-    inputs = _worklist_inputs(spark, data_dir)
     out = out_dir or dataset_path(spark, "accounts_worklist", data_dir, status=status, search=search, page=page,
                                   limit=limit, sort_by=sort_by, sort_order=sort_order)
-    matches = ops.worklist_matches(*inputs, status, search)
-    page_rows = ops.page_of(matches, sort_by, sort_order, page, limit)
-    write_table(ops.worklist_summary(matches, limit, page_rows), f"{out}/page_summary")
-    return ops.accounts_worklist(*inputs, status, search, page, limit, sort_by, sort_order)
+    folder = stored or store_worklist(spark, data_dir, status, search, sort_by, sort_order)
+    rows, total = read_page(spark, folder, WORKLIST, page, limit)
+    write_table(ops.worklist_summary(None, limit, rows, total), f"{out}/page_summary")
+    return ops.accounts_worklist(rows, total, page, limit)
 
 
 def recent_payments(spark: SparkSession, data_dir: str, n: int = 10) -> DataFrame:
@@ -184,9 +211,10 @@ def account_detail(spark: SparkSession, data_dir: str, as_of: dt.date = REPORT_D
     """Account detail per case: names, days overdue, activity and payment counts.
 
     The detail behind it is stored under ``out_dir`` (default: a place of this
-    selection's own in the shared work folder): each selected case's activity history as rows in time order (``activities``)
-    and each of their accounts' latest ten payments as one nested list
-    (``payments``, newest first).
+    selection's own in the shared work folder): each selected case with all fields
+    of its customer and account (``cases``), its activity history as rows in
+    time order (``activities``) and its account's latest ten payments as one
+    nested list (``payments``, newest first).
     """
     cases, customers, accounts = _worklist_inputs(spark, data_dir)
     activities = _t(spark, data_dir, "collection_activities")
@@ -195,6 +223,7 @@ def account_detail(spark: SparkSession, data_dir: str, as_of: dt.date = REPORT_D
     out = out_dir or dataset_path(spark, "account_detail", data_dir,
                                   case_ids=None if case_ids is None else sorted(set(case_ids)))
     chosen = cases if case_ids is None else cases.filter(F.col("case_id").isin(case_ids))
+    write_table(ops.case_profiles(chosen, customers, accounts), f"{out}/cases")
     write_table(ops.case_activities(chosen, activities, users), f"{out}/activities")
     mine = accounts.join(chosen.select("account_id"), "account_id", "left_semi")
     write_table(ops.latest_payment_lists(ops.recent_payments(payments, mine)), f"{out}/payments")

@@ -1,7 +1,8 @@
 """Checked loads, bulk changes and exports.
 
-Loaders write accepted rows as the new snapshot and rejected rows, with
-their reason, to a quarantine next to it, and return the per-row verdicts.
+Loaders write accepted rows as the new snapshot (``accepted=true``) and rejected
+rows, with their reason, to a quarantine next to it (``accepted=false``), and
+return the per-row verdicts.
 Change jobs take a batch of requested changes and write the next snapshot
 to a new location. By default every run writes to a fresh folder under the
 shared work folder; pass ``out_dir`` to choose the location.
@@ -37,28 +38,23 @@ def _with_column(schema: StructType, name: str) -> StructType:
     return StructType(schema.fields + [StructField(name, DateType())])
 
 
-def _store_verdicts(checked: DataFrame, columns: list[str], out: str,
-                    partition_by: list[str] | None = None) -> None:
-    """Write accepted rows and the quarantine. The checked rows are kept
-    (memory, spilling to disk) for the two writes, so the checks and their
-    joins run once; a lost executor only recomputes its own partitions."""
-    checked = checked.persist(StorageLevel.MEMORY_AND_DISK)
-    try:
-        write_table(checked.filter("accepted").select(*columns), f"{out}/accepted", partition_by)
-        write_table(checked.filter(~F.col("accepted")).select(*columns, "reason"),
-                    f"{out}/quarantine")
-    finally:
-        checked.unpersist()
+def _store_verdicts(checked: DataFrame, columns: list[str], out: str, month: str | None = None) -> DataFrame:
+    """Write the checked rows once and return them as stored.
+
+    Accepted rows lie under ``accepted=true``, rejected ones with their reason under
+    ``accepted=false``, so the checks and their joins run once and nothing is cached.
+    With a ``month`` column each month gets few files; large months are split.
+    """
+    parts = ["accepted", month] if month else ["accepted"]
+    rows = checked.select(*columns, "reason", *parts)
+    write_table(rows.hint("rebalance", *parts) if month else rows, out, parts)
+    return rows.sparkSession.read.schema(rows.schema).parquet(out)
 
 
 def _verdict_job(spark: SparkSession, checked: DataFrame, table: str, key_cols: list[str],
-                 out_dir: str | None, stored: list[str] | None = None) -> DataFrame:
-    out = out_dir or run_path(spark, "loads", table)
-    _store_verdicts(checked, stored or SCHEMAS[table].fieldNames(), out)
-    return spark.read.parquet(f"{out}/accepted").select(*key_cols).withColumn(
-        "accepted", F.lit(True)).withColumn("reason", F.lit(None).cast(StringType())) \
-        .unionByName(spark.read.parquet(f"{out}/quarantine").select(
-            *key_cols, F.lit(False).alias("accepted"), "reason"))
+                 out_dir: str | None) -> DataFrame:
+    stored = _store_verdicts(checked, SCHEMAS[table].fieldNames(), out_dir or run_path(spark, "loads", table))
+    return stored.select(*key_cols, "accepted", "reason")
 
 
 def load_portfolio_snapshot(spark: SparkSession, data_dir: str,
@@ -139,6 +135,7 @@ def ingest_collection_ledger(spark: SparkSession, data_dir: str,
                              out_dir: str | None = None) -> DataFrame:
     """Load the branch ledger: accepted rows by month, the rest quarantined.
 
+    The table lies under ``accepted=true``, the quarantine under ``accepted=false``.
     Writing overwrites the target, so a rerun on the same input gives the
     same table.
     """
@@ -146,14 +143,8 @@ def ingest_collection_ledger(spark: SparkSession, data_dir: str,
     checked = ops.check_ledger_rows(_t(spark, data_dir, "collection_transactions"),
                                     _t(spark, data_dir, "branches"))
     columns = SCHEMAS["collection_transactions"].fieldNames()
-    # Not persisted: the month-partitioned write is cheaper from the
-    # adaptively coalesced plan than from cached partitions.
-    write_table(checked.filter("accepted").select(*columns, "load_month"), f"{out}/table",
-                ["load_month"])
-    write_table(checked.filter(~F.col("accepted")).select(*columns, "reason"),
-                f"{out}/quarantine")
-    return spark.read.schema(_with_column(SCHEMAS["collection_transactions"], "load_month")) \
-        .parquet(f"{out}/table").select(*columns, "load_month")
+    stored = _store_verdicts(checked, columns, out, "load_month")
+    return stored.filter("accepted").select(*columns, "load_month")
 
 
 def merge_payment_feed(spark: SparkSession, feed: DataFrame, accounts: DataFrame,

@@ -83,16 +83,17 @@ def widget_data(spark: SparkSession, data_dir: str, user_id: int = 1,
     return evaluate_widgets(spark, data_dir, user_id, start, end, branch_id, out_dir)
 
 
-def dashboard_catalog(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Saved dashboards with widget counts."""
+def dashboard_catalog(spark: SparkSession, data_dir: str, user_id: int | None = None) -> DataFrame:
+    """Saved dashboards with widget counts, of one user if given."""
     return ops.dashboard_catalog(_t(spark, data_dir, "user_dashboards"),
-                                 _t(spark, data_dir, "dashboard_widgets"))
+                                 _t(spark, data_dir, "dashboard_widgets"), user_id)
 
 
-def dashboard_contents(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each dashboard with its widgets in layout order."""
+def dashboard_contents(spark: SparkSession, data_dir: str, user_id: int | None = None,
+                       dashboard_id: int | None = None) -> DataFrame:
+    """Each dashboard with its widgets in layout order; one user's or one dashboard if given."""
     return ops.dashboard_contents(_t(spark, data_dir, "user_dashboards"),
-                                  _t(spark, data_dir, "dashboard_widgets"))
+                                  _t(spark, data_dir, "dashboard_widgets"), user_id, dashboard_id)
 
 
 def user_dashboard_view(spark: SparkSession, data_dir: str, user_id: int = 1,
