@@ -5,8 +5,10 @@ the largest distance of a member from the pivot. For a query q, all products wit
 members of a cell lie within |q| times the radius of the product with its pivot. Cells
 whose upper bound is below what other cells are sure to offer can't matter; a query is
 copied to the remaining ones only, where blocks of members are searched by matrix
-products. Large cells are cut into several blocks, so one frequent vector doesn't fill a
-task, and many queries into several groups.
+products. Queries are grouped by their own cells; the distances between pivots and the radii
+bound what a whole group can need, and members are copied to the groups that may need them
+only. Large cells are cut into several blocks, so one frequent vector doesn't fill a task,
+and their queries into several groups.
 """
 
 from __future__ import annotations
@@ -46,9 +48,8 @@ def _lists(vectors: np.ndarray) -> pa.ListArray:
     return pa.ListArray.from_arrays(ends, np.ascontiguousarray(vectors).ravel())
 
 
-def needed_cells(queries: np.ndarray, pivots: np.ndarray, sizes: np.ndarray, radii: np.ndarray, k: int) -> np.ndarray:
-    """Which cells (columns) may hold one of the ``k`` best partners of each query."""
-    middle, reach = queries @ pivots.T, np.linalg.norm(queries, axis=1)[:, None] * radii
+def _may_hold_best(middle: np.ndarray, reach: np.ndarray, sizes: np.ndarray, k: int) -> np.ndarray:
+    """Which cells (columns) may hold one of the ``k`` best, if products lie within ``reach`` of ``middle``."""
     lower = np.where(sizes > 0, middle - reach, -np.inf)
     order = np.argsort(-lower, axis=1)
     enough = np.cumsum(sizes[order], axis=1) > k  # one of them may be the query itself
@@ -59,6 +60,48 @@ def needed_cells(queries: np.ndarray, pivots: np.ndarray, sizes: np.ndarray, rad
     return (middle + reach + slack >= sure) & (sizes > 0)
 
 
+def needed_cells(queries: np.ndarray, pivots: np.ndarray, sizes: np.ndarray, radii: np.ndarray, k: int) -> np.ndarray:
+    """Which cells (columns) may hold one of the ``k`` best partners of each query."""
+    return _may_hold_best(queries @ pivots.T, np.linalg.norm(queries, axis=1)[:, None] * radii, sizes, k)
+
+
+@dataclass(frozen=True)
+class Groups:
+    """Groups of queries: the first group of each cell's queries, how many share them, and
+    which cells (columns) each group may need."""
+
+    first: np.ndarray
+    parts: np.ndarray
+    needs: np.ndarray
+
+
+def query_groups(pivots: np.ndarray, sizes: np.ndarray, radii: np.ndarray, asked: np.ndarray, reach: np.ndarray,
+                 k: int, most: int) -> Groups:
+    """Group the queries of near cells up to ``most``; cells with more get several groups.
+
+    ``asked`` and ``reach`` are the number of queries in each cell and their largest distance
+    from its pivot. A product of any such query with any member of another cell differs from
+    that of the two pivots by at most what the distances allow, so a group's bounds hold for
+    each of its queries.
+    """
+    middle, norms = pivots @ pivots.T, np.linalg.norm(pivots, axis=1)
+    slack = reach[:, None] * norms + (norms + reach)[:, None] * radii
+    needs = _may_hold_best(middle, slack, sizes, k) if len(pivots) else np.zeros((0, 0), bool)
+    first, parts, rows, room = np.zeros(len(pivots), np.int64), np.ones(len(pivots), np.int64), [], 0
+    left, at = set(np.flatnonzero(asked).tolist()), 0
+    while left:
+        at = min(left, key=lambda cell: (((pivots[cell] - pivots[at]) ** 2).sum(), cell))
+        left.remove(at)
+        if asked[at] <= room:
+            rows[-1], room = rows[-1] | needs[at], room - asked[at]
+            first[at] = len(rows) - 1
+        else:
+            first[at], parts[at] = len(rows), -(-asked[at] // most)
+            rows += [needs[at]] * int(parts[at])
+            room = most - asked[at] if parts[at] == 1 else 0
+    return Groups(first, parts, np.array(rows, bool).reshape(len(rows), len(pivots)))
+
+
 def top_of_block(queries: np.ndarray, query_ids: np.ndarray, members: np.ndarray, ids: np.ndarray, k: int,
                  at_once: int) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
     """The ``k`` best members for each query but itself; ties go to smaller ids."""
@@ -105,16 +148,21 @@ def best_partners(vectors: DataFrame, vector: Column, is_query: Column, k: int =
                                                  names=["vec_id", "vector", "is_query", "cell", "distance"])
 
     celled = stored(rows.mapInArrow(assign, CELLS))
-    sizes, radii, asked = np.zeros(len(pivots), np.int64), np.zeros(len(pivots)), 0
+    sizes, asked = np.zeros((2, len(pivots)), np.int64)
+    radii, reach = np.zeros((2, len(pivots)))
     for r in celled.groupBy("cell").agg(F.count("*").alias("n"), F.max("distance").alias("radius"),
-                                        F.count_if("is_query").alias("asked")).collect():  # a row for each pivot
-        sizes[r["cell"]], radii[r["cell"]], asked = r["n"], r["radius"], asked + r["asked"]
-    groups = max(1, -(-asked // layout.queries))
+                                        F.count_if("is_query").alias("asked"),
+                                        F.max(F.when(F.col("is_query"), F.col("distance"))).alias("reach")
+                                        ).collect():  # a row for each pivot
+        at = r["cell"]
+        sizes[at], radii[at], asked[at], reach[at] = r["n"], r["radius"], r["asked"], r["reach"] or 0.0
+    groups = query_groups(pivots, sizes, radii, asked, reach, k, layout.queries)
+    count = len(groups.needs)
     blocks = -(-sizes // layout.members)
     first = np.cumsum(blocks) - blocks
 
     def route(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        """Members to their block, for every group of queries; queries to the blocks of needed cells."""
+        """Members to their block, for each group that may need them; queries to the blocks of needed cells."""
         for whole in batches:
             for low in range(0, whole.num_rows, 1024):
                 batch = whole.slice(low, 1024)
@@ -122,17 +170,20 @@ def best_partners(vectors: DataFrame, vector: Column, is_query: Column, k: int =
                 mixed = (ids.astype(np.uint64) * np.uint64(0x9E3779B97F4A7C15) >> np.uint64(33)).astype(np.int64)
                 cell = batch.column("cell").to_numpy()
                 block = first[cell] + mixed % blocks[cell]
-                for group in range(groups):
-                    yield pa.RecordBatch.from_arrays(
-                        [pa.array(block * groups + group), pa.array(np.zeros(len(ids), bool)), pa.array(ids), _lists(x)],
-                        names=["block", "is_query", "vec_id", "vector"])
+                for group in range(count):
+                    here = np.flatnonzero(groups.needs[group, cell])
+                    if len(here):
+                        yield pa.RecordBatch.from_arrays(
+                            [pa.array(block[here] * count + group), pa.array(np.zeros(len(here), bool)),
+                             pa.array(ids[here]), _lists(x[here])], names=["block", "is_query", "vec_id", "vector"])
                 asks = np.flatnonzero(batch.column("is_query").to_numpy(zero_copy_only=False))
                 if len(asks):
                     needed = np.repeat(needed_cells(x[asks], pivots, sizes, radii, k), blocks, axis=1)
                     query, target = np.nonzero(needed)
                     query = asks[query]
+                    group = groups.first[cell[query]] + mixed[query] // 7 % groups.parts[cell[query]]
                     yield pa.RecordBatch.from_arrays(
-                        [pa.array(target * groups + mixed[query] % groups), pa.array(np.ones(len(query), bool)),
+                        [pa.array(target * count + group), pa.array(np.ones(len(query), bool)),
                          pa.array(ids[query]), _lists(x[query])], names=["block", "is_query", "vec_id", "vector"])
 
     def solve(table: pa.Table) -> pa.Table:

@@ -27,7 +27,7 @@ def test_ids_equal_the_library(model):
     texts = ["", " ", "  a  b ", "▁x ▁▁ y", "日本語 ﬁ \x00 😀😀  z", "<s> </s> <unk> <0x41>", "a" * 600, "\n\n\t ", "AB" * 30000]
     texts += ["".join(random.Random(i).choices("abehiklnorst éß\n☃", k=80)) for i in range(200)]
     ids, differed = encoder.encode(texts)
-    assert differed == 0
+    assert differed == [0] * len(texts)
     assert [x.tolist() for x in ids] == encoder.library.encode(texts, add_bos=True, add_eos=True)
     words = [t.replace(" ", "▁") for t in texts if t][:40]
     assert encoder.merge_many([w[:40] for w in words]) == [encoder.merge(w[:40]) for w in words]
@@ -123,3 +123,25 @@ def test_vector_search_is_exact(spark):
                                                      key=lambda x: (-x[0], x[1]))[:5], 1)]
     assert sorted(map(tuple, got)) == sorted(want)
     assert vector_search.best_partners(table.limit(0), F.col("v"), F.lit(True)).count() == 0
+
+
+def test_members_go_only_to_groups_that_need_them(spark):
+    draw = np.random.default_rng(3)
+    centres = np.eye(6) * 500
+    vectors = np.concatenate([c + draw.integers(-9, 9, (80, 6)) for c in centres])
+    cell = np.repeat(np.arange(6), 80)
+    radii = np.array([np.linalg.norm(vectors[cell == c] - centres[c], axis=1).max() for c in range(6)])
+    sizes = np.full(6, 80)
+    groups = vector_search.query_groups(centres, sizes, radii, np.array([80, 80, 10, 10, 0, 80]), radii, 5, 40)
+    copies = (groups.needs * sizes).sum()
+    assert len(groups.needs) == 7 and copies == 8 * 80 < 7 * len(vectors)
+    for c in (0, 1, 2, 3, 5):
+        asked = vector_search.needed_cells(vectors[cell == c], centres, sizes, radii, 5).any(0)
+        for part in range(groups.parts[c]):
+            assert not (asked & ~groups.needs[groups.first[c] + part]).any()
+    table = spark.createDataFrame([(i, v.tolist()) for i, v in enumerate(vectors)], "vec_id long, v array<double>")
+    layout = vector_search.Layout(pivots=12, members=50, queries=30, at_once=16)
+    got = vector_search.best_partners(table, F.col("v"), F.lit(True), 3, layout).collect()
+    want = [(q, rank, i, int(score)) for q in range(len(vectors)) for rank, (score, i) in enumerate(sorted(
+        ((x, i) for i, x in enumerate(vectors @ vectors[q]) if i != q), key=lambda x: (-x[0], x[1]))[:3], 1)]
+    assert sorted(map(tuple, got)) == sorted(want)
