@@ -20,8 +20,8 @@ from collections.abc import Callable
 
 from arrears.session import build_session
 
-PLAN_MODULES = ["ledger", "portfolio", "cases", "widgets", "history", "maintenance", "approx",
-                "streaming"]
+PLAN_MODULES = ["ledger", "portfolio", "cases", "widgets", "history", "followup", "maintenance",
+                "approx", "streaming"]
 
 
 def catalog() -> dict[str, Callable]:
