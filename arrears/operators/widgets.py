@@ -296,3 +296,37 @@ def user_dashboard_view(widgets: DataFrame, dashboards: DataFrame, ledger: DataF
             .join(results, "widget_id", "left")
             .select("dashboard_id", "dashboard_name", "widget_seq", "widget_id", "widget_title",
                     status.alias("status"), F.coalesce("data", F.array().cast(DATA_ROWS)).alias("data")))
+
+
+# The widgets of a new user's first dashboard: type, title, column, row, width, height, settings.
+STARTER_WIDGETS = [
+    ("summary_card", "Total Collections", 0, 0, 3, 2, '{"metric":"total_collected","period":"month"}'),
+    ("summary_card", "Transaction Count", 3, 0, 3, 2, '{"metric":"transaction_count","period":"month"}'),
+    ("summary_card", "Average Transaction", 6, 0, 3, 2, '{"metric":"avg_transaction","period":"month"}'),
+    ("summary_card", "Unique Customers", 9, 0, 3, 2, '{"metric":"unique_customers","period":"month"}'),
+    ("line_chart", "Collection Trends", 0, 2, 6, 4,
+     '{"chartType":"line","dataSource":"performance_trends","period":"daily","metric":"total_collected"}'),
+    ("bar_chart", "Branch Comparison", 6, 2, 6, 4,
+     '{"chartType":"bar","dataSource":"branch_comparison","metric":"total_collected","limit":10}'),
+]
+STARTER_FIELDS = ("widget_type", "widget_title", "position_x", "position_y", "width", "height", "config")
+
+
+def starter_dashboards(users: DataFrame, dashboards: DataFrame, widgets: DataFrame) -> DataFrame:
+    """The widgets of a first dashboard for every active user without one.
+
+    New ids lie above all present ones, at the distance of the user's id from the
+    smallest, so they are unique without numbering all users in one task.
+    """
+    owners = dashboards.select(F.col("user_id").alias("id"))
+    new = (users.filter(F.col("is_active") & F.col("id").isNotNull()).select("id").distinct()
+           .join(owners, "id", "left_anti"))
+    highest = F.greatest(dashboards.agg(F.max("id")).scalar(), widgets.agg(F.max("dashboard_id")).scalar(), F.lit(0))
+    place = F.col("id") - users.agg(F.min("id")).scalar()
+    widget = F.array(*(F.struct(*(F.lit(v).alias(name) for name, v in zip(STARTER_FIELDS, row)))
+                       for row in STARTER_WIDGETS))
+    last_widget = F.coalesce(widgets.agg(F.max("id")).scalar(), F.lit(0))
+    return (new.select("id", place.alias("place"), F.posexplode(widget).alias("seq", "widget"))
+            .select(F.col("id").alias("user_id"), (highest + F.col("place") + 1).alias("dashboard_id"),
+                    (last_widget + F.col("place") * len(STARTER_WIDGETS) + F.col("seq") + 1).alias("widget_id"),
+                    "widget.*"))

@@ -9,9 +9,10 @@ from pyspark.sql import functions as F
 
 from arrears.functions import sqltext as q
 from arrears.operators import widgets as ops
-from arrears.plans.params import RANGE_END, RANGE_START
-from arrears.sources import read_table
-from arrears.sources.sinks import dataset_path, write_table
+from arrears.plans.params import RANGE_END, RANGE_START, REPORT_DATE
+from arrears.sources import SCHEMAS, read_table
+from arrears.sources.sinks import dataset_path, path_exists, run_path, write_table
+from arrears.sources.tables import table_path
 
 
 def _t(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
@@ -96,6 +97,33 @@ def dashboard_contents(spark: SparkSession, data_dir: str, user_id: int | None =
                                   _t(spark, data_dir, "dashboard_widgets"), user_id, dashboard_id)
 
 
+def starter_dashboards(spark: SparkSession, data_dir: str, out_dir: str | None = None,
+                       created_at: dt.datetime = dt.datetime.combine(REPORT_DATE, dt.time())) -> DataFrame:
+    """Give every active user without a dashboard a first one; returns its widgets.
+
+    The dashboards and widgets, old and new, are kept as tables in ``out_dir`` (default: a
+    fresh folder). Where it holds them already they are added to, so a second run adds
+    nothing. Widgets are added first: a run that stops in between is made good by the next.
+    """
+    out = out_dir or run_path(spark, "starter_dashboards")
+    tables = {name: table_path(out, name) for name in ("dashboard_widgets", "user_dashboards")}
+    for name, path in tables.items():
+        if not path_exists(spark, f"{path}/_SUCCESS"):
+            write_table(_t(spark, data_dir, name), path)
+    widgets, boards = (spark.read.schema(SCHEMAS[name]).parquet(path) for name, path in tables.items())
+    added = run_path(spark, "starter_widgets")
+    new = ops.starter_dashboards(_t(spark, data_dir, "users"), boards, widgets)
+    write_table(new, added)
+    new = spark.read.schema(new.schema).parquet(added)
+    new.select(F.col("widget_id").alias("id"), "dashboard_id", *ops.STARTER_FIELDS, F.lit(True).alias("is_visible")) \
+        .select(widgets.columns).write.mode("append").parquet(tables["dashboard_widgets"])
+    new.select(F.col("dashboard_id").alias("id"), "user_id").distinct().select(
+        "id", "user_id", F.lit("My Dashboard").alias("dashboard_name"), F.lit("{}").alias("layout_config"),
+        F.lit(True).alias("is_default"), F.lit(created_at).cast("timestamp_ntz").alias("created_at")) \
+        .write.mode("append").parquet(tables["user_dashboards"])
+    return new
+
+
 def user_dashboard_view(spark: SparkSession, data_dir: str, user_id: int = 1,
                         start: dt.datetime | None = RANGE_START, end: dt.datetime | None = RANGE_END,
                         branch_id: int | None = 3) -> DataFrame:

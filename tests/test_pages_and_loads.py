@@ -7,6 +7,7 @@ import glob
 import os
 import tempfile
 
+import pytest
 from pyspark.sql import functions as F
 
 from arrears.operators import cases as ops
@@ -96,3 +97,20 @@ def test_dashboards_of_one_user(spark, data_root):
     assert widgets.dashboard_catalog(spark, data_dir, user).collect() == mine
     contents = widgets.dashboard_contents(spark, data_dir, user).collect()
     assert {r.dashboard_id for r in contents} == {r.id for r in mine}
+
+
+@pytest.mark.parametrize("scale", ["sf0.001", "odd"])
+def test_starter_dashboards_are_added_once(spark, data_root, scale):
+    data_dir, out = os.path.join(data_root, scale), tempfile.mkdtemp(prefix="starter-")
+    old = {t: read_table(spark, data_dir, t) for t in ("users", "user_dashboards", "dashboard_widgets")}
+    owners = {r.user_id for r in old["user_dashboards"].collect()}
+    without = {r.id for r in old["users"].filter("is_active").collect()} - owners - {None}
+    boards = {r.id for r in old["user_dashboards"].collect()} | {r.dashboard_id for r in old["dashboard_widgets"].collect()}
+    rows = widgets.starter_dashboards(spark, data_dir, out).collect()
+    assert {r.user_id for r in rows} == without and len(rows) == 6 * len(without)
+    assert len({r.widget_id for r in rows}) == len(rows) and len({r.dashboard_id for r in rows}) == len(without)
+    assert not {r.dashboard_id for r in rows} & boards
+    assert not {r.widget_id for r in rows} & {r.id for r in old["dashboard_widgets"].collect()}
+    assert widgets.starter_dashboards(spark, data_dir, out).count() == 0
+    assert read_table(spark, out, "user_dashboards").count() == old["user_dashboards"].count() + len(without)
+    assert read_table(spark, out, "dashboard_widgets").count() == old["dashboard_widgets"].count() + len(rows)
