@@ -127,20 +127,27 @@ def append_new_keys(spark: SparkSession, table_path: str, rows: DataFrame, key:
 
     Only the partitions the batch touches are read for the anti-join, and
     the table is appended to, never rewritten. Replaying a batch (after a
-    restart) appends nothing twice. Returns the touched partition values.
+    restart) appends nothing twice. Returns the touched partition values; those
+    of the first batch are read off the table, so that its rows are worked out once.
     """
     batch = rows.distinct()
-    touched = {r[0] for r in batch.select(partition_col).distinct().collect()}
-    new_rows = batch
-    if path_exists(spark, table_path):
-        existing = (spark.read.parquet(table_path).select(partition_col, key)
-                    .filter(in_partitions(partition_col, touched)))
-        new_rows = batch.join(existing, (batch[key] == existing[key])
-                              & batch[partition_col].eqNullSafe(existing[partition_col]), "left_anti")
+    stored = spark.read.schema(rows.schema)
+    if not path_exists(spark, table_path):
+        batch.write.partitionBy(partition_col).parquet(table_path)
+        return _values(stored.parquet(table_path), partition_col)
+    touched = _values(rows, partition_col)
+    existing = (stored.parquet(table_path).select(partition_col, key)
+                .filter(in_partitions(partition_col, touched)))
+    new_rows = batch.join(existing, (batch[key] == existing[key])
+                          & batch[partition_col].eqNullSafe(existing[partition_col]), "left_anti")
     new_rows.write.mode("append").partitionBy(partition_col).parquet(table_path)
     return touched
 
 
+def _values(df: DataFrame, column: str) -> set:
+    return {r[0] for r in df.select(column).distinct().collect()}
+
+
 def replace_partitions(df: DataFrame, table_path: str, partition_col: str) -> None:
     """Overwrite exactly the partitions present in ``df``."""
     write_table(df, table_path, [partition_col], replace_partitions=True)

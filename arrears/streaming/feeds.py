@@ -18,15 +18,18 @@ MONEY_SUM = DecimalType(28, 2)
 
 
 def table_stream(spark: SparkSession, data_dir: str, name: str,
-                 max_files_per_trigger: int = 1) -> DataFrame:
+                 max_files_per_trigger: int | None = None) -> DataFrame:
     """A table read as a stream of its Parquet files, in file order.
 
     A table stored as a folder streams its files as they arrive; a table
-    stored as a single file is read through a one-file glob.
+    stored as a single file is read through a one-file glob. A micro-batch
+    takes every file that has arrived: it reads again the stored partitions
+    it touches, so a backlog taken in pieces would read them once per piece.
     """
     path = table_path(data_dir, name)
-    reader = (spark.readStream.schema(SCHEMAS[name])
-              .option("maxFilesPerTrigger", max_files_per_trigger))
+    reader = spark.readStream.schema(SCHEMAS[name])
+    if max_files_per_trigger is not None:
+        reader = reader.option("maxFilesPerTrigger", max_files_per_trigger)
     if is_directory(spark, path):
         return reader.parquet(path)
     return reader.option("basePath", data_dir).parquet(path[:-1] + "[" + path[-1] + "]")

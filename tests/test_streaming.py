@@ -7,6 +7,7 @@ import datetime as dt
 import os
 import shutil
 import tempfile
+from decimal import Decimal
 
 from pyspark.sql import functions as F
 
@@ -35,6 +36,18 @@ def _deliver(chunk, feed_dir):
                         os.path.join(feed_dir, f"{os.path.basename(chunk)}-{name}"))
 
 
+def _write_files(spark, data_dir, table, *files):
+    """Store ``table`` as a folder with one file per list of rows; fields left out are NULL."""
+    names = SCHEMAS[table].fieldNames()
+    for rows in files:
+        (spark.createDataFrame([tuple(r.get(n) for n in names) for r in rows], SCHEMAS[table])
+         .coalesce(1).write.mode("append").parquet(os.path.join(data_dir, f"{table}.parquet")))
+
+
+def _micro_batches(out):
+    return len([f for f in os.listdir(os.path.join(out, "checkpoint", "commits")) if f.isdigit()])
+
+
 def test_activity_feed_resumes_without_loss_or_repeats(spark, data_root):
     src = os.path.join(data_root, "odd")
     work = tempfile.mkdtemp(prefix="feed-")
@@ -121,3 +134,21 @@ def test_processing_time_trigger_keeps_running_until_stopped(spark, data_root):
         assert query.isActive and sum(seen) > 0
     finally:
         query.stop()
+
+
+def test_daily_report_takes_a_backlog_in_one_batch(spark, tmp_path):
+    data, out = str(tmp_path / "data"), str(tmp_path / "out")
+    day = dt.date(2024, 3, 5)
+    _write_files(spark, data, "customers", [{"customer_id": 1}])
+    _write_files(spark, data, "users", [{"id": 5}])
+    _write_files(spark, data, "finance_accounts", [{"account_id": 2, "customer_id": 1}])
+    _write_files(spark, data, "collection_cases", [{"case_id": 3, "customer_id": 1}])
+    _write_files(spark, data, "collection_activities", *(
+        [{"activity_id": i, "case_id": 3, "collector_id": 5, "promise_amount": Decimal(10),
+          "activity_datetime": dt.datetime(2024, 3, 5, 9)}] for i in (1, 2, 1)))
+    _write_files(spark, data, "payment_transactions", *(
+        [{"transaction_id": i, "account_id": 2, "payment_date": day, "payment_amount": Decimal(7),
+          "transaction_status": "completed"}] for i in (1, 2, 2)))
+    got = streaming.stream_daily_report(spark, data, out).collect()
+    assert [tuple(r) for r in got] == [(day, 2, 2, 14, 2, 20)]
+    assert _micro_batches(out) == 1
