@@ -152,3 +152,14 @@ def test_daily_report_takes_a_backlog_in_one_batch(spark, tmp_path):
     got = streaming.stream_daily_report(spark, data, out).collect()
     assert [tuple(r) for r in got] == [(day, 2, 2, 14, 2, 20)]
     assert _micro_batches(out) == 1
+
+
+def test_payment_totals_take_a_backlog_in_one_batch(spark, tmp_path):
+    data, out = str(tmp_path / "data"), str(tmp_path / "out")
+    day = dt.date(2024, 3, 5)
+    _write_files(spark, data, "payment_transactions", *(
+        [{"transaction_id": i, "account_id": 2, "payment_date": day, "payment_amount": Decimal(7),
+          "transaction_status": "completed"}] for i in (1, 2, 1)))
+    got = streaming.stream_payment_daily_totals(spark, data, out).collect()
+    assert [tuple(r) for r in got] == [(day, 2, 14, 1)]
+    assert _micro_batches(out) == 1
