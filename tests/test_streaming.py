@@ -163,3 +163,13 @@ def test_payment_totals_take_a_backlog_in_one_batch(spark, tmp_path):
     got = streaming.stream_payment_daily_totals(spark, data, out).collect()
     assert [tuple(r) for r in got] == [(day, 2, 14, 1)]
     assert _micro_batches(out) == 1
+
+
+def test_activity_counts_take_a_backlog_in_one_batch(spark, tmp_path):
+    data, out = str(tmp_path / "data"), str(tmp_path / "out")
+    _write_files(spark, data, "collection_activities", *(
+        [{"activity_id": i, "collector_id": 5, "activity_type": "Call",
+          "activity_datetime": dt.datetime(2024, 3, 5, 9)}] for i in (1, 2, 1)))
+    got = streaming.stream_daily_activity_counts(spark, data, out).collect()
+    assert [tuple(r) for r in got] == [(dt.date(2024, 3, 5), 5, "Call", 2)]
+    assert _micro_batches(out) == 1
