@@ -173,3 +173,13 @@ def test_activity_counts_take_a_backlog_in_one_batch(spark, tmp_path):
     got = streaming.stream_daily_activity_counts(spark, data, out).collect()
     assert [tuple(r) for r in got] == [(dt.date(2024, 3, 5), 5, "Call", 2)]
     assert _micro_batches(out) == 1
+
+
+def test_branch_collections_take_a_backlog_in_one_batch(spark, tmp_path):
+    data, out = str(tmp_path / "data"), str(tmp_path / "out")
+    _write_files(spark, data, "collection_transactions", *(
+        [{"id": i, "branch_id": 4, "amount": Decimal(7), "status": "completed",
+          "transaction_date": dt.datetime(2024, 3, 5, 9)}] for i in (1, 2, 3)))
+    got = streaming.stream_branch_daily_collections(spark, data, out).collect()
+    assert [tuple(r) for r in got] == [(4, dt.date(2024, 3, 5), 3, 21)]
+    assert _micro_batches(out) == 1
