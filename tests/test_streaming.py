@@ -183,3 +183,12 @@ def test_branch_collections_take_a_backlog_in_one_batch(spark, tmp_path):
     got = streaming.stream_branch_daily_collections(spark, data, out).collect()
     assert [tuple(r) for r in got] == [(4, dt.date(2024, 3, 5), 3, 21)]
     assert _micro_batches(out) == 1
+
+
+def test_activity_feed_takes_a_backlog_in_one_batch(spark, tmp_path):
+    data, out = str(tmp_path / "data"), str(tmp_path / "out")
+    _write_files(spark, data, "collection_activities", *(
+        [{"activity_id": i, "activity_datetime": dt.datetime(2024, 3, 5, 9)}] for i in (1, 2, 1)))
+    got = streaming.stream_activity_feed(spark, data, out).collect()
+    assert sorted(r.activity_id for r in got) == [1, 2]
+    assert _micro_batches(out) == 1
