account_detail: send fewer and narrower rows through the shuffle

Symptom: account_detail shuffled 642 MB for 0.08 GB of tables.
Evidence: The activity history was shuffled once only to drop unknown cases, which the join with the day totals does anyway (104 MB). Formatted amounts and full names were made before the joins and sent along. The final cases were dealt out by account twice.
Fix: Leave the known cases to the join with the day totals, make the texts after the joins, and join accounts and payments one after the other. Results and stored parts are the same.
Effect, together with 2 more commits on this code: at 1 GB of input CPU 947 -> 918 s, shuffle 5.69 -> 4.25 GB, spill 0.00 -> 0.00 GB, read 1.06 -> 1.06 GB, longest task 8 -> 10 s, peak JVM execution memory of a task 477 -> 403 MB; at 6 GB of input CPU 3304 -> 3395 s, shuffle 39.20 -> 24.21 GB, spill 0.79 -> 0.68 GB, read 6.35 -> 6.35 GB, longest task 24 -> 24 s, peak JVM execution memory of a task 3204 -> 3104 MB; with hot keys, at 1 GB of input CPU 902 -> 1007 s, shuffle 5.47 -> 4.06 GB, spill 0.00 -> 0.00 GB, read 1.04 -> 1.04 GB, longest task 8 -> 10 s, peak JVM execution memory of a task 477 -> 403 MB.

@@ -358,10 +358,10 @@ def case_activities(cases: DataFrame, activities: DataFrame, users: DataFrame) -
                                           "activity_type", "activity_result", "promise_amount",
                                           "promise_date", "notes", "collector_id"),
                         "activity_id")
-            .join(known, "case_id", "left_semi")
             .withColumn("_day", F.to_date("activity_datetime")))
     # Day counts come from three narrow columns (distinct ids), not from the
-    # wide de-duplicated rows.
+    # wide de-duplicated rows. Only known cases have them, so joining them also
+    # leaves out the activities of other cases.
     earlier_days = Window.partitionBy("case_id").orderBy(F.col("_day").asc_nulls_last()).rowsBetween(
         Window.unboundedPreceding, -1)
     day_counts = (activities.select("case_id", "activity_id",
@@ -396,11 +396,8 @@ def account_detail(cases: DataFrame, customers: DataFrame, accounts: DataFrame,
     rows = cases
     if case_ids is not None:
         rows = rows.filter(F.col("case_id").isin(case_ids))
-    rows = (rows.select("case_id", "customer_id", "account_id", "assigned_collector_id",
-                        "last_payment_date")
-            .join(customers.select("customer_id", full_name("first_name", "last_name")
-                                   .alias("customer_name")), "customer_id", "inner")
-            .join(accounts.select("account_id"), "account_id", "inner"))
+    names = customers.select("customer_id",
+                             full_name("first_name", "last_name").alias("customer_name"))
     collectors = users.select(F.col("id").alias("assigned_collector_id"),
                               full_name("first_name", "last_name").alias("collector_name"))
     acts = (activities.select("case_id", "activity_id")
@@ -410,8 +407,13 @@ def account_detail(cases: DataFrame, customers: DataFrame, accounts: DataFrame,
             .groupBy("account_id")
             .agg(F.least(F.count(F.lit(1)), F.lit(n_payments)).alias("payment_count"),
                  F.max("payment_date").alias("latest_payment_date")))
-    return (rows.join(collectors, "assigned_collector_id", "left")
-            .join(acts, "case_id", "left").join(pays, "account_id", "left")
+    # Both joins by account follow each other, and the names come last, so the cases
+    # are dealt out once per key and the names aren't sent along.
+    return (rows.select("case_id", "customer_id", "account_id", "assigned_collector_id",
+                        "last_payment_date")
+            .join(accounts.select("account_id"), "account_id", "inner")
+            .join(pays, "account_id", "left").join(acts, "case_id", "left")
+            .join(names, "customer_id", "inner").join(collectors, "assigned_collector_id", "left")
             .select("case_id", "customer_name", "account_id",
                     F.coalesce("collector_name", F.lit(UNASSIGNED)).alias("collector_name"),
                     days_since("last_payment_date", as_of).alias("days_overdue"),
@@ -426,15 +428,22 @@ def case_profiles(cases: DataFrame, customers: DataFrame, accounts: DataFrame) -
     """Each case (whose customer and account exist) with all fields of its customer and account.
 
     ``customer`` adds the full names in both scripts, ``account`` the amounts as riyal text.
+    Such texts are made after the joins, so that the shuffles carry stored columns only.
     """
-    customer = F.struct(*customers.columns, full_name("first_name", "last_name").alias("name"),
-                        full_name("first_name_ar", "last_name_ar").alias("name_ar"))
-    account = F.struct(*accounts.columns, sar_text("outstanding_amount").alias("outstanding_formatted"),
-                       sar_text("monthly_installment").alias("installment_formatted"))
-    return (cases.withColumn("case_number", case_number("case_id"))
-            .withColumn("total_outstanding_formatted", sar_text("total_outstanding"))
-            .join(customers.select("customer_id", customer.alias("customer")), "customer_id")
-            .join(accounts.select("account_id", account.alias("account")), "account_id"))
+    joined = (cases.join(customers.select("customer_id", F.struct(*customers.columns).alias("customer")),
+                         "customer_id")
+              .join(accounts.select("account_id", F.struct(*accounts.columns).alias("account")),
+                    "account_id"))
+    customer = F.struct("customer.*",
+                        full_name("customer.first_name", "customer.last_name").alias("name"),
+                        full_name("customer.first_name_ar", "customer.last_name_ar").alias("name_ar"))
+    account = F.struct("account.*",
+                       sar_text("account.outstanding_amount").alias("outstanding_formatted"),
+                       sar_text("account.monthly_installment").alias("installment_formatted"))
+    return joined.select(*joined.drop("customer", "account").columns,
+                         case_number("case_id").alias("case_number"),
+                         sar_text("total_outstanding").alias("total_outstanding_formatted"),
+                         customer.alias("customer"), account.alias("account"))
 
 
 def collector_activity_history(activities: DataFrame, users: DataFrame) -> DataFrame:

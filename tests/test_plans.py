@@ -7,13 +7,36 @@ import os
 
 import pytest
 
+from arrears.operators import cases as case_ops
 from arrears.plans import cases, ledger, portfolio, widgets
+from arrears.sources.tables import read_tables
 
 
 def _plan(df) -> str:
     return df._jdf.queryExecution().executedPlan().toString()
 
 
+@pytest.fixture
+def no_broadcast(spark):
+    """Plans as they are for tables that are too large to broadcast."""
+    before = spark.conf.get("spark.sql.autoBroadcastJoinThreshold")
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    yield
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", before)
+
+
+def _shuffled(df) -> list[str]:
+    """The columns that each shuffle of the plan carries, as schema text."""
+    found, nodes = [], [df._jdf.queryExecution().executedPlan().initialPlan()]
+    while nodes:
+        node = nodes.pop()
+        if node.nodeName() == "Exchange":
+            found.append(node.schema().catalogString())
+        children = node.children()
+        nodes += [children.apply(i) for i in range(children.size())]
+    return found
+
+
 @pytest.mark.parametrize("job", [
     ledger.monthly_comparison, ledger.branch_comparison, ledger.period_growth,
     portfolio.portfolio_summary, portfolio.collection_trends, portfolio.collector_scorecard,
@@ -81,3 +104,17 @@ def test_no_cross_joins_or_python_in_any_report(spark, data_root):
             assert op not in plan, (name, op)
         checked += 1
     assert checked > 60
+
+
+def test_case_details_shuffle_stored_columns_only(spark, data_root, no_broadcast):
+    t = read_tables(spark, os.path.join(data_root, "sf0.001"), "collection_cases", "customers", "finance_accounts")
+    details = case_ops.case_profiles(*t.values())
+    assert "outstanding_formatted" in details.schema.simpleString()
+    moved = _shuffled(details)
+    assert len(moved) == 4 and not any("formatted" in x for x in moved)
+
+
+def test_case_history_meets_the_cases_once(spark, data_root, no_broadcast):
+    history = cases.case_activities(spark, os.path.join(data_root, "sf0.001"))
+    # One to drop copies, one to number, one each to join the days and the collectors.
+    assert sum("notes:" in x for x in _shuffled(history)) <= 4
