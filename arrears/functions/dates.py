account_timeline: shuffle the events once for numbering and day totals

Symptom: account_timeline shuffled 472 MB for 0.08 GB of tables.
Evidence: All events were shuffled by account and day to join the totals of earlier days, and again to be numbered, since a join that matches NULLs hashes other expressions than the window (151 MB). Labels and derived amounts were sent along to drop copies.
Fix: Number the events first and join the day totals on the same keys, which are never NULL. Drop copies among the stored columns. Events without account or time are numbered as before.
Effect, together with 2 more commits on this code: at 1 GB of input CPU 706 -> 626 s, shuffle 4.92 -> 3.10 GB, spill 0.00 -> 0.00 GB, read 0.45 -> 0.45 GB, longest task 10 -> 9 s, peak JVM execution memory of a task 772 -> 705 MB; at 6 GB of input CPU 2861 -> 2674 s, shuffle 30.00 -> 18.93 GB, spill 0.00 -> 0.00 GB, read 2.67 -> 2.67 GB, longest task 10 -> 16 s, peak JVM execution memory of a task 738 -> 805 MB; with hot keys, at 1 GB of input CPU 686 -> 663 s, shuffle 4.51 -> 2.85 GB, spill 0.00 -> 0.00 GB, read 0.44 -> 0.44 GB, longest task 9 -> 12 s, peak JVM execution memory of a task 671 -> 604 MB.

@@ -9,6 +9,8 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import TimestampNTZType
 
 PERIOD_UNITS = {"daily": "day", "weekly": "week", "monthly": "month"}
+# Stands for a missing day; later than any day that a timestamp can hold.
+NO_DAY = 2**31 - 1
 
 
 def ts_literal(value: dt.datetime | dt.date | str) -> Column:
@@ -28,6 +30,12 @@ def day_bounds(day: dt.date) -> tuple[Column, Column]:
     return ts_literal(day), ts_literal(day + dt.timedelta(days=1))
 
 
+def day_number(ts: Column | str) -> Column:
+    """The day of ``ts`` as a number to group, join and order by. It is never
+    NULL: without a time it is a day after all others."""
+    return F.coalesce(F.unix_date(F.to_date(ts)), F.lit(NO_DAY))
+
+
 def period_start(ts: Column | str, period: str) -> Column:
     """First day of the period holding ``ts``: the date itself (daily), the
     Monday of its week (weekly) or the first of its month (monthly)."""

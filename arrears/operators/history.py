@@ -12,7 +12,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import DecimalType, LongType, StringType, TimestampNTZType
 
-from arrears.functions.dates import dpd_bucket, ts_literal
+from arrears.functions.dates import day_number, dpd_bucket, ts_literal
 from arrears.functions.numeric import percent_half_up
 from arrears.operators.cases import COMPLETED, MONEY_SUM, or_unknown
 from arrears.sources.tables import drop_copies
@@ -81,27 +81,31 @@ def present_snapshot(accounts: DataFrame, day: dt.date) -> DataFrame:
 def account_events(activities: DataFrame, promises: DataFrame, payments: DataFrame) -> DataFrame:
     """Activities, promises and payments as rows of one shape, repeated deliveries removed.
 
-    ``paid`` is the amount of a completed payment.
+    ``paid`` is the amount of a completed payment. Copies are dropped among the stored
+    columns, before they take the common shape.
     """
+    acts = drop_copies(activities.select("account_id", "activity_id", "activity_datetime", "activity_type",
+                                         "promise_amount", "promise_date"), "activity_id")
+    pays = drop_copies(payments.select("account_id", "transaction_id", "payment_date", "transaction_status",
+                                       "payment_amount"), "transaction_id")
     no_date, no_text = F.lit(None).cast("date"), F.lit(None).cast(StringType())
     no_money = F.lit(None).cast(DecimalType(18, 2))
     paid = F.when(F.col("transaction_status") == COMPLETED, F.col("payment_amount"))
-    return (drop_copies(activities.select(
-        "account_id", F.lit("activity").alias("event_type"), "activity_id",
+    return (acts.select(
+        "account_id", F.lit("activity").alias("event_type"), F.col("activity_id").alias("event_id"),
         F.col("activity_datetime").alias("event_time"), F.col("activity_type").alias("detail"),
         F.col("promise_amount").alias("amount"), F.col("promise_date").alias("due_date"),
-        no_money.alias("paid")), "activity_id").withColumnRenamed("activity_id", "event_id")
+        no_money.alias("paid"))
         .unionByName(promises.select(
             "account_id", F.lit("promise").alias("event_type"), F.col("ptp_id").alias("event_id"),
             F.col("created_date").cast(TimestampNTZType()).alias("event_time"),
             no_text.alias("detail"), no_money.alias("amount"),
             F.col("promise_date").alias("due_date"), no_money.alias("paid")))
-        .unionByName(drop_copies(payments.select(
-            "account_id", F.lit("payment").alias("event_type"), "transaction_id",
+        .unionByName(pays.select(
+            "account_id", F.lit("payment").alias("event_type"), F.col("transaction_id").alias("event_id"),
             F.col("payment_date").cast(TimestampNTZType()).alias("event_time"),
             F.col("transaction_status").alias("detail"), F.col("payment_amount").alias("amount"),
-            no_date.alias("due_date"), paid.alias("paid")), "transaction_id")
-            .withColumnRenamed("transaction_id", "event_id")))
+            no_date.alias("due_date"), paid.alias("paid"))))
 
 
 def account_timeline(activities: DataFrame, promises: DataFrame, payments: DataFrame) -> DataFrame:
@@ -109,24 +113,27 @@ def account_timeline(activities: DataFrame, promises: DataFrame, payments: DataF
 
     Numbers and running sums are taken within an account's day and shifted by the totals
     of its earlier days, so no task holds the whole history of an account. Events without
-    a time come last; those without an account are numbered together.
+    a time come last; those without an account are numbered together. The keys are never
+    NULL, so the totals join by plain equality and the events are shuffled once for both.
     """
-    events = account_events(activities, promises, payments).withColumn(
-        "day", F.to_date("event_time"))
-    earlier = (Window.partitionBy("account_id").orderBy(F.asc_nulls_last("day"))
-               .rowsBetween(Window.unboundedPreceding, -1))
-    days = (events.groupBy("account_id", "day")
+    events = account_events(activities, promises, payments).withColumns({
+        "has_account": F.col("account_id").isNotNull(),
+        "account_id": F.coalesce("account_id", F.lit(0)),
+        "day": day_number("event_time")})
+    account, account_day = ["account_id", "has_account"], ["account_id", "has_account", "day"]
+    earlier = Window.partitionBy(*account).orderBy("day").rowsBetween(Window.unboundedPreceding, -1)
+    days = (events.groupBy(*account_day)
             .agg(F.count(F.lit(1)).alias("n"), F.sum("paid").alias("total"))
-            .select(F.col("account_id").alias("of_account"), F.col("day").alias("of_day"),
-                    F.coalesce(F.sum("n").over(earlier), F.lit(0)).alias("events_before"),
+            .select(*account_day, F.coalesce(F.sum("n").over(earlier), F.lit(0)).alias("events_before"),
                     F.coalesce(F.sum("total").over(earlier), F.lit(0)).alias("paid_before")))
-    within = Window.partitionBy("account_id", "day").orderBy("event_time", "event_type", "event_id")
+    within = Window.partitionBy(*account_day).orderBy("event_time", "event_type", "event_id")
     so_far = F.sum("paid").over(within.rowsBetween(Window.unboundedPreceding, 0))
-    same_day = F.col("account_id").eqNullSafe(F.col("of_account")) & F.col("day").eqNullSafe(F.col("of_day"))
-    return events.join(days, same_day).select(
-        "account_id", (F.col("events_before") + F.row_number().over(within)).alias("seq"),
+    numbered = events.withColumns({"place": F.row_number().over(within), "paid_that_day": so_far})
+    return numbered.join(days, account_day).select(
+        F.when(F.col("has_account"), F.col("account_id")).alias("account_id"),
+        (F.col("events_before") + F.col("place")).alias("seq"),
         "event_type", "event_id", "event_time", "detail", "amount", "due_date",
-        (F.col("paid_before") + F.coalesce(so_far, F.lit(0))).cast(MONEY_SUM)
+        (F.col("paid_before") + F.coalesce("paid_that_day", F.lit(0))).cast(MONEY_SUM)
         .alias("collected_so_far"))
 
 

@@ -8,8 +8,8 @@ from decimal import ROUND_HALF_UP, Decimal
 
 from pyspark.sql import functions as F
 
-from arrears.functions import (case_number, dpd_bucket, full_name, ratio_half_up, sar_text,
-                               week_of_year_label)
+from arrears.functions import (case_number, day_number, dpd_bucket, full_name, ratio_half_up,
+                               sar_text, week_of_year_label)
 
 NBSP = " "
 
@@ -94,3 +94,12 @@ def test_sar_text_matches_python_formatting(spark):
     df = spark.createDataFrame([(v,) for v in samples], "amount decimal(18,2)")
     got = [r[0] for r in df.select(sar_text("amount")).collect()]
     assert got == [_python_sar(v) for v in samples]
+
+
+def test_day_number_puts_missing_times_last(spark):
+    rows = [(None,), (dt.datetime(9999, 12, 31, 23, 59),), (dt.datetime(1970, 1, 2, 0, 0),),
+            (dt.datetime(1969, 12, 31, 23, 59),)]
+    df = spark.createDataFrame(rows, "at timestamp_ntz")
+    got = [r.at for r in df.orderBy(day_number("at")).collect()]
+    assert got == [rows[3][0], rows[2][0], rows[1][0], None]
+    assert [r[0] for r in df.select(day_number("at")).collect()][2:] == [1, -1]

@@ -90,11 +90,12 @@ def test_dashboard_view_nests_the_evaluated_rows(spark, data_root, scale):
 def test_timeline_keeps_events_without_account_or_time(spark):
     activities = spark.createDataFrame([], SCHEMAS["collection_activities"])
     promises = spark.createDataFrame([], SCHEMAS["promise_to_pay"])
-    rows = [(1, 7, dt.date(2024, 1, 5), 10), (2, 7, None, 20), (3, None, dt.date(2024, 1, 6), 40)]
+    rows = [(1, 7, dt.date(2024, 1, 5), 10), (2, 7, None, 20), (3, None, dt.date(2024, 1, 6), 40),
+            (4, 0, dt.date(2024, 1, 6), 80), (5, None, None, 160)]
     payments = spark.createDataFrame(
         rows, "transaction_id long, account_id long, payment_date date, payment_amount int").selectExpr(
         "transaction_id", "account_id", "payment_date", "cast(payment_amount as decimal(18,2)) payment_amount",
         "'completed' transaction_status")
     got = {(r.event_id, r.account_id, r.seq, int(r.collected_so_far))
            for r in ops.account_timeline(activities, promises, payments).collect()}
-    assert got == {(1, 7, 1, 10), (2, 7, 2, 30), (3, None, 1, 40)}
+    assert got == {(1, 7, 1, 10), (2, 7, 2, 30), (3, None, 1, 40), (4, 0, 1, 80), (5, None, 2, 200)}

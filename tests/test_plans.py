@@ -8,7 +8,7 @@ import os
 import pytest
 
 from arrears.operators import cases as case_ops
-from arrears.plans import cases, ledger, portfolio, widgets
+from arrears.plans import cases, history, ledger, portfolio, widgets
 from arrears.sources.tables import read_tables
 
 
@@ -118,3 +118,8 @@ def test_case_history_meets_the_cases_once(spark, data_root, no_broadcast):
     history = cases.case_activities(spark, os.path.join(data_root, "sf0.001"))
     # One to drop copies, one to number, one each to join the days and the collectors.
     assert sum("notes:" in x for x in _shuffled(history)) <= 4
+
+
+def test_timeline_shuffles_its_events_once(spark, data_root, no_broadcast):
+    timeline = history.account_timeline(spark, os.path.join(data_root, "sf0.001"))
+    assert sum("event_type:" in x for x in _shuffled(timeline)) == 1
