case_activities: number and join the activities in one shuffle

Symptom: case_activities shuffled 473 MB for 0.06 GB of tables.
Evidence: After copies were dropped, the wide rows were shuffled by case and day to join the counts of earlier days and again to be numbered, since a join that matches NULL days hashes other expressions than the window. Before the previous change to this function, a join with the cases shuffled them once more.
Fix: Number the rows first and join the day counts on the same keys, with a day that is never NULL. A filter on the cases reaches the scan of the wide rows again, which that previous change had lost.
Effect, together with 2 more commits on this code: at 1 GB of input CPU 527 -> 555 s, shuffle 4.10 -> 2.95 GB, spill 0.00 -> 0.00 GB, read 0.60 -> 0.60 GB, longest task 8 -> 11 s, peak JVM execution memory of a task 477 -> 403 MB; at 6 GB of input CPU 2083 -> 1832 s, shuffle 28.82 -> 15.73 GB, spill 0.79 -> 0.79 GB, read 3.56 -> 3.56 GB, longest task 20 -> 24 s, peak JVM execution memory of a task 3204 -> 3104 MB; with hot keys, at 1 GB of input CPU 549 -> 494 s, shuffle 3.96 -> 2.83 GB, spill 0.00 -> 0.00 GB, read 0.58 -> 0.58 GB, longest task 8 -> 8 s, peak JVM execution memory of a task 477 -> 403 MB.

@@ -14,7 +14,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import DecimalType, IntegerType, LongType
 
-from arrears.functions import case_number, day_bounds, full_name, sar_text
+from arrears.functions import case_number, day_bounds, day_number, full_name, sar_text
 from arrears.sources.tables import drop_copies
 
 COMPLETED = "completed"
@@ -358,25 +358,27 @@ def case_activities(cases: DataFrame, activities: DataFrame, users: DataFrame) -
                                           "activity_type", "activity_result", "promise_amount",
                                           "promise_date", "notes", "collector_id"),
                         "activity_id")
-            .withColumn("_day", F.to_date("activity_datetime")))
+            .withColumn("_day", day_number("activity_datetime")))
     # Day counts come from three narrow columns (distinct ids), not from the
     # wide de-duplicated rows. Only known cases have them, so joining them also
-    # leaves out the activities of other cases.
-    earlier_days = Window.partitionBy("case_id").orderBy(F.col("_day").asc_nulls_last()).rowsBetween(
+    # leaves out the activities of other cases. The known cases come by an inner join,
+    # since through a semi join a filter on them wouldn't reach the scan of the wide
+    # rows; the count of distinct ids is right even if a case is listed twice.
+    earlier_days = Window.partitionBy("case_id").orderBy("_day").rowsBetween(
         Window.unboundedPreceding, -1)
     day_counts = (activities.select("case_id", "activity_id",
-                                    F.to_date("activity_datetime").alias("_day"))
-                  .join(known, "case_id", "left_semi")
+                                    day_number("activity_datetime").alias("_day"))
+                  .join(known, "case_id", "inner")
                   .groupBy("case_id", "_day")
                   .agg(F.count_distinct("activity_id").alias("_n")))
-    offsets = (day_counts
-               .select(F.col("case_id").alias("_case"), F.col("_day").alias("_date"),
-                       F.coalesce(F.sum("_n").over(earlier_days), F.lit(0)).alias("_offset")))
+    offsets = day_counts.select(
+        "case_id", "_day", F.coalesce(F.sum("_n").over(earlier_days), F.lit(0)).alias("_offset"))
+    # Numbering and join share their keys, so one shuffle of the wide rows serves both.
     within_day = Window.partitionBy("case_id", "_day").orderBy("activity_datetime",
                                                                "activity_id")
-    same_day = (F.col("case_id") == F.col("_case")) & F.col("_day").eqNullSafe(F.col("_date"))
-    numbered = rows.join(offsets, same_day, "inner").withColumn(
-        "seq", (F.col("_offset") + F.row_number().over(within_day)).cast(IntegerType()))
+    numbered = (rows.withColumn("_place", F.row_number().over(within_day))
+                .join(offsets, ["case_id", "_day"], "inner")
+                .withColumn("seq", (F.col("_offset") + F.col("_place")).cast(IntegerType())))
     names = users.select(F.col("id").alias("collector_id"),
                          full_name("first_name", "last_name").alias("collector_name"))
     return (numbered.join(names, "collector_id", "left")

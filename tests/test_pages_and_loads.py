@@ -70,7 +70,7 @@ def test_activities_without_a_time_come_last(spark):
         "activity_id long, case_id long, activity_datetime timestamp_ntz").selectExpr(
         "*", "'Call' activity_type", "'' activity_result", "0 promise_amount", "current_date() promise_date",
         "'' notes", "1L collector_id")
-    known = spark.createDataFrame([(7,), (8,)], "case_id long")
+    known = spark.createDataFrame([(7,), (7,), (8,)], "case_id long")
     users = spark.createDataFrame([(1, "A", "B")], "id long, first_name string, last_name string")
     got = sorted((r.case_id, r.seq, r.activity_id) for r in ops.case_activities(known, acts, users).collect())
     assert [g[:2] for g in got] == [(7, 1), (7, 2), (7, 3), (7, 4), (8, 1)]

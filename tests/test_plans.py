@@ -116,8 +116,15 @@ def test_case_details_shuffle_stored_columns_only(spark, data_root, no_broadcast
 
 def test_case_history_meets_the_cases_once(spark, data_root, no_broadcast):
     history = cases.case_activities(spark, os.path.join(data_root, "sf0.001"))
-    # One to drop copies, one to number, one each to join the days and the collectors.
-    assert sum("notes:" in x for x in _shuffled(history)) <= 4
+    # One to drop copies, one to number and shift by the days before, one to join the collectors.
+    assert sum("notes:" in x for x in _shuffled(history)) == 3
+
+
+def test_case_history_of_some_cases_reads_their_activities_only(spark, data_root, no_broadcast):
+    t = read_tables(spark, os.path.join(data_root, "sf0.001"), "collection_cases", "collection_activities", "users")
+    t["collection_cases"] = t["collection_cases"].filter("case_id in (1, 2)")
+    scans = [x for x in _plan(case_ops.case_activities(*t.values())).splitlines() if "activity_id" in x and "PushedFilters" in x]
+    assert len(scans) == 2 and all("In(case_id, [1,2])" in x for x in scans)
 
 
 def test_timeline_shuffles_its_events_once(spark, data_root, no_broadcast):
